@@ -1,0 +1,56 @@
+"""Judging rows by their neighbours in event time, with ordinary batch operators."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions.clock import MAX_DELAY, micros
+from tillstream.storage.tables import SnapshotTable
+from tillstream.streaming.sinks import BatchId, BatchSink, Transform, cached
+from tillstream.streaming.watermarks import is_end_marker
+
+_BEFORE_ALL_TIME = -(2**62)
+
+
+@dataclass
+class HoldBack(BatchSink):
+    """Keeps recent timely rows in ``buffer`` and reports on each once nothing can change it.
+
+    Spark's state store keeps all rows of a key in one task. Here the state is a table, so
+    ``judge`` is free to pre-aggregate and to split a busy key by time.
+
+    Rows name their stream in ``feed``. No timely row can still come with an event time before the
+    *mark*: the slowest feed's latest arrival, minus the allowed delay. A row of ``judge``'s result
+    is written to ``output`` in the batch in which the mark passes its ``due`` time. It may depend
+    on input rows from ``memory`` before that time up to it; older rows are forgotten.
+    """
+
+    feeds: Sequence[str]
+    judge: Transform
+    due: Column
+    memory: timedelta
+    buffer: SnapshotTable
+    output: BatchSink
+
+    def holds(self, batch: BatchId) -> bool:
+        return self.buffer.holds(batch)
+
+    def write(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        with cached(rows):
+            before = self.buffer.head().note or dict.fromkeys(self.feeds, _BEFORE_ALL_TIME)
+            after = rows.agg(*[_clock(feed, before[feed]) for feed in self.feeds]).first().asDict()
+            since, until = (min(clocks.values()) - micros(MAX_DELAY) for clocks in (before, after))
+
+            recent = rows.where(~is_end_marker()).unionByName(self.buffer.read(like=rows))
+            is_due = F.unix_micros(self.due).between(since, until - 1)
+            self.output.write(self.judge(recent).where(is_due), batch)
+            still_needed = F.unix_micros("event_time") >= until - micros(self.memory)
+            self.buffer.write(recent.where(still_needed), batch, note=after)
+
+
+def _clock(feed: str, so_far: int) -> Column:
+    latest = F.max(F.when(F.col("feed") == feed, F.unix_micros("arrived_at")))
+    return F.greatest(latest, F.lit(so_far)).alias(feed)
