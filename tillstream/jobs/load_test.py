@@ -1,0 +1,56 @@
+"""Finding the rate of records that a job sustains on this cluster."""
+
+import math
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.ranking import numbered
+from tillstream.sources.rate import paced
+from tillstream.sources.topics import ARRIVAL_ORDER
+from tillstream.storage.workspace import Workspace
+from tillstream.streaming.runner import Run, Trigger, running
+from tillstream.streaming.sinks import FormatSink, Transform
+
+
+class Trial(NamedTuple):
+    """One pass over all records. It ``sustained`` its rate if it processed at least as fast."""
+
+    offered_per_second: int
+    records: int
+    output_rows: int
+    batches: int
+    busy_seconds: float
+    processed_per_second: float
+    sustained: bool
+
+
+def load_test(
+    records: DataFrame, work: Transform, rates: Sequence[int], workspace: Workspace
+) -> list[Trial]:
+    """Feed all stored topic ``records`` to a stateless transform, once at each rate per second."""
+    ordered = workspace.stage(numbered(records, ARRIVAL_ORDER, workspace))
+    total = ordered.count()
+    return [_trial(ordered, work, rate, max(1, math.ceil(total / rate)), workspace) for rate in rates]
+
+
+def _trial(
+    ordered: DataFrame, work: Transform, rate: int, batches: int, workspace: Workspace
+) -> Trial:
+    rows = F.count("*").alias("rows")
+    output = work(paced(ordered, rate).observe("fed", rows)).observe("made", rows)
+    run = Run(workspace.scratch, Trigger.every("1 second"))
+    done = {}
+    with running(run.start(f"load-{uuid.uuid4().hex}", output, FormatSink("noop"))) as (query,):
+        while len(done) < batches and not query.awaitTermination(0.02):
+            done |= {p.batchId: p for p in query.recentProgress if p.batchId < batches}
+
+    def observed(name: str) -> int:
+        return sum(progress.observedMetrics[name]["rows"] for progress in done.values())
+
+    busy = sum(progress.durationMs["triggerExecution"] for progress in done.values()) / 1000
+    fed = observed("fed")
+    return Trial(rate, fed, observed("made"), batches, busy, fed / busy, busy <= batches)
