@@ -16,7 +16,9 @@ from tests.support import at, millis
 from tillstream.schemas import ADDRESS, FLAT_ITEM, INVOICE, LINE_ITEM
 from tillstream.sources.feeds import SCHEMAS
 
-TEXTS = ["plain", "", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "\\", "é", "é", "😀"]
+TEXTS = ["plain", "", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "\\"]
+TEXTS += ["é", "é", "😀"]
+WORDS = ["a", "A", "", "a\tb", "😀", "￮", *"klmnopqrstuvwxyz0123"]
 JUNK = [None, b"", b"  ", b"not json", b"null", b"7", b"{}", b"{} {}", b"{'a':1}", b'{"a":"\xff"}']
 
 
@@ -38,7 +40,7 @@ class _Maker(random.Random):
         return self.pick(2500.0, 19.0, -9.0, 0.0, 4999.75, -5000.0, 12345.5, 2.0**35)
 
     def card(self):
-        return self.pick("0000000000", "", "007", "😀😀😀😀😀", *[f"{n:010d}" for n in range(1, 25)])
+        return self.pick("0000000000", "", "007", "😀" * 5, *[f"{n:010d}" for n in range(1, 25)])
 
     def number(self):
         return self.pick("hot", "", "HOT", *map(str, range(60)))
@@ -141,7 +143,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         text = (make.json_payload(landed) or b"").decode(errors="ignore")
         lines.append(dict(zip(SCHEMAS["invoice_files"].names, [name, line_no, landed, text])))
 
-        words = [make.pick("a", "A", "", "a\tb", "😀", "￮", *"klmnopqrstuvwxyz0123", null=0) for _ in range(9)]
+        words = [make.pick(*WORDS, null=0) for _ in range(9)]
         texts.append({"received_at": landed, "line_text": make.pick(" ".join(words), "")})
 
     return {

@@ -56,6 +56,12 @@ def feed_frame(spark, name: str, rows) -> DataFrame:
     return spark.createDataFrame(feed_table(name, rows))
 
 
+def column_of(spark, values: list, kind: str, expression) -> list:
+    """What ``expression`` makes of each value of the given SQL type, in order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}").coalesce(1)
+    return rows.select(expression(rows.value)).toArrow().column(0).to_pylist()
+
+
 def write_feeds(folder: Path, **feeds) -> str:
     """Write a whole set of feeds; those not given are empty."""
     for name in SCHEMAS:

@@ -1,14 +1,10 @@
 """One CSV record per value: commas between fields, inner quotes doubled, nothing trimmed."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from tillstream.functions.binding import bind
-from tillstream.schemas import STRING, record
 
 _DIALECT = {
     "escape": '"',
@@ -24,24 +20,24 @@ def parse_record(payload: Column, schema: StructType) -> Column:
     """The payload as a struct, with null for empty fields.
 
     The struct is null unless the payload is one UTF-8 record with exactly the schema's fields
-    and every number is a decimal number of its type. ``from_csv`` pads short records and accepts
-    spellings such as ``NaN``, so a pattern built from the schema vets the payload first.
+    and every number is a decimal number of its type. ``from_csv`` pads short records, accepts
+    spellings such as ``NaN`` and drops NUL characters, so patterns vet and cut the text instead.
     """
     text = F.try_validate_utf8(payload.cast("string"))
     grammar = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT}),"))
+    cut = F.when(text.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(text, ","))
 
-    def typed(raw: Column) -> Column:
-        values = {field.name: raw[field.name].try_cast(field.dataType) for field in schema}
-        in_range = [
-            raw[field.name].isNull() | values[field.name].isNotNull()
-            for field in schema
-            if field.dataType != STRING
-        ]
-        fields = F.struct(*[value.alias(name) for name, value in values.items()])
-        return F.when(reduce(and_, in_range, F.lit(True)), fields)
+    def typed(pieces: Column) -> Column:
+        values, in_range = [], F.lit(True)
+        for place, field in enumerate(schema):
+            is_empty = pieces[place] == ""
+            values.append(F.when(~is_empty, pieces[place].try_cast(field.dataType)))
+            if isinstance(field.dataType, IntegralType):
+                in_range &= is_empty | values[-1].isNotNull()
+        return F.when(in_range, F.struct(*[v.alias(n) for v, n in zip(values, schema.names)]))
 
-    as_text = record(**dict.fromkeys(schema.names, STRING)).simpleString()
-    return F.when(text.rlike(grammar), bind(F.from_csv(text, as_text, _DIALECT), typed))
+    return F.when(text.rlike(grammar), bind(cut, typed))
 
 
 def csv_record(*fields: Column | str) -> Column:
@@ -49,6 +45,11 @@ def csv_record(*fields: Column | str) -> Column:
     return F.to_csv(F.struct(*fields), _DIALECT)
 
 
+def _unquoted(piece: Column) -> Column:
+    inner = F.replace(piece.substr(F.lit(2), F.length(piece) - 2), F.lit('""'), F.lit('"'))
+    return F.when(piece.startswith('"'), inner).otherwise(piece)
+
+
 def _field_pattern(kind: DataType) -> str:
     if not isinstance(kind, IntegralType | FractionalType):
         return _TEXT

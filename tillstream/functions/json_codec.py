@@ -2,17 +2,18 @@
 
 ``from_json`` alone cannot tell a damaged payload from a sparse one: it returns the readable part
 of some malformed texts and ignores whatever follows the first value. Here the payload is parsed
-inside a frame, and it is whole only if the parser arrives cleanly at the end of that frame.
+inside a frame, and it is whole only if the parser arrives cleanly at the end of that frame. The
+frame ends with a hash of the payload, so a payload cannot imitate it.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions.binding import bind
-from tillstream.schemas import STRING, record
+from tillstream.schemas import LONG, STRING, record
 
 _STANDARD_JSON = {
     "mode": "PERMISSIVE",
@@ -21,14 +22,25 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+# JSON's grammar, as far as it takes to step from one string or number value to the next.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NAME = rf'"{_CHARACTERS}"\s*+:'
+_NUMBER = r"(?:0|[1-9][0-9]{0,17}+)(?![0-9])(?:(\.)[0-9]++)?"
+_NEXT_VALUE = rf'\G((?:[^"0-9]++|{_NAME})*+)(?:("){_CHARACTERS}"|{_NUMBER})'
+# What led up to the value, then "11", 11 or 1.1, from the value's own quote or decimal point.
+_STAND_IN = r"$1$2\1$3\1$2"
+
 
 def parse_object(payload: Column, schema: StructType) -> Column:
     """The payload as a struct, or null unless it is exactly one JSON object in UTF-8.
 
     Undeclared fields are ignored. A missing or wrong-typed field is null and spoils no other.
     """
-    listed = F.concat(F.lit("["), _as_text(payload), F.lit("]"))
-    return _parse_list(listed, schema, lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+
+    def accept(found: Column) -> Column:
+        return F.when(F.size(found) == 1, F.get(found, 0))
+
+    return _parse_list(payload, [F.lit("["), _as_text(payload), F.lit("]")], schema, accept)
 
 
 def parse_objects(payload: Column, schema: StructType) -> Column:
@@ -40,7 +52,17 @@ def parse_objects(payload: Column, schema: StructType) -> Column:
         return F.when((is_list | (F.size(found) == 1)) & F.forall(found, F.isnotnull), found)
 
     listed = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    return _parse_list(listed, schema, accept)
+    return _parse_list(payload, [listed], schema, accept)
+
+
+def json_shape(payload: Column) -> Column:
+    """The payload with a stand-in of the same kind for every string and number value.
+
+    Payloads that differ only in their values get the same text, so they can be counted together.
+    From the first malformed value or 19-digit number on, the text is left as it is. A shape is
+    therefore valid JSON exactly if its payload is.
+    """
+    return F.regexp_replace(_as_text(payload), _NEXT_VALUE, _STAND_IN)
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -52,18 +74,22 @@ def _as_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parse_list(text: Column, schema: StructType, then: Callable[[Column], Column]) -> Column:
-    framed = F.concat(F.lit('{"lists":['), text, F.lit('],"ended":true}'))
+def _parse_list(
+    payload: Column, text: list[Column], schema: StructType, then: Callable[[Column], Column]
+) -> Column:
+    """``then`` of the objects in the JSON array that the pieces ``text`` make of ``payload``."""
+    seal = F.xxhash64(payload)
+    framed = F.concat(F.lit('{"lists":['), *text, F.lit('],"seal":'), seal.cast(STRING), F.lit("}"))
 
     def parse(element: StructType) -> Column:
-        frame = record(lists=ArrayType(ArrayType(element)), ended=BooleanType(), trouble=STRING)
+        frame = record(lists=ArrayType(ArrayType(element)), seal=LONG, trouble=STRING)
         return F.from_json(framed, frame, _STANDARD_JSON)
 
     def unframe(frame: Column) -> Column:
         # Trouble is bad syntax or just a wrong-typed field. Only those few payloads are parsed
         # again, this time without any field that could have the wrong type.
         well_formed = frame["trouble"].isNull() | parse(record())["trouble"].isNull()
-        whole = frame["ended"] & (F.size(frame["lists"]) == 1) & well_formed
+        whole = (frame["seal"] == seal) & (F.size(frame["lists"]) == 1) & well_formed
         return F.when(whole, then(F.get(frame["lists"], 0)))
 
     return bind(parse(schema), unframe)

@@ -21,42 +21,41 @@ _KINDS = {
 
 
 def count_fields(batches: Iterable[pa.RecordBatch], lists: bool) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (label, payload) into partial counts of (label, names, parents, kind).
+    """Turn rows of (label, shape, payloads) into partial counts of (label, names, parents, kind).
 
     ``names`` leads from the top of the object to the field, and ``parents`` gives the kind of
-    each field on the way. A payload counts once per entry, and not at all unless it is a JSON
-    object or, with ``lists``, an array of objects.
+    each field on the way. A shape's payloads count once per entry, and not at all unless it is a
+    JSON object or, with ``lists``, an array of objects.
     """
     decoder = json.JSONDecoder(parse_constant=_refuse)
     for batch in batches:
-        shapes = Counter(
-            (label, _shape(decoder, payload, lists))
-            for label, payload in zip(*(column.to_pylist() for column in batch.columns))
-        )
         counts = Counter()
-        for (label, shape), payloads in shapes.items():
-            for (names, parents), name, kind in shape:
-                counts[label, tuple(map(_printable, (*names, name))), parents, kind] += payloads
-        if counts:
+        for label, shape, payloads in zip(*(column.to_pylist() for column in batch.columns)):
+            for field in _fields(decoder, shape, lists):
+                counts[label, field] += payloads
+        rows = [
+            (label, [*map(_printable, (*names, name))], parents, kind, payloads)
+            for (label, ((names, parents), name, kind)), payloads in counts.items()
+        ]
+        if rows:
             texts = pa.list_(pa.string())
             types = [batch.schema[0].type, texts, texts, pa.string(), pa.int64()]
-            columns = [*zip(*counts), list(counts.values())]
             yield pa.record_batch(
-                [pa.array(column, kind) for column, kind in zip(columns, types)],
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
                 names=["label", "names", "parents", "kind", "payloads"],
             )
 
 
-def _shape(decoder: json.JSONDecoder, payload: bytes | None, lists: bool) -> frozenset:
+def _fields(decoder: json.JSONDecoder, shape: str | None, lists: bool) -> set:
     found = set()
     try:
-        value = decoder.decode((payload or b"").decode())
+        value = decoder.decode(shape or "")
         objects = value if lists and isinstance(value, list) else [value]
         if all(isinstance(each, dict) for each in objects):
             _visit(objects, ((), ()), found)
     except (ValueError, RecursionError):
-        return frozenset()
-    return frozenset(found)
+        return set()
+    return found
 
 
 def _visit(value: object, route: tuple, found: set) -> None:

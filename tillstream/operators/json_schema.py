@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from tillstream.functions import json_profile
 from tillstream.functions.clock import utc_date
+from tillstream.functions.json_codec import json_shape
 from tillstream.schemas import DOUBLE, INT, LONG, STRING, record
 
 # Tasks get the helper with their closure, so executors need no copy of this package.
@@ -106,8 +107,9 @@ def drift(records: DataFrame, declared: StructType) -> DataFrame:
 
     counts = _field_counts(records, "msg_value", utc_date("appended_at"), lists=False)
     seen = counts.replace("huge integer", "integer", "kind").where("kind != 'null'")
+    fits = _among(F.array_append(place, F.col("kind")), fitting)
     return (
-        seen.where(_among(container, containers) & ~_among(F.array_append(place, seen.kind), fitting))
+        seen.where(_among(container, containers) & ~fits)
         .groupBy(
             F.col("label").alias("arrival_date"),
             F.array_join("names", ".").alias("field_path"),
@@ -118,15 +120,16 @@ def drift(records: DataFrame, declared: StructType) -> DataFrame:
 
 
 def _field_counts(rows: DataFrame, payload: str, label: Column, lists: bool) -> DataFrame:
-    labelled = rows.select(label.alias("label"), F.col(payload).cast("binary"))
+    """Spark counts the payloads of each shape, so Python takes only distinct shapes apart."""
+    shapes = rows.groupBy(label.alias("label"), json_shape(F.col(payload)).alias("shape")).count()
     counts = record(
-        label=labelled.schema["label"].dataType,
+        label=shapes.schema["label"].dataType,
         names=ArrayType(STRING),
         parents=ArrayType(STRING),
         kind=STRING,
         payloads=LONG,
     )
-    return labelled.mapInArrow(partial(json_profile.count_fields, lists=lists), counts)
+    return shapes.mapInArrow(partial(json_profile.count_fields, lists=lists), counts)
 
 
 def _declared_fields(schema: StructType, names: list[str], parents: list[str]) -> Iterator[tuple]:
