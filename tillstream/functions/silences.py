@@ -25,7 +25,8 @@ def watch_till(
     spells, alerted = state.getOption or ([], False)
     if not state.hasTimedOut:
         for spans in sales:
-            spells = _merged([*spells, *zip(spans["first"].tolist(), spans["last"].tolist())], silence)
+            new = zip(spans["first"].tolist(), spans["last"].tolist())
+            spells = _merged([*spells, *new], silence)
 
     now, pauses = state.getCurrentWatermarkMs(), []
     while len(spells) > 1 and spells[1][0] <= now:

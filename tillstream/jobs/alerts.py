@@ -37,10 +37,15 @@ def start_till_watch(invoices: DataFrame, silences: Sink, run: Run) -> Streaming
     return run.start("till-watch", alerts.till_silences(invoices), silences)
 
 
+def learn_usual_amounts(history: DataFrame, usual: SnapshotTable) -> None:
+    """Save each store's usual invoice value, for ``start_amount_scoring`` to score against."""
+    usual.write(alerts.usual_amounts(history))
+
+
 def start_amount_scoring(
     invoices: DataFrame, usual: Table, scores: BatchSink, topic: BatchSink, run: Run
 ) -> StreamingQuery:
-    """Score amounts against saved ``usual_amounts``, and publish the unusual ones by store."""
+    """Score amounts against the saved usual ones, and publish the unusual ones by store."""
 
     def unusual(scored: DataFrame) -> DataFrame:
         value = json_object("arrival_id", "total_amount", "score").alias("value")

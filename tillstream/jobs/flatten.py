@@ -17,14 +17,17 @@ from tillstream.operators.flatten import (
     SALES_ITEM_WITHOUT_STORE,
     as_payload,
     flatten,
+    invoice_records,
     line_items,
     topic_items,
+    union_items,
 )
+from tillstream.operators.items import enriched_items
 from tillstream.schemas import FLAT_ITEM, INVOICE, narrowed
 from tillstream.sources.landing import LandingFolder
 from tillstream.storage.files import SharedPath
 from tillstream.streaming.runner import Run, Trigger
-from tillstream.streaming.sinks import FileSink, Sink
+from tillstream.streaming.sinks import BatchSink, FileSink, Sink
 
 EVERY_MINUTE = Trigger.every("1 minute")
 
@@ -44,7 +47,8 @@ def start_file_flatten(
     name = "file-flatten"
 
     def infer() -> dict:
-        return json_schema.as_schema(json_schema.field_types(landing.read(), "line_text")).jsonValue()
+        types = json_schema.field_types(landing.read(), "line_text")
+        return json_schema.as_schema(types).jsonValue()
 
     inferred = StructType.fromJson((run.home(name) / "schema.json").remember(infer))
     schema = narrowed(json_schema.pinned(inferred, INVOICE), {*columns, "ItemCode"})
@@ -79,6 +83,30 @@ def start_csv_publisher(invoices: DataFrame, item_topic: Sink, run: Run) -> Stre
     return run.start("csv-items", items.select(items.InvoiceNumber.alias("key"), value), item_topic)
 
 
+def publish_invoices(invoices: DataFrame, topic: BatchSink) -> None:
+    """Publish stored invoices as nested JSON, keyed by number, to feed or refill a topic."""
+    topic.write(invoice_records(invoices))
+
+
+def start_item_union(
+    json_invoices: DataFrame,
+    avro_items: DataFrame,
+    csv_items: DataFrame,
+    items: Sink,
+    schema: AvroSchema,
+    run: Run,
+) -> StreamingQuery:
+    """Merge the items of a JSON, an Avro and a CSV topic; each resumes at its own position."""
+    return run.start("item-union", union_items(json_invoices, avro_items, csv_items, schema), items)
+
+
+def start_enrichment(
+    invoices: DataFrame, stores: DataFrame, products: DataFrame, items: Sink, run: Run
+) -> StreamingQuery:
+    """Append each line item with the master data of its store and product."""
+    return run.start("enrichment", enriched_items(invoices, stores, products), items)
+
+
 def item_table(path: SharedPath) -> FileSink:
     return FileSink(path, partition_by=["sale_date"])
 

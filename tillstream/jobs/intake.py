@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.avro_codec import AvroSchema
-from tillstream.operators import quality
+from tillstream.operators import json_schema, quality
+from tillstream.operators.alerts import TILL
 from tillstream.operators.decode import decode_avro, decode_csv, decode_invoice
 from tillstream.schemas import FLAT_ITEM, INVOICE
 from tillstream.sources.landing import LandingFolder
-from tillstream.sources.topics import POSITION, FolderTopic, KafkaTopic, Start, key_text, origin_headers
+from tillstream.sources.topics import (
+    POSITION,
+    FolderTopic,
+    KafkaTopic,
+    Start,
+    key_text,
+    origin_headers,
+)
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import KeyedTable
+from tillstream.storage.tables import SUM, KeyedTable
+from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import Run
 from tillstream.streaming.sinks import BatchSink, Fanout, Sink, Transform
 
@@ -39,7 +48,8 @@ def start_avro_decoder(
     records: DataFrame, items: BatchSink, rejects: BatchSink, schema: AvroSchema, run: Run
 ) -> StreamingQuery:
     """Store readable Avro items as typed rows, and all other values as they came."""
-    return _start_split("decode-avro", decode_avro(records, schema), schema.names, items, rejects, run)
+    decoded = decode_avro(records, schema)
+    return _start_split("decode-avro", decoded, schema.names, items, rejects, run)
 
 
 def start_csv_decoder(
@@ -67,6 +77,27 @@ def start_quarantine(
     return run.start("quarantine", judged, sink)
 
 
+def start_drift_repair(records: DataFrame, table: Sink, run: Run) -> StreamingQuery:
+    """Store each invoice's total and item count in the declared types, however they were sent."""
+    return run.start("drift-repair", quality.repair_drift(records), table)
+
+
+def till_table(path: SharedPath) -> KeyedTable:
+    return KeyedTable(path, TILL)
+
+
+def start_clock_audit(invoices: DataFrame, tills: KeyedTable, run: Run) -> StreamingQuery:
+    """Keep count, per till, of the invoices whose time of sale cannot be trusted."""
+    return run.start("clock-audit", quality.clock_faults(invoices), tills, "update")
+
+
+def save_inferred_schema(lines: DataFrame, schema: SharedPath, workspace: Workspace) -> DataFrame:
+    """Save the schema of JSON lines in a new file, and return the type of each field."""
+    types = workspace.keep(json_schema.field_types(lines, "line_text"))
+    schema.write_json(json_schema.as_schema(types).jsonValue())
+    return types.select("field_path", "field_type")
+
+
 def start_router(records: DataFrame, topics: Mapping[str, BatchSink], run: Run) -> StreamingQuery:
     """Forward each invoice record unchanged to every topic of ``ROUTES`` that wants it."""
     delivery = F.col("DeliveryType").eqNullSafe("HOME-DELIVERY")
@@ -85,7 +116,7 @@ def start_router(records: DataFrame, topics: Mapping[str, BatchSink], run: Run)
 
 def ledger_table(path: SharedPath) -> KeyedTable:
     """One row per file. Figures add up, so a file may come in parts over several batches."""
-    return KeyedTable(path, ["file_name"], F.sum)
+    return KeyedTable(path, ["file_name"], SUM)
 
 
 def start_ledger(

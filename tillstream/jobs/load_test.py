@@ -1,23 +1,29 @@
 """Finding the rate of records that a job sustains on this cluster."""
 
 import math
-import uuid
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import floor_div
+from tillstream.operators.flatten import SALES_ITEM, topic_items
 from tillstream.operators.ranking import numbered
-from tillstream.sources.rate import paced
+from tillstream.sources.rate import ticks
 from tillstream.sources.topics import ARRIVAL_ORDER
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.runner import Run, Trigger, running
-from tillstream.streaming.sinks import FormatSink, Transform
+from tillstream.streaming.runner import Run, running
+from tillstream.streaming.sinks import BatchId, BatchSink, Transform
+
+# A search offers this share of what its last trial managed, and gives up after so many trials.
+_HEADROOM = 0.7
+_MOST_TRIALS = 4
 
 
 class Trial(NamedTuple):
-    """One pass over all records. It ``sustained`` its rate if it processed at least as fast."""
+    """One pass over all records. It ``sustained`` its rate if it needed no more time than that."""
 
     offered_per_second: int
     records: int
@@ -25,32 +31,87 @@ class Trial(NamedTuple):
     batches: int
     busy_seconds: float
     processed_per_second: float
+    worst_delay_seconds: float
     sustained: bool
 
 
+def flattening(records: DataFrame) -> DataFrame:
+    return topic_items(records, SALES_ITEM)
+
+
 def load_test(
-    records: DataFrame, work: Transform, rates: Sequence[int], workspace: Workspace
-) -> list[Trial]:
-    """Feed all stored topic ``records`` to a stateless transform, once at each rate per second."""
-    ordered = workspace.stage(numbered(records, ARRIVAL_ORDER, workspace))
-    total = ordered.count()
-    return [_trial(ordered, work, rate, max(1, math.ceil(total / rate)), workspace) for rate in rates]
+    records: DataFrame,
+    workspace: Workspace,
+    rates: Sequence[int] = (),
+    work: Transform = flattening,
+) -> DataFrame:
+    """Feed all records of a stored topic to a stateless job at set rates; one row per trial.
+
+    Without ``rates`` it searches: the first trial offers everything within one second, and each
+    further one less than the last managed, until one of these keeps up.
+    """
+    ordered = numbered(records, ARRIVAL_ORDER, workspace)
+    total = records.count()
+    trials = []
+
+    def offer(rate: float) -> None:
+        name = f"load-{workspace.root.name}-{len(trials)}"
+        trials.append(_trial(name, ordered, total, max(1, math.ceil(rate)), work, workspace))
+
+    for rate in rates or [total]:
+        offer(rate)
+    while total and not rates and len(trials) < _MOST_TRIALS:
+        offer(_HEADROOM * min(trials[-1].offered_per_second, trials[-1].processed_per_second))
+        if trials[-1].sustained:
+            break
+    return records.sparkSession.createDataFrame(trials)
+
+
+class _Feeder(BatchSink):
+    """Answers each tick with that second's records. A job that lags gets the backlog in one go."""
+
+    def __init__(self, by_second: DataFrame, work: Transform):
+        self.by_second, self.work = by_second, work
+        self.records = self.output_rows = self.batches = 0
+        self.busy_seconds = self.worst_delay_seconds = 0.0
+
+    def write(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        oldest = F.min("timestamp").cast("double")
+        first, last, due_at = rows.agg(F.min("value"), F.max("value"), oldest).first()
+        if first is None:
+            return
+        began, fed, made = time.time(), Observation(), Observation()
+        size = F.count("*").alias("rows")
+        due = self.by_second.where(F.col("second").between(first, last)).observe(fed, size)
+        self.work(due).observe(made, size).write.format("noop").mode("append").save()
+        ended = time.time()
+        if fed.get["rows"]:
+            self.batches += 1
+            self.output_rows += made.get["rows"]
+            self.busy_seconds += ended - began
+            self.worst_delay_seconds = max(self.worst_delay_seconds, ended - due_at)
+            self.records += fed.get["rows"]
 
 
 def _trial(
-    ordered: DataFrame, work: Transform, rate: int, batches: int, workspace: Workspace
+    name: str, ordered: DataFrame, total: int, rate: int, work: Transform, workspace: Workspace
 ) -> Trial:
-    rows = F.count("*").alias("rows")
-    output = work(paced(ordered, rate).observe("fed", rows)).observe("made", rows)
-    run = Run(workspace.scratch, Trigger.every("1 second"))
-    done = {}
-    with running(run.start(f"load-{uuid.uuid4().hex}", output, FormatSink("noop"))) as (query,):
-        while len(done) < batches and not query.awaitTermination(0.02):
-            done |= {p.batchId: p for p in query.recentProgress if p.batchId < batches}
-
-    def observed(name: str) -> int:
-        return sum(progress.observedMetrics[name]["rows"] for progress in done.values())
-
-    busy = sum(progress.durationMs["triggerExecution"] for progress in done.values()) / 1000
-    fed = observed("fed")
-    return Trial(rate, fed, observed("made"), batches, busy, fed / busy, busy <= batches)
+    # Every second gets a folder with a file per core, so a batch reads just its own records and
+    # still keeps the whole cluster busy.
+    striped = ordered.repartition(workspace.spark.sparkContext.defaultParallelism, "row_no")
+    timed = striped.withColumn("second", floor_div(F.col("row_no"), rate))
+    feeder = _Feeder(workspace.stage(timed, partition_by=["second"]), work)
+    with running(Run(workspace.scratch).start(name, ticks(workspace.spark, 1), feeder)) as (query,):
+        while feeder.records < total:
+            if query.awaitTermination(0.05):
+                raise RuntimeError("the load test was stopped before all records were fed")
+    return Trial(
+        rate,
+        feeder.records,
+        feeder.output_rows,
+        feeder.batches,
+        feeder.busy_seconds,
+        total / feeder.busy_seconds if total else 0.0,
+        feeder.worst_delay_seconds,
+        feeder.busy_seconds <= total / rate,
+    )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.decode import decode_json
+from tillstream.operators.decode import decode_invoice, decode_json
 from tillstream.operators.dedup import first_per_key
-from tillstream.operators.flatten import SALES_ITEM, topic_items
-from tillstream.operators.loyalty import notifications
+from tillstream.operators.flatten import SALES_ITEM, flatten, topic_items
+from tillstream.operators.loyalty import announce_points, notifications
 from tillstream.schemas import NOTIFICATION
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Start, key_text, origin
 from tillstream.streaming.runner import Run, Trigger
-from tillstream.streaming.sinks import BatchSink, Sink
+from tillstream.streaming.sinks import BatchSink, Fanout, Sink
 
 
 def start_notifications(
@@ -50,6 +50,21 @@ def start_notify_and_flatten(
     )
 
 
+def start_shared_notify_and_flatten(
+    records: DataFrame, topic: BatchSink, items: BatchSink, run: Run
+) -> StreamingQuery:
+    """Publish notifications and write flat items from one reading and decoding of the topic.
+
+    That halves the work of two queries, but the outputs can only stop and resume together.
+    """
+    decoded = decode_invoice(records, {*NOTIFICATION.names, *SALES_ITEM}).drop("msg_value")
+    sink = Fanout(
+        (lambda invoices: announce_points(invoices, NOTIFICATION.names), topic),
+        (lambda invoices: flatten(invoices, SALES_ITEM), items),
+    )
+    return run.start("notify-and-flatten", decoded, sink)
+
+
 def start_notification_store(records: DataFrame, table: BatchSink, run: Run) -> StreamingQuery:
     """Store each notification once, however often its producer has sent it."""
     received = decode_json(records, NOTIFICATION).select(
@@ -59,4 +74,5 @@ def start_notification_store(records: DataFrame, table: BatchSink, run: Run) ->
         "EarnedLoyaltyPoints",
     )
     unseen = first_per_key(received, "origin", order=["InvoiceNumber"])
-    return run.start("notification-store", unseen.select("origin.*", "*").drop("origin"), table, "update")
+    positioned = unseen.select("origin.*", "*").drop("origin")
+    return run.start("notification-store", positioned, table, "update")

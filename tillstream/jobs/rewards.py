@@ -16,7 +16,7 @@ from tillstream.operators.loyalty import CARD
 from tillstream.schemas import BALANCE, LONG, STRING, record
 from tillstream.sources.topics import ARRIVAL_ORDER, POSITION, FolderTopic, KafkaTopic
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import KeyedTable
+from tillstream.storage.tables import MAX, SUM, KeyedTable
 from tillstream.streaming.runner import Run, Trigger
 from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, Sink, cached
 
@@ -55,7 +55,7 @@ def start_reward_chain(
 
 
 def counted_totals_table(path: SharedPath) -> KeyedTable:
-    return KeyedTable(path, [CARD], dict.fromkeys(COUNTED_BALANCE.names, F.sum) | {"as_of": F.max})
+    return KeyedTable(path, [CARD], dict.fromkeys(COUNTED_BALANCE.names, SUM) | {"as_of": MAX})
 
 
 def start_deduplicated_rewards(
@@ -96,7 +96,7 @@ def open_balances(balances: KeyedTable) -> DataFrame:
 
 def period_table(path: SharedPath) -> KeyedTable:
     """Balances with two flags: ``carried`` over from before, and ``active`` in this period."""
-    rules = dict.fromkeys(BALANCE.names, F.sum) | dict.fromkeys(["carried", "active"], F.bool_or)
+    rules = dict.fromkeys(BALANCE.names, SUM) | dict.fromkeys(["carried", "active"], MAX)
     return KeyedTable(path, [CARD], rules)
 
 

@@ -1,19 +1,21 @@
 """Jobs that keep tables of store sales up to date."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import HOUR
-from tillstream.operators import items, windows
+from tillstream.operators import items, routes, windows
 from tillstream.operators.ranking import ranked_by_count
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import KeyedTable, SnapshotTable, Table
+from tillstream.storage.tables import MAX, SUM, KeyedTable, SnapshotTable, Table
 from tillstream.streaming.runner import Run
-from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, cached
+from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, Sink, cached
+
+QUARTER_HOUR = timedelta(minutes=15)
 
 _STORE_HOUR = ["hour_start", "store_id"]
 
@@ -29,6 +31,22 @@ def start_leaderboard(invoices: DataFrame, board: SnapshotTable, run: Run) -> St
     return run.start("leaderboard", totals, EachBatch(publish, last=board), "complete")
 
 
+def start_store_windows(
+    invoices: DataFrame,
+    totals: Sink,
+    run: Run,
+    length: timedelta = QUARTER_HOUR,
+    slide: timedelta | None = None,
+) -> StreamingQuery:
+    """Append each store's timely sales per window, once no timely row can change them."""
+    return run.start("store-windows", windows.store_sales(invoices, length, slide), totals)
+
+
+def start_card_sessions(invoices: DataFrame, trips: Sink, run: Run) -> StreamingQuery:
+    """Append each card's shopping trips, once they cannot grow any more."""
+    return run.start("card-sessions", windows.card_sessions(invoices), trips)
+
+
 def start_closed_hours(
     invoices: DataFrame,
     hours: BatchSink,
@@ -45,8 +63,8 @@ def start_closed_hours(
 
 
 def daily_table(path: SharedPath) -> KeyedTable:
-    sums = dict.fromkeys(["invoice_count", "revenue", "active_hours"], F.sum)
-    return KeyedTable(path, items.STORE_DAY, sums | {"peak": windows.busiest})
+    sums = dict.fromkeys(["invoice_count", "revenue", "active_hours"], SUM)
+    return KeyedTable(path, items.STORE_DAY, sums | {"peak": windows.BUSIEST})
 
 
 def start_daily_rollup(
@@ -59,7 +77,7 @@ def start_daily_rollup(
 
 def live_totals_table(path: SharedPath) -> KeyedTable:
     """Hourly totals. Timely figures add up; ``late`` figures are replaced by fuller ones."""
-    return KeyedTable(path, _STORE_HOUR, {"invoice_count": F.sum, "revenue": F.sum, "late": F.max})
+    return KeyedTable(path, _STORE_HOUR, {"invoice_count": SUM, "revenue": SUM, "late": MAX})
 
 
 def start_live_totals(
@@ -108,7 +126,7 @@ def best_seller_table(path: SharedPath) -> KeyedTable:
 def start_best_sellers(invoices: DataFrame, lists: KeyedTable, run: Run) -> StreamingQuery:
     """Rewrite the top five of each store and day that a batch touches, however old the day."""
     name = "best-sellers"
-    quantities = KeyedTable(run.home(name) / "quantities", [*items.STORE_DAY, "item_code"], F.sum)
+    quantities = KeyedTable(run.home(name) / "quantities", [*items.STORE_DAY, "item_code"], SUM)
 
     def rank(rows: DataFrame, batch: BatchId) -> None:
         with cached(items.daily_quantities(rows)) as sold:
@@ -117,3 +135,18 @@ def start_best_sellers(invoices: DataFrame, lists: KeyedTable, run: Run) -> Stre
             lists.write(items.best_sellers(touched), batch)
 
     return run.start(name, items.dated_quantities(invoices), EachBatch(rank, last=lists))
+
+
+def category_table(path: SharedPath) -> SnapshotTable:
+    return SnapshotTable(path, partition_by=["sale_date"])
+
+
+def rebuild_category_sales(
+    file_lines: DataFrame,
+    records: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    table: SnapshotTable,
+) -> None:
+    """Replace the daily sales by state and category, from stored invoice files and records."""
+    table.write(routes.category_sales(file_lines, records, stores, products))

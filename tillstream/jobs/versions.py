@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import HOUR
 from tillstream.operators import corrections, dedup
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import KeyedTable, SnapshotTable
+from tillstream.storage.tables import SUM, KeyedTable, SnapshotTable
 from tillstream.streaming.runner import Run
 from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, cached
 
@@ -38,7 +38,8 @@ def start_horizon_dedup(
 
 def version_table(path: SharedPath) -> KeyedTable:
     """Per invoice number, the whole ``current`` invoice and the number of its ``deliveries``."""
-    return KeyedTable(path, ["invoice_number"], {"current": dedup.latest_version, "deliveries": F.sum})
+    rules = {"current": dedup.LATEST_VERSION, "deliveries": SUM}
+    return KeyedTable(path, ["invoice_number"], rules)
 
 
 def start_invoice_upsert(
@@ -54,7 +55,7 @@ def start_invoice_upsert(
 
 def booked_sales_table(path: SharedPath) -> KeyedTable:
     """Summed bookings per day and store; ``corrections.daily_sales`` turns them into totals."""
-    return KeyedTable(path, corrections.GROUP, F.sum)
+    return KeyedTable(path, corrections.GROUP, SUM)
 
 
 def start_corrected_sales(invoices: DataFrame, booked: KeyedTable, run: Run) -> StreamingQuery:

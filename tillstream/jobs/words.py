@@ -1,12 +1,11 @@
 """Jobs that count the words in a stream of text lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import words
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import KeyedTable
+from tillstream.storage.tables import SUM, KeyedTable
 from tillstream.streaming.runner import Run
 from tillstream.streaming.sinks import BatchSink, Fanout, Sink
 
@@ -17,7 +16,7 @@ def start_word_count(lines: DataFrame, counts: Sink, run: Run) -> StreamingQuery
 
 
 def daily_words_table(path: SharedPath) -> KeyedTable:
-    return KeyedTable(path, ["word_date", "word"], F.sum)
+    return KeyedTable(path, ["word_date", "word"], SUM)
 
 
 def start_daily_word_count(lines: DataFrame, daily: KeyedTable, run: Run) -> StreamingQuery:

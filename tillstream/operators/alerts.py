@@ -22,11 +22,13 @@ REUSE_SPAN = timedelta(minutes=10)
 SILENCE = timedelta(hours=2)
 TILL = ["store_id", "pos_id"]
 
+_USE = ["arrival_id", "customer_card_no", "store_id", "event_time"]
+
 
 def card_uses(invoices: DataFrame) -> DataFrame:
     """The timely invoices that name both a card and a store."""
     uses = timely(invoices, is_filled("customer_card_no") & F.isnotnull("store_id"))
-    return uses.select("arrival_id", "arrived_at", "customer_card_no", "store_id", "event_time")
+    return uses.select(*_USE, "arrived_at")
 
 
 def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
@@ -58,9 +60,7 @@ def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
         .withColumns({"last_partner_time": F.max("left_at").over(up_to(0)), "all": uses_in_span()})
         .withColumn("partners", F.col("all") - uses_in_span("store_id"))
         .where((F.col("partners") > 0) & (F.col("stretch") == floor_div(time, stretch)))
-        .select(
-            "arrival_id", "customer_card_no", "store_id", "event_time", "partners", "last_partner_time"
-        )
+        .select(*_USE, "partners", "last_partner_time")
     )
 
 

@@ -103,7 +103,7 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
     """Sets of ``size`` + 1 codes that stay frequent without their first, last or next to last."""
     codes = F.col("item_codes")
     heads = frequent.select(codes, F.slice(codes, 2, size - 1).alias("overlap"))
-    tails = frequent.select(F.slice(codes, 1, size - 1).alias("overlap"), codes[size - 1].alias("new"))
+    tails = frequent.select(F.slice(codes, 1, size - 1), codes[size - 1]).toDF("overlap", "new")
     grown = heads.join(tails, "overlap").select(
         F.array_append(codes, F.col("new")).alias("item_codes"),
         F.array_append(F.slice(codes, 1, size - 1), F.col("new")).alias("sibling"),

@@ -20,14 +20,14 @@ _DECIMAL_LIMIT = 1e15
 
 def bookings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """What ``incoming`` versions change, given the ``stored`` ones, as rows that can be summed."""
-    pairs = incoming.join(
-        stored.select("invoice_number", F.col("current").alias("replaced")), "invoice_number", "left"
-    )
-    newer = pairs.where(F.isnull("replaced") | (version_of("current") > version_of("replaced")))
+    replaced = stored.select("invoice_number", F.col("current").alias("replaced"))
+    both_signs = F.stack(F.lit(2), F.lit(1), "current", F.lit(-1), "replaced")
     entries = (
-        newer.select(F.stack(F.lit(2), F.lit(1), "current", F.lit(-1), "replaced").alias("sign", "v"))
-        .where(F.isnotnull("v"))
-        .select("sign", "v.*")
+        incoming.join(replaced, "invoice_number", "left")
+        .where(F.isnull("replaced") | (version_of("current") > version_of("replaced")))
+        .select(both_signs.alias("sign", "version"))
+        .where(F.isnotnull("version"))
+        .select("sign", "version.*")
     )
     sums = [part for name, column in _AMOUNTS.items() for part in _booked(name, F.col(column))]
     return entries.groupBy(utc_date(event_time()).alias("sale_date"), "store_id").agg(

@@ -14,6 +14,8 @@ from tillstream.functions.clock import shifted, slot
 
 INVOICE_ARRIVAL = ["arrived_at", "arrival_id"]
 INVOICE_VERSION = ["created_time", *INVOICE_ARRIVAL]
+# The merge rule for whole invoices in a struct column.
+LATEST_VERSION = "max_by({0}, struct({0}.created_time, {0}.arrived_at, {0}.arrival_id))"
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -83,15 +85,12 @@ def version_of(invoice: str) -> Column:
     return F.struct(*[F.col(f"{invoice}.{name}") for name in INVOICE_VERSION])
 
 
-def latest_version(invoice: str) -> Column:
-    return F.max_by(invoice, version_of(invoice))
-
-
 def current_versions(invoices: DataFrame) -> DataFrame:
     """Per invoice number, the ``current`` copy as a struct and the number of ``deliveries``."""
+    current = F.expr(LATEST_VERSION.format("current")).alias("current")
     return (
         invoices.where(F.isnotnull("invoice_number"))
         .select("invoice_number", F.struct(*invoices.columns).alias("current"))
         .groupBy("invoice_number")
-        .agg(latest_version("current").alias("current"), F.count("*").alias("deliveries"))
+        .agg(current, F.count("*").alias("deliveries"))
     )

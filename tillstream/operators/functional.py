@@ -6,11 +6,18 @@ functions it runs in the JVM and reads only the fields it uses. For arbitrary Py
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillstream.functions import pairwise
+
+# Tasks get the helper with their closure, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(pairwise)
+
 RowRule = Callable[[Column], Column]
 
 
@@ -50,5 +57,18 @@ def reduce_rows(rows: DataFrame, rule: Mapping[str, Column]) -> DataFrame:
     return reduce_by_key(rows, [], rule)
 
 
+def fold_by_key(rows: DataFrame, keys: Sequence[str], combine: pairwise.Combine) -> DataFrame:
+    """Fold a table's rows per key by a function for which Spark has no aggregate.
+
+    ``combine`` must be associative and commutative. It gets two Arrow tables of equal length and
+    returns, for each column that is no key, the values that combine them row by row. Every task
+    folds its own rows before the shuffle. For a stream, see ``jobs.summaries.start_fold``.
+    """
+    fold = partial(pairwise.fold_batches, keys=list(keys), combine=combine)
+    schema = rows.schema.toNullable()
+    partials = rows.to(schema).mapInArrow(fold, schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fold, schema)
+
+
 def _whole_row(rows: DataFrame) -> Column:
     return F.struct(*rows.columns)

@@ -20,7 +20,8 @@ def households(invoices: DataFrame, workspace: Workspace, most_cards: int = 20)
     uses = invoices.where(is_filled("customer_card_no")).select(
         F.col("customer_card_no").alias("node"), "delivery_address.*"
     )
-    marks = uses.select("node", F.explode(F.array(contact, place)).alias("mark")).dropna().distinct()
+    mark = F.explode(F.array(contact, place)).alias("mark")
+    marks = uses.select("node", mark).dropna().distinct()
 
     # Linking each card to the first card of a mark connects them all without forming pairs.
     anchors = (

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_div, interval, slot
-from tillstream.functions.json_codec import json_object
+from tillstream.functions.json_codec import json_object, parse_object
 from tillstream.operators.decode import decode_invoice, decode_json
-from tillstream.schemas import BALANCE, DOUBLE, LONG
+from tillstream.schemas import BALANCE, DOUBLE, INVOICE, LONG, NOTIFICATION, narrowed
 from tillstream.sources.topics import (
     ARRIVAL_ORDER,
     POSITION,
@@ -46,12 +46,22 @@ def card_items(items: DataFrame) -> DataFrame:
 def notifications(
     records: DataFrame, fields: Sequence[str] = tuple(SHORT_NOTIFICATION)
 ) -> DataFrame:
-    """One record per invoice record, keyed by invoice number, with ``fields`` as JSON.
+    """``announce_points`` for a topic of JSON invoices.
+
+    This is projections only, without the generator of ``decode_invoice``, so that it can also run
+    under the continuous trigger.
+    """
+    invoice = parse_object(F.col("msg_value"), narrowed(INVOICE, NOTIFICATION.names))
+    decoded = records.select(*POSITION, invoice.alias("invoice"))
+    return announce_points(decoded.select(*POSITION, "invoice.*"), fields)
+
+
+def announce_points(invoices: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One record per decoded invoice record, keyed by invoice number, with ``fields`` as JSON.
 
     These points are an announcement and are not cut to whole numbers. A broken invoice gives a
     null key and ``{}``. Headers name the source record, so that consumers can spot copies.
     """
-    invoices = decode_invoice(records, ["InvoiceNumber", CARD, "TotalAmount"])
     earned = invoices.withColumn("EarnedLoyaltyPoints", F.col("TotalAmount") * POINTS_RATE)
     return earned.select(
         F.col("InvoiceNumber").alias("key"), json_object(*fields).alias("value"), origin_headers()
@@ -83,12 +93,26 @@ def invoice_rewards(records: DataFrame) -> DataFrame:
         CARD,
         (is_member() & (F.array_size(values) > 0)).alias("earns"),
         F.aggregate(values, F.lit(None).cast(DOUBLE), _add).alias("TotalPurchase"),
-        F.aggregate(F.transform(values, item_points), F.lit(None).cast(LONG), _add).alias(
-            "AggregatedRewards"
-        ),
+        _invoice_points().alias("AggregatedRewards"),
     )
 
 
+def points_shortfall(records: DataFrame) -> DataFrame:
+    """Per card, the points that notifications announce next to those that its balance gets.
+
+    Every invoice is announced, in full, but only members are credited, item by item and in whole
+    points. ``not_member`` is the part of the ``shortfall`` that comes from the first difference.
+    """
+    invoices = decode_invoice(records, ["TotalAmount", *REWARD_FIELDS]).where(F.isnotnull(CARD))
+    announced, member = F.zeroifnull("TotalAmount") * POINTS_RATE, is_member()
+    totals = invoices.groupBy(CARD).agg(
+        F.sum(announced).alias("announced"),
+        F.sum(F.zeroifnull(F.when(member, _invoice_points()))).alias("credited"),
+        F.sum(F.when(member, 0.0).otherwise(announced)).alias("not_member"),
+    )
+    return totals.withColumn("shortfall", F.col("announced") - F.col("credited"))
+
+
 def invoice_reward_totals(invoices: DataFrame) -> DataFrame:
     """Rows of ``invoice_rewards``, totalled per card."""
     return (
@@ -119,11 +143,13 @@ def expiring_balances(items: DataFrame, lifetime: timedelta = BALANCE_LIFETIME)
     """One row per run of a card's purchases with no pause longer than ``lifetime``.
 
     On a stream, a balance comes out, and leaves the state, once any record shows that its time is
-    up. The watermark is therefore set before items are filtered.
+    up. The filter names the time column, or Spark would move it below the watermark and only
+    members' purchases would advance the clock.
     """
-    clocked = items.withWatermark("appended_at", "1 millisecond")
+    counted_at = F.when(is_member() & F.isnotnull(CARD), F.col("appended_at"))
     return (
-        card_items(clocked)
+        items.withWatermark("appended_at", "1 millisecond")
+        .where(counted_at == F.col("appended_at"))
         .groupBy(F.session_window("appended_at", interval(lifetime)), CARD)
         .agg(
             F.min("appended_at").alias("opened_at"),
@@ -196,6 +222,11 @@ def _balance_sums() -> list[Column]:
     ]
 
 
+def _invoice_points() -> Column:
+    points = F.transform("InvoiceLineItems.TotalValue", item_points)
+    return F.aggregate(points, F.lit(None).cast(LONG), _add)
+
+
 def _add(total: Column, value: Column) -> Column:
     """Addition that skips nulls, as ``sum`` does."""
     return F.coalesce(total + value, total, value)

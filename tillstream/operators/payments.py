@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, hour_start, shifted, slot
+from tillstream.operators.dedup import INVOICE_VERSION, current_versions
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.watermarks import timely, watermarked
 
@@ -31,7 +32,11 @@ def paid_in_time(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     On streams, the watermarks and the range condition let Spark forget both sides in time.
     """
     sales = watermarked(timely(invoices, F.isnotnull("invoice_number"))).select(
-        "invoice_number", slot("event_time", HOUR).alias("slot"), "event_time", "arrival_id", "store_id"
+        "invoice_number",
+        slot("event_time", HOUR).alias("slot"),
+        "event_time",
+        "arrival_id",
+        "store_id",
     )
     approved = timely(payments, is_approved() & F.isnotnull("invoice_number"), F.col("paid_at"))
     charges = approved.select(
@@ -113,7 +118,8 @@ def decline_rates(events: DataFrame) -> DataFrame:
     """Per hour of sale and store, the payments that match an invoice and the share declined."""
     attempts = (
         events.where("feed = 'payment'")
-        .select("row_id", "invoice_number", "outcome", shifted("event_time", -LATEST).alias("earliest"))
+        .withColumn("earliest", shifted("event_time", -LATEST))
+        .select("row_id", "invoice_number", "outcome", "earliest")
         .distinct()
     )
     matched = attempts.join(_spans(events.where("feed = 'invoice'"), "store_id"), _overlaps())
@@ -127,6 +133,36 @@ def decline_rates(events: DataFrame) -> DataFrame:
     )
 
 
+def settlement(invoices: DataFrame, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per invoice number, what is ``due`` by card against what was ``paid``, at any time.
+
+    Both sides shrink to one row per number before they meet, so copies never multiply.
+    """
+    slim = invoices.select("invoice_number", *INVOICE_VERSION, "payment_method", "total_amount")
+    billed = (
+        current_versions(slim)
+        .where(F.col("current.payment_method") == "CARD")
+        .select("invoice_number", F.zeroifnull("current.total_amount").alias("due"))
+    )
+    charged = (
+        payments.where(is_approved() & F.isnotnull("invoice_number"))
+        .select("invoice_number", "payment_id", "amount")
+        .distinct()
+        .groupBy("invoice_number")
+        .agg(F.sum(F.zeroifnull("amount")).alias("paid"), F.count("*").alias("charges"))
+    )
+    excess = F.col("paid") - F.col("due")
+    finding = (
+        F.when(F.isnull("due"), "not_billed")
+        .when(F.isnull("paid"), "unpaid")
+        .when(excess < -tolerance, "short")
+        .when(excess > tolerance, "overcharged")
+        .otherwise("settled")
+    )
+    both = billed.join(charged, "invoice_number", "full")
+    return both.withColumn("finding", finding).fillna(0, "charges")
+
+
 def _spans(events: DataFrame, kind: str) -> DataFrame:
     """First and last time per number, ``kind`` and slot, offered to that slot and the one before.
 
@@ -134,9 +170,8 @@ def _spans(events: DataFrame, kind: str) -> DataFrame:
     """
     return (
         events.where(F.isnotnull("invoice_number"))
-        .groupBy(
-            F.col("invoice_number").alias("number"), kind, slot("event_time", MATCH_SPAN).alias("slot")
-        )
+        .withColumn("slot", slot("event_time", MATCH_SPAN))
+        .groupBy(F.col("invoice_number").alias("number"), kind, "slot")
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from tillstream.functions.clock import DAY, event_time, is_timely, micros
 from tillstream.operators.decode import decode_invoice, decode_json, readable
 from tillstream.operators.flatten import line_items
 from tillstream.schemas import STRING, record
@@ -93,7 +94,28 @@ def amount_failures(invoices: DataFrame, tolerance: float = 0.01) -> DataFrame:
     stated, expected = F.col("check.stated"), F.col("check.expected")
     fails = expected.isNotNull() & (stated.isNull() | (F.abs(stated - expected) > tolerance))
     failures = per_invoice.unionByName(per_line).where(fails)
-    return failures.select("arrival_id", "check.rule", "item_no", "invoice_number", stated, expected)
+    return failures.select(
+        "arrival_id", "check.rule", "item_no", "invoice_number", stated, expected
+    )
+
+
+def clock_faults(invoices: DataFrame) -> DataFrame:
+    """Per till, its invoices by what their time of sale says about the till's clock.
+
+    A clock is ``in_seconds`` if its reading, taken as seconds, lies within a day of the arrival.
+    Otherwise it is ``unset``, or its invoice is ``timely``, ``ahead`` of its arrival or ``late``.
+    """
+    time, arrival, day = event_time(), F.unix_seconds("arrived_at"), micros(DAY) // 10**6
+    verdict = (
+        F.when(F.col("created_time").between(arrival - day, arrival + day), "in_seconds")
+        .when(time.isNull(), "unset")
+        .when(is_timely(time), "timely")
+        .when(time > F.col("arrived_at"), "ahead")
+        .otherwise("late")
+    )
+    verdicts = ["timely", "late", "ahead", "in_seconds", "unset"]
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in verdicts]
+    return invoices.withColumn("verdict", verdict).groupBy("store_id", "pos_id").agg(*counts)
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def purchases(invoices: DataFrame) -> DataFrame:
     return items.where(F.isnotnull("item_code")).select(*PURCHASE).distinct()
 
 
-def learned_tastes(history: DataFrame, rank: int = 16, passes: int = 5) -> tuple[DataFrame, DataFrame]:
+def learned_tastes(
+    history: DataFrame, rank: int = 16, passes: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """``features`` per card and per item, whose dot product is the card's liking for the item.
 
     ALS wants 32-bit ids, so it gets hashes. Cards that collide share a taste, and nothing else.
@@ -32,7 +34,8 @@ def learned_tastes(history: DataFrame, rank: int = 16, passes: int = 5) -> tuple
     ratings = history.select(
         F.hash(CARD).alias("user"), F.hash("item_code").alias("item"), F.lit(1.0).alias("rating")
     )
-    blocks = max(history.rdd.getNumPartitions(), history.sparkSession.sparkContext.defaultParallelism)
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    blocks = max(history.rdd.getNumPartitions(), cores)
     als = ALS(rank=rank, maxIter=passes, implicitPrefs=True, alpha=2.0, regParam=0.1, seed=7)
     model = als.setNumBlocks(blocks).fit(ratings)
 

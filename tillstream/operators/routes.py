@@ -9,6 +9,7 @@ from tillstream.functions.clock import event_time, utc_date
 from tillstream.operators.decode import decode_invoice
 from tillstream.operators.flatten import flatten
 from tillstream.operators.joins import lookup
+from tillstream.sources.topics import POSITION
 
 
 def copies(file_lines: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def copies(file_lines: DataFrame, records: DataFrame, fields: Sequence[str]) ->
         return numbered.drop(*rows.columns, "broken")
 
     files = route(file_lines, "line_text", False, "landed_at", "file_name", F.lit(0), "line_no")
-    topic = route(records, "msg_value", True, "appended_at", F.lit(""), "partition_id", "msg_offset")
+    topic = route(records, "msg_value", True, "appended_at", F.lit(""), *POSITION)
     return files.unionByName(topic)
 
 

@@ -104,5 +104,5 @@ def fit_segments(
 def _farthest(points: DataFrame, model: Segments) -> list[float] | None:
     """The point that its segment fits worst, as the seed for a segment that has run empty."""
     distance = F.array_min(model._distances())
-    apart = points.where(distance > _NOISE)
-    return apart.agg(F.max(F.struct(distance, F.array(*model._scaled()).alias("at")))["at"]).first()[0]
+    worst = F.max(F.struct(distance, F.array(*model._scaled()).alias("point")))
+    return points.where(distance > _NOISE).agg(worst["point"]).first()[0]

@@ -20,12 +20,17 @@ from tillstream.functions.clock import (
 from tillstream.functions.text import is_filled
 from tillstream.streaming.watermarks import timely, watermarked
 
+# Of structs of peak_hour and peak_invoices, the busiest; the earliest on ties.
+BUSIEST = "max_by({0}, struct({0}.peak_invoices, -{0}.peak_hour))"
+
 
 def sales_figures() -> list[Column]:
     return [F.count("*").alias("invoice_count"), F.sum("total_amount").alias("revenue")]
 
 
-def store_sales(invoices: DataFrame, length: timedelta, slide: timedelta | None = None) -> DataFrame:
+def store_sales(
+    invoices: DataFrame, length: timedelta, slide: timedelta | None = None
+) -> DataFrame:
     """Timely sales per store in windows that start every ``slide``, by default end to end."""
     window = F.window("event_time", interval(length), interval(slide or length))
     figures = [*sales_figures(), F.avg("total_amount").alias("mean_amount")]
@@ -66,11 +71,6 @@ def closed_hours(invoices: DataFrame, grace: timedelta = MAX_DELAY) -> DataFrame
     )
 
 
-def busiest(peak: str) -> Column:
-    """Of structs of ``peak_hour`` and ``peak_invoices``, the busiest; the earliest on ties."""
-    return F.max_by(peak, F.struct(f"{peak}.peak_invoices", -F.col(f"{peak}.peak_hour")))
-
-
 def roll_up_days(hours: DataFrame) -> DataFrame:
     """Hourly rows of ``store_sales``, summed per day, with the busiest of them as ``peak``."""
     peak = F.struct(
@@ -84,7 +84,7 @@ def roll_up_days(hours: DataFrame) -> DataFrame:
             F.sum("invoice_count").alias("invoice_count"),
             F.sum("revenue").alias("revenue"),
             F.count("*").alias("active_hours"),
-            busiest("peak").alias("peak"),
+            F.expr(BUSIEST.format("peak")).alias("peak"),
         )
     )
 

@@ -1,6 +1,28 @@
 """Ready-made runs over a folder of stored feeds.
 
-Every public function here takes ``(spark, data_dir)``, runs a job over the whole of the feeds
-in that folder and returns what the job left in its outputs. Beside each module, ``*_sql.py``
-states the same results in DuckDB SQL, which the tests compare them with.
+Every public function in these modules takes ``(spark, data_dir)``, runs a job over the whole of
+the feeds in that folder and returns what the job left in its outputs. Beside each module,
+``*_sql.py`` states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made runs by name."""
+    runs = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and _parameters(member) == ["spark", "data_dir"]:
+                runs[name] = member
+    return runs
+
+
+def _parameters(function: Callable) -> list[str]:
+    return list(inspect.signature(function).parameters)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import alerts as jobs
-from tillstream.operators.alerts import confirmed_silences, usual_amounts
+from tillstream.operators.alerts import confirmed_silences
 from tillstream.sources.replay import Replay, in_last_week
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.tables import AppendTable, SnapshotTable
@@ -12,7 +12,11 @@ _WHEN_AND_WHERE = ["arrival_id", "arrived_at", "created_time", "store_id"]
 
 
 def card_reuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices whose card was used in another store in the ten minutes before."""
+    """Invoices whose card was used in another store in the ten minutes before.
+
+    A card cannot be in two stores at once, so these hint at shared or copied cards. Only timely
+    invoices count. Each alert has the number of such earlier uses and the time of the last.
+    """
     with Replay(spark, data_dir) as replay:
         alerts = AppendTable(replay.output("alerts"))
         invoices = replay.stream("invoices", *_WHEN_AND_WHERE, "customer_card_no", closing=True)
@@ -21,7 +25,11 @@ def card_reuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_tills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pause of a till that lasted over two hours, and when it ended if it did."""
+    """Every pause of a till that lasted over two hours, and when it ended if it did.
+
+    A quiet till may be broken or cut off, so the alert is raised by a timer and does not wait for
+    its next sale. Only timely invoices count, and a night is a pause like any other.
+    """
     with Replay(spark, data_dir) as replay:
         silences = jobs.silence_table(replay.output("silences"))
         invoices = replay.stream("invoices", *_WHEN_AND_WHERE, "pos_id", closing=True)
@@ -30,11 +38,15 @@ def silent_tills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_invoice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each store's usual amounts before the last week, and score that week's invoices."""
+    """Learn each store's usual amounts before the last week, and score that week's invoices.
+
+    The score is the distance of the log amount from its mean, in standard deviations. Invoices
+    beyond three, often typing errors, are also published to a topic. Refunds are not scored.
+    """
     with Replay(spark, data_dir) as replay:
         is_new = in_last_week(replay.table("invoices"), "arrived_at")
         usual = SnapshotTable(replay.output("usual-amounts"))
-        usual.write(usual_amounts(replay.table("invoices").where(~is_new)))
+        jobs.learn_usual_amounts(replay.table("invoices").where(~is_new), usual)
 
         scores = AppendTable(replay.output("scores"))
         topic = FolderTopic(replay.output("unusual-invoices"))

@@ -9,21 +9,33 @@ from tillstream.storage.workspace import Workspace
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set of items, of any size, that is in three baskets and one in five hundred."""
+    """Every set of items, of any size, that is in three baskets and one in five hundred.
+
+    These are the candidates for bundles and shelf neighbours. ``support`` is a set's share of all
+    baskets; a basket is the distinct item codes under one invoice number.
+    """
     with Workspace(spark) as workspace:
         baskets = workspace.stage(baskets_of(read_feed(spark, data_dir, "invoices")))
         return workspace.keep(frequent_sets(baskets, workspace))
 
 
 def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item, the five companions that are bought with it most above chance."""
+    """For each item, the five companions that are bought with it most above chance.
+
+    Ranking by lift keeps items that everybody buys from topping every list. A pair must share
+    three baskets; ``confidence`` is the share of the item's baskets that hold the companion.
+    """
     with Workspace(spark) as workspace:
         baskets = workspace.stage(baskets_of(read_feed(spark, data_dir, "invoices")))
         return workspace.keep(best_companions(baskets))
 
 
 def anchor_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's PageRank in the network of items that share baskets."""
+    """Each item's PageRank in the network of items that share baskets.
+
+    Items with a high score tie the range together and should not run out. Links are weighted by
+    shared baskets, and the scores add up to 1.
+    """
     with Workspace(spark) as workspace:
         network = together_counts(baskets_of(read_feed(spark, data_dir, "invoices")))
         ranked = page_rank(network, "together", workspace)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs import intake
-from tillstream.jobs.flatten import start_avro_publisher, start_csv_publisher
+from tillstream.jobs.flatten import publish_invoices, start_avro_publisher, start_csv_publisher
 from tillstream.operators.decode import decode_avro, decode_csv, decode_invoice, readable
-from tillstream.operators.flatten import invoice_records
 from tillstream.schemas import FLAT_ITEM
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
@@ -17,7 +16,11 @@ from tillstream.streaming.sinks import FileSink
 
 
 def decode_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of JSON invoices as a typed, nested table with one row per record."""
+    """The topic of JSON invoices as a typed, nested table with one row per record.
+
+    Analysts can query it without parsing. Rows keep their position in the topic, and a value that
+    is no JSON object stays as an empty row marked ``broken``.
+    """
     with Replay(spark, data_dir) as replay:
         invoices = FileSink(replay.output("invoices"))
         replay.play(intake.start_invoice_decoder, replay.stream("invoice_topic"), invoices)
@@ -25,7 +28,11 @@ def decode_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_items_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of Avro items as typed rows, with a flagged empty row per broken value."""
+    """The topic of Avro items as typed rows, with a flagged empty row per broken value.
+
+    Items go to one table. Values that hold no whole record go to another, byte for byte, so that
+    they can be examined and sent again.
+    """
     with Replay(spark, data_dir) as replay:
         items, rejects = AppendTable(replay.output("items")), AppendTable(replay.output("rejects"))
         records = replay.stream("item_topic")
@@ -34,7 +41,11 @@ def decode_items_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of CSV items as typed rows, with a flagged empty row per broken value."""
+    """The topic of CSV items as typed rows, with a flagged empty row per broken value.
+
+    Header lines, records with the wrong number of fields and words in place of numbers are broken;
+    they are kept byte for byte in a table of their own.
+    """
     with Replay(spark, data_dir) as replay:
         items, rejects = AppendTable(replay.output("items")), AppendTable(replay.output("rejects"))
         replay.play(intake.start_csv_decoder, replay.stream("item_csv_topic"), items, rejects)
@@ -42,14 +53,21 @@ def decode_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_reader_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable Avro items, as a consumer sees them who has moved on to the newer schema."""
+    """The readable Avro items, as a consumer sees them who has moved on to the newer schema.
+
+    Consumers can thus upgrade before producers do: fields are matched by name, the quantity is
+    widened, and the new payment method takes its default.
+    """
     writer, reader = AvroSchema.bundled("flat_item"), AvroSchema.bundled("flat_item_v2")
     items = decode_avro(read_feed(spark, data_dir, "item_topic"), writer, reader)
     return readable(items).select(*POSITION, *reader.names)
 
 
 def publish_items_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the items of the JSON invoices as Avro; return the records, values in hex."""
+    """Publish the items of the JSON invoices as Avro; return the records, values in hex.
+
+    This compact topic, keyed by invoice number, is what the reward jobs read.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoice-items"))
         records = replay.stream("invoice_topic")
@@ -58,7 +76,11 @@ def publish_items_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the items of the typed invoices as CSV; return the records raw and decoded."""
+    """Publish the items of the typed invoices as CSV; return the records raw and decoded.
+
+    This serves consumers without a JSON or Avro reader. CSV cannot tell empty text from null, so
+    both are read back as null.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoice-items-csv"))
         replay.play(start_csv_publisher, replay.stream("invoices"), topic)
@@ -66,10 +88,13 @@ def publish_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_invoices_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a topic from the stored invoices; return the records with a digest of each value."""
+    """Refill a topic from the stored invoices; return the records with a digest of each value.
+
+    The JSON is what the tills send, so every job on the invoice topic can be fed from history.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoices"))
-        topic.write(invoice_records(replay.table("invoices")))
+        publish_invoices(replay.table("invoices"), topic)
         fields = ["CreatedTime", "TotalAmount", "AddressLine", "ItemQty"]
         return decode_invoice(topic.read(), fields).select(
             key_text(),

@@ -1,69 +1,62 @@
 """What the invoices tell about the people behind the loyalty cards."""
 
-import json
-import logging
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators import recommendations
+from tillstream.jobs import models
 from tillstream.operators.forecast import demand_forecast
 from tillstream.operators.households import households
-from tillstream.operators.propensity import fit_propensity, shopping_profiles
-from tillstream.operators.segments import buying_habits, fit_segments
 from tillstream.sources.feeds import read_feed
-from tillstream.sources.replay import in_last_week
 from tillstream.storage.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 
 def card_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards grouped by chains of shared delivery addresses and contact numbers."""
+    """Cards grouped by chains of shared delivery addresses and contact numbers.
+
+    One family should get one mailing. An address or number on more than twenty cards is taken for
+    a placeholder. A household is named after its first card; a lone card is its own.
+    """
     with Workspace(spark) as workspace:
         return workspace.keep(households(read_feed(spark, data_dir, "invoices"), workspace))
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's buying habits and segment. The model is saved as ``segments.json``."""
+    """Each card's buying habits, and which of five customer segments they put it in.
+
+    Campaigns can then treat regulars, big spenders and lapsed customers apart. The scaling and the
+    centres are saved as ``segments.json``, for assigning new cards.
+    """
     with Workspace(spark) as workspace:
-        habits = workspace.keep(buying_habits(read_feed(spark, data_dir, "invoices")))
-        model = fit_segments(habits, workspace)
-        workspace.output("segments.json").write_text(json.dumps(asdict(model)))
-        return model.assign(habits)
+        invoices = read_feed(spark, data_dir, "invoices")
+        return models.train_segments(invoices, workspace.output("segments.json"), workspace)
 
 
 def prime_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's likeness to PRIME members. The model is saved as ``propensity.json``."""
+    """How much each card's shopping resembles that of PRIME members, from 0 to 1.
+
+    Cards that score high without being members are the ones to invite. The model is saved as
+    ``propensity.json``, for scoring new cards.
+    """
     with Workspace(spark) as workspace:
-        profiles = workspace.keep(shopping_profiles(read_feed(spark, data_dir, "invoices")))
-        model = fit_propensity(profiles)
-        workspace.output("propensity.json").write_text(json.dumps(asdict(model)))
-        return model.score(profiles).select("customer_card_no", "is_prime", "propensity")
+        invoices = read_feed(spark, data_dir, "invoices")
+        scored = models.train_propensity(invoices, workspace.output("propensity.json"), workspace)
+        return scored.select("customer_card_no", "is_prime", "propensity")
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new items for each card, learned without the last week and checked against it.
+    """Five items for each card that it has not bought yet but probably likes.
 
-    The hits of the model and of simply suggesting popular items are saved as ``hits.json``.
+    The last week is kept out of training. How many suggestions were bought in it is saved as
+    ``hits.json``, next to the figure for simply suggesting popular items.
     """
     with Workspace(spark) as workspace:
         invoices = read_feed(spark, data_dir, "invoices")
-        held_out = in_last_week(invoices, "arrived_at")
-        history = workspace.stage(recommendations.purchases(invoices.where(~held_out)))
-        popular = recommendations.suggestions(history, *recommendations.popular_tastes(history))
-        if history.isEmpty():
-            return workspace.keep(popular)
-        tastes = recommendations.learned_tastes(history)
-        learned = workspace.keep(recommendations.suggestions(history, *tastes))
-
-        later = recommendations.purchases(invoices.where(held_out))
-        hits = recommendations.hits({"model": learned, "popular": popular}, later)
-        workspace.output("hits.json").write_text(json.dumps(hits))
-        logger.info("suggestions bought in the held-out week: %s", hits)
-        return learned
+        return models.recommend_items(invoices, workspace.output("hits.json"), workspace)
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many invoices each store can expect on each of the coming seven days."""
+    """How many invoices each store can expect on each of the coming seven days.
+
+    Meant for planning staff. The forecast continues the store's own trend and weekend effect in
+    daily arrivals, and is never negative.
+    """
     return demand_forecast(read_feed(spark, data_dir, "invoices"))

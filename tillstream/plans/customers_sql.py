@@ -12,6 +12,7 @@ WITH RECURSIVE uses AS (
 ), reach AS (
     SELECT card, card AS relative FROM uses
     UNION
-    SELECT reach.card, b.card FROM reach JOIN marks a ON relative = a.card JOIN marks b USING (mark))
+    SELECT reach.card, b.card FROM reach
+    JOIN marks a ON relative = a.card JOIN marks b USING (mark))
 SELECT card AS customer_card_no, min(relative) AS household, count(*) AS household_size
 FROM reach GROUP BY card"""

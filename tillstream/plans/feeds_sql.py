@@ -4,7 +4,7 @@ They take the plainest route to each result, pairs and global sorts included, an
 with the Spark code. Instants come out as UTC timestamps without a zone.
 """
 
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tillstream.schemas import BALANCE, DOUBLE, FLAT_ITEM, INVOICE, STRING
 
@@ -15,13 +15,18 @@ def utc(instant: str) -> str:
 
 def json_document(text: str) -> str:
     """``text`` as JSON if it is one object, else null."""
-    return f"CASE WHEN json_valid({text}) AND ltrim({text}, E' \\t\\r\\n') LIKE '{{%' THEN {text} END"
+    is_object = f"json_valid({text}) AND ltrim({text}, E' \\t\\r\\n') LIKE '{{%'"
+    return f"CASE WHEN {is_object} THEN {text} END"
+
+
+def _member(value: str, field: StructField) -> str:
+    return _typed(f"({value}->'{field.name}')", field.dataType)
 
 
 def _typed(value: str, kind: DataType) -> str:
     """The JSON ``value`` as ``kind``; null if it is of another type."""
     if isinstance(kind, StructType):
-        fields = ", ".join(f"{f.name} := {_typed(f'''({value}->'{f.name}')''', f.dataType)}" for f in kind)
+        fields = ", ".join(f"{field.name} := {_member(value, field)}" for field in kind)
         return f"CASE WHEN json_type({value}) = 'OBJECT' THEN struct_pack({fields}) END"
     if isinstance(kind, ArrayType):
         elements = f"json_extract({value}, '$[*]')"
@@ -36,7 +41,7 @@ def _typed(value: str, kind: DataType) -> str:
 
 
 def _json_feed(name: str, table: str, text: str, schema: StructType) -> str:
-    fields = ", ".join(f"{_typed(f'''(doc->'{f.name}')''', f.dataType)} AS {f.name}" for f in schema)
+    fields = ", ".join(f"{_member('doc', field)} AS {field.name}" for field in schema)
     return f"""{name} AS (
         SELECT *, doc IS NULL AS broken, {fields}
         FROM (SELECT *, {text} AS payload, {json_document("payload")} AS doc FROM {table}))"""

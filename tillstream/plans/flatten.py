@@ -7,8 +7,7 @@ from tillstream.functions.avro_codec import AvroSchema
 from tillstream.functions.clock import week_start
 from tillstream.jobs import flatten as jobs
 from tillstream.operators.decode import decode_avro
-from tillstream.operators.flatten import line_items, reassemble, union_items
-from tillstream.operators.items import enriched_items
+from tillstream.operators.flatten import line_items, reassemble
 from tillstream.schemas import LINE_ITEM
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import FILES_PER_BATCH, Replay
@@ -16,15 +15,23 @@ from tillstream.streaming.sinks import FileSink
 
 
 def flatten_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the stored invoice files in a folder and flatten them into a JSON folder."""
+    """Land the stored invoice files in a folder and flatten them into a JSON folder.
+
+    Reporting tools get one plain row per line item. The schema is inferred from the files, a line
+    may hold an array of invoices, and the run clears its landing folder behind it.
+    """
     with Replay(spark, data_dir) as replay:
-        items = FileSink(replay.output("items"), "json")
-        replay.play(jobs.start_file_flatten, replay.landed(), items, files_per_batch=FILES_PER_BATCH)
+        landing, items = replay.landed(), FileSink(replay.output("items"), "json")
+        replay.play(jobs.start_file_flatten, landing, items, files_per_batch=FILES_PER_BATCH)
         return items.read()
 
 
 def flatten_invoice_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the topic of JSON invoices into a JSON folder."""
+    """Flatten the topic of JSON invoices into a JSON folder.
+
+    Reporting tools get one plain row per line item, with the invoice's header and delivery area.
+    Broken values and invoices without items give no row; resends are kept.
+    """
     with Replay(spark, data_dir) as replay:
         items = FileSink(replay.output("items"), "json")
         replay.play(jobs.start_topic_flatten, replay.stream("invoice_topic"), items)
@@ -32,7 +39,10 @@ def flatten_invoice_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered item rows in which an invoice without items still shows, as item 0."""
+    """Numbered item rows in which an invoice without items still shows, as item 0.
+
+    Use this instead of plain flattening wherever invoices are counted or looked up afterwards.
+    """
     return line_items(read_feed(spark, data_dir, "invoices"), keep_empty=True).select(
         "arrival_id",
         "item_no",
@@ -46,7 +56,11 @@ def flatten_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reassemble_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild nested invoices from the topic of Avro items."""
+    """Rebuild nested invoices from the topic of Avro items.
+
+    For consumers who want whole invoices. Items belong together by invoice number and time, and
+    stay in arrival order; repeats are kept, as a resend looks just like a second equal item.
+    """
     schema = AvroSchema.bundled()
     fields = ["InvoiceNumber", "CreatedTime", "StoreID", "CustomerCardNo", *LINE_ITEM.names]
     records = read_feed(spark, data_dir, "item_topic")
@@ -54,21 +68,36 @@ def reassemble_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_item_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the JSON, Avro and CSV topics into one table of flat items, in one query."""
+    """Merge the JSON, Avro and CSV topics into one table of flat items, in one query.
+
+    Later steps need not care how a store sends its sales. ``feed`` names each row's format; broken
+    values are left out and nothing is deduplicated.
+    """
     with Replay(spark, data_dir) as replay:
         topics = map(replay.stream, ["invoice_topic", "item_topic", "item_csv_topic"])
-        return replay.appended(union_items(*topics, AvroSchema.bundled()))
+        items = FileSink(replay.output("items"))
+        replay.play(jobs.start_item_union, *topics, items, AvroSchema.bundled())
+        return items.read()
 
 
 def enrich_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each line item of the invoice stream to the store and product master data."""
+    """Join each line item of the invoice stream to the store and product master data.
+
+    Master data lags behind trade, so items of unlisted stores or products stay, with nulls.
+    """
     with Replay(spark, data_dir) as replay:
         stores, products = replay.table("stores"), replay.table("products")
-        return replay.appended(enriched_items(replay.stream("invoices"), stores, products))
+        items = FileSink(replay.output("items"))
+        replay.play(jobs.start_enrichment, replay.stream("invoices"), stores, products, items)
+        return items.read()
 
 
 def scheduled_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the item table in one run per week, and sum up what each run added to each day."""
+    """Load the item table in one run per week, and sum up what each run added to each day.
+
+    Each run takes the files that are new since the last and then ends, so no cluster has to be
+    kept up in between. Late invoices are filed under their own day of sale.
+    """
     with Replay(spark, data_dir) as replay:
         items = jobs.item_table(replay.output("items"))
         columns = ["arrival_id", "arrived_at", "invoice_number", "created_time", "store_id"]

@@ -1,24 +1,27 @@
 """Loyalty notifications for the invoices of a topic."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs import notifications as jobs
 from tillstream.jobs.load_test import load_test
 from tillstream.operators.decode import decode_json
-from tillstream.operators.flatten import SALES_ITEM, topic_items
 from tillstream.operators.loyalty import SHORT_NOTIFICATION
 from tillstream.schemas import NOTIFICATION
+from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay, even_cut
 from tillstream.sources.topics import FolderTopic, key_text, origin, value_text
+from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import running
 from tillstream.streaming.sinks import FileSink
 
 
 def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one notification per invoice record; return them raw and decoded."""
+    """Publish one notification per invoice record; return them raw and decoded.
+
+    It tells the customer that a fifth of the total has been earned as points. Every record is
+    answered, a broken one with a null key and an empty object.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("notifications"))
         replay.play(jobs.start_notifications, replay.stream("invoice_topic"), topic)
@@ -27,7 +30,11 @@ def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notify_and_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run notifications and flattening side by side; return both outputs, told apart by sink."""
+    """Run notifications and flattening side by side; return both outputs, told apart by sink.
+
+    One application serves both from the invoice topic, but each has its own checkpoint, so either
+    can fall behind or resume without the other.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("notifications"))
         items = FileSink(replay.output("items"), "json")
@@ -42,7 +49,8 @@ def notify_and_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuous_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the invoices to a topic while the low-latency job is listening to it.
 
-    Returns every notification with the position of the invoice it answers.
+    The customer should hear of the points while still at the till. Returns every notification with
+    the position of the invoice it answers.
     """
     with Replay(spark, data_dir) as replay:
         records = replay.table("invoice_topic")
@@ -59,13 +67,10 @@ def continuous_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the whole invoice topic to the flattening at two rates; return a row per trial.
+    """Feed the whole invoice topic to the flattening at set rates; return a row per trial.
 
-    The first trial takes one second more than the topic has batches, the second doesn't.
+    This sizes a cluster before it meets real load. The rate is lowered until the job keeps up, and
+    ``processed_per_second`` shows how much room is left.
     """
-    with Replay(spark, data_dir) as replay:
-        records, seconds = replay.table("invoice_topic"), replay.batches("invoice_topic")
-        size = max(1, records.count())
-        rates = [math.ceil(size / (seconds + 1)), math.ceil(size / seconds)]
-        trials = load_test(records, lambda fed: topic_items(fed, SALES_ITEM), rates, replay)
-        return spark.createDataFrame(trials)
+    with Workspace(spark) as workspace:
+        return load_test(read_feed(spark, data_dir, "invoice_topic"), workspace)

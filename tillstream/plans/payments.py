@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import payments as jobs
 from tillstream.operators.joins import HotKeys, frequent_keys
+from tillstream.operators.payments import settlement
+from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
 from tillstream.storage.tables import AppendTable
 from tillstream.streaming.sinks import FileSink
@@ -20,7 +22,11 @@ _SALE = [
 
 
 def join_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoice row with every payment row of the same number."""
+    """Every invoice row with every payment row of the same number.
+
+    The complete trail of attempts, for disputes. Either side may come first and any time apart, so
+    all rows stay in the state; resends and repeated payments pair again.
+    """
     with Replay(spark, data_dir) as replay:
         pairs = FileSink(replay.output("pairs"))
         sides = [replay.table("invoices"), replay.table("payments")]
@@ -30,7 +36,11 @@ def join_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_payments_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approved payments made from 5 minutes before to 15 minutes after their invoice."""
+    """Approved payments made from 5 minutes before to 15 minutes after their invoice.
+
+    The time limit lets the job forget old rows, so it can run for good. Only timely rows count, a
+    repeated payment counts once, and ``wait_seconds`` is the time from sale to payment.
+    """
     with Replay(spark, data_dir) as replay:
         matches = FileSink(replay.output("matches"))
         replay.play(jobs.start_matching, *_streams(replay, ordered=True), matches)
@@ -38,7 +48,11 @@ def join_payments_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card invoices and approved payments that found no partner in time."""
+    """Card invoices and approved payments that found no partner in time.
+
+    These are goods that left unpaid, or money taken for nothing. A timely row is reported once,
+    when no partner can come any more; amounts are not compared.
+    """
     with Replay(spark, data_dir) as replay:
         report = AppendTable(replay.output("unmatched"))
         replay.play(jobs.start_unmatched_report, *_streams(replay, closing=True), report)
@@ -46,12 +60,26 @@ def unmatched_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def decline_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's hourly share of card attempts that were declined."""
+    """Each store's hourly share of card attempts that were declined.
+
+    A jump points to a faulty terminal. A timely payment counts once in the hour and store of each
+    timely invoice that it was made around.
+    """
     with Replay(spark, data_dir) as replay:
         rates = AppendTable(replay.output("decline-rates"))
         replay.play(jobs.start_decline_rates, *_streams(replay, closing=True), rates)
         return rates.read()
 
 
+def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each card invoice was settled, left unpaid, paid short or overcharged.
+
+    Approved charges are summed, so split payments settle an invoice and double ones stand out. The
+    invoice's current version is what is due; charges without one are 'not_billed'.
+    """
+    invoices = read_feed(spark, data_dir, "invoices")
+    return settlement(invoices, read_feed(spark, data_dir, "payments"))
+
+
 def _streams(replay: Replay, **how: bool) -> tuple[DataFrame, DataFrame]:
     return replay.stream("invoices", *_SALE, **how), replay.stream("payments", **how)

@@ -32,3 +32,19 @@ SELECT hour_start, store_id, count(DISTINCT payment_id) AS attempts,
     count(DISTINCT payment_id) FILTER (outcome = 'DECLINED') AS declined,
     declined / attempts AS decline_rate
 FROM sales s JOIN charges c ON {_MATCH} GROUP BY hour_start, store_id"""
+
+PAYMENT_SETTLEMENT = """
+WITH billed AS (
+    SELECT invoice_number, coalesce(total_amount, 0) AS due FROM invoices
+    WHERE invoice_number IS NOT NULL
+    QUALIFY payment_method = 'CARD' AND row_number() OVER (PARTITION BY invoice_number
+        ORDER BY created_time DESC NULLS LAST, arrived_at DESC, arrival_id DESC) = 1
+), charged AS (
+    SELECT invoice_number, sum(coalesce(amount, 0)) AS paid, count(*) AS charges
+    FROM (SELECT DISTINCT * FROM payments WHERE outcome = 'APPROVED')
+    WHERE invoice_number IS NOT NULL GROUP BY ALL)
+SELECT invoice_number, due, paid, coalesce(charges, 0) AS charges,
+    CASE WHEN due IS NULL THEN 'not_billed' WHEN paid IS NULL THEN 'unpaid'
+         WHEN paid - due < -0.01 THEN 'short' WHEN paid - due > 0.01 THEN 'overcharged'
+         ELSE 'settled' END AS finding
+FROM billed FULL JOIN charged USING (invoice_number)"""

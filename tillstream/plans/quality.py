@@ -12,10 +12,15 @@ from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import FILES_PER_BATCH, Replay
 from tillstream.sources.topics import POSITION, FolderTopic, key_text, origin
 from tillstream.storage.tables import AppendTable
+from tillstream.streaming.sinks import FileSink
 
 
 def file_intake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the stored invoice files in a folder and return the ledger of what each held."""
+    """Land the stored invoice files in a folder and return the ledger of what each held.
+
+    Files are cleared after use, so the ledger is the proof of what a store delivered: its lines,
+    invoices, items and total. Broken lines are kept with the name of their file.
+    """
     with Replay(spark, data_dir) as replay:
         ledger = intake.ledger_table(replay.output("ledger"))
         broken = AppendTable(replay.output("broken-lines"))
@@ -25,7 +30,11 @@ def file_intake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_invoices_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fan the invoice topic out to four others; return which record went where."""
+    """Fan the invoice topic out to four others; return which record went where.
+
+    Dispatch gets home deliveries and the loyalty team gets members' invoices, both unchanged.
+    Broken values go to 'dead-letters' and the rest to 'other', so no record is lost.
+    """
     with Replay(spark, data_dir) as replay:
         topics = {route: FolderTopic(replay.output(route)) for route in intake.ROUTES}
         replay.play(intake.start_router, replay.stream("invoice_topic"), topics)
@@ -38,7 +47,11 @@ def route_invoices_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the invoice topic into usable and quarantined records; return every verdict."""
+    """Split the invoice topic into usable and quarantined records; return every verdict.
+
+    A usable invoice has a number, a time, a total and an item. The rest is kept as it came, with
+    the first reason that applies, so that one bad sender cannot stop the job.
+    """
     with Replay(spark, data_dir) as replay:
         outputs = [AppendTable(replay.output(name)) for name in ("invoices", "quarantine")]
         replay.play(intake.start_quarantine, replay.stream("invoice_topic"), *outputs)
@@ -47,36 +60,73 @@ def quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_drifted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's total and item count in the declared types, however they were sent."""
+    """Each invoice's total and item count in the declared types, however they were sent.
+
+    Some tills quote the total or write the count as 4.0, which strict decoding reads as null.
+    ``outcome`` tells whether a record was unchanged or repaired, or lost a value.
+    """
     with Replay(spark, data_dir) as replay:
-        return replay.appended(quality.repair_drift(replay.stream("invoice_topic")))
+        repaired = FileSink(replay.output("invoices"))
+        replay.play(intake.start_drift_repair, replay.stream("invoice_topic"), repaired)
+        return repaired.read()
 
 
 def infer_invoice_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every field in the invoice files. The schema is saved as ``schema.json``."""
+    """The type of every field in the invoice files. The schema is saved as ``schema.json``.
+
+    All lines are read, not a sample, since a single one can add a field or widen a type. Nested
+    fields are named by their dotted path.
+    """
     with Replay(spark, data_dir) as replay:
-        types = replay.keep(json_schema.field_types(replay.table("invoice_files"), "line_text"))
-        replay.output("schema.json").write_text(json_schema.as_schema(types).json())
-        return types.select("field_path", "field_type")
+        lines = replay.table("invoice_files")
+        return intake.save_inferred_schema(lines, replay.output("schema.json"), replay)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the undeclared and wrong-typed fields that decoding the invoice topic hides."""
+    """Per day, the undeclared and wrong-typed fields that decoding the invoice topic hides.
+
+    Decoding drops the former and nulls the latter without a word, so this is where a changed
+    sender first shows. A record counts once per field and kind of value.
+    """
     return json_schema.drift(read_feed(spark, data_dir, "invoice_topic"), INVOICE)
 
 
 def invoice_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stated total, count, tax and line value of an invoice that doesn't add up."""
+    """Every stated total, count, tax and line value of an invoice that doesn't add up.
+
+    One row per failed rule, with the stated and the expected figure, for finding faulty tills. A
+    cent of difference is allowed; a missing figure fails.
+    """
     return quality.amount_failures(read_feed(spark, data_dir, "invoices"))
 
 
+def till_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per till, how many invoices were timely, late, ahead, timed in seconds or without a time.
+
+    Windows and joins count timely invoices only, so this shows whose sales they are missing and
+    whether the till's clock or its connection needs fixing.
+    """
+    with Replay(spark, data_dir) as replay:
+        tills = intake.till_table(replay.output("tills"))
+        replay.play(intake.start_clock_audit, replay.stream("invoices"), tills)
+        return tills.read()
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets and repeated payloads in each partition of the four topics."""
+    """Missing offsets and repeated payloads in each partition of the four topics.
+
+    Gaps may be lost records and repeats may be doubled ones, so this is the first thing to look at
+    when totals disagree.
+    """
     names = ["invoice_topic", "item_topic", "item_csv_topic", "reward_topic"]
     return quality.offset_audit({name: read_feed(spark, data_dir, name) for name in names})
 
 
 def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each invoice came as a file, by topic or both, and if the totals agree."""
+    """Whether each invoice came as a file, by topic or both, and if the totals agree.
+
+    Before the files are switched off, nothing may be left that only they bring. Each route is
+    represented by its last copy of the invoice.
+    """
     files = read_feed(spark, data_dir, "invoice_files")
     return routes.reconcile(files, read_feed(spark, data_dir, "invoice_topic"))

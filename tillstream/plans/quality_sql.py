@@ -72,11 +72,13 @@ typed AS (
         WHEN 'object' THEN 'struct' WHEN 'array' THEN 'array' ELSE 'string' END AS field_type
     FROM named GROUP BY field_path)
 FROM typed t WHERE NOT EXISTS (
-    FROM typed up WHERE up.field_type = 'string' AND starts_with(t.field_path, up.field_path || '.'))"""
+    FROM typed up
+    WHERE up.field_type = 'string' AND starts_with(t.field_path, up.field_path || '.'))"""
 
+_LEVELS = {"": INVOICE, "DeliveryAddress.": ADDRESS, "InvoiceLineItems.": LINE_ITEM}
 _DECLARED = ", ".join(
     f"('{prefix}{field.name}', '{field.dataType.typeName()}')"
-    for prefix, schema in {"": INVOICE, "DeliveryAddress.": ADDRESS, "InvoiceLineItems.": LINE_ITEM}.items()
+    for prefix, schema in _LEVELS.items()
     for field in schema
 )
 
@@ -137,3 +139,14 @@ FULL JOIN (SELECT InvoiceNumber, count(*) AS copies,
                last(TotalAmount ORDER BY {feeds.TOPIC_ORDER}) AS amount
            FROM topic_invoices WHERE InvoiceNumber IS NOT NULL GROUP BY ALL) t
 USING (InvoiceNumber)"""
+
+TILL_CLOCK_AUDIT = f"""
+WITH {feeds.SALES}, judged AS (
+    SELECT *, coalesce(abs(created_time::HUGEINT - epoch_us(arrived) // 1000000) <= 86400, false)
+        AS counts_seconds
+    FROM sales)
+SELECT store_id, pos_id, count(*) FILTER (timely) AS timely,
+    count(*) FILTER (NOT counts_seconds AND event_time < arrived - INTERVAL 2 HOUR) AS late,
+    count(*) FILTER (event_time > arrived + INTERVAL 5 MINUTE) AS ahead,
+    count(*) FILTER (counts_seconds) AS in_seconds, count(*) FILTER (event_time IS NULL) AS unset
+FROM judged GROUP BY store_id, pos_id"""

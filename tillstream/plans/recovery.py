@@ -20,8 +20,13 @@ from tillstream.streaming.sinks import FileSink
 
 
 def flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the invoice topic through a planned stop and a failure in mid-batch."""
-    columns = [*POSITION, "item_no", "InvoiceNumber", "StoreID", "ItemCode", "ItemQty", "TotalValue"]
+    """Flatten the invoice topic through a planned stop and a failure in mid-batch.
+
+    The failure comes after a batch's rows are written and before its progress is saved. The folder
+    still ends up with every item exactly once.
+    """
+    fields = ["InvoiceNumber", "StoreID", "ItemCode", "ItemQty", "TotalValue"]
+    columns = [*POSITION, "item_no", *fields]
     with Replay(spark, data_dir) as replay:
         items = AppendTable(replay.output("items"), "json")
         batches = max(2, replay.batches("invoice_topic"))
@@ -41,24 +46,33 @@ def flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewards_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the rewards job before the last week and resume it; return each run's last totals."""
+    """Stop the rewards job before the last week and resume it; return each run's last totals.
+
+    This is a maintenance stop: the second run reads only new records, yet its totals include the
+    first run's.
+    """
     with Replay(spark, data_dir) as replay:
         topic, schema = FolderTopic(replay.output("customer-rewards")), AvroSchema.bundled()
         stored, batches = replay.table("item_topic"), replay.batches("item_topic")
         after_stop = in_last_week(stored, "appended_at").cast("int")
-        items = replay.stream("item_topic", cut=after_stop * batches + even_cut(stored, "appended_at", batches))
+        cut = after_stop * batches + even_cut(stored, "appended_at", batches)
+        items = replay.stream("item_topic", cut=cut)
 
         replay.play(start_rewards, items, topic, schema, until=batches)
         resumed_at = topic.end_offset()
         replay.play(start_rewards, items, topic, schema)
 
-        published = topic.read().withColumn("run", (F.col("msg_offset") >= resumed_at).cast("int") + 1)
-        last = decode_json(latest_per_key(published, "run"), BALANCE)
+        run = F.when(F.col("msg_offset") < resumed_at, 1).otherwise(2)
+        last = decode_json(latest_per_key(topic.read().withColumn("run", run), "run"), BALANCE)
         return last.select("run", key_text().alias(CARD), *BALANCE.names)
 
 
 def notifications_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store notifications once, although their producer fails and sends a batch again."""
+    """Store notifications once, although their producer fails and sends a batch again.
+
+    Topics deliver at least once. Each notification names the record it answers, so the consumer
+    can tell a copy from the notification of a resent invoice.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.scratch / "notifications", idempotent=False)
         stored = AppendTable(replay.output("notifications"))
@@ -73,7 +87,11 @@ def notifications_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_read_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a topic at its end before the last week, and stop once while records keep coming."""
+    """Join a topic at its end before the last week, and stop once while records keep coming.
+
+    A new consumer skips history, but only at its first start: what is appended while it is stopped
+    is still read. Returns the records it consumed.
+    """
     with Replay(spark, data_dir) as replay:
         topic, seen = FolderTopic(replay.scratch / "invoices"), FileSink(replay.output("seen"))
         records = replay.table("invoice_topic")

@@ -8,7 +8,8 @@ WITH {feeds.TOPIC_ITEMS}
 SELECT partition_id, msg_offset, item_no, InvoiceNumber, StoreID, ItemCode, ItemQty, TotalValue
 FROM topic_items"""
 
-REWARDS_RESTART = running_totals(f"1 + {feeds.in_last_week('item_topic', 'appended_at')}::INT", "run")
+_RUN = f"1 + {feeds.in_last_week('item_topic', 'appended_at')}::INT"
+REWARDS_RESTART = running_totals(_RUN, "run")
 
 NOTIFICATIONS_REPLAY = f"""
 WITH {feeds.TOPIC_INVOICES}

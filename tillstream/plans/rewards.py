@@ -8,8 +8,9 @@ from tillstream.functions.avro_codec import AvroSchema
 from tillstream.functions.clock import DAY, shifted, slot, utc_date
 from tillstream.jobs import rewards as jobs
 from tillstream.operators.decode import decode_json
-from tillstream.operators.loyalty import BALANCE_LIFETIME, CARD
+from tillstream.operators.loyalty import BALANCE_LIFETIME, CARD, points_shortfall
 from tillstream.schemas import BALANCE
+from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
 from tillstream.sources.topics import FolderTopic, header, key_text, latest_per_key, value_text
 from tillstream.storage.tables import AppendTable
@@ -17,7 +18,11 @@ from tillstream.streaming.sinks import FileSink
 
 
 def rewards_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total members' Avro items per card; return each card's last published record."""
+    """Total members' Avro items per card; return each card's last published record.
+
+    A PRIME item earns a fifth of its value, cut to whole points item by item. After each batch the
+    touched cards are published, so consumers always hold the current balance.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("customer-rewards"))
         replay.play(jobs.start_rewards, replay.stream("item_topic"), topic, AvroSchema.bundled())
@@ -26,7 +31,11 @@ def rewards_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoices_to_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run JSON invoices through a topic of Avro items to each card's published totals."""
+    """Run JSON invoices through a topic of Avro items to each card's published totals.
+
+    The whole loyalty chain: two queries that meet only in the item topic, so that either can be
+    stopped, upgraded or scaled without the other.
+    """
     with Replay(spark, data_dir) as replay:
         items = FolderTopic(replay.scratch / "invoice-items")
         rewards = FolderTopic(replay.output("customer-rewards"))
@@ -36,7 +45,11 @@ def invoices_to_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewards_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the rewards job with one batch per day, and return every record it published."""
+    """Run the rewards job with one batch per day, and return every record it published.
+
+    This is the change log that consumers see: a card appears on each day on which it bought
+    something, with its totals so far.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("customer-rewards"))
         daily = replay.stream("item_topic", cut=slot("appended_at", DAY))
@@ -46,7 +59,11 @@ def rewards_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewards_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's published totals when a resent invoice earns its points only once."""
+    """Each card's published totals when a resent invoice earns its points only once.
+
+    Only the first record of an invoice number counts. Copies are dropped before items are looked
+    at, so two equal items on one invoice both earn.
+    """
     with Replay(spark, data_dir) as replay:
         totals = jobs.counted_totals_table(replay.scratch / "totals")
         topic = FolderTopic(replay.output("customer-rewards"))
@@ -56,7 +73,11 @@ def rewards_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewards_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the topic of balances to a table; return the cards that are open in the end."""
+    """Apply the topic of balances to a table; return the cards that are open in the end.
+
+    For looking a balance up without reading the log. A record replaces the card's balance and a
+    null value closes the card; unusable records are set aside.
+    """
     with Replay(spark, data_dir) as replay:
         balances = jobs.balance_table(replay.output("balances"))
         rejects = AppendTable(replay.output("rejects"))
@@ -66,18 +87,27 @@ def rewards_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewards_merge_opening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry last period's balances forward and add this period's items to them."""
+    """Carry last period's balances forward and add this period's items to them.
+
+    A new period thus starts without reading old purchases again. ``origin`` tells whether a card
+    was only carried over, is new, or was updated.
+    """
     with Replay(spark, data_dir) as replay:
         period = jobs.period_table(replay.output("balances"))
         jobs.load_opening_balances(replay.table("reward_topic"), period)
         items = replay.stream("item_topic")
         replay.play(jobs.start_balance_merge, items, period, AvroSchema.bundled())
         origin = F.when(~F.col("active"), "carried").when(~F.col("carried"), "new")
-        return period.read().select(CARD, *BALANCE.names, origin.otherwise("updated").alias("origin"))
+        labelled = period.read().withColumn("origin", origin.otherwise("updated"))
+        return labelled.drop("carried", "active")
 
 
 def rewards_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every balance, lapsed or live, when a week without purchases ends a balance."""
+    """Every balance, lapsed or live, when a week without purchases ends a balance.
+
+    A lapsed balance is written out and leaves the state, so idle cards cost no memory. A card that
+    returns starts again from zero.
+    """
     with Replay(spark, data_dir) as replay:
         written = FileSink(replay.output("lapsed"))
         items = replay.stream("item_topic", ordered=True)
@@ -89,7 +119,11 @@ def rewards_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reward_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published notes of cards whose points reached a new thousand."""
+    """The published notes of cards whose points reached a new thousand.
+
+    Holders are congratulated once per level: points lost through a refund and earned back do not
+    count again. Each note names the item that did it.
+    """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("milestones"))
         items = replay.stream("item_topic", ordered=True)
@@ -97,6 +131,15 @@ def reward_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
         return _by_card(topic.read(), jobs.MILESTONE)
 
 
+def announced_points_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card, the points announced in notifications against those credited to its balance.
+
+    Customers who add up their notifications expect more than they get, since only members are
+    credited, in whole points per item. This gives the service desk the size of the difference.
+    """
+    return points_shortfall(read_feed(spark, data_dir, "invoice_topic"))
+
+
 def _by_card(records: DataFrame, payload: StructType, *leading: Column) -> DataFrame:
     """Published records as the ``leading`` columns, the card and the fields of the value."""
     keyed = records.select(*leading, key_text().alias(CARD), "msg_value")

@@ -27,7 +27,9 @@ def running_totals(period: str, name: str) -> str:
 
 
 # Without the raw JSON value, in which numbers may be spelled in more than one way.
-CARD_TOTALS = f"WITH {MEMBER_ITEMS} SELECT CustomerCardNo AS key, {TOTALS} FROM member_items GROUP BY 1"
+CARD_TOTALS = f"""
+WITH {MEMBER_ITEMS}
+SELECT CustomerCardNo AS key, {TOTALS} FROM member_items GROUP BY ALL"""
 
 INVOICES_TO_REWARDS = f"""
 WITH {feeds.TOPIC_ITEMS}
@@ -80,3 +82,15 @@ SELECT CustomerCardNo, level, balance, partition_id, msg_offset, InvoiceNumber F
 QUALIFY level > greatest(0, max(level) OVER (
     PARTITION BY CustomerCardNo ORDER BY {feeds.TOPIC_ORDER}
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+
+ANNOUNCED_POINTS_SHORTFALL = f"""
+WITH {feeds.TOPIC_ITEMS}, notified AS (
+    SELECT CustomerCardNo, coalesce(sum(TotalAmount * 0.2), 0) AS announced,
+        coalesce(sum(TotalAmount * 0.2) FILTER (CustomerType IS DISTINCT FROM 'PRIME'), 0)
+            AS not_member
+    FROM topic_invoices WHERE CustomerCardNo IS NOT NULL GROUP BY ALL
+), balances AS (
+    SELECT CustomerCardNo, {TOTALS} FROM topic_items WHERE CustomerType = 'PRIME' GROUP BY ALL)
+SELECT CustomerCardNo, announced, coalesce(AggregatedRewards, 0) AS credited, not_member,
+    announced - credited AS shortfall
+FROM notified LEFT JOIN balances USING (CustomerCardNo)"""

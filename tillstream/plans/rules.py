@@ -1,11 +1,14 @@
 """Business rules run over the invoice stream with the general map, filter and reduce operators."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tillstream.functions.clock import event_time
 from tillstream.functions.text import masked
+from tillstream.jobs.summaries import start_fold, store_table
 from tillstream.operators import functional
 from tillstream.operators.flatten import line_items
 from tillstream.operators.quality import TAX_RATES
@@ -25,7 +28,10 @@ TAX_LINE = record(
 
 
 def map_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A receipt per invoice that is safe to pass on: card masked, taxes included."""
+    """A receipt per invoice that is safe to pass on: card masked, taxes included.
+
+    All but the card's last four characters become stars, and a missing tax adds nothing.
+    """
 
     def receipt(invoice: Column) -> Column:
         return F.struct(
@@ -41,7 +47,10 @@ def map_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_map_tax_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One posting for each tax that an invoice charges."""
+    """One posting for each tax that an invoice charges.
+
+    The books want a line per tax. Amounts are posted as stated; a null or zero gives no line.
+    """
 
     def postings(invoice: Column) -> Column:
         def posting(tax: str) -> Column:
@@ -57,7 +66,10 @@ def flat_map_tax_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_home_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home deliveries that can be dispatched: paid for, with a street and a postal code."""
+    """The home deliveries that can be dispatched: paid for, with a street and a postal code.
+
+    Each row has what the courier needs for the label. Refunds are left out.
+    """
 
     def can_dispatch(invoice: Column) -> Column:
         return (
@@ -76,7 +88,10 @@ def filter_home_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reduce_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole invoice stream folded into one row, which also names the largest invoice."""
+    """The whole invoice stream folded into one row, which also names the largest invoice.
+
+    The control totals of the feed: every delivery counts, resends and refunds included.
+    """
     amount = F.col("total_amount")
     largest_first = F.when(amount.isNotNull(), F.struct(-amount, "arrival_id"))
     rule = {
@@ -92,14 +107,20 @@ def reduce_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_value_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many invoices name each delivery city."""
+    """How many invoices name each delivery city.
+
+    Shows where deliveries go and how cities are spelled. Invoices without one count under null.
+    """
     with Replay(spark, data_dir) as replay:
         counts = functional.count_by_value(replay.stream("invoices"), "delivery_address.city")
         return replay.updated(counts, "city")
 
 
 def reduce_by_key_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running units, revenue and price range per item code."""
+    """Running units, revenue and price range per item code.
+
+    A wide price range points to mispriced tills. Items without a code count under null.
+    """
     rule = {
         "item_rows": F.count("*"),
         "quantity": F.sum("item_qty"),
@@ -110,3 +131,23 @@ def reduce_by_key_items(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark, data_dir) as replay:
         items = line_items(replay.stream("invoices"))
         return replay.updated(functional.reduce_by_key(items, ["item_code"], rule), "item_code")
+
+
+def store_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's largest and second largest invoice total so far.
+
+    A record far above its runner-up is usually a typing error. Streams have no ranking functions,
+    so this is a fold by a plain function of two partial results.
+    """
+
+    def best_two(a: pa.Table, b: pa.Table) -> dict[str, np.ndarray]:
+        ranked = np.sort([side[name] for side in (a, b) for name in ("record", "runner_up")], 0)
+        return {"record": ranked[-1], "runner_up": ranked[-2]}
+
+    nothing = F.lit(-np.inf)
+    with Replay(spark, data_dir) as replay:
+        records = store_table(replay.output("records"))
+        priced = replay.stream("invoices", "store_id", "total_amount").dropna(subset="total_amount")
+        sales = priced.toDF("store_id", "record").withColumn("runner_up", nothing)
+        replay.play(start_fold, sales, best_two, records)
+        return records.read().withColumn("runner_up", F.nullif("runner_up", nothing))

@@ -38,3 +38,8 @@ WITH {feeds.SOLD_ITEMS}
 SELECT item_code, count(*) AS item_rows, sum(item_qty)::BIGINT AS quantity,
     sum(total_value) AS revenue, min(item_price) AS least_price, max(item_price) AS greatest_price
 FROM sold_items GROUP BY item_code"""
+
+STORE_RECORD_SALES = """
+SELECT store_id, max(total_amount) AS record,
+    list(total_amount ORDER BY total_amount DESC)[2] AS runner_up
+FROM invoices WHERE total_amount IS NOT NULL GROUP BY store_id"""

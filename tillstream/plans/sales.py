@@ -1,22 +1,25 @@
 """Store sales by window, by shopping trip, by day and by product."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, HOUR, slot
 from tillstream.jobs import sales as jobs
-from tillstream.operators import routes, windows
 from tillstream.sources.replay import Replay
 from tillstream.storage.tables import AppendTable, SnapshotTable
+from tillstream.streaming.sinks import FileSink
 
 _SALE = ["arrived_at", "created_time", "store_id", "total_amount"]
-_QUARTER_HOUR = timedelta(minutes=15)
 
 
 def store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stores, ranked by their number of invoices."""
+    """All stores, ranked by their number of invoices.
+
+    The table is replaced as a whole after each batch, so a dashboard never shows a mix of two
+    rankings. Stores with equal counts share a place.
+    """
     with Replay(spark, data_dir) as replay:
         board = SnapshotTable(replay.output("leaderboard"))
         replay.play(jobs.start_leaderboard, replay.stream("invoices", *_SALE), board)
@@ -24,28 +27,49 @@ def store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_sales_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's timely sales per quarter of an hour."""
+    """Each store's timely sales per quarter of an hour.
+
+    Windows follow the time of sale, not of arrival, so a slow connection doesn't move sales. Each
+    is written once and then forgotten.
+    """
     with Replay(spark, data_dir) as replay:
+        totals = FileSink(replay.output("windows"))
         invoices = replay.stream("invoices", *_SALE, closing=True)
-        return replay.appended(windows.store_sales(invoices, _QUARTER_HOUR).drop("mean_amount"))
+        replay.play(jobs.start_store_windows, invoices, totals, length=jobs.QUARTER_HOUR)
+        return totals.read().drop("mean_amount")
 
 
 def store_sales_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's timely sales over the past hour, as of every quarter of an hour."""
+    """Each store's timely sales over the past hour, as of every quarter of an hour.
+
+    A smoother curve than separate quarters give. Every invoice counts in four windows.
+    """
     with Replay(spark, data_dir) as replay:
+        totals = FileSink(replay.output("windows"))
         invoices = replay.stream("invoices", *_SALE, closing=True)
-        return replay.appended(windows.store_sales(invoices, HOUR, slide=_QUARTER_HOUR))
+        replay.play(jobs.start_store_windows, invoices, totals, length=HOUR, slide=HOUR / 4)
+        return totals.read()
 
 
 def card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's shopping trips, which end after half an hour without a purchase."""
+    """Each card's shopping trips, which end after half an hour without a purchase.
+
+    Several receipts from one visit count as one trip. Only timely invoices count, and one that
+    arrives out of order can join two trips.
+    """
     with Replay(spark, data_dir) as replay:
+        trips = FileSink(replay.output("trips"))
         invoices = replay.stream("invoices", *_SALE, "customer_card_no", closing=True)
-        return replay.appended(windows.card_sessions(invoices))
+        replay.play(jobs.start_card_sessions, invoices, trips)
+        return trips.read()
 
 
 def closed_windows_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With one batch per day, the hourly store totals that were closed, and on which day."""
+    """With one batch per day, the hourly store totals that were closed, and on which day.
+
+    For consumers who cannot take corrections. An hour closes when the latest sale is two hours
+    past it; invoices for it that come later are dropped, and open hours are held back.
+    """
     with Replay(spark, data_dir) as replay:
 
         def today() -> date:
@@ -58,7 +82,11 @@ def closed_windows_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live hourly totals, with the invoices that came too late merged in afterwards."""
+    """Live hourly totals, with the invoices that came too late merged in afterwards.
+
+    The live figures are quick and the merged ones complete. Invoices with a missing or future time
+    are set aside, and merging twice changes nothing.
+    """
     with Replay(spark, data_dir) as replay:
         totals = jobs.live_totals_table(replay.output("hours"))
         late, implausible = (AppendTable(replay.output(name)) for name in ("late", "implausible"))
@@ -69,7 +97,10 @@ def late_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_hour_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily store totals, rolled up from closed hours, with each day's busiest hour."""
+    """Daily store totals, rolled up from closed hours, with each day's busiest hour.
+
+    Days are built from the hourly table, so the two always agree. Only timely invoices count.
+    """
     with Replay(spark, data_dir) as replay:
         hourly, daily = AppendTable(replay.output("hours")), jobs.daily_table(replay.output("days"))
         invoices = replay.stream("invoices", *_SALE, closing=True)
@@ -79,7 +110,11 @@ def sales_hour_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_items_per_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's five best-selling items per day."""
+    """Each store's five best-selling items per day.
+
+    For restocking: items are ranked by units net of refunds. A late invoice rewrites the list of
+    its own day, however old.
+    """
     with Replay(spark, data_dir) as replay:
         lists = jobs.best_seller_table(replay.output("best-sellers"))
         replay.play(jobs.start_best_sellers, replay.stream("invoices"), lists)
@@ -87,9 +122,13 @@ def top_items_per_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_sales_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the table of daily sales by state and category from both JSON invoice routes."""
+    """Rebuild the table of daily sales by state and category from both JSON invoice routes.
+
+    Many invoices come both as files and by topic, so each number counts once, by its last copy on
+    the topic or else in the files. A rerun replaces the table.
+    """
     with Replay(spark, data_dir) as replay:
-        table = SnapshotTable(replay.output("category-sales"), partition_by=["sale_date"])
+        table = jobs.category_table(replay.output("category-sales"))
         feeds = map(replay.table, ["invoice_files", "invoice_topic", "stores", "products"])
-        table.write(routes.category_sales(*feeds))
+        jobs.rebuild_category_sales(*feeds, table)
         return table.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.jobs import summaries
 from tillstream.operators import sketches
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
@@ -9,26 +10,45 @@ from tillstream.storage.tables import SnapshotTable
 
 
 def distinct_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different cards each store sees per day, kept up to date from the stream."""
+    """How many different cards each store sees per day, kept up to date from the stream.
+
+    A measure of footfall. It is an estimate, typically within two percent, so that a busy store
+    needs no more memory than a quiet one.
+    """
     with Replay(spark, data_dir) as replay:
-        estimates = sketches.distinct_cards(replay.stream("invoices"))
-        return replay.updated(estimates, "sale_date", "store_id")
+        counts = summaries.store_day_table(replay.output("card-counts"))
+        replay.play(summaries.start_card_counts, replay.stream("invoices"), counts)
+        return counts.read()
 
 
 def item_reach_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different cards bought each item in seven days, from stored daily sketches."""
+    """How many different cards bought each item in seven days, from stored daily sketches.
+
+    Daily counts cannot be added up, since buyers come back, but sketches can be merged. The cards
+    are an estimate; ``item_rows`` is exact.
+    """
     with Replay(spark, data_dir) as replay:
         daily = SnapshotTable(replay.output("daily-reach"))
-        daily.write(sketches.daily_item_reach(replay.table("invoices")))
+        summaries.rebuild_daily_reach(replay.table("invoices"), daily)
         return sketches.rolling_item_reach(daily.read())
 
 
 def basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's median and upper invoice totals, kept up to date from the stream."""
+    """Each store's median and upper invoice totals, kept up to date from the stream.
+
+    Unlike a mean, these shrug off a few absurd totals. Each is a total that really occurred,
+    within a two-thousandth of the wanted rank.
+    """
     with Replay(spark, data_dir) as replay:
-        return replay.updated(sketches.basket_quantiles(replay.stream("invoices")), "store_id")
+        quantiles = summaries.store_table(replay.output("quantiles"))
+        replay.play(summaries.start_basket_quantiles, replay.stream("invoices"), quantiles)
+        return quantiles.read()
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late invoices arrive per day: the basis for choosing how long windows wait."""
+    """How late invoices arrive per day: the basis for choosing how long windows wait.
+
+    Lags are in milliseconds. The quantiles are estimates; the counts of invoices over two hours
+    ``late`` and of those ``ahead`` of their arrival are exact.
+    """
     return sketches.arrival_lags(read_feed(spark, data_dir, "invoices"))

@@ -9,7 +9,11 @@ from tillstream.storage.tables import AppendTable
 
 
 def dedup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of every invoice number, and all rows without a number."""
+    """The first delivery of every invoice number, and all rows without a number.
+
+    For consumers who cannot take a row back: later copies are dropped even if they are
+    corrections. Numbers are remembered for good.
+    """
     with Replay(spark, data_dir) as replay:
         kept = AppendTable(replay.output("invoices"))
         columns = ["arrival_id", "invoice_number", "created_time", "store_id", "total_amount"]
@@ -19,7 +23,11 @@ def dedup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries but those within an hour of the previous one with the same number."""
+    """All deliveries but those within an hour of the previous one with the same number.
+
+    Most resends come within minutes, so an hour of memory catches them without state that grows
+    for ever. A copy after a longer silence passes again.
+    """
     with Replay(spark, data_dir) as replay:
         kept = AppendTable(replay.output("invoices"))
         columns = ["arrival_id", "arrived_at", "invoice_number", "total_amount"]
@@ -29,7 +37,11 @@ def dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert whole invoices into a table; return the outline of each current version."""
+    """Upsert whole invoices into a table; return the outline of each current version.
+
+    The current version is the one made last by the till's clock, so an old copy that arrives late
+    does not undo a correction. Rows without a number are set aside.
+    """
     with Replay(spark, data_dir) as replay:
         versions = jobs.version_table(replay.output("invoices"))
         unnumbered = AppendTable(replay.output("unnumbered"))
@@ -40,7 +52,11 @@ def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and taxes per day and store, counting only each invoice's current version."""
+    """Sales and taxes per day and store, counting only each invoice's current version.
+
+    A correction takes back what the version before it had added, also from another day or store,
+    so the totals are fit for the tax return.
+    """
     with Replay(spark, data_dir) as replay:
         booked = jobs.booked_sales_table(replay.output("daily-sales"))
         replay.play(jobs.start_corrected_sales, replay.stream("invoices", *BOOKED_COLUMNS), booked)

@@ -9,7 +9,11 @@ from tillstream.storage.tables import SnapshotTable
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last complete result of the running word count."""
+    """The last complete result of the running word count.
+
+    Lines are cut at every single space and words are compared exactly, so stray spaces count as
+    empty words and case matters.
+    """
     with Replay(spark, data_dir) as replay:
         counts = SnapshotTable(replay.output("counts"))
         replay.play(jobs.start_word_count, replay.stream("text_lines"), counts)
@@ -17,7 +21,10 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, the twenty words whose use rose most against the day before."""
+    """For each day, the twenty words whose use rose most against the day before.
+
+    Ranking by the rise brings out each day's subjects instead of the words that are always common.
+    """
     with Replay(spark, data_dir) as replay:
         daily = jobs.daily_words_table(replay.output("daily-counts"))
         replay.play(jobs.start_daily_word_count, replay.stream("text_lines"), daily)
@@ -25,7 +32,11 @@ def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a five-hundredth of the text, tracked in fixed memory."""
+    """The words that make up a five-hundredth of the text, tracked in fixed memory.
+
+    An exact count grows with every one-off code. Here no such frequent word is missed, and each
+    estimate is within a two-thousandth of ``total_words``.
+    """
     with Replay(spark, data_dir) as replay:
         frequent = SnapshotTable(replay.output("frequent-words"))
         replay.play(jobs.start_frequent_words, replay.stream("text_lines"), frequent)

@@ -39,8 +39,9 @@ class OwnLandingFolder(LandingFolder):
         super().__init__(OwnFolder(parent, "landing"))
 
     def land(self, lines: DataFrame) -> None:
-        files = lines.select("line_text", "file_name").write.partitionBy("file_name")
-        files.mode("append").text(str(self.path))
+        """Write rows of ``file_name`` and ``line_text`` as files; only large ones get split."""
+        gathered = lines.select("line_text", "file_name").hint("rebalance", "file_name")
+        gathered.write.partitionBy("file_name").mode("append").text(str(self.path))
 
     def _lines(self, reader) -> DataFrame:
         reader = reader.schema("line_text string, file_name string").option("cleanSource", "delete")

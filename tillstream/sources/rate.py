@@ -1,21 +1,8 @@
-"""Streams that run at a set pace, for load tests."""
+"""A stream that runs at a set pace, for load tests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def ticks(spark: SparkSession, rows_per_second: int) -> DataFrame:
-    """Rows of ``timestamp`` and a rising ``value``, paced by the wall clock."""
-    return spark.readStream.load(format="rate", rowsPerSecond=rows_per_second)
-
-
-def paced(numbered: DataFrame, rows_per_batch: int) -> DataFrame:
-    """Stored rows as a stream, ``rows_per_batch`` at a time in order of their ``row_no``.
-
-    With a trigger of one second, that is a set rate. Unlike ``ticks`` it builds no backlog when
-    the job is too slow, so an overloaded test still measures batches of the intended size.
-    """
-    beat = numbered.sparkSession.readStream.load(
-        format="rate-micro-batch", rowsPerBatch=rows_per_batch
-    )
-    return beat.select(F.col("value").alias("row_no")).join(numbered, "row_no")
+    """Rows of ``timestamp`` and a ``value`` that counts from 0, paced by the wall clock."""
+    return spark.readStream.load(format="rate", rowsPerSecond=rows_per_second, numPartitions=1)

@@ -16,7 +16,7 @@ from tillstream.sources.topics import FolderTopic
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import KeyedTable, SnapshotTable
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.runner import SHUFFLE_PARTITIONS, Run, Trigger, running
+from tillstream.streaming.runner import SHUFFLE_PARTITIONS, STATE_PROVIDER, Run, Trigger, running
 from tillstream.streaming.sinks import FileSink
 from tillstream.streaming.watermarks import closable, close
 
@@ -32,6 +32,18 @@ _BATCH_BYTES_PER_CORE = 256 << 20
 _LEAST_PARTITION_BYTES = 512 << 10
 _USUAL_PARTITION_BYTES = 64 << 20
 
+# A replay's checkpoint ends with the run and nobody watches its metrics, so its state goes without
+# checksum files and without a row count, which costs a read for every write.
+_SHORT_LIVED_STATE = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# The state of feeds up to this size fits any heap, where it is quicker to set up than on disk.
+_HEAP_STATE_BYTES = 8 << 20
+_HEAP_STATE = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+}
+
 Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 
@@ -50,6 +62,7 @@ class Replay(Workspace):
         self._batch_bytes = int(spark.conf.get(BATCH_BYTES, "0"))
         self._batch_bytes = self._batch_bytes or self._cores * _BATCH_BYTES_PER_CORE
         self._min_batches = int(spark.conf.get(MIN_BATCHES, "1"))
+        self._total_bytes = 0
         self._expected_bytes = 0.0
         self._waiting: dict[int, list[tuple[SharedPath, SharedPath]]] = {}
         self._end_signals: list[SharedPath] = []
@@ -82,8 +95,11 @@ class Replay(Workspace):
         if cut is None:
             rows = follow_feed(path, name, maxBytesPerTrigger=self._batch_bytes).select(*columns)
         else:
-            rows, batches = self._sliced(name, self.table(name).select(*columns, cut.alias("slice")))
-        self._expected_bytes += path.size() / batches
+            labelled = self.table(name).select(*columns, cut.alias("slice"))
+            rows, batches = self._sliced(name, labelled)
+        size = path.size()
+        self._total_bytes += size
+        self._expected_bytes += size / batches
         if closing:
             self._end_signals.append(self.scratch / f"{name}-end")
             rows = closable(rows, self._end_signals[-1])
@@ -104,7 +120,14 @@ class Replay(Workspace):
         usual = max(self._cores, math.ceil(self._expected_bytes / _USUAL_PARTITION_BYTES))
         most = int(self.spark.conf.get(SHUFFLE_PARTITIONS, None) or usual)
         useful = math.ceil(self._expected_bytes / _LEAST_PARTITION_BYTES) or most
-        return Run(self.scratch / "checkpoint", trigger, min(most, useful), f"{self.root.name}-")
+        is_small = 0 < self._total_bytes <= _HEAP_STATE_BYTES
+        return Run(
+            self.scratch / "checkpoint",
+            trigger,
+            parallelism=min(most, useful),
+            prefix=f"{self.root.name}-",
+            settings=_SHORT_LIVED_STATE | (_HEAP_STATE if is_small else {}),
+        )
 
     def slices(self, until: float = math.inf) -> Iterator[int]:
         """Let in the next slice of every feed, then yield its number; stop before ``until``."""

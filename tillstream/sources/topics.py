@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from typing import Literal
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +135,8 @@ class KafkaTopic(BatchSink):
     def subscribe(self, home: SharedPath, start: Start = "latest", **options: object) -> DataFrame:
         """The records as a stream. The connector applies ``start`` to new checkpoints only."""
         subscription = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": True}
-        records = self.spark.readStream.load(format="kafka", **self.options | subscription | options)
-        return records.select(
+        reader = self.spark.readStream.options(**self.options | subscription | options)
+        return reader.load(format="kafka").select(
             F.col("partition").cast(LONG).alias("partition_id"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("appended_at"),
@@ -154,10 +155,10 @@ class KafkaTopic(BatchSink):
 
 
 def open_topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
-    """The topic at ``kafka://<servers>/<name>``, or else the one in the folder ``address``."""
-    if address.startswith("kafka://"):
-        servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, servers, name)
+    """The topic at ``kafka://<servers>/<name>?<option>=<value>``, or the one in a folder."""
+    url = urlsplit(address)
+    if url.scheme == "kafka":
+        return KafkaTopic(spark, url.netloc, url.path.lstrip("/"), **dict(parse_qsl(url.query)))
     return FolderTopic(SharedPath(spark, address))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from functools import cached_property
+from functools import lru_cache
 from typing import Any
+from urllib.parse import urlsplit
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -71,26 +73,35 @@ class SharedPath:
             stream.close()
         draft.rename(self)
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
+    def write_json(self, value: Any) -> None:
+        self.write_text(json.dumps(value))
+
     def rename(self, target: SharedPath) -> None:
         if not self._fs.rename(self._hadoop, target._hadoop):
             raise OSError(f"cannot rename {self} to {target}")
 
     def remember(self, decide: Callable[[], Any]) -> Any:
         """The JSON value stored here. The first call stores what ``decide`` returns."""
-        if not self.exists():
-            self.write_text(json.dumps(decide()))
-        return json.loads(self.read_text())
+        if self.exists():
+            return self.read_json()
+        value = decide()
+        self.write_json(value)
+        return value
 
     def _matches(self, pattern: str):
         return self._fs.globStatus((self / pattern)._hadoop) or []
 
     @property
     def _hadoop(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self.spark.sparkContext)(self.path)
 
-    @cached_property
+    @property
     def _fs(self):
-        return self._hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        scheme, host = urlsplit(self.path)[:2]
+        return _file_system(self.spark.sparkContext, f"{scheme}://{host}/" if scheme else "/")
 
 
 class OwnFolder(SharedPath):
@@ -111,3 +122,13 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop, True)
+
+
+@lru_cache(maxsize=1)
+def _path_class(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
+
+
+@lru_cache(maxsize=16)
+def _file_system(context: SparkContext, root: str):
+    return _path_class(context)(root).getFileSystem(context._jsc.hadoopConfiguration())

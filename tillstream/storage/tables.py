@@ -8,21 +8,24 @@ Like Spark's own checkpoints, this needs a file system that renames atomically.
 
 from __future__ import annotations
 
-import json
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstream.storage.files import OwnFolder, SharedPath
-from tillstream.streaming.sinks import BatchId, BatchSink
+from tillstream.streaming.sinks import BatchId, BatchSink, FileSink
 
 COMMIT = "commit"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-MergeRule = Callable[[str], Column]
+# How a keyed table merges the values of a column: an associative SQL aggregate over {0}.
+NEWEST = "max_by({0}, commit)"
+SUM = "sum({0})"
+MAX = "max({0})"
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,8 @@ class Commit:
     schema: dict | None = None
     batches: dict[str, int] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
+    kind: str = ""
+    layout: dict = field(default_factory=dict)
 
     def holds(self, batch: BatchId | None) -> bool:
         return batch is not None and batch.number <= self.batches.get(batch.writer, -1)
@@ -41,6 +46,7 @@ class Commit:
 class Table(BatchSink):
     """Base of the three kinds of table, which differ in how commits add up to the content."""
 
+    kind: str
     # How long a replaced commit stays, so that queries already reading it can finish.
     retention_seconds = 3600.0
 
@@ -48,15 +54,15 @@ class Table(BatchSink):
         self.path = path
         self.format = format
         self.partition_by = list(partition_by)
+        self._known = Commit()
         self._written: dict[int, OwnFolder] = {}
         self._replaced: list[tuple[float, OwnFolder]] = []
 
     def head(self) -> Commit:
         """The latest commit."""
-        name = self.path.last_name(f"{COMMIT}=*")
-        if name is None:
-            return Commit()
-        return Commit(**json.loads((self.path / name / "_commit.json").read_text()))
+        if (number := self._latest()) > self._known.number:
+            self._known = Commit(**(self._folder(number) / "_commit.json").read_json())
+        return self._known
 
     def holds(self, batch: BatchId) -> bool:
         return self.head().holds(batch)
@@ -68,11 +74,11 @@ class Table(BatchSink):
         while not (head := self.head()).holds(batch):
             content = self._next_content(rows, head)
             batches = head.batches | ({batch.writer: batch.number} if batch else {})
-            commit = Commit(head.number + 1, content.schema.jsonValue(), batches, note or {})
-            draft = OwnFolder(self.path, "_draft")
-            content.write.save(str(draft), self.format, "append", self.partition_by or None)
-            (draft / "_commit.json").write_text(json.dumps(asdict(commit)))
+            schema = content.schema.jsonValue()
+            commit = Commit(head.number + 1, schema, batches, note or {}, self.kind, self._layout())
+            draft = self._drafted(content, commit)
             if draft.publish_as(self._folder(commit.number)):
+                self._known = commit
                 self._retire(commit.number, draft)
                 return
             draft.remove()
@@ -86,6 +92,25 @@ class Table(BatchSink):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return like.limit(0)
 
+    def _layout(self) -> dict:
+        """The arguments that open this table again."""
+        return {"format": self.format, "partition_by": self.partition_by}
+
+    def _latest(self) -> int:
+        name = self.path.last_name(f"{COMMIT}=*")
+        return int(name.removeprefix(f"{COMMIT}=")) if name else 0
+
+    def _drafted(self, content: DataFrame, commit: Commit) -> OwnFolder:
+        draft = OwnFolder(self.path, "_draft")
+        try:
+            writer = content.write.option(_SUCCESS_MARKER, False)
+            writer.save(str(draft), self.format, "append", self.partition_by or None)
+        except Exception:
+            draft.remove()
+            raise
+        (draft / "_commit.json").write_json(asdict(commit))
+        return draft
+
     def _live(self, head: int) -> Sequence[int]:
         """The commits that make up the table when ``head`` is the latest."""
         raise NotImplementedError
@@ -97,10 +122,13 @@ class Table(BatchSink):
         return self._scan(head, self._live(head.number)).drop(COMMIT)
 
     def _scan(self, head: Commit, numbers: Sequence[int]) -> DataFrame:
+        return self._load(head, [str(self._folder(number)) for number in numbers])
+
+    def _load(self, head: Commit, folders: list[str]) -> DataFrame:
         schema = _with_commit(StructType.fromJson(head.schema))
-        folders = [str(self._folder(number)) for number in numbers]
         rows = self.path.spark.read.load(folders, self.format, schema, basePath=str(self.path))
-        return rows.select(*schema.names)
+        # Spark moves partition columns to the end.
+        return rows.select(schema.names) if self.partition_by else rows
 
     def _folder(self, number: int) -> SharedPath:
         return self.path / f"{COMMIT}={number:010d}"
@@ -118,6 +146,8 @@ class Table(BatchSink):
 class AppendTable(Table):
     """Every batch adds rows."""
 
+    kind = "append"
+
     def read_stream(self, schema: StructType, after: int = 0, **options: object) -> DataFrame:
         """Follow the table as a stream, leaving out commits up to number ``after``."""
         rows = self.path.spark.readStream.load(
@@ -125,8 +155,13 @@ class AppendTable(Table):
         )
         return rows.where(F.col(COMMIT) > after).drop(COMMIT)
 
-    def _live(self, head: int) -> Sequence[int]:
-        return range(1, head + 1)
+    def _latest(self) -> int:
+        """Numbers have no gaps here, so a long history is listed only if somebody else wrote."""
+        known = self._known.number
+        return known if known and not self._folder(known + 1).exists() else super()._latest()
+
+    def _content(self, head: Commit) -> DataFrame:
+        return self._load(head, [str(self.path)]).where(f"{COMMIT} <= {head.number}").drop(COMMIT)
 
     def _retire(self, head: int, folder: OwnFolder) -> None:
         """Nothing is ever replaced."""
@@ -135,33 +170,27 @@ class AppendTable(Table):
 class SnapshotTable(Table):
     """Every batch replaces all rows."""
 
+    kind = "snapshot"
+
     def _live(self, head: int) -> Sequence[int]:
         return [head]
 
 
-def newest(column: str) -> Column:
-    """The merge rule of a plain upsert: the value written last wins."""
-    return F.max_by(column, COMMIT)
-
-
 class KeyedTable(Table):
     """One row per key. Every batch brings at most one row per key, to merge with the stored one.
 
-    ``merge`` gives the associative aggregate that combines two values of a column, as one rule
-    for all columns or one per column: ``newest`` replaces, ``F.sum`` adds, and so on.
+    ``merge`` is one rule for all columns or one per column: ``NEWEST`` replaces, ``SUM`` adds.
 
     A batch writes only its own rows, however large the table is, and reading does the merging.
     Every eighth commit absorbs the seven before it, every 64th the 63 before it and so on, so
     both the folders to read and the times a row is rewritten grow only logarithmically.
     """
 
+    kind = "keyed"
     fan_in = 8
 
     def __init__(
-        self,
-        path: SharedPath,
-        keys: Sequence[str],
-        merge: MergeRule | Mapping[str, MergeRule] = newest,
+        self, path: SharedPath, keys: Sequence[str], merge: str | Mapping[str, str] = NEWEST
     ):
         super().__init__(path)
         self.keys = list(keys)
@@ -176,6 +205,9 @@ class KeyedTable(Table):
         same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
         return self._merged(stored.join(wanted.alias("wanted"), same, "left_semi"))
 
+    def _layout(self) -> dict:
+        return {"keys": self.keys, "merge": self.merge}
+
     def _live(self, head: int) -> Sequence[int]:
         numbers = []
         while head:
@@ -202,8 +234,17 @@ class KeyedTable(Table):
         columns = [name for name in rows.columns if name != COMMIT]
         values = [name for name in columns if name not in self.keys]
         rules = self.merge if isinstance(self.merge, Mapping) else dict.fromkeys(values, self.merge)
-        merged = rows.groupBy(*self.keys).agg(*[rules[name](name).alias(name) for name in values])
-        return merged.select(*columns)
+        merged = [F.expr(f"{rules[name].format(f'`{name}`')} AS `{name}`") for name in values]
+        return rows.groupBy(*self.keys).agg(*merged).select(*columns)
+
+
+def read_output(path: SharedPath) -> DataFrame:
+    """The rows of any table, folder topic or file sink, from what it has recorded about itself."""
+    head = Table(path).head()
+    if not head.number:
+        return FileSink.at(path).read()
+    kinds = {table.kind: table for table in (AppendTable, SnapshotTable, KeyedTable)}
+    return kinds[head.kind](path, **head.layout).read()
 
 
 def _with_commit(schema: StructType) -> StructType:

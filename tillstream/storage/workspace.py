@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import tempfile
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,15 @@ class Workspace:
     def output(self, name: str) -> SharedPath:
         return self.root / name
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Cut lineage through a scratch table, which outlives any executor."""
-        return _written(rows, self.scratch / f"stage-{next(self._serial)}")
+        return _written(rows, self.scratch / f"stage-{next(self._serial)}", partition_by)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``stage``, for rows that are still needed after the run."""
         return _written(rows, self.output(f"result-{next(self._serial)}"))
 
 
-def _written(rows: DataFrame, path: SharedPath) -> DataFrame:
-    rows.write.parquet(str(path))
+def _written(rows: DataFrame, path: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(str(path), partitionBy=list(partition_by) or None)
     return path.spark.read.schema(rows.schema).parquet(str(path))

@@ -14,13 +14,12 @@ from tillstream.storage.files import SharedPath
 from tillstream.streaming.sinks import Sink
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # Used wherever the session has no setting of its own. State lives on disk instead of the heap,
 # and session windows are merged before the shuffle, so a busy key does not swamp one task.
 _DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -32,6 +31,7 @@ _MOUNTED_DEFAULTS = {
     ),
 }
 _STARTING = threading.Lock()
+_POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
@@ -67,13 +67,15 @@ class Run:
 
     ``trigger`` overrides the job's own choice. ``parallelism`` is the number of shuffle
     partitions; for stateful queries, Spark keeps the value of the first start. ``prefix`` goes
-    before the query names, which must be unique within a session.
+    before the query names, which must be unique within a session. ``settings`` are Spark
+    settings for the job's queries, where the session has none of its own.
     """
 
     checkpoint: SharedPath
     trigger: Trigger | None = None
     parallelism: int | None = None
     prefix: str = ""
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def home(self, name: str) -> SharedPath:
         """The folder for what the query ``name`` must remember besides Spark's own state."""
@@ -113,6 +115,7 @@ class Run:
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         wanted = _DEFAULTS | (_MOUNTED_DEFAULTS if self.checkpoint.scheme == "file" else {})
+        wanted |= self.settings
         settings = {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}
         if self.parallelism:
             settings[SHUFFLE_PARTITIONS] = str(self.parallelism)
@@ -146,12 +149,16 @@ def running(started: StreamingQuery | Sequence[StreamingQuery]) -> Iterator[list
             query.stop()
 
 
-def await_any(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> StreamingQuery:
+def await_any(
+    queries: Sequence[StreamingQuery], stop: threading.Event | None = None
+) -> StreamingQuery | None:
     """Wait until one of these queries ends and return it, or raise what made it fail.
 
-    Unlike ``spark.streams.awaitAnyTermination``, it ignores the session's other queries.
+    Unlike ``spark.streams.awaitAnyTermination``, it ignores the session's other queries, and it
+    gives up, returning nothing, once ``stop`` is set.
     """
-    while True:
+    while not (stop and stop.is_set()):
         for query in queries:
-            if query.awaitTermination(poll_seconds):
+            if query.awaitTermination(_POLL_SECONDS):
                 return query
+    return None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
@@ -16,6 +15,8 @@ from tillstream.storage.files import SharedPath
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_LAYOUT = "_layout.json"
+
 
 class BatchId(NamedTuple):
     """Names a micro-batch. It is the same when the batch is run again after a failure."""
@@ -37,15 +38,24 @@ class FileSink:
         self.format = format
         self.partition_by = list(partition_by)
 
+    @classmethod
+    def at(cls, path: SharedPath) -> FileSink:
+        """The sink that has written to ``path``."""
+        layout = _recorded_layout(path)
+        return cls(path, layout["format"], layout["partition_by"])
+
     def attach(self, stream: DataFrame, home: SharedPath) -> DataStreamWriter:
-        (self.path / "_schema.json").remember(stream.schema.jsonValue)
+        layout = {"format": self.format, "partition_by": self.partition_by}
+        (self.path / _LAYOUT).remember(lambda: layout | {"schema": stream.schema.jsonValue()})
         writer = stream.writeStream.format(self.format).option("path", str(self.path))
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def read(self) -> DataFrame:
         """The committed rows, typed as they were written."""
-        schema = StructType.fromJson(json.loads((self.path / "_schema.json").read_text()))
-        return self.path.spark.read.load(str(self.path), self.format, schema).select(*schema.names)
+        schema = StructType.fromJson(_recorded_layout(self.path)["schema"])
+        rows = self.path.spark.read.load(str(self.path), self.format, schema)
+        # Spark moves partition columns to the end.
+        return rows.select(schema.names) if self.partition_by else rows
 
 
 class FormatSink:
@@ -124,3 +134,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _recorded_layout(path: SharedPath) -> dict:
+    if not (path / _LAYOUT).exists():
+        raise FileNotFoundError(f"nothing has been written to {path}")
+    return (path / _LAYOUT).read_json()
