@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(cooccurrence)
 
 def baskets_of(invoices: DataFrame) -> DataFrame:
     """One row per non-empty basket; ``items`` holds its codes in order."""
-    items = line_items(invoices).where("invoice_number IS NOT NULL AND item_code IS NOT NULL")
+    items = line_items(invoices, "item_code").select("invoice_number", "item_code").dropna()
     codes = F.sort_array(F.collect_set("item_code")).alias("items")
     return items.groupBy("invoice_number").agg(codes).select("items")
 

@@ -54,15 +54,18 @@ def topic_items(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return flatten(decode_invoice(records, fields), columns)
 
 
-def line_items(invoices: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The rows of the typed invoice feed, once per line item, with its fields and ``item_no``.
+def line_items(invoices: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
+    """The rows of the typed invoice feed, once per line item, with ``item_no`` and its fields.
 
-    With ``keep_empty``, an invoice without items stays as one row with ``item_no`` 0.
+    Name the ``fields`` that are needed: if more than one is used, Spark reads all of them. With
+    ``keep_empty``, an invoice without items stays as one row with ``item_no`` 0.
     """
+    lists = [F.col(f"line_items.{name}").alias(name) for name in fields]
+    elements = F.arrays_zip(*lists) if fields else F.col("line_items")
     spread = F.posexplode_outer if keep_empty else F.posexplode
-    items = invoices.select("*", spread("line_items").alias("place", "item"))
-    item_no = F.coalesce(F.col("place") + 1, F.lit(0)).alias("item_no")
-    return items.select(*invoices.drop("line_items").columns, item_no, "item.*")
+    items = invoices.select("*", spread(elements).alias("place", "item"))
+    numbered = items.withColumn("item_no", F.coalesce(F.col("place") + 1, F.lit(0)))
+    return numbered.select("*", "item.*").drop("line_items", "place", "item")
 
 
 def as_payload(invoices: DataFrame) -> DataFrame:

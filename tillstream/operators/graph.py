@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.sinks import cached
+from tillstream.streaming.runner import SHUFFLE_PARTITIONS
+from tillstream.streaming.sinks import Transform, cached
 
 # PageRank steps that run as one Spark query before lineage is cut and convergence is checked.
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 8
+_LINKS_PER_TASK = 250_000
 
 
 def components(edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -57,49 +59,58 @@ def page_rank(
     nodes = workspace.stage(
         links.groupBy("node").agg(F.count("*").alias("degree"), F.sum(weight).alias("strength"))
     )
-    size, total = nodes.agg(F.count("*"), F.sum("strength")).first()
+    size, link_count, total = nodes.agg(F.count("*"), F.sum("degree"), F.sum("strength")).first()
     if not size:
         return nodes.withColumn("score", F.lit(0.0))
     base = (1 - damping) / size
 
+    # With a fixed number of partitions, each step's scores come out where the cached links lie.
+    # Adaptive execution would move them, and would plan all remaining steps again after each.
+    loop = workspace.tuned(
+        {
+            "spark.sql.adaptive.enabled": False,
+            SHUFFLE_PARTITIONS: math.ceil(link_count / _LINKS_PER_TASK),
+        }
+    )
     # A link from each node to itself carries its own scores through a step. Joining them back
     # instead would double the size of the query plan with every step.
-    shares = links.join(nodes, "node").select("node", "neighbour", F.col(weight) / F.col("strength"))
+    share = F.col(weight) / F.col("strength")
+    shares = links.join(nodes, "node").select("node", "neighbour", share)
     routes = shares.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "to", "share")
     guess = base + damping * F.col("strength") / total
-    scores = nodes.select("node", guess.alias("score"), guess.alias("previous"))
+    scores = loop.stage(nodes.select("node", guess.alias("score"), guess.alias("previous")))
 
     # Plain steps are fastest on a well-mixed graph. Where they turn out slower than momentum is
     # guaranteed to be on any undirected graph, momentum takes over.
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     push, error = 0.0, math.inf
-    with cached(routes.repartition("node")) as routes:
+    with cached(loop.stage(routes).repartition("node")) as routes:
         while error > tolerance * base:
+            step = _step(base, damping, push)
             for _ in range(_STEPS_PER_CHECK):
-                scores = _step(routes, scores, base, damping, push)
-            scores = workspace.stage(scores)
+                scores = step(routes.join(scores.hint("shuffle_hash"), "node"))
+            scores = loop.stage(scores)
             earlier_error, (error,) = error, scores.agg(F.max("error")).first()
             if error > earlier_error * math.sqrt(momentum) ** _STEPS_PER_CHECK:
                 push = momentum
-    return nodes.join(scores.select("node", F.col("previous").alias("score")), "node")
+    checked = workspace.stage(scores.select("node", F.col("previous").alias("score")))
+    return nodes.join(checked, "node")
 
 
-def _step(routes: DataFrame, scores: DataFrame, base: float, damping: float, push: float) -> DataFrame:
-    """The next scores, with the present ones as ``previous`` and their ``error``."""
+def _step(base: float, damping: float, push: float) -> Transform:
+    """From scored links to the next scores, the present ones as ``previous`` and their error."""
 
     def own(column: str) -> Column:
         return F.max(F.when(F.col("share") == 0, F.col(column)))
 
     plain = base + damping * F.sum(F.col("share") * F.col("score"))
-    return (
-        routes.join(scores.hint("shuffle_hash"), "node")
-        .groupBy(F.col("to").alias("node"))
-        .agg(
-            (plain + push * (plain - own("previous"))).alias("score"),
-            own("score").alias("previous"),
-            F.abs(plain - own("score")).alias("error"),
-        )
-    )
+    target = F.col("to").alias("node")
+    figures = [
+        (plain + push * (plain - own("previous"))).alias("score"),
+        own("score").alias("previous"),
+        F.abs(plain - own("score")).alias("error"),
+    ]
+    return lambda links: links.groupBy(target).agg(*figures)
 
 
 def _both_ways(edges: DataFrame, *others: str) -> DataFrame:

@@ -13,7 +13,7 @@ STORE_DAY = ["sale_date", "store_id"]
 
 def enriched_items(invoices: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every line item with what is known of its store and product; unlisted ones are kept."""
-    items = line_items(invoices).select(
+    items = line_items(invoices, "item_code", "total_value").select(
         "arrival_id", "item_no", "store_id", "item_code", "total_value"
     )
     about_store, about_product = ["store_name", "store_state"], ["category", "list_price"]
@@ -25,7 +25,7 @@ def enriched_items(invoices: DataFrame, stores: DataFrame, products: DataFrame)
 def dated_quantities(invoices: DataFrame) -> DataFrame:
     """The day of sale, store, code and quantity of every line item that has a day and a code."""
     dated = invoices.withColumn("sale_date", utc_date(event_time())).where(F.isnotnull("sale_date"))
-    coded = line_items(dated).where(F.isnotnull("item_code"))
+    coded = line_items(dated, "item_code", "item_qty").where(F.isnotnull("item_code"))
     return coded.select(*STORE_DAY, "item_code", F.zeroifnull("item_qty").alias("quantity"))
 
 

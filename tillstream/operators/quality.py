@@ -85,7 +85,7 @@ def amount_failures(invoices: DataFrame, tolerance: float = 0.01) -> DataFrame:
         "invoice_number",
         F.explode(F.array(*[check(rule, *pair) for rule, pair in rules.items()])).alias("check"),
     )
-    per_line = line_items(invoices).select(
+    per_line = line_items(invoices, "item_price", "item_qty", "total_value").select(
         "arrival_id",
         "item_no",
         "invoice_number",

@@ -20,7 +20,7 @@ PURCHASE = [CARD, "item_code"]
 
 def purchases(invoices: DataFrame) -> DataFrame:
     """Which card has bought which item, each once."""
-    items = line_items(invoices.where(is_filled(CARD)))
+    items = line_items(invoices.where(is_filled(CARD)), "item_code")
     return items.where(F.isnotnull("item_code")).select(*PURCHASE).distinct()
 
 

@@ -25,7 +25,7 @@ def distinct_cards(invoices: DataFrame) -> DataFrame:
 def daily_item_reach(invoices: DataFrame) -> DataFrame:
     """Per item and day, its number of line items and a sketch of the cards that bought it."""
     return (
-        line_items(_card_uses(invoices))
+        line_items(_card_uses(invoices), "item_code")
         .where(F.isnotnull("item_code"))
         .groupBy("item_code", "sale_date")
         .agg(F.count("*").alias("item_rows"), _card_sketch().alias("card_sketch"))

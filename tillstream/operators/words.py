@@ -19,7 +19,8 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 
 def daily_word_counts(lines: DataFrame) -> DataFrame:
-    words = lines.select(utc_date("received_at").alias("word_date"), pieces("line_text").alias("word"))
+    dated = lines.withColumn("word_date", utc_date("received_at"))
+    words = dated.select("word_date", pieces("line_text").alias("word"))
     by_day = words.where(is_filled("word")).groupBy("word_date", "word")
     return by_day.agg(F.count("*").alias("occurrences"))
 

@@ -43,15 +43,10 @@ def flatten_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Use this instead of plain flattening wherever invoices are counted or looked up afterwards.
     """
-    return line_items(read_feed(spark, data_dir, "invoices"), keep_empty=True).select(
-        "arrival_id",
-        "item_no",
-        "invoice_number",
-        "store_id",
-        "delivery_address.city",
-        "item_code",
-        "item_qty",
-        "total_value",
+    fields = ["item_code", "item_qty", "total_value"]
+    items = line_items(read_feed(spark, data_dir, "invoices"), *fields, keep_empty=True)
+    return items.select(
+        "arrival_id", "item_no", "invoice_number", "store_id", "delivery_address.city", *fields
     )
 
 

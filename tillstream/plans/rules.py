@@ -128,8 +128,9 @@ def reduce_by_key_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "least_price": F.min("item_price"),
         "greatest_price": F.max("item_price"),
     }
+    fields = ["item_code", "item_qty", "item_price", "total_value"]
     with Replay(spark, data_dir) as replay:
-        items = line_items(replay.stream("invoices"))
+        items = line_items(replay.stream("invoices"), *fields)
         return replay.updated(functional.reduce_by_key(items, ["item_code"], rule), "item_code")
 
 

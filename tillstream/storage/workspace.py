@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import itertools
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,20 @@ class Workspace:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Cut lineage through a scratch table, which outlives any executor."""
-        return _written(rows, self.scratch / f"stage-{next(self._serial)}", partition_by)
+        return self._written(rows, self.scratch / f"stage-{next(self._serial)}", partition_by)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``stage``, for rows that are still needed after the run."""
-        return _written(rows, self.output(f"result-{next(self._serial)}"))
-
-
-def _written(rows: DataFrame, path: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(str(path), partitionBy=list(partition_by) or None)
-    return path.spark.read.schema(rows.schema).parquet(str(path))
+        return self._written(rows, self.output(f"result-{next(self._serial)}"), ())
+
+    def tuned(self, settings: Mapping[str, object]) -> Workspace:
+        """The same folders, with tables read back in a separate session that has ``settings``."""
+        view = copy.copy(self)
+        view.spark = self.spark.newSession()
+        for key, value in settings.items():
+            view.spark.conf.set(key, value)
+        return view
+
+    def _written(self, rows: DataFrame, path: SharedPath, partition_by: Sequence[str]) -> DataFrame:
+        rows.write.parquet(str(path), partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(rows.schema).parquet(str(path))
