@@ -10,6 +10,8 @@ from tillstream.storage.files import SharedPath
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import Run, Trigger
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run many short queries, for which the optimising compiler only takes time away.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -35,11 +39,21 @@ def stored_feeds():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_feeds():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_feeds(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_feeds(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return SharedPath(spark, tmp_path)

@@ -3,6 +3,9 @@
 import itertools
 import json
 import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.sources.feeds import SCHEMAS, follow_feed
+from tillstream.sources.replay import MIN_BATCHES
 from tillstream.storage.files import SharedPath
 from tillstream.streaming.runner import running
 
@@ -88,6 +92,33 @@ def finish(started) -> list:
     return queries
 
 
+def state_rows(query) -> int:
+    """How many rows a query held in its state after its last batch."""
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
+def in_batches(spark, batches: int):
+    """A session of its own, in which replays cut their feeds into at least so many batches."""
+    session = spark.newSession()
+    session.conf.set(MIN_BATCHES, batches)
+    return session
+
+
+@contextmanager
+def side_by_side(work: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """Start ``work`` on all cases, a few at a time, since a small run leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(work, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request) -> list:
+    """The ``case`` of each test that is going to run and uses the requesting fixture."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    users = [test for test in tests if request.fixturename in test.fixturenames]
+    return list(dict.fromkeys(test.callspec.params["case"] for test in users))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Sorted tuples of plain values, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -103,10 +134,11 @@ def ask(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | list[tuple]) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table | list[tuple]) -> None:
     """Equal rows in any order, up to rounding errors in doubles."""
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.column_names == expected.column_names
         expected = rows_of(expected)
     got, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     differing = [pair for pair in itertools.zip_longest(got, wanted) if not _close(*pair)]

@@ -27,10 +27,13 @@ def by_hand(value, kind):
     elif isinstance(kind, ArrayType):
         if isinstance(value, list) and all(isinstance(each, dict | None) for each in value):
             return [by_hand(each, kind.elementType) for each in value]
+    elif kind == STRING and isinstance(value, str):
+        # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+        return value.encode(errors="replace").decode()
     elif kind == STRING:
         # Spark spells nested JSON compactly, escaping only what lies beyond the basic plane.
         compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-        return value if isinstance(value, str) else compact.replace("😀", "\\uD83D\\uDE00")
+        return compact.replace("😀", "\\uD83D\\uDE00")
     elif kind == DOUBLE:
         return float(value) if type(value) in (int, float) else None
     elif type(value) is int:
