@@ -5,13 +5,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows
-from tests.support import write_feeds
+from tests.support import QUICK_JVM, write_feeds
 from tillstream.storage.files import SharedPath
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import Run, Trigger
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +17,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Tests run many short queries, for which the optimising compiler only takes time away.
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -22,6 +22,9 @@ from tillstream.streaming.runner import running
 
 MONDAY = datetime(2025, 3, 3)
 
+# Tests run many short queries, from which the optimising compiler only takes time away.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 _serial = itertools.count(1)
 
 
