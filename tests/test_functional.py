@@ -72,6 +72,6 @@ def test_sorted_batches_fold_to_one_row_per_key_however_little_room_there_is():
 
 def test_pair_counts_add_up_when_their_buffer_overflows():
     baskets = pa.table({"items": [["a", "b", "c"], ["b", "c"], ["a", "c", "d"]]}).to_batches(2)
-    partial = pa.Table.from_batches(count_together(baskets, buffer_cells=2))
+    partial = pa.Table.from_batches(count_together(baskets, leading=3, buffer_cells=2))
     summed = rows_of(partial.group_by(["first", "second"]).aggregate([("together", "sum")]))
     assert {a + b: n for a, b, n in summed} == {"ab": 1, "ac": 2, "ad": 1, "bc": 2, "cd": 1}

@@ -4,6 +4,7 @@ Each ``finish`` is a separate run from the same checkpoint. All invoices are mad
 """
 
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,8 +14,9 @@ from tests.avro_by_hand import avro_item
 from tests.support import Inbox, at, feed_frame, finish, invoice, message, rows_of, state_rows
 from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs import alerts, flatten, intake, payments, rewards, sales, versions
-from tillstream.jobs.load_test import load_test
+from tillstream.jobs.capacity import load_test
 from tillstream.operators.corrections import daily_sales
+from tillstream.operators.joins import HotKeys
 from tillstream.sources.landing import LandingFolder, OwnLandingFolder
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.tables import AppendTable, SnapshotTable, read_output
@@ -121,6 +123,7 @@ def test_files_are_taken_one_per_batch_and_somebody_elses_folder_is_left_alone(f
         (inbox / number).write_text(invoice_line(number, Undeclared=0.5))
     (first,) = catch_up()
     (inbox / "3").write_text(invoice_line("3", Undeclared="now text"))
+    os.utime(str(inbox / "3"), (1e9, 1e9))
     catch_up()
     assert [batch.numInputRows for batch in first.recentProgress] == [1, 1]
     assert rows_of(items.read()) == [("1", 0.5), ("2", 0.5), ("3", None)]
@@ -246,11 +249,12 @@ def test_a_payment_finds_its_invoice_after_a_restart(invoices, charges, table, r
 
 
 def test_timed_matching_forgets_both_sides(invoices, charges, table, run):
-    sizes = []
+    sizes, streams = [], (invoices.stream, charges.stream)
+    hot = HotKeys(left=["1", "2"], lanes=3)
     for number, day in [("1", 0), ("2", 1)]:
         invoices.add(invoice(at(days=day), invoice_number=number))
         charges.add(payment(number, days=day), payment(number, days=day))
-        (query,) = finish(payments.start_matching(invoices.stream, charges.stream, table, run))
+        (query,) = finish(payments.start_matching(*streams, table, run, hot))
         sizes.append(state_rows(query))
     assert rows_of(table.read(), "invoice_number") == [("1",), ("2",)]
     assert sizes[0] == sizes[1]

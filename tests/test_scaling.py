@@ -1,14 +1,17 @@
 """Properties of query plans and of the spread of rows that large inputs depend on."""
 
+import itertools
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
 from tillstream.operators import items, windows
+from tillstream.operators.baskets import together_counts
 from tillstream.operators.flatten import topic_items
-from tillstream.operators.joins import HotKeys, frequent_keys, join_streams, lookup
+from tillstream.operators.joins import HotKeys, find_hot_keys, join_streams, lookup
 from tillstream.operators.ranking import numbered
 from tillstream.plans import catalogue
 from tillstream.sources.feeds import read_feed
@@ -91,9 +94,10 @@ def test_a_dimension_beyond_the_limit_is_not_broadcast_and_its_hot_key_is_spread
 
 def test_a_hot_join_key_is_found_and_spread_without_changing_the_pairs(spark, skewed):
     other = spark.sql("SELECT * FROM VALUES ('hot', 1), ('hot', 2), ('1', 3), (NULL, 4) t(key, n)")
-    assert frequent_keys(skewed, "key") == ["hot"]
+    found = find_hot_keys(skewed, other, "key")
+    assert (found.left, found.right) == (["hot"], [])
     with configured(spark, NO_BROADCAST):
-        for hot in (HotKeys(left=["hot"]), HotKeys(["hot"], ["hot"], lanes=8)):
+        for hot in (found, HotKeys(["hot"], ["hot"], lanes=8)):
             pairs = join_streams(skewed, other, "key", hot)
             assert largest_share(pairs) < 0.4
             assert_same(pairs, skewed.join(other, "key").toArrow())
@@ -108,3 +112,15 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, skewed, workspace):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = numbered(skewed.repartition(5), ["id"], workspace)
         assert rows.where("row_no = id").count() == 30_000
+
+
+def test_a_huge_basket_is_counted_in_pieces_without_losing_a_pair(spark):
+    lists = ["abcdefgh", "ach", "bh", "c"]
+    baskets = spark.createDataFrame([(list(codes),) for codes in lists], ["items"])
+    pairs = Counter(pair for codes in lists for pair in itertools.combinations(codes, 2))
+    assert_same(together_counts(baskets, piece=3), [(*pair, n) for pair, n in pairs.items()])
+
+
+def test_a_small_feed_of_costly_rows_is_dealt_out_to_several_cores(spark, large_feeds):
+    records = read_feed(spark, large_feeds, "invoice_topic", costly=True)
+    assert largest_share(records) <= 1.1 / min(8, spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from tillstream.cli.options import (
     APPENDED,
     AVRO,
     FILES_PER_BATCH,
+    HOT_NUMBERS,
     INVOICES,
     JSON_FILES,
     LANDING,
@@ -32,9 +33,9 @@ from tillstream.cli.options import (
 )
 from tillstream.jobs import (
     alerts,
+    capacity,
     flatten,
     intake,
-    load_test,
     models,
     notifications,
     payments,
@@ -201,8 +202,12 @@ COMMANDS = {
         versions.start_corrected_sales, source=INVOICES, output=keyed(versions.booked_sales_table)
     ),
     # Payments.
-    "pair-payments": Command(payments.start_pairing, **_BOTH_STREAMS, output=PARQUET_FILES),
-    "match-payments": Command(payments.start_matching, **_BOTH_STREAMS, output=PARQUET_FILES),
+    "pair-payments": Command(
+        payments.start_pairing, **_BOTH_STREAMS, output=PARQUET_FILES, hot=HOT_NUMBERS
+    ),
+    "match-payments": Command(
+        payments.start_matching, **_BOTH_STREAMS, output=PARQUET_FILES, hot=HOT_NUMBERS
+    ),
     "report-unmatched": Command(payments.start_unmatched_report, **_BOTH_STREAMS, output=APPENDED),
     "decline-rates": Command(payments.start_decline_rates, **_BOTH_STREAMS, output=APPENDED),
     # Sales.
@@ -272,7 +277,7 @@ COMMANDS = {
         models.recommend_items, source=_HISTORY, report=at_path("new file for the hit counts")
     ),
     "load-test": Command(
-        load_test.load_test,
+        capacity.load_test,
         source=stored("invoice_topic"),
         rates=setting(
             "N,N", "records per second (default: search)", lambda text: [*map(int, text.split(","))]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs.intake import ROUTES
+from tillstream.operators.joins import HotKeys
 from tillstream.sources.feeds import SCHEMAS, follow_feed
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.lines import follow_lines
@@ -116,3 +117,8 @@ SNAPSHOT = at_path("table that is replaced as a whole", SnapshotTable)
 AVRO = Option("PATH", "Avro schema file (default: the flat item)", _avro_schema, False, "")
 START = setting("earliest|latest", "where to begin at the first start (default: latest)")
 FILES_PER_BATCH = setting("N", "files to take per batch (default: 1)", int)
+HOT_NUMBERS = setting(
+    "NUMBER,NUMBER",
+    "numbers on too many invoices for one task; counts at the first start only",
+    lambda text: HotKeys(left=text.split(",")),
+)

@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 
 
 def count_together(
-    batches: Iterable[pa.RecordBatch], buffer_cells: int = 16_000_000
+    batches: Iterable[pa.RecordBatch], leading: int, buffer_cells: int = 16_000_000
 ) -> Iterator[pa.RecordBatch]:
     """Turn baskets, as sorted lists of codes, into partial counts of (first, second).
 
-    Only the non-zero cells of the matrix leave the task. Memory is bounded by ``buffer_cells``
-    plus one batch, whatever the size of a basket.
+    Only a list's ``leading`` codes are taken as ``first``, and only the non-zero cells of the
+    matrix leave the task. Memory is bounded by ``buffer_cells`` plus one batch.
     """
     codes = pa.array([], pa.string())
     hits, size = [], 0
@@ -29,7 +29,8 @@ def count_together(
         index = pc.index_in(items, codes).to_numpy().astype(np.int64)
         lengths = baskets.value_lengths().to_numpy()
         basket_end = np.repeat(np.cumsum(lengths), lengths)
-        places = np.arange(len(index))
+        basket_start = basket_end - np.repeat(lengths, lengths)
+        places = np.flatnonzero(np.arange(len(index)) < basket_start + leading)
         for distance in itertools.count(1):
             places = places[places + distance < basket_end[places]]
             if not len(places):

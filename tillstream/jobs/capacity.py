@@ -12,14 +12,14 @@ from tillstream.functions.clock import floor_div
 from tillstream.operators.flatten import SALES_ITEM, topic_items
 from tillstream.operators.ranking import numbered
 from tillstream.sources.rate import ticks
-from tillstream.sources.topics import ARRIVAL_ORDER
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import Run, running
 from tillstream.streaming.sinks import BatchId, BatchSink, Transform
 
 # A search offers this share of what its last trial managed, and gives up after so many trials.
-_HEADROOM = 0.7
-_MOST_TRIALS = 4
+_HEADROOM = 0.5
+_MOST_TRIALS = 3
+_RECORDS_PER_FILE = 20_000
 
 
 class Trial(NamedTuple):
@@ -48,61 +48,74 @@ def load_test(
     """Feed all records of a stored topic to a stateless job at set rates; one row per trial.
 
     Without ``rates`` it searches: the first trial offers everything within one second, and each
-    further one less than the last managed, until one of these keeps up.
+    further one half of what the last managed, until one of these keeps up.
     """
-    ordered = numbered(records, ARRIVAL_ORDER, workspace)
-    total = records.count()
-    trials = []
+    supply, trials = _Supply(records, workspace), []
 
     def offer(rate: float) -> None:
         name = f"load-{workspace.root.name}-{len(trials)}"
-        trials.append(_trial(name, ordered, total, max(1, math.ceil(rate)), work, workspace))
+        trials.append(_trial(name, supply, max(1, math.ceil(rate)), work, workspace))
 
-    for rate in rates or [total]:
+    for rate in rates or [supply.total]:
         offer(rate)
-    while total and not rates and len(trials) < _MOST_TRIALS:
+    while supply.total and not rates and len(trials) < _MOST_TRIALS:
         offer(_HEADROOM * min(trials[-1].offered_per_second, trials[-1].processed_per_second))
         if trials[-1].sustained:
             break
     return records.sparkSession.createDataFrame(trials)
 
 
+class _Supply:
+    """The records, numbered and laid out so that any range can be read quickly by all cores."""
+
+    def __init__(self, records: DataFrame, workspace: Workspace):
+        cores = workspace.spark.sparkContext.defaultParallelism
+        self._block_size = cores * _RECORDS_PER_FILE
+        striped = (
+            numbered(records, [], workspace)
+            .withColumn("block", floor_div(F.col("row_no"), self._block_size))
+            .repartition(cores, "row_no")
+            .sortWithinPartitions("block", "row_no")
+        )
+        self._rows = workspace.stage(striped, partition_by=["block"])
+        self.total = records.count()
+
+    def between(self, first: int, last: int) -> DataFrame:
+        blocks = F.col("block").between(first // self._block_size, last // self._block_size)
+        return self._rows.where(blocks & F.col("row_no").between(first, last))
+
+
 class _Feeder(BatchSink):
-    """Answers each tick with that second's records. A job that lags gets the backlog in one go."""
+    """Answers each tick with a second's records. A job that lags gets the backlog in one go."""
 
-    def __init__(self, by_second: DataFrame, work: Transform):
-        self.by_second, self.work = by_second, work
+    def __init__(self, supply: _Supply, rate: int, work: Transform):
+        self.supply, self.rate, self.work = supply, rate, work
         self.records = self.output_rows = self.batches = 0
         self.busy_seconds = self.worst_delay_seconds = 0.0
 
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        oldest = F.min("timestamp").cast("double")
-        first, last, due_at = rows.agg(F.min("value"), F.max("value"), oldest).first()
-        if first is None:
+        seconds, due_at = rows.agg(F.max("value") + 1, F.min("timestamp").cast("double")).first()
+        if not seconds or self.is_done():
             return
         began, fed, made = time.time(), Observation(), Observation()
         size = F.count("*").alias("rows")
-        due = self.by_second.where(F.col("second").between(first, last)).observe(fed, size)
+        due = self.supply.between(self.records, seconds * self.rate - 1).observe(fed, size)
         self.work(due).observe(made, size).write.format("noop").mode("append").save()
         ended = time.time()
-        if fed.get["rows"]:
-            self.batches += 1
-            self.output_rows += made.get["rows"]
-            self.busy_seconds += ended - began
-            self.worst_delay_seconds = max(self.worst_delay_seconds, ended - due_at)
-            self.records += fed.get["rows"]
-
-
-def _trial(
-    name: str, ordered: DataFrame, total: int, rate: int, work: Transform, workspace: Workspace
-) -> Trial:
-    # Every second gets a folder with a file per core, so a batch reads just its own records and
-    # still keeps the whole cluster busy.
-    striped = ordered.repartition(workspace.spark.sparkContext.defaultParallelism, "row_no")
-    timed = striped.withColumn("second", floor_div(F.col("row_no"), rate))
-    feeder = _Feeder(workspace.stage(timed, partition_by=["second"]), work)
+        self.batches += 1
+        self.output_rows += made.get["rows"]
+        self.busy_seconds += ended - began
+        self.worst_delay_seconds = max(self.worst_delay_seconds, ended - due_at)
+        self.records += fed.get["rows"]
+
+    def is_done(self) -> bool:
+        return self.records >= self.supply.total
+
+
+def _trial(name: str, supply: _Supply, rate: int, work: Transform, workspace: Workspace) -> Trial:
+    feeder = _Feeder(supply, rate, work)
     with running(Run(workspace.scratch).start(name, ticks(workspace.spark, 1), feeder)) as (query,):
-        while feeder.records < total:
+        while not feeder.is_done():
             if query.awaitTermination(0.05):
                 raise RuntimeError("the load test was stopped before all records were fed")
     return Trial(
@@ -111,7 +124,7 @@ def _trial(
         feeder.output_rows,
         feeder.batches,
         feeder.busy_seconds,
-        total / feeder.busy_seconds if total else 0.0,
+        feeder.records / feeder.busy_seconds if feeder.records else 0.0,
         feeder.worst_delay_seconds,
-        feeder.busy_seconds <= total / rate,
+        feeder.busy_seconds <= math.ceil(feeder.records / rate),
     )

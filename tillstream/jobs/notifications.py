@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.decode import decode_invoice, decode_json
 from tillstream.operators.dedup import first_per_key
 from tillstream.operators.flatten import SALES_ITEM, flatten, topic_items
-from tillstream.operators.loyalty import announce_points, notifications
+from tillstream.operators.loyalty import SHORT_NOTIFICATION, announce_points, notifications
 from tillstream.schemas import NOTIFICATION
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Start, key_text, origin
 from tillstream.streaming.runner import Run, Trigger
@@ -18,8 +18,10 @@ def start_notifications(
     records: DataFrame, topic: Sink, run: Run, keyed_only: bool = False
 ) -> StreamingQuery:
     """Publish a notification per JSON invoice record; with ``keyed_only``, per numbered one."""
-    made = notifications(records)
-    return run.start("notifications", made.dropna(subset="key") if keyed_only else made, topic)
+    if keyed_only:
+        numbered = decode_invoice(records, NOTIFICATION.names).dropna(subset="InvoiceNumber")
+        return run.start("notifications", announce_points(numbered, SHORT_NOTIFICATION), topic)
+    return run.start("notifications", notifications(records), topic)
 
 
 def start_instant_notifications(

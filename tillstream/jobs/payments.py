@@ -18,26 +18,24 @@ from tillstream.streaming.sinks import BatchSink, Sink
 def start_pairing(
     invoices: DataFrame, payments: DataFrame, pairs: Sink, run: Run, hot: HotKeys = HotKeys()
 ) -> StreamingQuery:
-    """Append each invoice with each payment of its number, however far apart they arrive.
-
-    ``hot`` counts at the first start only, since stored rows cannot change lanes later.
-    """
+    """Append each invoice with each payment of its number, however far apart they arrive."""
     name = "payment-pairs"
-    hot = HotKeys(**(run.home(name) / "hot-keys.json").remember(lambda: asdict(hot)))
     joined = join_streams(
         invoices.select("invoice_number", "arrival_id", "total_amount"),
         payments.select("invoice_number", "payment_id", "amount", "outcome"),
         "invoice_number",
-        hot,
+        _as_first_started(hot, run, name),
     )
     return run.start(name, joined, pairs)
 
 
 def start_matching(
-    invoices: DataFrame, payments: DataFrame, matches: Sink, run: Run
+    invoices: DataFrame, payments: DataFrame, matches: Sink, run: Run, hot: HotKeys = HotKeys()
 ) -> StreamingQuery:
     """Append each approved payment made around the time of its invoice."""
-    return run.start("payment-matches", matching.paid_in_time(invoices, payments), matches)
+    name = "payment-matches"
+    matched = matching.paid_in_time(invoices, payments, _as_first_started(hot, run, name))
+    return run.start(name, matched, matches)
 
 
 def start_unmatched_report(
@@ -72,3 +70,8 @@ def start_decline_rates(
         output=rates,
     )
     return run.start(name, matching.sales_and_payments(invoices, payments), sink)
+
+
+def _as_first_started(hot: HotKeys, run: Run, name: str) -> HotKeys:
+    """Hot keys count at a query's first start only, since stored rows cannot change lanes."""
+    return HotKeys(**(run.home(name) / "hot-keys.json").remember(lambda: asdict(hot)))

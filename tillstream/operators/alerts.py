@@ -22,25 +22,26 @@ REUSE_SPAN = timedelta(minutes=10)
 SILENCE = timedelta(hours=2)
 TILL = ["store_id", "pos_id"]
 
-_USE = ["arrival_id", "customer_card_no", "store_id", "event_time"]
+_MOMENT = ["customer_card_no", "store_id", "event_time"]
 
 
 def card_uses(invoices: DataFrame) -> DataFrame:
     """The timely invoices that name both a card and a store."""
     uses = timely(invoices, is_filled("customer_card_no") & F.isnotnull("store_id"))
-    return uses.select(*_USE, "arrived_at")
+    return uses.select("arrival_id", "arrived_at", *_MOMENT)
 
 
 def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
     """The uses of a card that was used in another store at most ``span`` earlier.
 
     No pairs are formed: a use's partners are the card's uses in its span minus those in its own
-    store, and each of these is the difference of two running counts. A card's uses are split
-    into stretches of time, each with a copy of the uses just before it.
+    store, and each of these is the difference of two running counts. Equal uses are counted up
+    first, and a card's are split into stretches of time, each with a copy of those just before it.
     """
     reach, stretch = micros(span), 6 * micros(span)
     time = F.col("time")
-    spread = uses.withColumn("time", F.unix_micros("event_time")).withColumn(
+    moments = uses.groupBy(*_MOMENT).agg(F.count("*").alias("uses"))
+    spread = moments.withColumn("time", F.unix_micros("event_time")).withColumn(
         "stretch", F.explode(F.sequence(floor_div(time, stretch), floor_div(time + reach, stretch)))
     )
     card = ["customer_card_no", "stretch"]
@@ -50,18 +51,20 @@ def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
         return in_order.rangeBetween(Window.unboundedPreceding, offset)
 
     def uses_in_span(*also: str) -> Column:
-        return F.count("*").over(up_to(0, *also)) - F.count("*").over(up_to(-reach - 1, *also))
+        too_early = F.sum("uses").over(up_to(-reach - 1, *also))
+        return F.sum("uses").over(up_to(0, *also)) - F.zeroifnull(too_early)
 
     # The latest partner is the use just before the card last changed stores.
     one_by_one = Window.partitionBy(*card).orderBy(time, "store_id")
     moved = F.lag("store_id").over(one_by_one) != F.col("store_id")
-    return (
+    suspicious = (
         spread.withColumn("left_at", F.when(moved, F.lag("event_time").over(one_by_one)))
         .withColumns({"last_partner_time": F.max("left_at").over(up_to(0)), "all": uses_in_span()})
         .withColumn("partners", F.col("all") - uses_in_span("store_id"))
         .where((F.col("partners") > 0) & (F.col("stretch") == floor_div(time, stretch)))
-        .select(*_USE, "partners", "last_partner_time")
+        .select(*_MOMENT, "partners", "last_partner_time")
     )
+    return uses.join(suspicious, _MOMENT).select("arrival_id", *suspicious.columns)
 
 
 def till_silences(invoices: DataFrame, silence: timedelta = SILENCE) -> DataFrame:

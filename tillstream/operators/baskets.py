@@ -5,7 +5,7 @@ the set is no larger than the catalogue, and it is built by partial aggregation.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -32,16 +32,24 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return items.groupBy("item_code").agg(F.count("*").alias("baskets"))
 
 
-def together_counts(baskets: DataFrame) -> DataFrame:
+def together_counts(baskets: DataFrame, piece: int = 512) -> DataFrame:
     """In how many baskets the codes ``first`` < ``second`` occur ``together``.
 
     Each task sums its baskets into a sparse matrix, so what is shuffled grows with the catalogue
-    and not with the number or size of the baskets.
+    and not with the number or size of the baskets. A basket of more than ``piece`` codes is shared
+    among tasks, each of which takes that many rows of the matrix.
     """
-    partial = baskets.where(F.size("items") > 1).mapInArrow(
-        cooccurrence.count_together, "first string, second string, together long"
+    size = F.size("items")
+    tails = (
+        baskets.where(size > piece)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(piece))))
+        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+        .select(F.slice("items", F.col("start"), size))
     )
-    return partial.groupBy("first", "second").agg(F.sum("together").alias("together"))
+    count = partial(cooccurrence.count_together, leading=piece)
+    lists = baskets.where(size.between(2, piece)).union(tails)
+    cells = lists.mapInArrow(count, "first string, second string, together long")
+    return cells.groupBy("first", "second").agg(F.sum("together").alias("together"))
 
 
 def best_companions(baskets: DataFrame, least: int = 3, limit: int = 5) -> DataFrame:

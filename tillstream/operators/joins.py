@@ -38,22 +38,23 @@ class HotKeys:
     lanes: int = 32
 
 
-def frequent_keys(rows: DataFrame, key: str, share: float = 0.01) -> list[str]:
-    """The non-null keys, at most ``1 / share``, that a sketch finds in over ``share`` of rows."""
-    top = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / share)))
-    found, total = rows.where(F.isnotnull(key)).agg(top, F.count("*")).first()
-    return sorted(entry["item"] for entry in found if entry["count"] > max(share * total, 100))
+def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> HotKeys:
+    """The keys of two tables that would take up much of one core's share of a join."""
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    one_in = min(max(4 * cores, 100), 1000)
+    found = [_frequent_keys(side, key, one_in) for side in (left, right)]
+    return HotKeys(*found, lanes=max(cores, HotKeys.lanes))
 
 
 def join_streams(
-    left: DataFrame, right: DataFrame, key: str, hot: HotKeys = HotKeys()
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys = HotKeys(), also: Sequence[str] = ()
 ) -> DataFrame:
-    """The inner join of two streams or tables. Streams keep all their rows for later partners.
+    """The inner join of two streams or tables on ``key`` and the columns ``also``.
 
     Rows of a hot key are spread over lanes, and the other side's rows of that key are copied to
     all of them. ``hot`` decides where state lives, so it must not change under one checkpoint.
     """
-    keys = [key]
+    keys = [key, *also]
     if hot.left:
         left, right = _in_lanes(left, right, F.col(key).isin(*hot.left), hot.lanes, "left_lane")
         keys.append("left_lane")
@@ -63,6 +64,13 @@ def join_streams(
     return left.join(right, keys).drop("left_lane", "right_lane")
 
 
+def _frequent_keys(rows: DataFrame, key: str, one_in: int) -> list[str]:
+    """The non-null keys, at most ``one_in``, that a sketch finds in more than one row in those."""
+    top = F.call_function("approx_top_k", F.col(key), F.lit(one_in))
+    found, total = rows.where(F.isnotnull(key)).agg(top, F.count("*")).first()
+    return sorted(entry["item"] for entry in found if entry["count"] > max(total / one_in, 100))
+
+
 def _in_lanes(
     busy: DataFrame, other: DataFrame, is_hot: Column, lanes: int, name: str
 ) -> tuple[DataFrame, DataFrame]:

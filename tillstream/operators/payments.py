@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, hour_start, shifted, slot
 from tillstream.operators.dedup import INVOICE_VERSION, current_versions
+from tillstream.operators.joins import HotKeys, join_streams
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.watermarks import timely, watermarked
 
@@ -26,10 +27,11 @@ def is_approved() -> Column:
     return F.col("outcome") == "APPROVED"
 
 
-def paid_in_time(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+def paid_in_time(invoices: DataFrame, payments: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
     """Every match of a timely invoice with a timely, approved payment.
 
     On streams, the watermarks and the range condition let Spark forget both sides in time.
+    ``hot`` helps with numbers whose many copies also share their time.
     """
     sales = watermarked(timely(invoices, F.isnotnull("invoice_number"))).select(
         "invoice_number",
@@ -53,7 +55,7 @@ def paid_in_time(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     sold_at = F.col("event_time")
     waited = (F.unix_micros("paid_at") - F.unix_micros(sold_at)) / 1e6
     return (
-        sales.join(distinct, ["invoice_number", "slot"])
+        join_streams(sales, distinct, "invoice_number", hot, also=["slot"])
         .where(F.col("paid_at").between(sold_at - F.lit(EARLIEST), sold_at + F.lit(LATEST)))
         .select(
             "arrival_id",

@@ -41,13 +41,13 @@ def ranked_by_count(rows: DataFrame, count: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
-    """Add ``row_no``, from 0 without gaps, in the given order.
+    """Add ``row_no``, from 0 without gaps, in the given order if there is one.
 
     Each range of a distributed sort is numbered by itself, then shifted by the sizes of the
     ranges before it. The ranges are written out first, because they come from a sample.
     """
     ranges = workspace.stage(
-        rows.orderBy(*order).withColumns(
+        (rows.orderBy(*order) if order else rows).withColumns(
             {"range": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
         )
     )

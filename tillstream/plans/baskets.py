@@ -37,6 +37,6 @@ def anchor_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     shared baskets, and the scores add up to 1.
     """
     with Workspace(spark) as workspace:
-        network = together_counts(baskets_of(read_feed(spark, data_dir, "invoices")))
-        ranked = page_rank(network, "together", workspace)
+        baskets = workspace.stage(baskets_of(read_feed(spark, data_dir, "invoices")))
+        ranked = page_rank(together_counts(baskets), "together", workspace)
         return workspace.keep(ranked.toDF("item_code", "companions", "strength", "score"))

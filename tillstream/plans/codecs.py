@@ -83,7 +83,7 @@ def publish_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoice-items-csv"))
-        replay.play(start_csv_publisher, replay.stream("invoices"), topic)
+        replay.play(start_csv_publisher, replay.stream("invoices", costly=True), topic)
         return decode_csv(topic.read()).select(key_text(), value_text(), *FLAT_ITEM.names)
 
 
@@ -94,7 +94,7 @@ def publish_invoices_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoices"))
-        publish_invoices(replay.table("invoices"), topic)
+        publish_invoices(replay.table("invoices", costly=True), topic)
         fields = ["CreatedTime", "TotalAmount", "AddressLine", "ItemQty"]
         return decode_invoice(topic.read(), fields).select(
             key_text(),

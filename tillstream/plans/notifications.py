@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs import notifications as jobs
-from tillstream.jobs.load_test import load_test
+from tillstream.jobs.capacity import load_test
 from tillstream.operators.decode import decode_json
 from tillstream.operators.loyalty import SHORT_NOTIFICATION
 from tillstream.schemas import NOTIFICATION

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import payments as jobs
-from tillstream.operators.joins import HotKeys, frequent_keys
+from tillstream.operators.joins import HotKeys, find_hot_keys
 from tillstream.operators.payments import settlement
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
@@ -29,9 +29,7 @@ def join_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         pairs = FileSink(replay.output("pairs"))
-        sides = [replay.table("invoices"), replay.table("payments")]
-        hot = HotKeys(*[frequent_keys(side, "invoice_number") for side in sides])
-        replay.play(jobs.start_pairing, *_streams(replay), pairs, hot=hot)
+        replay.play(jobs.start_pairing, *_streams(replay), pairs, hot=_hot_numbers(replay))
         return pairs.read()
 
 
@@ -42,8 +40,8 @@ def join_payments_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated payment counts once, and ``wait_seconds`` is the time from sale to payment.
     """
     with Replay(spark, data_dir) as replay:
-        matches = FileSink(replay.output("matches"))
-        replay.play(jobs.start_matching, *_streams(replay, ordered=True), matches)
+        matches, hot = FileSink(replay.output("matches")), _hot_numbers(replay)
+        replay.play(jobs.start_matching, *_streams(replay, ordered=True), matches, hot=hot)
         return matches.read()
 
 
@@ -83,3 +81,7 @@ def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streams(replay: Replay, **how: bool) -> tuple[DataFrame, DataFrame]:
     return replay.stream("invoices", *_SALE, **how), replay.stream("payments", **how)
+
+
+def _hot_numbers(replay: Replay) -> HotKeys:
+    return find_hot_keys(replay.table("invoices"), replay.table("payments"), "invoice_number")

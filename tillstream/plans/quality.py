@@ -78,7 +78,7 @@ def infer_invoice_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     fields are named by their dotted path.
     """
     with Replay(spark, data_dir) as replay:
-        lines = replay.table("invoice_files")
+        lines = replay.table("invoice_files", costly=True)
         return intake.save_inferred_schema(lines, replay.output("schema.json"), replay)
 
 
@@ -88,7 +88,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Decoding drops the former and nulls the latter without a word, so this is where a changed
     sender first shows. A record counts once per field and kind of value.
     """
-    return json_schema.drift(read_feed(spark, data_dir, "invoice_topic"), INVOICE)
+    return json_schema.drift(read_feed(spark, data_dir, "invoice_topic", costly=True), INVOICE)
 
 
 def invoice_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +128,5 @@ def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     Before the files are switched off, nothing may be left that only they bring. Each route is
     represented by its last copy of the invoice.
     """
-    files = read_feed(spark, data_dir, "invoice_files")
-    return routes.reconcile(files, read_feed(spark, data_dir, "invoice_topic"))
+    files = read_feed(spark, data_dir, "invoice_files", costly=True)
+    return routes.reconcile(files, read_feed(spark, data_dir, "invoice_topic", costly=True))

@@ -137,7 +137,7 @@ def announced_points_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers who add up their notifications expect more than they get, since only members are
     credited, in whole points per item. This gives the service desk the size of the difference.
     """
-    return points_shortfall(read_feed(spark, data_dir, "invoice_topic"))
+    return points_shortfall(read_feed(spark, data_dir, "invoice_topic", costly=True))
 
 
 def _by_card(records: DataFrame, payload: StructType, *leading: Column) -> DataFrame:

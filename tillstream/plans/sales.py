@@ -129,6 +129,7 @@ def category_sales_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         table = jobs.category_table(replay.output("category-sales"))
-        feeds = map(replay.table, ["invoice_files", "invoice_topic", "stores", "products"])
-        jobs.rebuild_category_sales(*feeds, table)
+        routes = [replay.table(name, costly=True) for name in ("invoice_files", "invoice_topic")]
+        stores, products = replay.table("stores"), replay.table("products")
+        jobs.rebuild_category_sales(*routes, stores, products, table)
         return table.read()

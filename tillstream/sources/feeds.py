@@ -1,14 +1,21 @@
 """The stored feeds of a retail chain: one Parquet file or folder, ``<name>.parquet``, for each."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, TimestampType
 
 from tillstream.schemas import DOUBLE, INT, LONG, STRING, record
+from tillstream.sources.landing import ANY_FILE_AGE
 from tillstream.sources.topics import RECORD
 from tillstream.storage.files import SharedPath
 
 _INSTANT = TimestampType()
 
+# Spark reads at least the first size in one task; costly rows are worth a task from the second.
+_LEAST_SPLIT_BYTES = 4 << 20
+_COSTLY_TASK_BYTES = 256 << 10
+
 SCHEMAS = {
     "invoices": record(
         arrival_id=LONG,
@@ -78,12 +85,21 @@ def feed_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
     return SharedPath(spark, data_dir) / f"{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(str(feed_path(spark, data_dir, name)))
+def read_feed(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
+    """A whole feed. Call it ``costly`` if its rows are about to be encoded or decoded as text."""
+    path = feed_path(spark, data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(str(path))
+    return dealt_out(rows, path.size()) if costly else rows
+
+
+def dealt_out(rows: DataFrame, size: int) -> DataFrame:
+    """Rows of ``size`` bytes, shuffled if reading them would leave most cores without a task."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _COSTLY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _LEAST_SPLIT_BYTES) else rows
 
 
 def follow_feed(path: SharedPath, name: str, **options: object) -> DataFrame:
     """The Parquet file or folder ``path`` as a stream with the schema of the feed ``name``."""
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{path.path.removesuffix(path.name)}{{{path.name}}}"
-    return path.spark.readStream.load(pattern, "parquet", SCHEMAS[name], **options)
+    return path.spark.readStream.load(pattern, "parquet", SCHEMAS[name], **ANY_FILE_AGE | options)

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from tillstream.storage.files import OwnFolder, SharedPath
 
+# By default Spark skips, without a word, a file that was last changed a week before the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_LINES_PER_PART = 20_000
+
 
 class LandingFolder:
     """A folder that others put files into. It is only ever read; clearing it is up to them.
@@ -21,7 +26,8 @@ class LandingFolder:
 
     def read_stream(self, files_per_batch: int = 1) -> DataFrame:
         """The lines of every file, each file once."""
-        return self._lines(self.path.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        reader = self.path.spark.readStream.options(**ANY_FILE_AGE)
+        return self._lines(reader.option("maxFilesPerTrigger", files_per_batch))
 
     def _lines(self, reader) -> DataFrame:
         lines = reader.text(str(self.path))
@@ -41,7 +47,8 @@ class OwnLandingFolder(LandingFolder):
     def land(self, lines: DataFrame) -> None:
         """Write rows of ``file_name`` and ``line_text`` as files; only large ones get split."""
         gathered = lines.select("line_text", "file_name").hint("rebalance", "file_name")
-        gathered.write.partitionBy("file_name").mode("append").text(str(self.path))
+        files = gathered.write.partitionBy("file_name").option("maxRecordsPerFile", _LINES_PER_PART)
+        files.mode("append").text(str(self.path))
 
     def _lines(self, reader) -> DataFrame:
         reader = reader.schema("line_text string, file_name string").option("cleanSource", "delete")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import DAY, floor_div, micros, slot
-from tillstream.sources.feeds import arrival_column, feed_path, follow_feed, read_feed
+from tillstream.sources.feeds import arrival_column, dealt_out, feed_path, follow_feed, read_feed
 from tillstream.sources.landing import LandingFolder, OwnLandingFolder
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.files import SharedPath
@@ -67,8 +67,8 @@ class Replay(Workspace):
         self._waiting: dict[int, list[tuple[SharedPath, SharedPath]]] = {}
         self._end_signals: list[SharedPath] = []
 
-    def table(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, name)
+    def table(self, name: str, costly: bool = False) -> DataFrame:
+        return read_feed(self.spark, self.data_dir, name, costly)
 
     def batches(self, name: str) -> int:
         """The number of batches that a feed's size calls for."""
@@ -82,11 +82,13 @@ class Replay(Workspace):
         ordered: bool = False,
         closing: bool = False,
         cut: Column | None = None,
+        costly: bool = False,
     ) -> DataFrame:
         """A feed, or some of its columns, as a stream.
 
         ``ordered`` keeps the arrival order between batches. ``closing`` also announces the end of
         the input, which closes all windows. ``cut`` numbers each row's batch explicitly.
+        ``costly`` is as for ``read_feed``, and always holds for the topic of JSON invoices.
         """
         path, batches = feed_path(self.spark, self.data_dir, name), self.batches(name)
         columns = columns or ("*",)
@@ -100,6 +102,8 @@ class Replay(Workspace):
         size = path.size()
         self._total_bytes += size
         self._expected_bytes += size / batches
+        if costly or name == "invoice_topic":
+            rows = dealt_out(rows, size // batches)
         if closing:
             self._end_signals.append(self.scratch / f"{name}-end")
             rows = closable(rows, self._end_signals[-1])

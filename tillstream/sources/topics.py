@@ -107,19 +107,19 @@ class FolderTopic(AppendTable):
 
     def restore(self, records: DataFrame) -> None:
         """Append archived records, which keep their own positions and times."""
-        archived = records.select(*RECORD.names, _headers_of(records))
+        archived = records.selectExpr(*RECORD.names, _headers_of(records))
         AppendTable(self.path).write(archived)
 
     def _next_content(self, rows: DataFrame, head: Commit) -> DataFrame:
-        row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        return rows.select(
-            F.spark_partition_id().cast(LONG).alias("partition_id"),
-            (row_in_task + ((head.number + 1) << _ROW_BITS)).alias("msg_offset"),
-            F.timestamp_micros(F.lit(time.time_ns() // 1000)).alias("appended_at"),
-            F.lit(_LOG_APPEND_TIME).alias("timestamp_type"),
-            F.lit(self.path.name).alias("topic"),
-            F.col("key").cast("binary").alias("msg_key"),
-            F.col("value").cast("binary").alias("msg_value"),
+        first_offset = (head.number + 1) << _ROW_BITS
+        return rows.withColumn("topic", F.lit(self.path.name)).selectExpr(
+            "bigint(spark_partition_id()) AS partition_id",
+            f"{first_offset} + monotonically_increasing_id() % {1 << _ROW_BITS} AS msg_offset",
+            f"timestamp_micros({time.time_ns() // 1000}) AS appended_at",
+            f"{_LOG_APPEND_TIME} AS timestamp_type",
+            "topic",
+            "binary(key) AS msg_key",
+            "binary(value) AS msg_value",
             _headers_of(rows),
         )
 
@@ -162,6 +162,6 @@ def open_topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
     return FolderTopic(SharedPath(spark, address))
 
 
-def _headers_of(rows: DataFrame) -> Column:
-    given = F.col("headers") if "headers" in rows.columns else F.lit(None)
-    return given.cast(HEADERS).alias("headers")
+def _headers_of(rows: DataFrame) -> str:
+    given = "headers" if "headers" in rows.columns else "NULL"
+    return f"CAST({given} AS {HEADERS.simpleString()}) AS headers"
