@@ -4,7 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import ask, in_batches, rows_of
+from tests.support import ask, at, feed_frame, in_batches, invoice, rows_of
+from tillstream.operators.sketches import daily_item_reach, item_reach
 from tillstream.plans import feeds_sql, sketches, words
 
 
@@ -48,6 +49,14 @@ def test_buyers_of_an_item_over_seven_days(spark, feeds):
     assert_counts_are_near(sketches.item_reach_rolling(spark, feeds), ask(feeds, exact))
 
 
+def test_a_buyer_counts_once_over_any_range_of_days(spark):
+    visits = [(0, "a"), (1, "b"), (2, "b"), (2, "c"), (2, ""), (3, "d")]
+    basket = [{"item_code": "x"}, None]
+    rows = [invoice(at(days=day), customer_card_no=card, line_items=basket) for day, card in visits]
+    daily = daily_item_reach(feed_frame(spark, "invoices", rows))
+    assert rows_of(item_reach(daily, at(days=1).date(), at(days=2).date())) == [("x", 3, 2)]
+
+
 def test_quantiles_of_invoice_totals(spark, feeds):
     exact = """SELECT store_id, list(total_amount) FROM invoices
         WHERE total_amount IS NOT NULL GROUP BY ALL"""

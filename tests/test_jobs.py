@@ -16,7 +16,10 @@ from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs import alerts, flatten, intake, payments, rewards, sales, versions
 from tillstream.jobs.capacity import load_test
 from tillstream.operators.corrections import daily_sales
+from tillstream.operators.decode import decode_invoice
 from tillstream.operators.joins import HotKeys
+from tillstream.schemas import INVOICE
+from tillstream.sources.feeds import read_feed
 from tillstream.sources.landing import LandingFolder, OwnLandingFolder
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.tables import AppendTable, SnapshotTable, read_output
@@ -305,3 +308,32 @@ def test_a_load_test_feeds_every_record_once_in_each_trial(spark, workspace):
         (10, 10, 9),
         (5, 10, 9),
     ]
+
+
+def test_broken_values_are_set_aside_byte_for_byte(spark, folder, records, run):
+    items = intake.decoded_table(folder / "items")
+    records.add(item("a", 1.0), message(b"\x04\xff", msg_offset=-1))
+    finish(intake.start_avro_decoder(records.stream, items, SCHEMA, run))
+    good, bad = (spark.read.parquet(f"{items.path}/broken={flag}") for flag in ("false", "true"))
+    assert rows_of(good, "CustomerCardNo", "msg_value") == [("a", None)]
+    assert rows_of(bad, "msg_offset", "msg_value") == [(-1, b"\x04\xff")]
+
+
+def test_an_upsert_keeps_the_newest_version_and_counts_a_repeated_batch_once(
+    folder, invoices, table, run
+):
+    current = versions.version_table(folder / "current")
+    invoices.add(invoice(at(hours=1), invoice_number="a", store_id="new"), invoice(store_id="none"))
+    with failing_after_write(current) as doomed:
+        finish(versions.start_invoice_upsert(invoices.stream, doomed, table, run))
+    invoices.add(invoice(arrived_at=at(days=1), invoice_number="a", store_id="old"))
+    finish(versions.start_invoice_upsert(invoices.stream, current, table, run))
+    assert rows_of(current.read().select("current.store_id", "deliveries")) == [("new", 2)]
+    assert rows_of(table.read(), "store_id") == [("none",)]
+
+
+def test_published_invoices_decode_to_exactly_what_was_stored(spark, awkward_feeds, topic):
+    stored = read_feed(spark, awkward_feeds, "invoices")
+    flatten.publish_invoices(stored, topic)
+    decoded = decode_invoice(topic.read()).select(INVOICE.names)
+    assert rows_of(decoded) == rows_of(stored.drop("arrival_id", "arrived_at"))

@@ -156,6 +156,19 @@ def test_tiled_suggestions_equal_a_ranking_of_everything(invoices, workspace):
     assert_same(recommendations.suggestions(history, *tastes, tile=5), expected)
 
 
+def test_cards_are_offered_the_missing_item_of_their_own_circle(spark, tmp_path):
+    # Each of twelve cards in a circle owns all but one of the circle's twelve items.
+    rows = [invoice(at(days=9), customer_card_no="too new", line_items=[{"item_code": "0-0"}])]
+    rows += [invoice(line_items=[{"item_code": "no card"}]), invoice(customer_card_no="no item")]
+    for circle, missing in itertools.product(range(16), range(12)):
+        items = [{"item_code": f"{circle}-{n}"} for n in range(12) if n != missing] + [None, {}]
+        rows += [invoice(customer_card_no=f"{circle}-{missing}", line_items=items) for _ in "ab"]
+    suggested = customers.item_recommendations(spark, write_feeds(tmp_path, invoices=rows))
+    best = rows_of(suggested.where("place = 1"), "customer_card_no", "item_code")
+    assert len(best) == 16 * 12
+    assert all(card == code for card, code in best)
+
+
 def test_recommendations_beat_popular_items_on_the_last_week(spark, large_feeds, folder, workspace):
     bought = f"""WITH {feeds_sql.SOLD_ITEMS}
         SELECT DISTINCT customer_card_no, item_code FROM sold_items

@@ -75,6 +75,7 @@ class Command:
 
 
 _PUBLISHED = or_console(TOPIC)
+_DECODED = at_path("folder of Parquet files, broken values apart", intake.decoded_table)
 _HISTORY = stored("invoices")
 _MASTER_DATA = {"stores": stored("stores"), "products": stored("products")}
 _BOTH_STREAMS = {"invoices": INVOICES, "payments": PAYMENTS}
@@ -155,12 +156,8 @@ COMMANDS = {
     "milestones": Command(rewards.start_milestones, source=RECORDS, output=TOPIC, schema=AVRO),
     # Intake.
     "decode-invoices": Command(intake.start_invoice_decoder, source=RECORDS, output=PARQUET_FILES),
-    "decode-avro": Command(
-        intake.start_avro_decoder, source=RECORDS, output=APPENDED, rejects=APPENDED, schema=AVRO
-    ),
-    "decode-csv": Command(
-        intake.start_csv_decoder, source=RECORDS, output=APPENDED, rejects=APPENDED
-    ),
+    "decode-avro": Command(intake.start_avro_decoder, source=RECORDS, output=_DECODED, schema=AVRO),
+    "decode-csv": Command(intake.start_csv_decoder, source=RECORDS, output=_DECODED),
     "tail-invoices": Command(
         intake.start_invoice_tail, source=TOPIC, output=PARQUET_FILES, start=START
     ),
@@ -196,7 +193,7 @@ COMMANDS = {
         versions.start_invoice_upsert,
         source=INVOICES,
         output=keyed(versions.version_table),
-        rejects=APPENDED,
+        rejects=PARQUET_FILES,
     ),
     "corrected-sales": Command(
         versions.start_corrected_sales, source=INVOICES, output=keyed(versions.booked_sales_table)

@@ -24,7 +24,7 @@ from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import SUM, KeyedTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import Run
-from tillstream.streaming.sinks import BatchSink, Fanout, Sink, Transform
+from tillstream.streaming.sinks import BatchSink, Fanout, FileSink, Sink, Transform
 
 ROUTES = ("deliveries", "loyalty", "dead-letters", "other")
 
@@ -44,19 +44,24 @@ def start_invoice_tail(
     return run.start(name, invoices.select(*POSITION, "appended_at", *fields), table)
 
 
+def decoded_table(path: SharedPath) -> FileSink:
+    """Readable items under ``broken=false`` and the rest under ``broken=true``.
+
+    One pass fills both, and each batch is committed to both at once.
+    """
+    return FileSink(path, partition_by=["broken"])
+
+
 def start_avro_decoder(
-    records: DataFrame, items: BatchSink, rejects: BatchSink, schema: AvroSchema, run: Run
+    records: DataFrame, table: Sink, schema: AvroSchema, run: Run
 ) -> StreamingQuery:
-    """Store readable Avro items as typed rows, and all other values as they came."""
-    decoded = decode_avro(records, schema)
-    return _start_split("decode-avro", decoded, schema.names, items, rejects, run)
+    """Store readable Avro items as typed rows, and set all other values aside as they came."""
+    return run.start("decode-avro", _lossless(decode_avro(records, schema), schema.names), table)
 
 
-def start_csv_decoder(
-    records: DataFrame, items: BatchSink, rejects: BatchSink, run: Run
-) -> StreamingQuery:
-    """Store readable CSV items as typed rows, and all other values as they came."""
-    return _start_split("decode-csv", decode_csv(records), FLAT_ITEM.names, items, rejects, run)
+def start_csv_decoder(records: DataFrame, table: Sink, run: Run) -> StreamingQuery:
+    """Store readable CSV items as typed rows, and set all other values aside as they came."""
+    return run.start("decode-csv", _lossless(decode_csv(records), FLAT_ITEM.names), table)
 
 
 def start_quarantine(
@@ -136,20 +141,14 @@ def start_ledger(
     return run.start("file-ledger", slim, sink)
 
 
-def _start_split(
-    name: str, decoded: DataFrame, fields: list[str], items: BatchSink, rejects: BatchSink, run: Run
-) -> StreamingQuery:
+def _lossless(decoded: DataFrame, fields: list[str]) -> DataFrame:
+    """Each record's position and key, with its fields or, if it is broken, its bytes."""
     broken = F.col("broken")
-    rows = decoded.select(*POSITION, key_text(), broken, *fields, _only_if(broken, "msg_value"))
-    sink = Fanout(
-        (_pick(~broken, *POSITION, "key", *fields), items),
-        (_pick(broken, *POSITION, "key", "msg_value"), rejects),
-    )
-    return run.start(name, rows, sink)
+    return decoded.select(*POSITION, key_text(), broken, *fields, _only_if(broken, "msg_value"))
 
 
 def _only_if(condition: Column, payload: str) -> Column:
-    """A raw payload only where it will be stored, which keeps the cached batch small."""
+    """A raw payload only where it is worth keeping, and null elsewhere."""
     return F.when(condition, F.col(payload)).alias(payload)
 
 

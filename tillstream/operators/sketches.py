@@ -1,5 +1,7 @@
 """Distinct counts and quantiles from summaries of bounded size that can be merged."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,13 @@ def daily_item_reach(invoices: DataFrame) -> DataFrame:
     )
 
 
+def item_reach(daily: DataFrame, first: date, last: date) -> DataFrame:
+    """Each item's figures over the days of ``daily_item_reach`` from ``first`` to ``last``."""
+    cards = _estimate(F.hll_union_agg("card_sketch")).alias("cards")
+    by_item = daily.where(F.col("sale_date").between(first, last)).groupBy("item_code")
+    return by_item.agg(F.sum("item_rows").alias("item_rows"), cards)
+
+
 def rolling_item_reach(daily: DataFrame, days: int = 7) -> DataFrame:
     """For each row of ``daily_item_reach``, the figures of the ``days`` days that end with it."""
     trailing = (

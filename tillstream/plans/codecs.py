@@ -11,7 +11,6 @@ from tillstream.schemas import FLAT_ITEM
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
 from tillstream.sources.topics import POSITION, FolderTopic, key_text, value_text
-from tillstream.storage.tables import AppendTable
 from tillstream.streaming.sinks import FileSink
 
 
@@ -30,26 +29,25 @@ def decode_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_items_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of Avro items as typed rows, with a flagged empty row per broken value.
 
-    Items go to one table. Values that hold no whole record go to another, byte for byte, so that
+    Items go to one folder. Values that hold no whole record go to another, byte for byte, so that
     they can be examined and sent again.
     """
     with Replay(spark, data_dir) as replay:
-        items, rejects = AppendTable(replay.output("items")), AppendTable(replay.output("rejects"))
-        records = replay.stream("item_topic")
-        replay.play(intake.start_avro_decoder, records, items, rejects, AvroSchema.bundled())
-        return _with_rejects(items, rejects)
+        records, items = replay.stream("item_topic"), intake.decoded_table(replay.output("items"))
+        replay.play(intake.start_avro_decoder, records, items, AvroSchema.bundled())
+        return items.read().drop("msg_value")
 
 
 def decode_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of CSV items as typed rows, with a flagged empty row per broken value.
 
     Header lines, records with the wrong number of fields and words in place of numbers are broken;
-    they are kept byte for byte in a table of their own.
+    they are kept byte for byte in a folder of their own.
     """
     with Replay(spark, data_dir) as replay:
-        items, rejects = AppendTable(replay.output("items")), AppendTable(replay.output("rejects"))
-        replay.play(intake.start_csv_decoder, replay.stream("item_csv_topic"), items, rejects)
-        return _with_rejects(items, rejects).drop("key")
+        items = intake.decoded_table(replay.output("items"))
+        replay.play(intake.start_csv_decoder, replay.stream("item_csv_topic"), items)
+        return items.read().drop("key", "msg_value")
 
 
 def avro_reader_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +103,3 @@ def publish_invoices_json(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_size("InvoiceLineItems").alias("item_count"),
             F.array_size(F.json_object_keys(value_text())).alias("field_count"),
         )
-
-
-def _with_rejects(items: AppendTable, rejects: AppendTable) -> DataFrame:
-    good = items.read().withColumn("broken", F.lit(False))
-    bad = rejects.read().withColumn("broken", F.lit(True))
-    both = good.unionByName(bad, allowMissingColumns=True)
-    return both.select(*POSITION, "key", "broken", *FLAT_ITEM.names)

@@ -6,6 +6,7 @@ from tillstream.jobs import versions as jobs
 from tillstream.operators.corrections import BOOKED_COLUMNS, daily_sales
 from tillstream.sources.replay import Replay
 from tillstream.storage.tables import AppendTable
+from tillstream.streaming.sinks import FileSink
 
 
 def dedup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         versions = jobs.version_table(replay.output("invoices"))
-        unnumbered = AppendTable(replay.output("unnumbered"))
+        unnumbered = FileSink(replay.output("unnumbered"))
         replay.play(jobs.start_invoice_upsert, replay.stream("invoices"), versions, unnumbered)
         outline = ["arrival_id", "created_time", "store_id", "customer_card_no", "total_amount"]
         current = [f"current.{name}" for name in outline]

@@ -29,12 +29,14 @@ FILES_PER_BATCH = 10_000
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 # A state partition gets at least this much of a batch, or its upkeep outweighs its work.
-_LEAST_PARTITION_BYTES = 512 << 10
+_LEAST_PARTITION_BYTES = 1 << 20
 _USUAL_PARTITION_BYTES = 64 << 20
 
-# A replay's checkpoint ends with the run and nobody watches its metrics, so its state goes without
-# checksum files and without a row count, which costs a read for every write.
-_SHORT_LIVED_STATE = {
+_SHORT_LIVED = {
+    # An isolated query gets a class loader of its own, for which all code is compiled anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The checkpoint ends with the run and nobody watches its metrics, so state goes without
+    # checksum files and without a row count, which costs a read for every write.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -130,7 +132,7 @@ class Replay(Workspace):
             trigger,
             parallelism=min(most, useful),
             prefix=f"{self.root.name}-",
-            settings=_SHORT_LIVED_STATE | (_HEAP_STATE if is_small else {}),
+            settings=_SHORT_LIVED | (_HEAP_STATE if is_small else {}),
         )
 
     def slices(self, until: float = math.inf) -> Iterator[int]:

@@ -16,12 +16,15 @@ from tillstream.streaming.sinks import Sink
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# Used wherever the session has no setting of its own. State lives on disk instead of the heap,
-# and session windows are merged before the shuffle, so a busy key does not swamp one task.
+# Used wherever the session has no setting of its own.
 _DEFAULTS = {
+    # State lives on disk instead of the heap, and a checkpoint holds only what has changed.
     STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Session windows are merged before the shuffle, so a busy key does not swamp one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Output with only a few partitions is written without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 # On a mounted file system, Spark's default manager starts several processes per checkpoint file.
 _MOUNTED_DEFAULTS = {
