@@ -53,6 +53,11 @@ def test_every_ready_made_run_is_listed(capsys):
     assert set(catalogue()) <= set(capsys.readouterr().out.splitlines())
 
 
+def test_the_payloads_of_a_topic_are_shown_as_text(invoice_topic, capsys):
+    assert command("show", invoice_topic) == 0
+    assert '{"InvoiceNumber":"1"' in capsys.readouterr().out
+
+
 def test_the_reward_chain_resumes_where_it_stopped(folder, invoice_topic):
     topics = {"source": invoice_topic, "items": folder / "items", "output": folder / "rewards"}
     assert command("reward-chain", checkpoint=folder / "state", **topics, **ONCE) == 0

@@ -122,8 +122,9 @@ def test_files_are_taken_one_per_batch_and_somebody_elses_folder_is_left_alone(f
         columns = ["InvoiceNumber", "Undeclared"]
         return finish(flatten.start_file_flatten(LandingFolder(inbox), items, run, columns=columns))
 
+    misspelt = {"invoicelineitems": [{"ItemCode": "x"}]}
     for number in "12":
-        (inbox / number).write_text(invoice_line(number, Undeclared=0.5))
+        (inbox / number).write_text(invoice_line(number, Undeclared=0.5, **misspelt))
     (first,) = catch_up()
     (inbox / "3").write_text(invoice_line("3", Undeclared="now text"))
     os.utime(str(inbox / "3"), (1e9, 1e9))

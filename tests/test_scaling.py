@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of
+from tests.support import Inbox, assert_same, finish, invoice, rows_of
 from tillstream.operators import items, windows
 from tillstream.operators.baskets import together_counts
 from tillstream.operators.flatten import topic_items
@@ -17,6 +17,7 @@ from tillstream.plans import catalogue
 from tillstream.sources.feeds import read_feed
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.runner import configured
+from tillstream.streaming.sinks import BatchSink, EachBatch
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -124,3 +125,11 @@ def test_a_huge_basket_is_counted_in_pieces_without_losing_a_pair(spark):
 def test_a_small_feed_of_costly_rows_is_dealt_out_to_several_cores(spark, large_feeds):
     records = read_feed(spark, large_feeds, "invoice_topic", costly=True)
     assert largest_share(records) <= 1.1 / min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_batches_of_a_stateless_query_can_split_skewed_joins(folder, run, plan):
+    plans, inbox = [], Inbox(folder, "invoices")
+    inbox.add(invoice())
+    sink = EachBatch(lambda rows, batch: plans.append(plan(rows.distinct())), last=BatchSink())
+    finish(run.start("probe", inbox.stream.select("store_id"), sink))
+    assert "AdaptiveSparkPlan" in plans[0]

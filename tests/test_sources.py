@@ -1,6 +1,6 @@
 """Topics, line streams and landing folders."""
 
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
@@ -22,10 +22,11 @@ def records(spark, *values: str):
     return spark.sql("SELECT 'k' AS key, explode(?) AS value", [list(values)])
 
 
-def test_positions_are_unique_and_later_records_replace_earlier_ones(spark, folder):
+def test_later_records_replace_earlier_ones_even_if_the_clock_is_set_back(spark, folder):
     topic = FolderTopic(folder / "topic")
     topic.write(records(spark, *"abcdef").repartition(3))
-    topic.write(records(spark, "last"))
+    with patch("time.time_ns", return_value=0):
+        topic.write(records(spark, "last"))
     assert len(set(rows_of(topic.read(), *POSITION))) == 7
     assert rows_of(latest_per_key(topic.read()), "msg_value") == [(b"last",)]
 

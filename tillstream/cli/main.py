@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 import tillstream
@@ -80,8 +81,13 @@ def _watch(queries: Sequence[StreamingQuery], until_all_end: bool) -> int:
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.save(args.output, args.format)
-    else:
-        rows.show(args.rows, truncate=60)
+        return
+    readable = {
+        name: F.coalesce(F.try_validate_utf8(rows[name].cast("string")), F.hex(name))
+        for name, kind in rows.dtypes
+        if kind == "binary"
+    }
+    rows.withColumns(readable).show(args.rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

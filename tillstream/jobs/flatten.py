@@ -51,7 +51,8 @@ def start_file_flatten(
         return json_schema.as_schema(types).jsonValue()
 
     inferred = StructType.fromJson((run.home(name) / "schema.json").remember(infer))
-    schema = narrowed(json_schema.pinned(inferred, INVOICE), {*columns, "ItemCode"})
+    asked_for = StructType([field for field in inferred if field.name in columns])
+    schema = narrowed(json_schema.pinned(asked_for, INVOICE), {*columns, "ItemCode"})
     lines = landing.read_stream(files_per_batch)
     invoices = lines.select(F.inline(parse_objects(F.col("line_text"), schema)))
     return run.start(name, flatten(invoices, columns), items, trigger=EVERY_MINUTE)

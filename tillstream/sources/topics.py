@@ -6,7 +6,6 @@ Both kinds are read with the columns of ``RECORD``. Both are written from rows w
 
 from __future__ import annotations
 
-import time
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
@@ -110,12 +109,12 @@ class FolderTopic(AppendTable):
         archived = records.selectExpr(*RECORD.names, _headers_of(records))
         AppendTable(self.path).write(archived)
 
-    def _next_content(self, rows: DataFrame, head: Commit) -> DataFrame:
+    def _next_content(self, rows: DataFrame, head: Commit, micros: int) -> DataFrame:
         first_offset = (head.number + 1) << _ROW_BITS
         return rows.withColumn("topic", F.lit(self.path.name)).selectExpr(
             "bigint(spark_partition_id()) AS partition_id",
             f"{first_offset} + monotonically_increasing_id() % {1 << _ROW_BITS} AS msg_offset",
-            f"timestamp_micros({time.time_ns() // 1000}) AS appended_at",
+            f"timestamp_micros({micros}) AS appended_at",
             f"{_LOG_APPEND_TIME} AS timestamp_type",
             "topic",
             "binary(key) AS msg_key",

@@ -33,6 +33,7 @@ class Commit:
     """What a table records with each change. Number 0 stands for a table without any."""
 
     number: int = 0
+    micros: int = 0
     schema: dict | None = None
     batches: dict[str, int] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
@@ -72,10 +73,18 @@ class Table(BatchSink):
     ) -> None:
         """Commit ``rows`` unless ``batch`` is in already. ``note`` is saved in the same step."""
         while not (head := self.head()).holds(batch):
-            content = self._next_content(rows, head)
-            batches = head.batches | ({batch.writer: batch.number} if batch else {})
-            schema = content.schema.jsonValue()
-            commit = Commit(head.number + 1, schema, batches, note or {}, self.kind, self._layout())
+            # Times rise from commit to commit even if the clock is set back.
+            micros = max(time.time_ns() // 1000, head.micros + 1)
+            content = self._next_content(rows, head, micros)
+            commit = Commit(
+                number=head.number + 1,
+                micros=micros,
+                schema=content.schema.jsonValue(),
+                batches=head.batches | ({batch.writer: batch.number} if batch else {}),
+                note=note or {},
+                kind=self.kind,
+                layout=self._layout(),
+            )
             draft = self._drafted(content, commit)
             if draft.publish_as(self._folder(commit.number)):
                 self._known = commit
@@ -115,7 +124,8 @@ class Table(BatchSink):
         """The commits that make up the table when ``head`` is the latest."""
         raise NotImplementedError
 
-    def _next_content(self, rows: DataFrame, head: Commit) -> DataFrame:
+    def _next_content(self, rows: DataFrame, head: Commit, micros: int) -> DataFrame:
+        """What the commit after ``head``, made at the time ``micros``, stores for ``rows``."""
         return rows
 
     def _content(self, head: Commit) -> DataFrame:
@@ -218,7 +228,7 @@ class KeyedTable(Table):
             head -= span
         return numbers
 
-    def _next_content(self, rows: DataFrame, head: Commit) -> DataFrame:
+    def _next_content(self, rows: DataFrame, head: Commit, micros: int) -> DataFrame:
         absorbed = sorted(set(self._live(head.number)) - set(self._live(head.number + 1)))
         if not absorbed:
             return rows
