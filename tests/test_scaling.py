@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Inbox, assert_same, finish, invoice, rows_of
-from tillstream.operators import items, windows
+from tillstream.operators import items, loyalty, windows
 from tillstream.operators.baskets import together_counts
 from tillstream.operators.flatten import topic_items
+from tillstream.operators.functional import flat_map_rows
 from tillstream.operators.joins import HotKeys, find_hot_keys, join_streams, lookup
 from tillstream.operators.ranking import numbered
 from tillstream.plans import catalogue
+from tillstream.schemas import STRING, record
 from tillstream.sources.feeds import read_feed
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.runner import configured
@@ -58,7 +60,8 @@ def test_an_avro_value_goes_to_python_once(spark, empty_feeds, plan):
 
 def test_scans_leave_out_unused_nested_fields(spark, empty_feeds, plan):
     invoices = read_feed(spark, empty_feeds, "invoices")
-    for rows in (windows.card_sessions(invoices), items.dated_quantities(invoices)):
+    stores = flat_map_rows(invoices, lambda row: F.array(F.struct(row.store_id)), record(id=STRING))
+    for rows in (windows.card_sessions(invoices), items.dated_quantities(invoices), stores):
         (scanned,) = re.findall("ReadSchema: .*", plan(rows))
         assert not re.search("item_description|address", scanned)
 
@@ -104,6 +107,32 @@ def test_a_hot_join_key_is_found_and_spread_without_changing_the_pairs(spark, sk
             assert_same(pairs, skewed.join(other, "key").toArrow())
 
 
+def test_exact_copies_of_a_row_are_spread_too(spark):
+    copies = spark.range(0, 3200, 1, 32).select(F.lit("hot").alias("key"))
+    other = spark.createDataFrame([("hot",)], ["key"])
+    with configured(spark, NO_BROADCAST):
+        pairs = join_streams(copies, other, "key", HotKeys(left=["hot"]))
+        assert (pairs.count(), largest_share(pairs) < 0.4) == (3200, True)
+
+
+def test_a_card_is_split_even_if_all_its_items_share_one_instant(spark, workspace):
+    one_card = spark.range(0, 8000, 1, 4).selectExpr(
+        "'hot' AS CustomerCardNo",
+        "timestamp_seconds(0) AS appended_at",
+        "0 AS partition_id",
+        "id AS msg_offset",
+        "'1' AS InvoiceNumber",
+        "1L AS points",
+    )
+    opening = spark.sql("SELECT 'hot' AS CustomerCardNo, 500L AS balance, 2000L AS peak")
+    with configured(spark, NO_BROADCAST):
+        steps = workspace.stage(loyalty.running_points(one_card))
+    assert max(rows_of(steps.groupBy("stretch").count(), "count")) < (2000,)
+    reached, closing = loyalty.milestones(steps, opening)
+    assert rows_of(reached, "level", "msg_offset") == [(n, 1000 * n - 501) for n in range(3, 9)]
+    assert rows_of(closing) == [("hot", 8500, 8500)]
+
+
 def test_local_combining_leaves_one_row_of_a_hot_key_per_task(skewed):
     combined = combine_locally(skewed, id="max").where("key = 'hot'")
     assert sorted(rows_of(combined, "id")) == [(7497,), (14997,), (22497,), (29997,)]

@@ -141,9 +141,9 @@ def start_milestones(
     cards = KeyedTable(run.home(name) / "cards", [CARD])
 
     def advance(items: DataFrame, batch: BatchId) -> None:
-        with cached(items):
+        with cached(items), cached(loyalty.running_points(items)) as steps:
             layout = items.select(CARD, items.points.alias("balance"), items.points.alias("peak"))
-            reached, closing = loyalty.milestones(items, cards.lookup(items.select(CARD), layout))
+            reached, closing = loyalty.milestones(steps, cards.lookup(items.select(CARD), layout))
             value = json_object(*MILESTONE.names).alias("value")
             topic.write(reached.select(F.col(CARD).alias("key"), value), batch)
             cards.write(closing, batch)

@@ -28,7 +28,9 @@ def map_rows(rows: DataFrame, rule: RowRule, schema: StructType) -> DataFrame:
 
 def flat_map_rows(rows: DataFrame, rule: RowRule, schema: StructType) -> DataFrame:
     """Any number of rows for each row. ``rule`` returns an array of structs; nulls are skipped."""
-    made = rows.select(F.explode(rule(_whole_row(rows)).cast(ArrayType(schema))).alias("made"))
+    # The rule gets a projection of its own: inside a generator it would read every column.
+    lists = rows.select(rule(_whole_row(rows)).cast(ArrayType(schema)).alias("made"))
+    made = lists.select(F.explode("made").alias("made"))
     return made.where(F.isnotnull("made")).select("made.*")
 
 

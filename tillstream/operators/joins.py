@@ -80,8 +80,8 @@ def _in_lanes(
 
 
 def _own_lane(lanes: int) -> Column:
-    """A lane that follows from the row itself, so that a task run again picks the same one."""
-    return F.pmod(F.hash("*"), F.lit(lanes))
+    """A lane by row and task: exact copies spread too, and a task run again picks the same."""
+    return F.pmod(F.hash("*", F.spark_partition_id()), F.lit(lanes))
 
 
 def _all_lanes(lanes: int) -> Column:

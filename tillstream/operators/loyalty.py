@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_div, interval, slot
+from tillstream.functions.clock import floor_div, interval
 from tillstream.functions.json_codec import json_object, parse_object
 from tillstream.operators.decode import decode_invoice, decode_json
 from tillstream.schemas import BALANCE, DOUBLE, INVOICE, LONG, NOTIFICATION, narrowed
@@ -28,6 +28,8 @@ CARD = "CustomerCardNo"
 REWARD_FIELDS = ["CustomerType", CARD, "TotalValue"]
 SHORT_NOTIFICATION = [CARD, "TotalAmount", "EarnedLoyaltyPoints"]
 
+_SO_FAR, _EARLIER = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
+
 
 def item_points(value: Column) -> Column:
     """Whole points for one item, cut toward zero; null beyond 32 bits, where a price is absurd."""
@@ -161,34 +163,36 @@ def expiring_balances(items: DataFrame, lifetime: timedelta = BALANCE_LIFETIME)
     )
 
 
-def milestones(
-    items: DataFrame, opening: DataFrame, stretch: timedelta = timedelta(minutes=10)
-) -> tuple[DataFrame, DataFrame]:
-    """The items that lift their card to a level it never had, and each card's closing state.
-
-    ``items`` have a card, a position and ``points``. ``opening`` and the closing state hold a
-    card's ``balance`` and the ``peak`` it ever reached.
+def running_points(items: DataFrame) -> DataFrame:
+    """Cut each card's items into stretches in arrival order, and sum up ``points`` within each.
 
-    The running balance is a prefix sum in two levels, first within each ``stretch`` of time and
-    then across stretches, so that no task has to sort all the items of a busy card.
+    Stretches are the ranges of a distributed sort, so no task has to sort all the items of a busy
+    card. Their bounds come from a sample: cache or store the result before reading it twice.
     """
     inside = Window.partitionBy(CARD, "stretch").orderBy(*ARRIVAL_ORDER)
-    across = Window.partitionBy(CARD).orderBy(F.asc_nulls_first("stretch"))
-    so_far, earlier = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
-
-    steps = (
-        items.withColumn("stretch", slot("appended_at", stretch))
-        .withColumn("gain", F.sum("points").over(inside.rowsBetween(*so_far)))
-        .withColumn("best_gain", F.max("gain").over(inside.rowsBetween(*earlier)))
+    return (
+        items.repartitionByRange(CARD, *ARRIVAL_ORDER)
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("gain", F.sum("points").over(inside.rowsBetween(*_SO_FAR)))
+        .withColumn("best_gain", F.max("gain").over(inside.rowsBetween(*_EARLIER)))
     )
+
+
+def milestones(steps: DataFrame, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items that lift their card to a level it never had, and each card's closing state.
+
+    ``steps`` are rows of ``running_points``, whose sums are carried from stretch to stretch here.
+    ``opening`` and the closing state hold a card's ``balance`` and the ``peak`` it ever reached.
+    """
+    before = Window.partitionBy(CARD).orderBy(F.asc_nulls_first("stretch")).rowsBetween(*_EARLIER)
     # The opening state acts as a stretch before all others.
     stretches = (
         steps.groupBy(CARD, "stretch")
         .agg(F.sum("points").alias("balance"), F.max("gain").alias("peak"))
         .unionByName(opening, allowMissingColumns=True)
-        .withColumn("base", F.zeroifnull(F.sum("balance").over(across.rowsBetween(*earlier))))
+        .withColumn("base", F.zeroifnull(F.sum("balance").over(before)))
         .withColumn("peak", F.col("base") + F.col("peak"))
-        .withColumn("earlier_peak", F.max("peak").over(across.rowsBetween(*earlier)))
+        .withColumn("earlier_peak", F.max("peak").over(before))
     )
     closing = stretches.groupBy(CARD).agg(
         F.sum("balance").alias("balance"), F.max("peak").alias("peak")

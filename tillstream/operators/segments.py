@@ -47,14 +47,19 @@ class Segments:
         """Add the nearest ``segment`` to rows of ``buying_habits``."""
         return habits.withColumn("segment", self._nearest())
 
-    def _scaled(self) -> list[Column]:
+    def _scaled(self) -> list[str]:
         scaling = zip(FEATURES, self.means, self.deviations)
-        return [(F.col(name) - mean) / deviation for name, mean, deviation in scaling]
+        return [f"({name} - {mean}D) / {deviation}D" for name, mean, deviation in scaling]
+
+    def _point(self) -> list[Column]:
+        return [*map(F.expr, self._scaled())]
 
     def _distances(self) -> Column:
-        scaled = self._scaled()
-        gaps = [[x - c for x, c in zip(scaled, centre)] for centre in self.centres]
-        return F.array(*[sum(gap * gap for gap in each) for each in gaps])
+        def squared(centre: list[float]) -> Column:
+            gaps = [f"({x} - {c}D)" for x, c in zip(self._scaled(), centre)]
+            return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+        return F.array(*map(squared, self.centres))
 
     def _nearest(self) -> Column:
         distances = self._distances()
@@ -80,7 +85,7 @@ def fit_segments(
     if not cards:
         return model
 
-    centre = F.array(*map(F.avg, model._scaled())).alias("centre")
+    centre = F.array(*map(F.avg, model._point())).alias("centre")
     band = F.floor(F.col("row_no") * count / cards).alias("segment")
     by_spend = numbered(habits, ["spend", "customer_card_no"], workspace)
     groups, before = by_spend.groupBy(band).agg(centre).collect(), F.lit(-1)
@@ -104,5 +109,5 @@ def fit_segments(
 def _farthest(points: DataFrame, model: Segments) -> list[float] | None:
     """The point that its segment fits worst, as the seed for a segment that has run empty."""
     distance = F.array_min(model._distances())
-    worst = F.max(F.struct(distance, F.array(*model._scaled()).alias("point")))
+    worst = F.max(F.struct(distance, F.array(*model._point()).alias("point")))
     return points.where(distance > _NOISE).agg(worst["point"]).first()[0]
