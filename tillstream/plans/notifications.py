@@ -15,6 +15,8 @@ from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import running
 from tillstream.streaming.sinks import FileSink
 
+_BURSTS = 3
+
 
 def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one notification per invoice record; return them raw and decoded.
@@ -56,10 +58,9 @@ def continuous_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
         records = replay.table("invoice_topic")
         source = FolderTopic(replay.scratch / "invoices")
         topic = FolderTopic(replay.output("notifications"))
-        bursts = max(3, replay.batches("invoice_topic"))
-        burst = even_cut(records, "appended_at", bursts)
+        burst = even_cut(records, "appended_at", _BURSTS)
         with running(jobs.start_instant_notifications(source, topic, replay.run())) as (query,):
-            for number in range(bursts):
+            for number in range(_BURSTS):
                 source.restore(records.where(burst == number))
             query.processAllAvailable()
         published = decode_json(topic.read(), NOTIFICATION)

@@ -45,8 +45,9 @@ class HoldBack(BatchSink):
             since, until = (min(clocks.values()) - micros(MAX_DELAY) for clocks in (before, after))
 
             recent = rows.where(~is_end_marker()).unionByName(self.buffer.read(like=rows))
+            verdicts = self.judge(recent.where(F.unix_micros("event_time") < until))
             is_due = F.unix_micros(self.due).between(since, until - 1)
-            self.output.write(self.judge(recent).where(is_due), batch)
+            self.output.write(verdicts.where(is_due), batch)
             still_needed = F.unix_micros("event_time") >= until - micros(self.memory)
             self.buffer.write(recent.where(still_needed), batch, note=after)
 
