@@ -2,7 +2,8 @@
 
 Keys come from tiny pools with one hot value, any optional field may be null, and some payloads
 are damaged on purpose. Times lie on a five-minute grid, give or take a millisecond, so that rows
-keep landing on and next to every limit.
+keep landing on and next to every limit. They crowd around a few midnights, of which the two busiest
+lie just where a replay in three batches cuts the feeds.
 """
 
 import csv
@@ -12,7 +13,7 @@ import random
 from datetime import timedelta
 
 from tests.avro_by_hand import avro_item
-from tests.support import at, millis
+from tests.support import at, invoice, millis
 from tillstream.schemas import ADDRESS, FLAT_ITEM, INVOICE, LINE_ITEM
 from tillstream.sources.feeds import SCHEMAS
 
@@ -33,7 +34,7 @@ class _Maker(random.Random):
         jitter = timedelta(milliseconds=self.choice([0, 0, 0, 0, 1, -1]))
         return instant + timedelta(minutes=self.choice(minutes)) + jitter
 
-    def arrival(self, days=(0, 0, 1, 7, 8, 15)):
+    def arrival(self, days=(0, 1, 7, 7, 7, 14, 14, 14, 15, 21)):
         return self.near(at(days=self.choice(days), hours=21), *range(0, 360, 5))
 
     def amount(self):
@@ -137,6 +138,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         payment += [make.amount(), make.pick("APPROVED", "APPROVED", "DECLINED")]
         payments += [dict(zip(SCHEMAS["payments"].names, payment))] * make.choice([0, 1, 1, 3])
 
+    invoices.append(invoice(at(days=21), arrival_id=-1, total_amount=1e-300))
+
     for line_no in range(1, 200):
         landed = make.arrival()
         name = make.pick("big.json", "007", "a b/c=d%.json", "_x", "", null=0)

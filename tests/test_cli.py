@@ -8,7 +8,7 @@ import threading
 
 import pytest
 
-from tests.support import Inbox, invoice, message, rows_of
+from tests.support import Inbox, ask, assert_same, at, invoice, message, rows_of
 from tillstream.cli.commands import COMMANDS
 from tillstream.cli.main import main
 from tillstream.plans import catalogue
@@ -115,6 +115,16 @@ def test_words_of_text_files_are_counted_across_runs_and_shown(folder, capsys):
     assert "|   a|    3|" in capsys.readouterr().out
 
 
+def test_input_out_of_arrival_order_is_warned_of(folder, caplog):
+    invoices = Inbox(folder, "invoices")
+    paths = {"source": invoices.path, "output": folder / "sales", "checkpoint": folder / "state"}
+    for days in ([1], [0, 2]):
+        invoices.add(*[invoice(at(days=day)) for day in days])
+        assert command("store-windows", **paths, **ONCE) == 0
+    assert "store-windows batch 0: 1 rows" in caplog.text
+    assert "dropped rows that came too late" in caplog.text
+
+
 def test_routes_fill_their_placeholder_in_the_topic_address(folder):
     stored = Inbox(folder, "invoice_topic")
     stored.add(message({"CustomerType": "PRIME"}), message("junk"))
@@ -126,4 +136,5 @@ def test_routes_fill_their_placeholder_in_the_topic_address(folder):
 
 def test_a_replay_writes_its_result(spark, folder, awkward_feeds):
     assert command("replay", "flatten_keep_empty", data=awkward_feeds, output=folder / "rows") == 0
-    assert spark.read.parquet(str(folder / "rows")).select("arrival_id").distinct().count() == 700
+    written = spark.read.parquet(str(folder / "rows")).select("arrival_id").distinct()
+    assert_same(written, ask(awkward_feeds, "SELECT arrival_id FROM invoices"))

@@ -65,7 +65,7 @@ def test_propensity_is_the_penalised_logistic_fit(spark, tmp_path, folder, works
     # Each card is split in several, or all of them would have been a member's at some time.
     rows = awkward_rows(seed=1)["invoices"]
     for number, row in enumerate(rows):
-        if row["customer_card_no"]:
+        if row.get("customer_card_no"):
             row["customer_card_no"] += f"-{number % 12}"
     data_dir = write_feeds(tmp_path, invoices=rows)
     invoices = read_feed(spark, data_dir, "invoices")

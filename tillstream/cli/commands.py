@@ -45,7 +45,11 @@ from tillstream.jobs import (
     versions,
     words,
 )
+from tillstream.operators.corrections import daily_sales
+from tillstream.operators.sketches import rolling_item_reach
+from tillstream.operators.words import rising_words
 from tillstream.sources.landing import LandingFolder
+from tillstream.storage.tables import read_output
 from tillstream.storage.workspace import Workspace
 
 
@@ -74,6 +78,10 @@ class Command:
             return self.job(**arguments, workspace=workspace)
 
 
+def _written_by(command: str) -> Option:
+    return at_path(f"table that '{command}' writes", read_output)
+
+
 _PUBLISHED = or_console(TOPIC)
 _DECODED = at_path("folder of Parquet files, broken values apart", intake.decoded_table)
 _HISTORY = stored("invoices")
@@ -142,6 +150,7 @@ COMMANDS = {
         output=keyed(rewards.balance_table),
         rejects=APPENDED,
     ),
+    "read-balances": Command(rewards.open_balances, source=keyed(rewards.balance_table)),
     "open-period": Command(
         rewards.load_opening_balances,
         source=stored("reward_topic"),
@@ -198,6 +207,7 @@ COMMANDS = {
     "corrected-sales": Command(
         versions.start_corrected_sales, source=INVOICES, output=keyed(versions.booked_sales_table)
     ),
+    "read-corrected-sales": Command(daily_sales, source=_written_by("corrected-sales")),
     # Payments.
     "pair-payments": Command(
         payments.start_pairing, **_BOTH_STREAMS, output=PARQUET_FILES, hot=HOT_NUMBERS
@@ -231,6 +241,7 @@ COMMANDS = {
     "merge-late": Command(
         sales.merge_late_invoices, source=APPENDED, output=keyed(sales.live_totals_table)
     ),
+    "read-live-totals": Command(sales.merged_totals, source=keyed(sales.live_totals_table)),
     "best-sellers": Command(
         sales.start_best_sellers, source=INVOICES, output=keyed(sales.best_seller_table)
     ),
@@ -248,6 +259,11 @@ COMMANDS = {
         summaries.start_basket_quantiles, source=INVOICES, output=keyed(summaries.store_table)
     ),
     "daily-reach": Command(summaries.rebuild_daily_reach, source=_HISTORY, output=SNAPSHOT),
+    "read-reach": Command(
+        rolling_item_reach,
+        source=_written_by("daily-reach"),
+        days=setting("N", "days to look back (default: 7)", int),
+    ),
     # Alerts.
     "card-reuse": Command(alerts.start_card_reuse_alerts, source=INVOICES, output=APPENDED),
     "watch-tills": Command(
@@ -264,6 +280,7 @@ COMMANDS = {
         source=followed("text_lines"),
         output=keyed(words.daily_words_table),
     ),
+    "read-trends": Command(rising_words, source=_written_by("daily-words")),
     "frequent-words": Command(words.start_frequent_words, source=LINES, output=SNAPSHOT),
     # Models and sizing.
     "train-segments": Command(models.train_segments, source=_HISTORY, model=_NEW_MODEL),

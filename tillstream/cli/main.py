@@ -5,7 +5,8 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 import tillstream
-from tillstream.cli.commands import COMMANDS
+from tillstream.cli.commands import COMMANDS, Command
 from tillstream.cli.options import Context
 from tillstream.plans import catalogue
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import read_output
+from tillstream.streaming.progress import ProgressLog
 from tillstream.streaming.runner import Run, Trigger, await_any, running
 
 logger = logging.getLogger(__name__)
@@ -47,9 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif args.command == "show":
         _deliver(read_output(SharedPath(spark, args.path)), args)
     elif (command := COMMANDS[args.command]).is_streaming:
-        run = Run(SharedPath(spark, args.checkpoint), args.trigger, args.parallelism, args.prefix)
-        with running(command(Context(spark, run, dict(args.read_option)), vars(args))) as queries:
-            return _watch(queries, until_all_end=run.trigger == Trigger.available_now())
+        return _stream(spark, command, args)
     else:
         rows = command(Context(spark, None, {}), vars(args))
         if command.returns_rows:
@@ -57,11 +57,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _watch(queries: Sequence[StreamingQuery], until_all_end: bool) -> int:
-    """Wait for the first query to end, or for all, or for a signal to stop."""
-    stop = threading.Event()
-    signals = (signal.SIGINT, signal.SIGTERM)
-    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+def _stream(spark: SparkSession, command: Command, args: argparse.Namespace) -> int:
+    run = Run(SharedPath(spark, args.checkpoint), args.trigger, args.parallelism, args.prefix)
+    context, log = Context(spark, run, dict(args.read_option)), ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        with running(command(context, vars(args))) as queries, _stop_on_signal() as stop:
+            return _watch(queries, stop, until_all_end=run.trigger == Trigger.available_now())
+    finally:
+        spark.streams.removeListener(log)
+
+
+def _watch(queries: Sequence[StreamingQuery], stop: threading.Event, until_all_end: bool) -> int:
+    """Wait for the first query to end, or for all, unless ``stop`` is set before."""
     waiting = list(queries)
     logger.info("running %s", ", ".join(query.name for query in waiting))
     try:
@@ -72,10 +80,20 @@ def _watch(queries: Sequence[StreamingQuery], until_all_end: bool) -> int:
         failed = ", ".join(query.name for query in queries if query.exception())
         logger.error("%s has failed: %s", failed, error)
         return 1
+    return 0
+
+
+@contextmanager
+def _stop_on_signal() -> Iterator[threading.Event]:
+    """An event that SIGINT and SIGTERM set. Only the main thread can take signals."""
+    stop, is_main = threading.Event(), threading.current_thread() is threading.main_thread()
+    numbers = (signal.SIGINT, signal.SIGTERM) if is_main else ()
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in numbers}
+    try:
+        yield stop
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
-    return 0
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

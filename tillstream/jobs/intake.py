@@ -70,7 +70,7 @@ def start_quarantine(
     """Store usable invoices as typed rows, and the rest as they came, with the reason."""
     is_ok = F.col("verdict") == "ok"
     common = [*POSITION, "verdict", "value_bytes"]
-    judged = (
+    checked = (
         quality.with_verdict(records)
         .withColumn("value_bytes", F.length("msg_value"))
         .select(*common, *INVOICE.names, _only_if(~is_ok, "msg_value"))
@@ -79,7 +79,7 @@ def start_quarantine(
         (_pick(is_ok, *common, *INVOICE.names), accepted),
         (_pick(~is_ok, *common, "InvoiceNumber", "msg_value"), quarantine),
     )
-    return run.start("quarantine", judged, sink)
+    return run.start("quarantine", checked, sink)
 
 
 def start_drift_repair(records: DataFrame, table: Sink, run: Run) -> StreamingQuery:

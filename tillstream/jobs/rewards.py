@@ -90,6 +90,7 @@ def start_balance_upsert(
 
 
 def open_balances(balances: KeyedTable) -> DataFrame:
+    """The current balance of every card that has not been closed."""
     cards = balances.read().where("NOT closed")
     return cards.select(CARD, *BALANCE.names, F.col("appended_at").alias("updated_at"))
 

@@ -109,6 +109,7 @@ def merge_late_invoices(late: Table, totals: KeyedTable) -> None:
 
 
 def merged_totals(totals: KeyedTable) -> DataFrame:
+    """The hourly totals, with the late invoices that have been merged in so far."""
     timely, late = F.col("revenue"), F.col("late.revenue")
     return totals.read().select(
         *_STORE_HOUR,

@@ -141,7 +141,7 @@ FULL JOIN (SELECT InvoiceNumber, count(*) AS copies,
 USING (InvoiceNumber)"""
 
 TILL_CLOCK_AUDIT = f"""
-WITH {feeds.SALES}, judged AS (
+WITH {feeds.SALES}, readings AS (
     SELECT *, coalesce(abs(created_time::HUGEINT - epoch_us(arrived) // 1000000) <= 86400, false)
         AS counts_seconds
     FROM sales)
@@ -149,4 +149,4 @@ SELECT store_id, pos_id, count(*) FILTER (timely) AS timely,
     count(*) FILTER (NOT counts_seconds AND event_time < arrived - INTERVAL 2 HOUR) AS late,
     count(*) FILTER (event_time > arrived + INTERVAL 5 MINUTE) AS ahead,
     count(*) FILTER (counts_seconds) AS in_seconds, count(*) FILTER (event_time IS NULL) AS unset
-FROM judged GROUP BY store_id, pos_id"""
+FROM readings GROUP BY store_id, pos_id"""

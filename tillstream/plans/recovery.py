@@ -16,7 +16,7 @@ from tillstream.sources.topics import POSITION, FolderTopic, key_text, latest_pe
 from tillstream.storage.tables import AppendTable
 from tillstream.streaming.drills import failing_after_write
 from tillstream.streaming.runner import running
-from tillstream.streaming.sinks import FileSink
+from tillstream.streaming.sinks import BatchId, EachBatch, FileSink
 
 
 def flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,15 @@ def flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         cut = even_cut(replay.table("invoice_topic"), "appended_at", batches)
         records, slices = replay.stream("invoice_topic", cut=cut), replay.slices()
 
-        # The first run stops as planned, the second fails, the third repeats the failed batch
-        # and finishes, and the fourth finds nothing to do.
+        def write_while_more_arrives(rows: DataFrame, batch: BatchId) -> None:
+            next(slices, None)
+            items.write(rows, batch)
+
+        # The first run stops as planned with records unread, the second fails, the third repeats
+        # the failed batch and finishes, and the fourth finds nothing to do.
         next(slices)
-        replay.catch_up(start_topic_flatten, records, items, columns=columns)
-        next(slices, None)
+        overtaken = EachBatch(write_while_more_arrives, last=items)
+        replay.catch_up(start_topic_flatten, records, overtaken, columns=columns)
         with failing_after_write(items) as doomed:
             replay.catch_up(start_topic_flatten, records, doomed, columns=columns)
         replay.play(start_topic_flatten, records, items, columns=columns)

@@ -90,7 +90,7 @@ class Replay(Workspace):
 
         ``ordered`` keeps the arrival order between batches. ``closing`` also announces the end of
         the input, which closes all windows. ``cut`` numbers each row's batch explicitly.
-        ``costly`` is as for ``read_feed``, and always holds for the topic of JSON invoices.
+        ``costly`` is as for ``read_feed``, and always holds for JSON invoices and CSV items.
         """
         path, batches = feed_path(self.spark, self.data_dir, name), self.batches(name)
         columns = columns or ("*",)
@@ -104,7 +104,7 @@ class Replay(Workspace):
         size = path.size()
         self._total_bytes += size
         self._expected_bytes += size / batches
-        if costly or name == "invoice_topic":
+        if costly or name in ("invoice_topic", "item_csv_topic"):
             rows = dealt_out(rows, size // batches)
         if closing:
             self._end_signals.append(self.scratch / f"{name}-end")

@@ -1,4 +1,4 @@
-"""Judging rows by their neighbours in event time, with ordinary batch operators."""
+"""Comparing rows with their neighbours in event time, with ordinary batch operators."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,16 +20,16 @@ class HoldBack(BatchSink):
     """Keeps recent timely rows in ``buffer`` and reports on each once nothing can change it.
 
     Spark's state store keeps all rows of a key in one task. Here the state is a table, so
-    ``judge`` is free to pre-aggregate and to split a busy key by time.
+    ``examine`` is free to pre-aggregate and to split a busy key by time.
 
     Rows name their stream in ``feed``. No timely row can still come with an event time before the
-    *mark*: the slowest feed's latest arrival, minus the allowed delay. A row of ``judge``'s result
+    *mark*: the slowest feed's latest arrival, minus the allowed delay. A row that ``examine`` gives
     is written to ``output`` in the batch in which the mark passes its ``due`` time. It may depend
     on input rows from ``memory`` before that time up to it; older rows are forgotten.
     """
 
     feeds: Sequence[str]
-    judge: Transform
+    examine: Transform
     due: Column
     memory: timedelta
     buffer: SnapshotTable
@@ -45,7 +45,7 @@ class HoldBack(BatchSink):
             since, until = (min(clocks.values()) - micros(MAX_DELAY) for clocks in (before, after))
 
             recent = rows.where(~is_end_marker()).unionByName(self.buffer.read(like=rows))
-            verdicts = self.judge(recent.where(F.unix_micros("event_time") < until))
+            verdicts = self.examine(recent.where(F.unix_micros("event_time") < until))
             is_due = F.unix_micros(self.due).between(since, until - 1)
             self.output.write(verdicts.where(is_due), batch)
             still_needed = F.unix_micros("event_time") >= until - micros(self.memory)
