@@ -7,12 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, assert_same, finish, invoice, rows_of
+from tests.support import Inbox, assert_same, at, feed_frame, finish, invoice, rows_of
 from tillstream.operators import items, loyalty, windows
 from tillstream.operators.baskets import together_counts
 from tillstream.operators.flatten import topic_items
 from tillstream.operators.functional import flat_map_rows
 from tillstream.operators.joins import HotKeys, find_hot_keys, join_streams, lookup
+from tillstream.operators.payments import crowded_numbers
 from tillstream.operators.ranking import numbered
 from tillstream.plans import catalogue
 from tillstream.schemas import STRING, record
@@ -107,6 +108,16 @@ def test_a_hot_join_key_is_found_and_spread_without_changing_the_pairs(spark, sk
             assert_same(pairs, skewed.join(other, "key").toArrow())
 
 
+def test_a_timed_join_gives_lanes_only_to_numbers_that_crowd_one_hour(spark):
+    sales = [invoice(at(hours=n), invoice_number="spread") for n in range(200)]
+    sales += [invoice(invoice_number="crowded") for _ in range(200)]
+    repeated = {"payment_id": 1, "invoice_number": "crowded", "outcome": "APPROVED"}
+    charges = [repeated | {"arrived_at": at(), "paid_at": at()}] * 200
+    feeds = feed_frame(spark, "invoices", sales), feed_frame(spark, "payments", charges)
+    hot = crowded_numbers(*feeds)
+    assert (hot.left, hot.right) == (["crowded"], [])
+
+
 def test_exact_copies_of_a_row_are_spread_too(spark):
     copies = spark.range(0, 3200, 1, 32).select(F.lit("hot").alias("key"))
     other = spark.createDataFrame([("hot",)], ["key"])

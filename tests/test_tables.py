@@ -76,6 +76,21 @@ def test_a_keyed_table_merges_by_its_rules_through_compactions(spark, folder):
     assert len(folder.names()) == 3
 
 
+def test_a_table_of_another_kind_is_not_written_over(spark, folder):
+    AppendTable(folder).write(values(spark, "(1)"))
+    with pytest.raises(ValueError, match="holds another table"):
+        SnapshotTable(folder).write(values(spark, "(2)"))
+
+
+def test_a_tuned_workspace_inherits_settings_and_leaves_the_session_alone(spark):
+    session, zone = spark.newSession(), "spark.sql.session.timeZone"
+    session.conf.set(zone, "Europe/Lisbon")
+    with Workspace(session) as workspace:
+        tuned = workspace.tuned({"spark.sql.shuffle.partitions": 3}).spark.conf
+    assert (tuned.get(zone), tuned.get("spark.sql.shuffle.partitions")) == ("Europe/Lisbon", "3")
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_reading_what_was_never_written_says_so(folder):
     with pytest.raises(FileNotFoundError, match="nothing has been written"):
         read_output(folder / "missing")

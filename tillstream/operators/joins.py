@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 << 20
+_LEAST_HOT_ROWS = 100
 
 
 def lookup(
@@ -38,11 +40,11 @@ class HotKeys:
     lanes: int = 32
 
 
-def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> HotKeys:
-    """The keys of two tables that would take up much of one core's share of a join."""
+def find_hot_keys(left: DataFrame, right: DataFrame, key: str, also: Sequence[str] = ()) -> HotKeys:
+    """The values of ``key`` that would take much of one core's share in ``join_streams``."""
     cores = left.sparkSession.sparkContext.defaultParallelism
     one_in = min(max(4 * cores, 100), 1000)
-    found = [_frequent_keys(side, key, one_in) for side in (left, right)]
+    found = [_frequent_keys(side, key, also, one_in) for side in (left, right)]
     return HotKeys(*found, lanes=max(cores, HotKeys.lanes))
 
 
@@ -64,11 +66,12 @@ def join_streams(
     return left.join(right, keys).drop("left_lane", "right_lane")
 
 
-def _frequent_keys(rows: DataFrame, key: str, one_in: int) -> list[str]:
-    """The non-null keys, at most ``one_in``, that a sketch finds in more than one row in those."""
-    top = F.call_function("approx_top_k", F.col(key), F.lit(one_in))
+def _frequent_keys(rows: DataFrame, key: str, also: Sequence[str], one_in: int) -> list[str]:
+    """The keys of the groups, at most ``one_in``, that hold more than one row in so many."""
+    top = F.call_function("approx_top_k", F.to_json(F.struct(key, *also)), F.lit(one_in))
     found, total = rows.where(F.isnotnull(key)).agg(top, F.count("*")).first()
-    return sorted(entry["item"] for entry in found if entry["count"] > max(total / one_in, 100))
+    least = max(total / one_in, _LEAST_HOT_ROWS)
+    return sorted({json.loads(group)[key] for group, count in found if count > least})
 
 
 def _in_lanes(

@@ -28,6 +28,8 @@ CARD = "CustomerCardNo"
 REWARD_FIELDS = ["CustomerType", CARD, "TotalValue"]
 SHORT_NOTIFICATION = [CARD, "TotalAmount", "EarnedLoyaltyPoints"]
 
+# A stretch has at most 2^15 items.
+_STRETCH_BITS = 15
 _SO_FAR, _EARLIER = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
 
 
@@ -166,13 +168,13 @@ def expiring_balances(items: DataFrame, lifetime: timedelta = BALANCE_LIFETIME)
 def running_points(items: DataFrame) -> DataFrame:
     """Cut each card's items into stretches in arrival order, and sum up ``points`` within each.
 
-    Stretches are the ranges of a distributed sort, so no task has to sort all the items of a busy
+    Stretches are pieces of a distributed sort, so no task has to sort all the items of a busy
     card. Their bounds come from a sample: cache or store the result before reading it twice.
     """
     inside = Window.partitionBy(CARD, "stretch").orderBy(*ARRIVAL_ORDER)
     return (
-        items.repartitionByRange(CARD, *ARRIVAL_ORDER)
-        .withColumn("stretch", F.spark_partition_id())
+        items.orderBy(CARD, *ARRIVAL_ORDER)
+        .withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS))
         .withColumn("gain", F.sum("points").over(inside.rowsBetween(*_SO_FAR)))
         .withColumn("best_gain", F.max("gain").over(inside.rowsBetween(*_EARLIER)))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, hour_start, shifted, slot
 from tillstream.operators.dedup import INVOICE_VERSION, current_versions
-from tillstream.operators.joins import HotKeys, join_streams
+from tillstream.operators.joins import HotKeys, find_hot_keys, join_streams
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.watermarks import timely, watermarked
 
@@ -31,7 +31,7 @@ def paid_in_time(invoices: DataFrame, payments: DataFrame, hot: HotKeys = HotKey
     """Every match of a timely invoice with a timely, approved payment.
 
     On streams, the watermarks and the range condition let Spark forget both sides in time.
-    ``hot`` helps with numbers whose many copies also share their time.
+    ``hot`` is for the ``crowded_numbers``, which the hour alone does not spread.
     """
     sales = watermarked(timely(invoices, F.isnotnull("invoice_number"))).select(
         "invoice_number",
@@ -68,6 +68,16 @@ def paid_in_time(invoices: DataFrame, payments: DataFrame, hot: HotKeys = HotKey
     )
 
 
+def crowded_numbers(invoices: DataFrame, payments: DataFrame) -> HotKeys:
+    """The numbers under which a single hour holds a large share of either stored feed."""
+
+    def by_hour(rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select("invoice_number", slot("event_time", HOUR).alias("slot"), *others)
+
+    charges = by_hour(timely(payments, is_approved(), F.col("paid_at")), "payment_id").distinct()
+    return find_hot_keys(by_hour(timely(invoices)), charges, "invoice_number", also=["slot"])
+
+
 def sales_and_payments(
     invoices: DataFrame,
     payments: DataFrame,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import payments as jobs
-from tillstream.operators.joins import HotKeys, find_hot_keys
-from tillstream.operators.payments import settlement
+from tillstream.operators.joins import find_hot_keys
+from tillstream.operators.payments import crowded_numbers, settlement
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
 from tillstream.storage.tables import AppendTable
@@ -29,7 +29,8 @@ def join_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         pairs = FileSink(replay.output("pairs"))
-        replay.play(jobs.start_pairing, *_streams(replay), pairs, hot=_hot_numbers(replay))
+        hot = find_hot_keys(replay.table("invoices"), replay.table("payments"), "invoice_number")
+        replay.play(jobs.start_pairing, *_streams(replay), pairs, hot=hot)
         return pairs.read()
 
 
@@ -40,7 +41,8 @@ def join_payments_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated payment counts once, and ``wait_seconds`` is the time from sale to payment.
     """
     with Replay(spark, data_dir) as replay:
-        matches, hot = FileSink(replay.output("matches")), _hot_numbers(replay)
+        matches = FileSink(replay.output("matches"))
+        hot = crowded_numbers(replay.table("invoices"), replay.table("payments"))
         replay.play(jobs.start_matching, *_streams(replay, ordered=True), matches, hot=hot)
         return matches.read()
 
@@ -81,7 +83,3 @@ def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streams(replay: Replay, **how: bool) -> tuple[DataFrame, DataFrame]:
     return replay.stream("invoices", *_SALE, **how), replay.stream("payments", **how)
-
-
-def _hot_numbers(replay: Replay) -> HotKeys:
-    return find_hot_keys(replay.table("invoices"), replay.table("payments"), "invoice_number")

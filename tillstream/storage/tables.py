@@ -73,6 +73,8 @@ class Table(BatchSink):
     ) -> None:
         """Commit ``rows`` unless ``batch`` is in already. ``note`` is saved in the same step."""
         while not (head := self.head()).holds(batch):
+            if head.number and (head.kind, head.layout) != (self.kind, self._layout()):
+                raise ValueError(f"{self.path} holds another table: {head.kind}, {head.layout}")
             # Times rise from commit to commit even if the clock is set back.
             micros = max(time.time_ns() // 1000, head.micros + 1)
             content = self._next_content(rows, head, micros)

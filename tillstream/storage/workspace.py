@@ -56,11 +56,13 @@ class Workspace:
         return self._written(rows, self.output(f"result-{next(self._serial)}"), ())
 
     def tuned(self, settings: Mapping[str, object]) -> Workspace:
-        """The same folders, with tables read back in a separate session that has ``settings``."""
+        """The same folders, with tables read back in a copy of the session with ``settings``."""
         view = copy.copy(self)
         view.spark = self.spark.newSession()
-        for key, value in settings.items():
-            view.spark.conf.set(key, value)
+        changed = dict(self.spark.conf.getAll.items() - view.spark.conf.getAll.items())
+        for key, value in (changed | dict(settings)).items():
+            if not key.startswith("spark.") or view.spark.conf.isModifiable(key):
+                view.spark.conf.set(key, value)
         return view
 
     def _written(self, rows: DataFrame, path: SharedPath, partition_by: Sequence[str]) -> DataFrame:
