@@ -92,7 +92,7 @@ def test_random_invoices_decode_as_by_hand(spark):
 def test_anything_but_one_object_is_broken(spark):
     texts = [None, "", " ", "null", "7", "[]", "[{}]", "{} {}", "{},{}", "{}x", "{'name':'a'}"]
     texts += ['{"count":NaN}', '{"count":01}', '{"name":"a",}', '{"name":"\t"}', "{}],[{}"]
-    texts += ['{}]],"ended":true} posing as the end', '{}]],"seal":0} posing as the end']
+    texts += ['{},{"seal":true}]} posing as the end', '{}],"seal":[{}', '{},{}],"other":[{}']
     decoded = column_of(spark, texts, "string", lambda value: parse_object(value, SMALL))
     assert dict(zip(texts, decoded)) == dict.fromkeys(texts)
 

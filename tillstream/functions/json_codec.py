@@ -2,18 +2,19 @@
 
 ``from_json`` alone cannot tell a damaged payload from a sparse one: it returns the readable part
 of some malformed texts and ignores whatever follows the first value. Here the payload is parsed
-inside a frame, and it is whole only if the parser arrives cleanly at the end of that frame. The
-frame ends with a hash of the payload, so a payload cannot imitate it.
+inside a list, followed by a seal, and it is whole only if the parser arrives cleanly at that seal.
+The seal has a random name, so no text in the payload passes for it.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from tillstream.functions.binding import bind
-from tillstream.schemas import LONG, STRING, record
+from tillstream.schemas import STRING, record
 
 _STANDARD_JSON = {
     "mode": "PERMISSIVE",
@@ -22,6 +23,10 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+_SEAL = f"seal_{secrets.token_hex(6)}"
+_LIST = r"(?s)\A[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z"
+_EMPTY_LIST = r"\A[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z"
+
 # JSON's grammar, as far as it takes to step from one string or number value to the next.
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NAME = rf'"{_CHARACTERS}"\s*+:'
@@ -37,22 +42,23 @@ def parse_object(payload: Column, schema: StructType) -> Column:
     Undeclared fields are ignored. A missing or wrong-typed field is null and spoils no other.
     """
 
-    def accept(found: Column) -> Column:
-        return F.when(F.size(found) == 1, F.get(found, 0))
+    def only_one(sealed: Column) -> Column:
+        return F.when(F.size(sealed) == 2, F.get(sealed, 0).dropFields(_SEAL))
 
-    return _parse_list(payload, [F.lit("["), _as_text(payload), F.lit("]")], schema, accept)
+    return _parse_sealed(_as_text(payload), schema, only_one)
 
 
 def parse_objects(payload: Column, schema: StructType) -> Column:
     """Like ``parse_object``, but gives an array and also takes a JSON array of objects."""
     text = _as_text(payload)
-    is_list = text.rlike(r"\A[ \t\r\n]*\[")
+    is_list = text.rlike(_LIST)
 
-    def accept(found: Column) -> Column:
-        return F.when((is_list | (F.size(found) == 1)) & F.forall(found, F.isnotnull), found)
+    def all_objects(sealed: Column) -> Column:
+        found = F.transform(F.slice(sealed, 1, F.size(sealed) - 1), lambda o: o.dropFields(_SEAL))
+        return F.when(((F.size(sealed) == 2) | is_list) & F.forall(sealed, F.isnotnull), found)
 
-    listed = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    return _parse_list(payload, [listed], schema, accept)
+    parsed = _parse_sealed(F.regexp_replace(text, _LIST, "$1"), schema, all_objects)
+    return F.coalesce(parsed, F.when(text.rlike(_EMPTY_LIST), F.array()))
 
 
 def json_shape(payload: Column) -> Column:
@@ -74,22 +80,20 @@ def _as_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parse_list(
-    payload: Column, text: list[Column], schema: StructType, then: Callable[[Column], Column]
-) -> Column:
-    """``then`` of the objects in the JSON array that the pieces ``text`` make of ``payload``."""
-    seal = F.xxhash64(payload)
-    framed = F.concat(F.lit('{"lists":['), *text, F.lit('],"seal":'), seal.cast(STRING), F.lit("}"))
+def _parse_sealed(elements: Column, schema: StructType, then: Callable[[Column], Column]) -> Column:
+    """``then`` of the list of the comma-separated ``elements`` and the seal."""
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), elements, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def parse(element: StructType) -> Column:
-        frame = record(lists=ArrayType(ArrayType(element)), seal=LONG, trouble=STRING)
+    def parse(fields: StructType) -> Column:
+        element = StructType([*fields, StructField(_SEAL, BooleanType())])
+        frame = record(**{_SEAL: ArrayType(element)}, trouble=STRING)
         return F.from_json(framed, frame, _STANDARD_JSON)
 
     def unframe(frame: Column) -> Column:
+        is_sealed = F.try_element_at(frame[_SEAL], F.lit(-1))[_SEAL]
         # Trouble is bad syntax or just a wrong-typed field. Only those few payloads are parsed
         # again, this time without any field that could have the wrong type.
         well_formed = frame["trouble"].isNull() | parse(record())["trouble"].isNull()
-        whole = (frame["seal"] == seal) & (F.size(frame["lists"]) == 1) & well_formed
-        return F.when(whole, then(F.get(frame["lists"], 0)))
+        return F.when(is_sealed & well_formed, then(frame[_SEAL]))
 
     return bind(parse(schema), unframe)

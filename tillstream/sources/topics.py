@@ -50,13 +50,14 @@ def header(name: str) -> Column:
 
 
 def origin_headers() -> Column:
-    """Headers that name the record a published record was made from."""
-    return headers(**{f"source_{name}": F.col(name) for name in POSITION})
+    """A header ``source`` with the ``<partition>:<offset>`` that a record was made from."""
+    return headers(source=F.concat_ws(":", *POSITION))
 
 
 def origin() -> list[Column]:
     """The position that ``origin_headers`` put into a record."""
-    return [header(f"source_{name}").try_cast(LONG).alias(name) for name in POSITION]
+    parts = [F.substring_index(header("source"), ":", end) for end in (1, -1)]
+    return [part.try_cast(LONG).alias(name) for part, name in zip(parts, POSITION)]
 
 
 def key_text() -> Column:
