@@ -127,7 +127,7 @@ def test_exact_copies_of_a_row_are_spread_too(spark):
 
 
 def test_a_card_is_split_even_if_all_its_items_share_one_instant(spark, workspace):
-    one_card = spark.range(0, 8000, 1, 4).selectExpr(
+    one_card = spark.range(7999, -1, -1, 1).selectExpr(
         "'hot' AS CustomerCardNo",
         "timestamp_seconds(0) AS appended_at",
         "0 AS partition_id",

@@ -59,12 +59,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _stream(spark: SparkSession, command: Command, args: argparse.Namespace) -> int:
     run = Run(SharedPath(spark, args.checkpoint), args.trigger, args.parallelism, args.prefix)
-    context, log = Context(spark, run, dict(args.read_option)), ProgressLog()
+    context, log, queries = Context(spark, run, dict(args.read_option)), ProgressLog(), []
     spark.streams.addListener(log)
     try:
         with running(command(context, vars(args))) as queries, _stop_on_signal() as stop:
             return _watch(queries, stop, until_all_end=run.trigger == Trigger.available_now())
     finally:
+        log.flush(queries)
         spark.streams.removeListener(log)
 
 

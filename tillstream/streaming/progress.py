@@ -1,7 +1,10 @@
 """A line in the log for every batch."""
 
 import logging
+import threading
+from collections.abc import Sequence
 
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -19,11 +22,24 @@ class ProgressLog(StreamingQueryListener):
     closed hours, which drop late rows on purpose, the warning means that results are incomplete.
     """
 
+    def __init__(self) -> None:
+        self._running: set[str] = set()
+        self._changed = threading.Condition()
+
+    def flush(self, queries: Sequence[StreamingQuery], timeout: float = 10.0) -> None:
+        """Wait for the last events of stopped queries, which Spark delivers with some delay."""
+        runs = {query.runId for query in queries}
+        with self._changed:
+            self._changed.wait_for(lambda: runs.isdisjoint(self._running), timeout)
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        """Starts are logged by whoever makes them."""
+        with self._changed:
+            self._running.add(str(event.runId))
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        """Ends are logged by whoever waits for them."""
+        with self._changed:
+            self._running.discard(str(event.runId))
+            self._changed.notify_all()
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
