@@ -173,7 +173,8 @@ def running_points(items: DataFrame) -> DataFrame:
     """
     inside = Window.partitionBy(CARD, "stretch").orderBy(*ARRIVAL_ORDER)
     return (
-        items.orderBy(CARD, *ARRIVAL_ORDER)
+        items.repartitionByRange(CARD, *ARRIVAL_ORDER)
+        .sortWithinPartitions(CARD, *ARRIVAL_ORDER)
         .withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS))
         .withColumn("gain", F.sum("points").over(inside.rowsBetween(*_SO_FAR)))
         .withColumn("best_gain", F.max("gain").over(inside.rowsBetween(*_EARLIER)))
