@@ -49,11 +49,13 @@ class Workspace:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Cut lineage through a scratch table, which outlives any executor."""
-        return self._written(rows, self.scratch / f"stage-{next(self._serial)}", partition_by)
+        path = self.scratch / f"stage-{next(self._serial)}"
+        return self._written(rows, path, partitionBy=list(partition_by) or None)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Like ``stage``, for rows that are still needed after the run."""
-        return self._written(rows, self.output(f"result-{next(self._serial)}"), ())
+        path = self.output(f"result-{next(self._serial)}")
+        return self._written(rows, path, compression=compression)
 
     def tuned(self, settings: Mapping[str, object]) -> Workspace:
         """The same folders, with tables read back in a copy of the session with ``settings``."""
@@ -65,6 +67,6 @@ class Workspace:
                 view.spark.conf.set(key, value)
         return view
 
-    def _written(self, rows: DataFrame, path: SharedPath, partition_by: Sequence[str]) -> DataFrame:
-        rows.write.parquet(str(path), partitionBy=list(partition_by) or None)
+    def _written(self, rows: DataFrame, path: SharedPath, **options: object) -> DataFrame:
+        rows.write.parquet(str(path), **options)
         return self.spark.read.schema(rows.schema).parquet(str(path))
