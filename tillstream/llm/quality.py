@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import zstandard
@@ -14,19 +14,19 @@ from tillstream.llm.training import FOLDS, Logistic, SampleBound, labelled_sampl
 from tillstream.llm.vectors import text_function
 
 # Texts are compressed in blocks, or a long one would soon refer to itself and not the dictionary.
-_BLOCK_BYTES = 1024
+_BLOCK_BYTES = 512
 _LEVEL = 3
-# Keeps a byte or two of difference from deciding about a very short text.
-_SMOOTHING_BYTES = 32
+# Texts of about this size or less hardly compress, so their margin says little.
+_BRIEF_BYTES = 64
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Zstandard dictionaries of ``bad`` and ``good`` text. Without them every score is 0.5."""
+    """Zstandard dictionaries of ``bad`` and ``good`` text. Without them a text scores 0.5."""
 
     bad: bytes = b""
     good: bytes = b""
-    calibration: Logistic = Logistic(0.0, (20.0,))
+    calibration: Logistic = Logistic(0.0, (50.0, 0.0))
 
 
 def fit_quality(
@@ -44,8 +44,8 @@ def fit_quality(
     labels = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     with working_on(documents) as workspace:
         sample = labelled_sample(documents, labels, bound, workspace)
-        draw = F.xxhash64("text").alias("draw")
-        examples = sorted(sample.select(draw, "label", "fold", F.col("text").cast("binary")).collect())
+        shuffled = sample.select(F.xxhash64("text"), "label", "fold", F.col("text").cast("binary"))
+        examples = sorted(shuffled.collect())
 
         def built_without(fold: int | None) -> QualityModel:
             bad, good = (
@@ -59,37 +59,40 @@ def fit_quality(
         model = built_without(None)
         if not model.good:
             return model
-        unseen, *others = (
+        folds = (
             sample.where(F.col("fold") == fold).withColumn(
                 "margin", compression_margin(F.col("text"), built_without(fold))
             )
             for fold in range(FOLDS)
         )
-        for other in others:
-            unseen = unseen.union(other)
-        calibration = model.calibration.refitted(unseen, [F.col("margin")], pull=1e-4)
+        unseen = reduce(DataFrame.union, folds)
+        calibration = model.calibration.refitted(unseen, _features(), pull=1e-4)
     return QualityModel(model.bad, model.good, calibration)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, carry: Carry = ()) -> DataFrame:
     """Per input row: ``doc_id``, the probability ``score`` of being good, and its ``margin``.
 
-    A null or empty text has margin 0, and the score that goes with it. Only the text matters, so
-    repeated rows agree. Nothing is shuffled, and ``documents`` may be a stream.
+    The shorter a text, the more it scores as the shortest labelled ones did, whatever its margin. A
+    null or empty text has margin 0 and score 0: there is nothing in it to learn from. Only the text
+    matters, so repeated rows agree. Nothing is shuffled, and ``documents`` may be a stream.
     """
-    measured = documents.select(
-        carried(carry), compression_margin(whole_text(), model).alias("margin")
-    )
-    score = model.calibration.probability([F.col("margin")])
+    texts = documents.select(carried(carry), whole_text().alias("text"))
+    measured = texts.withColumn("margin", compression_margin(F.col("text"), model))
+    score = F.when(F.col("text") == "", 0.0).otherwise(model.calibration.probability(_features()))
     return measured.select("row.*", score.alias("score"), "margin")
 
 
 def compression_margin(text: Column, model: QualityModel) -> Column:
-    """How much smaller a whole text gets with the good dictionary than the bad, from -1 to 1."""
+    """The bytes that the good dictionary saves over the bad one, per byte of the whole text."""
     measure = partial(_margins, dictionaries=(model.bad, model.good))
     return text_function(measure, "double", 8 << 20)(text.cast("binary"))
 
 
+def _features() -> list[Column]:
+    return [F.col("margin"), _BRIEF_BYTES / (F.octet_length("text") + _BRIEF_BYTES)]
+
+
 def _blocks(text: bytes) -> list[bytes]:
     return [text[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
 
@@ -105,15 +108,13 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 def _margins(texts: pa.Array, dictionaries: Sequence[bytes]) -> pa.Array:
     compressors = [
-        zstandard.ZstdCompressor(
-            _LEVEL, zstandard.ZstdCompressionDict(data), write_content_size=False, write_dict_id=False
-        )
+        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
         for data in dictionaries
     ]
 
     def margin(text: bytes) -> float:
         blocks = _blocks(text)
         bad, good = (sum(len(one.compress(block)) for block in blocks) for one in compressors)
-        return (bad - good) / (bad + good + _SMOOTHING_BYTES)
+        return (bad - good) / (len(text) + _BRIEF_BYTES)
 
     return pa.array(map(margin, texts.to_pylist()), pa.float64(), size=len(texts))
