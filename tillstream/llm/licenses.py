@@ -168,7 +168,7 @@ def _summary(found: Column) -> Column:
         licenses = matches["license"]
         return F.filter(matches, lambda one, at: F.array_position(licenses, one["license"]) > at)
 
-    best = bind(bind(F.sort_array(F.array_distinct(found)), outermost), first_of_each)
+    best = bind(bind(F.sort_array(found), first_of_each), outermost)
     return F.transform(
         F.array_sort(best, lambda one, other: one["shared"] - other["shared"]),
         lambda one: F.struct(

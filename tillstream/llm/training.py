@@ -58,9 +58,11 @@ class Logistic:
             gradient = inputs.T @ (weights * (chance - labels)) + pull * (theta - prior)
             curvature = (inputs.T * (weights * chance * (1 - chance))) @ inputs
             step = np.linalg.solve(curvature + pull * np.eye(len(theta)), gradient)
+            while loss(theta - step) > loss(theta):
+                step /= 2
+            theta = theta - step
             if np.abs(step).max() < 1e-7:
                 break
-            theta = min((theta - step / 2**halvings for halvings in range(16)), key=loss)
         return Logistic(float(theta[0]), tuple(theta[1:].tolist()))
 
 
