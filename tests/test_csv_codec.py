@@ -55,5 +55,6 @@ def test_numbers_may_be_quoted_or_empty_and_codes_keep_their_zeros(spark):
 def test_malformed_records_are_broken_as_a_whole(spark):
     lines = [None, b"", b"code,count,price", b"a,1", b"a,1,2,", b'"a,1,2', b'"a"b,1,2', b"\xff,1,2"]
     lines += [b"a,1.0,2", b"a,2147483648,2", b"a, 1,2", b"a,1,NaN", b"a,1,2d", b"a,1,2\na,1,2"]
+    lines += [b"a,1,1e999", b"a,1,-1e999"]
     decoded = column_of(spark, lines, "binary", lambda value: parse_record(value, MIXED))
     assert dict(zip(lines, decoded)) == dict.fromkeys(lines)

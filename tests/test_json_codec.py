@@ -103,11 +103,27 @@ def test_the_last_of_two_equal_names_counts(spark):
     assert counts == [2, None, 3]
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's parser keeps the last value that it could convert")
 def test_a_wrong_typed_repeat_of_a_name_hides_the_earlier_value(spark):
-    texts = ['{"count":1,"count":"x"}']
+    texts = ['{"count":1,"count":"x"}', r'{"count":1, "count" : 1.5}']
     counts = column_of(spark, texts, "string", lambda value: parse_object(value, SMALL)["count"])
-    assert counts == [None]
+    assert counts == [None, None]
+
+
+def test_a_repeated_name_is_judged_at_its_own_depth(spark):
+    text = """{"TotalAmount":5,"TotalAmount":"x","StoreID":{"ItemQty":1},"CGST":1e999,"SGST":1e308,
+        "InvoiceLineItems":[{"ItemQty":1,"ItemQty":[2],"ItemCode":1.10,"ItemPrice":-1e400},null]}"""
+    fields = ["StoreID", "TotalAmount", "CGST", "SGST", "ItemCode", "ItemPrice", "ItemQty"]
+    schema = narrowed(INVOICE, fields)
+    (invoice,) = column_of(spark, [text], "string", lambda value: parse_object(value, schema))
+    items = [{"ItemCode": "1.10", "ItemPrice": None, "ItemQty": None}, None]
+    assert list(invoice.values()) == ['{"ItemQty":1}', None, None, 1e308, items]
+
+
+def test_a_number_in_a_string_field_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "0", "0.00001", "1E+999", "12345", "1" * 30]
+    texts = [f'{{"other":"name\\":1.0","name" : {number},"count":2}}' for number in numbers]
+    decoded = column_of(spark, texts, "string", lambda value: parse_object(value, SMALL))
+    assert decoded == [{"name": number, "count": 2} for number in numbers]
 
 
 def test_a_shape_has_the_kinds_and_the_validity_of_its_payload(spark):

@@ -1,5 +1,7 @@
 """One CSV record per value: commas between fields, inner quotes doubled, nothing trimmed."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
@@ -35,6 +37,8 @@ def parse_record(payload: Column, schema: StructType) -> Column:
             values.append(F.when(~is_empty, pieces[place].try_cast(field.dataType)))
             if isinstance(field.dataType, IntegralType):
                 in_range &= is_empty | values[-1].isNotNull()
+            elif isinstance(field.dataType, FractionalType):
+                in_range &= is_empty | (F.abs(values[-1]) < math.inf)
         return F.when(in_range, F.struct(*[v.alias(n) for v, n in zip(values, schema.names)]))
 
     return F.when(text.rlike(grammar), bind(cut, typed))

@@ -4,17 +4,22 @@
 of some malformed texts and ignores whatever follows the first value. Here the payload is parsed
 inside a list, followed by a seal, and it is whole only if the parser arrives cleanly at that seal.
 The seal has a random name, so no text in the payload passes for it.
+
+``from_json`` also respells numbers in string fields, lets numbers overflow to infinity, and keeps
+the earlier of two values under one name if the later has the wrong type. The few payloads whose
+first reading shows signs of this are reworded so that none of it can happen, and read again.
 """
 
+import math
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
 from tillstream.functions.binding import bind
-from tillstream.schemas import STRING, record
+from tillstream.schemas import DOUBLE, STRING, record
 
 _STANDARD_JSON = {
     "mode": "PERMISSIVE",
@@ -35,6 +40,11 @@ _NEXT_VALUE = rf'\G((?:[^"0-9]++|{_NAME})*+)(?:("){_CHARACTERS}"|{_NUMBER})'
 # What led up to the value, then "11", 11 or 1.1, from the value's own quote or decimal point.
 _STAND_IN = r"$1$2\1$3\1$2"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# How Spark's own spelling of a number begins, in texts that each follow a NUL character.
+_RESPELLED = r'\x00(?:-?[0-9]++\.[0-9]|"?-?Infinity|-?0(?![^\x00]))'
+_NESTING = 8
+
 
 def parse_object(payload: Column, schema: StructType) -> Column:
     """The payload as a struct, or null unless it is exactly one JSON object in UTF-8.
@@ -82,18 +92,91 @@ def _as_text(payload: Column) -> Column:
 
 def _parse_sealed(elements: Column, schema: StructType, then: Callable[[Column], Column]) -> Column:
     """``then`` of the list of the comma-separated ``elements`` and the seal."""
-    framed = F.concat(F.lit(f'{{"{_SEAL}":['), elements, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def parse(fields: StructType) -> Column:
+    def parse(text: Column, fields: StructType) -> Column:
+        framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
         element = StructType([*fields, StructField(_SEAL, BooleanType())])
         frame = record(**{_SEAL: ArrayType(element)}, trouble=STRING)
         return F.from_json(framed, frame, _STANDARD_JSON)
 
     def unframe(frame: Column) -> Column:
-        is_sealed = F.try_element_at(frame[_SEAL], F.lit(-1))[_SEAL]
+        objects, in_trouble = frame[_SEAL], frame["trouble"].isNotNull()
+        is_sealed = F.try_element_at(objects, F.lit(-1))[_SEAL]
         # Trouble is bad syntax or just a wrong-typed field. Only those few payloads are parsed
         # again, this time without any field that could have the wrong type.
-        well_formed = frame["trouble"].isNull() | parse(record())["trouble"].isNull()
-        return F.when(is_sealed & well_formed, then(frame[_SEAL]))
-
-    return bind(parse(schema), unframe)
+        well_formed = ~in_trouble | parse(elements, record())["trouble"].isNull()
+        exact = _finite(parse(_reworded(elements, schema), schema)[_SEAL], ArrayType(schema))
+        best = F.when(in_trouble | _has_odd_numbers(objects, schema), exact).otherwise(objects)
+        return F.when(is_sealed & well_formed, bind(best, then))
+
+    return bind(parse(elements, schema), unframe)
+
+
+def _fields(kind: DataType) -> Iterator[StructField]:
+    """The fields of a type, at any depth."""
+    for field in getattr(getattr(kind, "elementType", kind), "fields", []):
+        yield field
+        yield from _fields(field.dataType)
+
+
+def _values(objects: Column, schema: StructType, kind: DataType) -> Iterator[Column]:
+    """For each field of type ``kind`` at any depth, an array of its values in ``objects``."""
+    for field in schema:
+        if field.dataType == kind:
+            yield objects[field.name]
+        elif isinstance(field.dataType, StructType):
+            yield from _values(objects[field.name], field.dataType, kind)
+        elif isinstance(getattr(field.dataType, "elementType", None), StructType):
+            elements = F.flatten(F.array_compact(objects[field.name]))
+            yield from _values(elements, field.dataType.elementType, kind)
+
+
+def _has_odd_numbers(objects: Column, schema: StructType) -> Column:
+    odd = F.concat_ws("\0", F.lit(""), *_values(objects, schema, STRING)).rlike(_RESPELLED)
+    if doubles := list(_values(objects, schema, DOUBLE)):
+        odd |= F.exists(F.concat(*doubles), lambda number: F.abs(number) == math.inf)
+    return odd
+
+
+def _finite(value: Column, kind: DataType) -> Column:
+    """``value`` with null for each number that is too large for a double."""
+    if kind == DOUBLE:
+        return F.when(F.abs(value) < math.inf, value)
+    if not any(field.dataType == DOUBLE for field in _fields(kind)):
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _finite(element, kind.elementType))
+    checked = value
+    for field in kind:
+        if any(inner.dataType == DOUBLE for inner in [field, *_fields(field.dataType)]):
+            quoted = "`{}`".format(field.name.replace("`", "``"))
+            checked = checked.withField(quoted, _finite(value[field.name], field.dataType))
+    return checked
+
+
+def _reworded(text: Column, schema: StructType) -> Column:
+    """Valid JSON, with string fields' numbers in quotes and a null ahead of each other value."""
+    strings = {field.name for field in _fields(schema) if field.dataType == STRING}
+    others = {field.name for field in _fields(schema) if field.dataType != STRING}
+    string_name, other_name = _any_name(strings - others), _any_name(others - strings)
+
+    # An object or list in a string field is kept as text, so nothing inside it may change.
+    nested = "(?!)"
+    for _ in range(_NESTING):
+        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{nested})*+[\]}}]'
+
+    def up_to(target: str) -> str:
+        return rf'\G((?:{string_name}{nested}|(?!{target}){_STRING}|[^"]++)*+)'
+
+    number = up_to(f"{string_name}[-0-9]") + rf"({string_name})([-+.0-9eE]++)"
+    text = F.regexp_replace(text, number, '$1$2"$3"')
+    return F.regexp_replace(text, f"{up_to(other_name)}({other_name})", "$1$2null,$2")
+
+
+def _any_name(names: set[str]) -> str:
+    """A pattern for any of these names and its colon, whichever of its letters are escaped."""
+    spellings = [
+        "".join(rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        for name in sorted(names)
+    ]
+    return rf'"(?:{"|".join(spellings) or "(?!)"})"\s*+:\s*+'

@@ -5,7 +5,8 @@ This module runs inside tasks and therefore imports nothing from the package.
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
 
@@ -19,34 +20,57 @@ _KINDS = {
     list: "array",
 }
 
+# The names that lead to a field, the kinds of the fields on the way, and the kind of its value.
+Field = tuple[tuple[str, ...], tuple[str, ...], str]
+Finding = tuple[tuple[str, ...], str]
 
-def count_fields(batches: Iterable[pa.RecordBatch], lists: bool) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (label, shape, payloads) into partial counts of (label, names, parents, kind).
 
-    ``names`` leads from the top of the object to the field, and ``parents`` gives the kind of
-    each field on the way. A shape's payloads count once per entry, and not at all unless it is a
-    JSON object or, with ``lists``, an array of objects.
+def count_fields(
+    batches: Iterable[pa.RecordBatch], lists: bool, judge: Callable[[Field], Finding | None]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (label, shape) into partial counts of (label, names, kind).
+
+    ``judge`` says under which names and kind a field counts, if at all. A payload counts once per
+    finding, and not at all unless it is a JSON object or, with ``lists``, an array of objects.
     """
     decoder = json.JSONDecoder(parse_constant=_refuse)
+
+    @lru_cache(maxsize=4096)
+    def findings(shape: str | None) -> set[Finding]:
+        return set(map(judge, _fields(decoder, shape, lists))) - {None}
+
     for batch in batches:
+        shapes = pa.table(batch).group_by(["label", "shape"], False).aggregate([([], "count_all")])
         counts = Counter()
-        for label, shape, payloads in zip(*(column.to_pylist() for column in batch.columns)):
-            for field in _fields(decoder, shape, lists):
-                counts[label, field] += payloads
-        rows = [
-            (label, [*map(_printable, (*names, name))], parents, kind, payloads)
-            for (label, ((names, parents), name, kind)), payloads in counts.items()
-        ]
-        if rows:
-            texts = pa.list_(pa.string())
-            types = [batch.schema[0].type, texts, texts, pa.string(), pa.int64()]
+        for label, shape, payloads in zip(*(column.to_pylist() for column in shapes.columns)):
+            for names, kind in findings(shape):
+                counts[label, names, kind] += payloads
+        if counts:
+            columns = [*zip(*counts), list(counts.values())]
+            types = [batch.schema[0].type, pa.list_(pa.string()), pa.string(), pa.int64()]
             yield pa.record_batch(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
-                names=["label", "names", "parents", "kind", "payloads"],
+                [pa.array(column, kind) for column, kind in zip(columns, types)],
+                names=["label", "names", "kind", "payloads"],
             )
 
 
-def _fields(decoder: json.JSONDecoder, shape: str | None, lists: bool) -> set:
+def any_field(field: Field) -> Finding:
+    return field[0], field[2]
+
+
+def drifting_field(field: Field, declared: Mapping[tuple, Mapping[str, list]]) -> Finding | None:
+    """A field's dotted path and kind, if it doesn't fit the declared object that it is in.
+
+    ``declared`` has, for the names and kinds that lead to such an object, its fields' fitting kinds.
+    """
+    names, parents, kind = field
+    members, kind = declared.get((names[:-1], parents)), kind.removeprefix("huge ")
+    if members is None or kind == "null" or kind in members.get(names[-1], ()):
+        return None
+    return (".".join(names),), kind
+
+
+def _fields(decoder: json.JSONDecoder, shape: str | None, lists: bool) -> set[Field]:
     found = set()
     try:
         value = decoder.decode(shape or "")
@@ -64,12 +88,12 @@ def _visit(value: object, route: tuple, found: set) -> None:
             _visit(element, route, found)
     elif isinstance(value, dict):
         for name, inner in value.items():
-            kind = _KINDS[type(inner)]
+            names, kind = (*route[0], _printable(name)), _KINDS[type(inner)]
             if kind in ("object", "array"):
-                _visit(inner, ((*route[0], name), (*route[1], kind)), found)
+                _visit(inner, (names, (*route[1], kind)), found)
             elif kind == "integer" and not -(2**63) <= inner < 2**63:
                 kind = "huge integer"
-            found.add((route, name, kind))
+            found.add((names, route[1], kind))
 
 
 def _printable(name: str) -> str:

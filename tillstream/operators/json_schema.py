@@ -1,11 +1,10 @@
 """What JSON payloads really look like: their schema, and how they drift from a declared one."""
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
@@ -17,9 +16,7 @@ from tillstream.schemas import DOUBLE, INT, LONG, STRING, record
 # Tasks get the helper with their closure, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(json_profile)
 
-# No usable schema is this wide; payloads with more fields use their names as data.
-MAX_SCHEMA_FIELDS = 10_000
-
+_AFTER_ALL_NAMES = "\U0010ffff" * 4
 _SCALARS = {"string": STRING, "bigint": LONG, "double": DOUBLE, "boolean": BooleanType()}
 _FITTING_KINDS = {
     "string": ["string"],
@@ -37,7 +34,18 @@ def field_types(rows: DataFrame, payload: str) -> DataFrame:
     Unlike Spark's own inference, this skips malformed text, treats the empty string as text and
     keeps fields whose objects are empty. A field of mixed kinds is text, with nothing below it.
     """
-    kinds = F.array_remove(F.collect_set("kind"), "null")
+    counts = _field_counts(rows, payload, F.lit(0), True, json_profile.any_field)
+    path = F.array_join("names", ".")
+    fields = (
+        counts.groupBy("names")
+        .agg(F.collect_set("kind").alias("kinds"))
+        .withColumns({"field_path": path, "root": F.substring_index(path, ".", 1)})
+    )
+
+    # A name with a dot in it can give a field the path of a nested one. They then count as one.
+    by_root, kinds = Window.partitionBy("root"), F.col("kinds")
+    same_path = F.collect_list(kinds).over(by_root.orderBy("field_path").rangeBetween(0, 0))
+    fields = fields.withColumn("kinds", F.array_remove(F.flatten(same_path), "null"))
 
     def only(*allowed: str) -> Column:
         return (F.size(kinds) > 0) & F.forall(kinds, lambda kind: kind.isin(*allowed))
@@ -50,23 +58,23 @@ def field_types(rows: DataFrame, payload: str) -> DataFrame:
         .when(only("array"), "array")
         .otherwise("string")
     )
-    counts = _field_counts(rows, payload, F.lit(0), lists=True)
-    fields = counts.groupBy("names").agg(field_type.alias("field_type"))
-    texts = fields.where("field_type = 'string'").select(F.col("names").alias("text"))
-    below_text = (
-        (F.col("names")[0] == F.col("text")[0])
-        & (F.size("names") > F.size("text"))
-        & (F.slice("names", 1, F.size("text")) == F.col("text"))
+    # In the order of their names, the fields below another come right after it.
+    text_ends = F.when(F.col("field_type") == "string", F.array_append("names", _AFTER_ALL_NAMES))
+    earlier = by_root.orderBy("names").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        fields.withColumn("field_type", field_type)
+        .withColumn("hidden_up_to", F.max(text_ends).over(earlier))
+        .where("hidden_up_to IS NULL OR hidden_up_to < names")
+        .groupBy("root", "field_path", "field_type")
+        .agg(F.collect_list("names").alias("routes"))
+        .drop("root")
     )
-    listed = fields.join(texts, below_text, "left_anti")
-    return listed.select(F.array_join("names", ".").alias("field_path"), "field_type", "names")
 
 
-def as_schema(types: DataFrame) -> StructType:
-    """The rows of ``field_types`` as a schema, with fields in alphabetical order."""
-    rows = types.select("names", "field_type").limit(MAX_SCHEMA_FIELDS + 1).collect()
-    if len(rows) > MAX_SCHEMA_FIELDS:
-        raise ValueError(f"the payloads have more than {MAX_SCHEMA_FIELDS} different fields")
+def as_schema(types: DataFrame, columns: Collection[str]) -> StructType:
+    """The top-level ``columns`` among the rows of ``field_types``, in alphabetical order."""
+    fields = types.select(F.explode("routes").alias("names"), "field_type")
+    rows = fields.where(F.col("names")[0].isin(list(columns))).collect()
     children: dict[tuple[str, ...], dict[str, str]] = {}
     for names, field_type in sorted(rows):
         children.setdefault(tuple(names[:-1]), {})[names[-1]] = field_type
@@ -98,50 +106,38 @@ def pinned(inferred: DataType | None, declared: DataType) -> DataType:
 
 def drift(records: DataFrame, declared: StructType) -> DataFrame:
     """Per day, the records with a field that is undeclared or of a kind that doesn't fit."""
-    expected = list(_declared_fields(declared, [], []))
-    place = F.concat("names", "parents")
-    container = F.concat(F.slice("names", 1, F.size("parents")), "parents")
-    containers = {(*names[:-1], *parents) for names, parents, _ in expected}
-    places = [(*names, *parents) for names, parents, _ in expected]
-    fitting = [(*names, *parents, kind) for names, parents, kinds in expected for kind in kinds]
-
-    counts = _field_counts(records, "msg_value", utc_date("appended_at"), lists=False)
-    seen = counts.replace("huge integer", "integer", "kind").where("kind != 'null'")
-    fits = _among(F.array_append(place, F.col("kind")), fitting)
+    objects = dict(_declared_objects(declared, (), ()))
+    paths = [".".join((*names, name)) for (names, _), fields in objects.items() for name in fields]
+    judge = partial(json_profile.drifting_field, declared=objects)
+    path = F.col("names")[0]
     return (
-        seen.where(_among(container, containers) & ~fits)
+        _field_counts(records, "msg_value", utc_date("appended_at"), False, judge)
         .groupBy(
             F.col("label").alias("arrival_date"),
-            F.array_join("names", ".").alias("field_path"),
+            path.alias("field_path"),
             F.col("kind").alias("json_kind"),
+            path.isin(paths).alias("declared"),
         )
-        .agg(F.bool_or(_among(place, places)).alias("declared"), F.sum("payloads").alias("records"))
+        .agg(F.sum("payloads").alias("records"))
     )
 
 
-def _field_counts(rows: DataFrame, payload: str, label: Column, lists: bool) -> DataFrame:
-    """Spark counts the payloads of each shape, so Python takes only distinct shapes apart."""
-    shapes = rows.groupBy(label.alias("label"), json_shape(F.col(payload)).alias("shape")).count()
-    counts = record(
-        label=shapes.schema["label"].dataType,
-        names=ArrayType(STRING),
-        parents=ArrayType(STRING),
-        kind=STRING,
-        payloads=LONG,
-    )
-    return shapes.mapInArrow(partial(json_profile.count_fields, lists=lists), counts)
+def _field_counts(
+    rows: DataFrame, payload: str, label: Column, lists: bool, judge: Callable
+) -> DataFrame:
+    """Spark reduces each payload to its shape, so Python takes only distinct shapes apart."""
+    shapes = rows.select(label.alias("label"), json_shape(F.col(payload)).alias("shape"))
+    label_type = shapes.schema["label"].dataType
+    counts = record(label=label_type, names=ArrayType(STRING), kind=STRING, payloads=LONG)
+    return shapes.mapInArrow(partial(json_profile.count_fields, lists=lists, judge=judge), counts)
 
 
-def _declared_fields(schema: StructType, names: list[str], parents: list[str]) -> Iterator[tuple]:
-    """The names, parents' kinds and fitting kinds of every field in ``schema``, at any depth."""
+def _declared_objects(schema: StructType, names: tuple, parents: tuple) -> Iterator[tuple]:
+    """For the names and kinds that lead to each object in ``schema``, its fields' fitting kinds."""
+    fitting = {field.name: _FITTING_KINDS[field.dataType.typeName()] for field in schema}
+    yield (names, parents), fitting
     for field in schema:
-        kinds = _FITTING_KINDS[field.dataType.typeName()]
-        yield [*names, field.name], parents, kinds
         inner = getattr(field.dataType, "elementType", field.dataType)
         if isinstance(inner, StructType):
-            yield from _declared_fields(inner, [*names, field.name], [*parents, *kinds])
-
-
-def _among(texts: Column, choices: Iterable[Sequence[str]]) -> Column:
-    spelled = [json.dumps(choice, ensure_ascii=False, separators=(",", ":")) for choice in choices]
-    return F.to_json(texts).isin(sorted(spelled))
+            route = (*names, field.name), (*parents, *fitting[field.name])
+            yield from _declared_objects(inner, *route)

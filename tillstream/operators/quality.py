@@ -1,16 +1,18 @@
 """Checks on what the feeds deliver: single payloads, whole files, and the topics' logs."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
+from tillstream.functions.binding import once
 from tillstream.functions.clock import DAY, event_time, is_timely, micros
+from tillstream.functions.json_codec import parse_object
 from tillstream.operators.decode import decode_invoice, decode_json, readable
 from tillstream.operators.flatten import line_items
-from tillstream.schemas import STRING, record
+from tillstream.schemas import DOUBLE, STRING, record
 from tillstream.sources.topics import POSITION
 
 # Each tax as a share of an invoice's total.
@@ -39,20 +41,18 @@ def repair_drift(records: DataFrame) -> DataFrame:
 
     ``outcome`` is 'lost' if a value could not be recovered, else 'repaired' or 'unchanged'.
     """
-    loose = record(InvoiceNumber=STRING, TotalAmount=VariantType(), NumberOfItems=VariantType())
-    sent = readable(decode_json(records, loose)).select(
-        *POSITION,
-        "InvoiceNumber",
-        *_as_sent("TotalAmount", "total"),
-        *_as_sent("NumberOfItems", "count"),
-    )
-    total_is_text, count = F.col("total_kind") == "STRING", F.col("count").try_cast("double")
-    spells_number = total_is_text & F.col("total").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")
-    total = F.when(_is_number("total_kind") | spells_number, F.col("total").try_cast("double"))
-    items = F.when(_is_number("count_kind") & (count == F.rint(count)), count.try_cast("int"))
-
-    lost = (F.isnotnull("total") & total.isNull()) | (F.isnotnull("count") & items.isNull())
-    repaired = total_is_text | (items.isNotNull() & (F.col("count_kind") != "BIGINT"))
+    texts = record(InvoiceNumber=STRING, TotalAmount=STRING, NumberOfItems=STRING)
+    numbers = parse_object(F.col("msg_value"), record(TotalAmount=DOUBLE, NumberOfItems=DOUBLE))
+    sent = readable(decode_json(records, texts)).select("*", once(numbers).alias("numbers"))
+    total_text, count_text = F.col("TotalAmount"), F.col("NumberOfItems")
+
+    spelled = F.when(total_text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), total_text.try_cast("double"))
+    total = F.coalesce("numbers.TotalAmount", F.when(F.abs(spelled) < math.inf, spelled))
+    items = F.when(_is_whole(count_text), F.col("numbers.NumberOfItems").try_cast("int"))
+
+    lost = (total_text.isNotNull() & total.isNull()) | (count_text.isNotNull() & items.isNull())
+    total_is_text = total.isNotNull() & F.isnull("numbers.TotalAmount")
+    repaired = total_is_text | count_text.rlike("[.eE]")
     outcome = F.when(lost, "lost").when(repaired, "repaired").otherwise("unchanged")
     return sent.select(
         *POSITION,
@@ -178,13 +178,11 @@ def _merge_ranges(ranges: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _as_sent(field: str, name: str) -> list[Column]:
-    """A variant field's text, null for JSON's null, and the name of its type."""
-    return [
-        F.col(field).try_cast("string").alias(name),
-        F.schema_of_variant(field).alias(f"{name}_kind"),
-    ]
-
-
-def _is_number(kind: str) -> Column:
-    return F.col(kind).isin("BIGINT", "DOUBLE") | F.col(kind).startswith("DECIMAL")
+def _is_whole(number: Column) -> Column:
+    """Whether the text of a JSON number has a whole value, which a double cannot always tell."""
+    whole, fraction, exponent = (
+        F.regexp_extract(number, r"\A-?([0-9]+)\.?([0-9]*)[eE]?([-+]?[0-9]*)\z", group)
+        for group in (1, 2, 3)
+    )
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    return (digits == 0) | (digits - F.length(whole) <= F.zeroifnull(exponent.try_cast("double")))
