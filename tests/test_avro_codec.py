@@ -2,11 +2,16 @@
 
 import json
 import random
+from datetime import UTC, date, datetime
+from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.avro_by_hand import avro_item, varint
 from tests.support import column_of
+from tillstream.functions import avro_codec
 from tillstream.functions.avro_codec import AvroSchema, from_avro, to_avro
 from tillstream.schemas import FLAT_ITEM
 
@@ -81,3 +86,49 @@ def test_a_reader_that_cannot_read_every_record_is_refused(folder, field, compla
     (folder / "reader.avsc").write_text(schema_text(field))
     with pytest.raises(ValueError, match=complaint):
         decoded(folder.spark, [], reader=AvroSchema.load(folder / "reader.avsc"))
+
+
+def test_logical_types_are_written_as_by_hand_and_read_back(spark):
+    schema = AvroSchema.bundled("payment")
+    amounts = {"0": "00", "1.27": "7f", "1.28": "0080", "-1.28": "80", "-1.29": "ff7f"}
+    amounts |= {"999999999999.99": "5af3107a3fff"}
+    fixed = (1, b"", datetime(1969, 12, 31, 23, 59, 59, 999999, UTC), date(1970, 1, 3))
+    rows = [(*fixed, Decimal(amount), amount > "1") for amount in amounts] + [(None,) * 6]
+    by_hand = [
+        bytes.fromhex(f"0002 0000 0001 0004 00{len(octets):02x}{octets} 00{amount > '1':02x}")
+        for amount, octets in amounts.items()
+    ] + [b"\x02" * 6]
+
+    written = spark.createDataFrame(rows, schema.names).coalesce(1).select(to_avro(schema))
+    assert written.toArrow().column(0).to_pylist() == by_hand
+    assert [tuple(row.values()) for row in decoded(spark, by_hand, schema)] == rows
+
+
+def test_an_impossible_boolean_or_decimal_breaks_its_value(spark):
+    tails = ["02 0002", "0000 02", "000c 5af3107a4000 02", "0022" + "00" * 17 + "02", "0004 01"]
+    values = [bytes.fromhex("02020202" + tail) for tail in tails]
+    assert decoded(spark, values, AvroSchema.bundled("payment")) == [None] * len(tails)
+
+
+def test_sparks_own_module_gets_the_work_where_it_is_loaded(spark):
+    # The module is not installed here, so stand-ins take the place of its two functions.
+    schema = AvroSchema.bundled("payment")
+    with (
+        patch.object(avro_codec, "has_spark_avro", return_value=True),
+        patch.object(avro_codec, "spark_avro") as module,
+    ):
+        module.from_avro.side_effect = lambda value, *_: F.struct(
+            F.lit(None).cast("long").alias("payment_id"),
+            F.when(F.length(value) > 0, True).alias("is_whole_record"),
+        )
+        read = decoded(spark, [b"\x02", b""], schema, schema.only(["payment_id"]))
+        assert to_avro(schema) is module.to_avro.return_value
+    assert read == [{"payment_id": None}, None]
+
+    _, writer, options = module.from_avro.call_args.args
+    assert AvroSchema.parse(writer) == AvroSchema.parse(module.to_avro.call_args.args[1]) == schema
+    avro = spark._jvm.org.apache.avro
+    schemas = [avro.Schema.Parser().parse(text) for text in (writer, options["avroSchema"])]
+    decoder = avro.io.DecoderFactory.get().binaryDecoder(b"\x02" * 6, None)
+    resolved = avro.generic.GenericDatumReader(*schemas).read(None, decoder).toString()
+    assert json.loads(resolved) == {"payment_id": None, "is_whole_record": True}

@@ -5,13 +5,15 @@ runs per record. This module runs inside tasks and therefore imports nothing fro
 """
 
 from collections.abc import Collection, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_FIXED_WIDTH = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_FIXED_WIDTH = {"float": np.dtype("<f4"), "double": np.dtype("<f8"), "boolean": np.dtype("u1")}
+_DECIMAL_BYTES = 16
 
 
 class Field(NamedTuple):
@@ -20,12 +22,15 @@ class Field(NamedTuple):
     name: str
     kind: str
     null_branch: int | None
+    precision: int = 0
+    scale: int = 0
 
 
 def decode(values: pa.Array, fields: Sequence[Field], wanted: Collection[str]) -> pa.StructArray:
     """The wanted fields of each value; null where no whole record can be read from its start.
 
-    Strings come back as bytes, since a damaged one need not be valid UTF-8.
+    Strings come back as bytes, since a damaged one need not be valid UTF-8. Dates and timestamps
+    come back as the numbers that stand for them.
     """
     cursor = _Cursor(values)
     columns = {}
@@ -35,7 +40,12 @@ def decode(values: pa.Array, fields: Sequence[Field], wanted: Collection[str]) -
             branch = cursor.integers(present, bits=32)
             cursor.intact &= (branch == 0) | (branch == 1)
             present = cursor.intact & (branch != field.null_branch)
-        if field.kind == "string":
+        if field.kind == "decimal":
+            numbers = cursor.decimals(present, field.precision, field.scale)
+            if field.name in wanted:
+                columns[field.name] = numbers
+            continue
+        if field.kind in ("string", "bytes"):
             sizes = cursor.integers(present, bits=64)
             starts = cursor.skip(sizes)
             if field.name in wanted:
@@ -43,10 +53,13 @@ def decode(values: pa.Array, fields: Sequence[Field], wanted: Collection[str]) -
             continue
         if field.kind in _FIXED_WIDTH:
             numbers = cursor.fixed(present, _FIXED_WIDTH[field.kind])
-        elif field.kind == "int":
+        elif field.kind in ("int", "date"):
             numbers = cursor.integers(present, bits=32).astype(np.int32)
         else:
             numbers = cursor.integers(present, bits=64)
+        if field.kind == "boolean":
+            cursor.intact &= numbers <= 1
+            numbers = numbers == 1
         if field.name in wanted:
             columns[field.name] = pa.array(numbers, mask=~present)
     broken = pa.array(~cursor.intact)
@@ -63,7 +76,11 @@ def encode(records: pa.StructArray, fields: Sequence[Field]) -> pa.Array:
             pieces.append(_varints(branch, np.zeros_like(missing)))
         elif missing.any():
             raise ValueError(f"field {field.name} may not be null")
-        if field.kind == "string":
+        if field.kind == "decimal":
+            column = _fewest_bytes(column, missing)
+        elif field.kind == "boolean":
+            column = column.cast(pa.uint8())
+        if field.kind in ("string", "bytes", "decimal"):
             content = column.cast(pa.binary()).fill_null(b"")
             pieces += [_varints(pc.binary_length(content).to_numpy(), missing), content]
         elif field.kind in _FIXED_WIDTH:
@@ -117,6 +134,25 @@ class _Cursor:
         numbers[rows] = self.octets[positions].view(layout).ravel()
         return numbers
 
+    def decimals(self, present: np.ndarray, precision: int, scale: int) -> pa.Array:
+        """Read big-endian two's complement numbers; one with too many digits breaks its value."""
+        sizes = self.integers(present, bits=64)
+        starts = self.skip(sizes)
+        self.intact &= ~present | ((sizes > 0) & (sizes <= _DECIMAL_BYTES))
+        rows = present & self.intact
+        starts, sizes, place = starts[rows, None], sizes[rows, None], np.arange(_DECIMAL_BYTES)
+        read = self.octets[starts + np.maximum(sizes - 1 - place, 0)]
+        octets = np.zeros((len(rows), _DECIMAL_BYTES), np.uint8)
+        octets[rows] = np.where(place < sizes, read, (read >> 7) * 0xFF)
+
+        def as_array(kind: pa.DataType) -> pa.Array:
+            return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(octets)])
+
+        unscaled, most = as_array(pa.decimal128(38, 0)), 10**precision - 1
+        too_long = pc.or_(pc.greater(unscaled, Decimal(most)), pc.less(unscaled, Decimal(-most)))
+        self.intact &= ~too_long.to_numpy(zero_copy_only=False)
+        return pc.if_else(rows & self.intact, as_array(pa.decimal128(precision, scale)), None)
+
     def slices(self, starts: np.ndarray, present: np.ndarray) -> pa.Array:
         """The bytes from ``starts`` to the read position."""
         # Seen as an array, the content alternates between a wanted slice and the gap after it.
@@ -127,6 +163,17 @@ class _Cursor:
         return alternating.take(picks).cast(pa.binary())
 
 
+def _fewest_bytes(decimals: pa.Array, missing: np.ndarray) -> pa.Array:
+    """Unscaled values in big-endian two's complement, without leading bytes that repeat the sign."""
+    stored = np.frombuffer(decimals.buffers()[1], np.uint8)[decimals.offset * _DECIMAL_BYTES :]
+    octets = stored[: len(decimals) * _DECIMAL_BYTES].reshape(-1, _DECIMAL_BYTES)
+    place = np.arange(_DECIMAL_BYTES)
+    is_needed = octets[:, 1:] != (octets[:, :-1] >> 7) * 0xFF
+    last = (is_needed * place[1:]).max(axis=1, keepdims=True)
+    backwards = np.take_along_axis(octets, np.maximum(last - place, 0), axis=1)
+    return _packed(backwards, ~missing * (last[:, 0] + 1))
+
+
 def _varints(numbers: np.ndarray, missing: np.ndarray) -> pa.Array:
     numbers = numbers.astype(np.int64)
     zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)

@@ -1,4 +1,4 @@
-"""Avro values of flat records, without the optional ``spark-avro`` module."""
+"""Avro values of flat records: by Spark's ``spark-avro`` module if it is loaded, else by Arrow."""
 
 from __future__ import annotations
 
@@ -9,25 +9,47 @@ from importlib import resources
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, FloatType
+from pyspark.sql.avro import functions as spark_avro
+from pyspark.sql.types import BinaryType, BooleanType, DataType, DecimalType, FloatType
 
 from tillstream.functions import avro_binary
 from tillstream.functions.avro_binary import Field
+from tillstream.functions.binding import bind
 from tillstream.schemas import DOUBLE, INT, LONG, STRING, record
 from tillstream.storage.files import SharedPath
 
 # Tasks get the helper with their closure, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(avro_binary)
 
-_SPARK_TYPES = {"string": STRING, "int": INT, "long": LONG, "float": FloatType(), "double": DOUBLE}
+_PLAIN_TYPES = {
+    "string": STRING,
+    "bytes": BinaryType(),
+    "boolean": BooleanType(),
+    "int": INT,
+    "long": LONG,
+    "float": FloatType(),
+    "double": DOUBLE,
+}
+# The plain type that carries each logical type.
+_CARRIERS = {"date": "int", "timestamp-millis": "long", "timestamp-micros": "long", "decimal": "bytes"}
+# From an instant or date to its number, and back.
+_CLOCKS = {
+    "date": (F.unix_date, F.date_from_unix_date),
+    "timestamp-millis": (F.unix_millis, lambda n: F.timestamp_micros(F.try_multiply(n, F.lit(1000)))),
+    "timestamp-micros": (F.unix_micros, F.timestamp_micros),
+}
 _WIDENING = ["int", "long", "float", "double"]
+_WHOLE = Field("is_whole_record", "boolean", None)
 
 
 @dataclass(frozen=True)
 class AvroSchema:
-    """A record of strings and numbers, each either plain or in a union with null."""
+    """A flat record, each field either plain or in a union with null.
+
+    Fields are strings, bytes, booleans, numbers, dates, timestamps or decimals on bytes.
+    """
 
     fields: tuple[Field, ...]
     defaults: dict[str, object]
@@ -59,6 +81,18 @@ class AvroSchema:
         by_name = {field.name: field for field in self.fields}
         return AvroSchema(tuple(by_name[name] for name in names), self.defaults)
 
+    def to_json(self) -> str:
+        fields = [{"name": field.name, "type": _spec(field)} for field in self.fields]
+        for field in fields:
+            if field["name"] in self.defaults:
+                field["default"] = self.defaults[field["name"]]
+        return json.dumps({"type": "record", "name": "Record", "fields": fields})
+
+
+def has_spark_avro() -> bool:
+    classes = getattr(SparkSession.active()._jvm, "org.apache.spark.util.Utils")
+    return classes.classIsLoadable("org.apache.spark.sql.avro.AvroDataToCatalyst")
+
 
 def from_avro(payload: Column, writer: AvroSchema, reader: AvroSchema | None = None) -> Column:
     """The payload as a struct of the reader's fields; null if it holds no whole record.
@@ -71,9 +105,16 @@ def from_avro(payload: Column, writer: AvroSchema, reader: AvroSchema | None = N
     for field in reader.fields:
         _check_readable(field, written.get(field.name), reader)
 
+    if has_spark_avro():
+        # Spark gives a record of nulls for a broken value, so a whole one gets a field to show it.
+        marked = AvroSchema((*reader.fields, _WHOLE), reader.defaults | {_WHOLE.name: True})
+        options = {"mode": "PERMISSIVE", "avroSchema": marked.to_json()}
+        raw = spark_avro.from_avro(payload, writer.to_json(), options)
+        return bind(raw, lambda read: F.when(read[_WHOLE.name], read.dropFields(_WHOLE.name)))
+
     fields = writer.fields
     shared = [field for field in fields if field.name in reader.names] or fields[:1]
-    raw_types = {f.name: (_SPARK_TYPES | {"string": BinaryType()})[f.kind] for f in shared}
+    raw_types = {f.name: BinaryType() if f.kind == "string" else _carried_as(f) for f in shared}
 
     @F.arrow_udf(record(**raw_types))
     def decode_avro(values: pa.Array) -> pa.Array:
@@ -82,8 +123,10 @@ def from_avro(payload: Column, writer: AvroSchema, reader: AvroSchema | None = N
     raw = decode_avro(payload)
 
     def resolved(field: Field) -> Column:
-        value = raw[field.name] if field.name in written else F.lit(reader.defaults[field.name])
-        value = value.cast(_SPARK_TYPES[field.kind])
+        value = raw[field.name] if field.name in written else _default(field, reader)
+        value = value.cast(_carried_as(field))
+        if field.kind in _CLOCKS:
+            value = _CLOCKS[field.kind][1](value)
         return (F.make_valid_utf8(value) if field.kind == "string" else value).alias(field.name)
 
     return F.when(raw.isNotNull(), F.struct(*map(resolved, reader.fields)))
@@ -93,12 +136,19 @@ def to_avro(schema: AvroSchema) -> Column:
     """The row's columns that ``schema`` names, as one binary record without header."""
     fields = schema.fields
 
+    def carried(field: Field) -> Column:
+        value = _CLOCKS[field.kind][0](field.name) if field.kind in _CLOCKS else F.col(field.name)
+        return value.cast(_carried_as(field)).alias(field.name)
+
+    row = F.struct(*map(carried, fields))
+    if has_spark_avro():
+        return spark_avro.to_avro(row, schema.to_json())
+
     @F.arrow_udf(BinaryType())
     def encode_avro(records: pa.Array) -> pa.Array:
         return avro_binary.encode(records, fields)
 
-    typed = [F.col(f.name).cast(_SPARK_TYPES[f.kind]).alias(f.name) for f in fields]
-    return encode_avro(F.struct(*typed))
+    return encode_avro(row)
 
 
 def _parse_field(name: str, spec: object) -> Field:
@@ -106,9 +156,37 @@ def _parse_field(name: str, spec: object) -> Field:
     if isinstance(spec, list) and len(spec) == 2 and "null" in spec:
         null_branch = spec.index("null")
         kind = spec[1 - null_branch]
-    if not isinstance(kind, str) or kind not in _SPARK_TYPES:
+    details = kind if isinstance(kind, dict) else {"type": kind}
+    plain, logical = str(details.get("type")), details.get("logicalType")
+    if plain not in _PLAIN_TYPES or details.get("precision", 0) > 38:
         raise ValueError(f"field {name} has the unsupported Avro type {spec}")
-    return Field(name, kind, null_branch)
+    # Avro asks that a logical type which a reader doesn't know be read as its plain type.
+    kind = logical if _CARRIERS.get(logical) == plain else plain
+    return Field(name, kind, null_branch, details.get("precision", 0), details.get("scale", 0))
+
+
+def _spec(field: Field) -> object:
+    spec = field.kind
+    if field.kind in _CARRIERS:
+        digits = {"precision": field.precision, "scale": field.scale} if field.precision else {}
+        spec = {"type": _CARRIERS[field.kind], "logicalType": field.kind} | digits
+    return {None: spec, 0: ["null", spec], 1: [spec, "null"]}[field.null_branch]
+
+
+def _carried_as(field: Field) -> DataType:
+    if field.kind == "decimal":
+        return DecimalType(field.precision, field.scale)
+    return _PLAIN_TYPES[_CARRIERS.get(field.kind, field.kind)]
+
+
+def _default(field: Field, reader: AvroSchema) -> Column:
+    """A schema spells bytes, and so decimals, as text with one character per byte."""
+    value = reader.defaults[field.name]
+    if value is not None and field.kind in ("bytes", "decimal"):
+        value = value.encode("latin-1")
+        if field.kind == "decimal":
+            value = f"{int.from_bytes(value, signed=True)}E-{field.scale}"
+    return F.lit(value)
 
 
 def _check_readable(field: Field, written: Field | None, reader: AvroSchema) -> None:
@@ -119,5 +197,7 @@ def _check_readable(field: Field, written: Field | None, reader: AvroSchema) ->
     wider = _WIDENING[_WIDENING.index(written.kind) :] if written.kind in _WIDENING else []
     if field.kind != written.kind and field.kind not in wider:
         raise ValueError(f"field {field.name} cannot change from {written.kind} to {field.kind}")
+    if (field.precision, field.scale) != (written.precision, written.scale):
+        raise ValueError(f"field {field.name} cannot change its precision or scale")
     if written.null_branch is not None and field.null_branch is None:
         raise ValueError(f"field {field.name} may be null, which the reader does not allow")
