@@ -144,7 +144,7 @@ def test_without_a_weekend_the_forecast_is_the_daily_mean(spark):
     assert rows_of(forecast, "expected_invoices") == [(0.75,)] * 7
 
 
-def test_tiled_suggestions_equal_a_ranking_of_everything(invoices, workspace):
+def test_tiled_and_popular_suggestions_equal_a_ranking_of_everything(invoices, workspace):
     history = workspace.stage(recommendations.purchases(invoices))
     owned = set(rows_of(history))
     buyers = Counter(code for _, code in owned)
@@ -152,8 +152,19 @@ def test_tiled_suggestions_equal_a_ranking_of_everything(invoices, workspace):
     for card in {card for card, _ in owned}:
         new = [code for code in ranking if (card, code) not in owned][:5]
         expected += [(card, place, code, float(buyers[code])) for place, code in enumerate(new, 1)]
-    tastes = recommendations.popular_tastes(history)
-    assert_same(recommendations.suggestions(history, *tastes, tile=5), expected)
+    cards = history.selectExpr("customer_card_no", "array(1D) AS features").distinct()
+    items = history.groupBy("item_code").count().selectExpr("item_code", "array(1D * count) features")
+    assert_same(recommendations.suggestions(history, cards, items, tile=5), expected)
+    assert_same(recommendations.popular_suggestions(history, workspace), expected)
+
+
+def test_cards_whose_hashes_collide_learn_their_own_tastes(spark, workspace):
+    cards = spark.range(300_000).selectExpr("string(id) AS card", "hash(string(id)) AS hash")
+    twins = cards.groupBy("hash").agg({"card": "collect_list"}).toDF("hash", "cards")
+    first, second = twins.where("size(cards) = 2").first().cards
+    history = spark.createDataFrame([(first, "a"), (second, "b")], recommendations.PURCHASE)
+    tastes = dict(rows_of(recommendations.learned_tastes(history, workspace, rank=2)[0]))
+    assert tastes[first] != tastes[second]
 
 
 def test_cards_are_offered_the_missing_item_of_their_own_circle(spark, tmp_path):

@@ -49,11 +49,12 @@ def recommend_items(invoices: DataFrame, report: SharedPath, workspace: Workspac
     """
     held_out = in_last_week(invoices, "arrived_at")
     history = workspace.stage(recommendations.purchases(invoices.where(~held_out)))
-    baseline = recommendations.popular_tastes(history)
-    tastes = baseline if history.isEmpty() else recommendations.learned_tastes(history)
-    learned = workspace.keep(recommendations.suggestions(history, *tastes))
+    learned = popular = recommendations.popular_suggestions(history, workspace)
+    if not history.isEmpty():
+        tastes = recommendations.learned_tastes(history, workspace)
+        learned = recommendations.suggestions(history, *tastes)
+    learned = workspace.keep(learned)
 
-    popular = recommendations.suggestions(history, *baseline)
     later = recommendations.purchases(invoices.where(held_out))
     hits = recommendations.hits({"model": learned, "popular": popular}, later)
     report.write_json(hits)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import cooccurrence
 from tillstream.operators.flatten import line_items
 from tillstream.operators.ranking import top_per_group
+from tillstream.operators.skew import spread_join
 from tillstream.storage.workspace import Workspace
 
 # Tasks get the helper with their closure, so executors need no copy of this package.
@@ -81,22 +82,28 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of codes in at least ``least`` baskets and at least one basket in ``one_in``.
 
-    This is the Apriori method: sets grow one code at a time, and a basket is only ever asked
-    about a candidate if it holds all but the last code of it.
+    Sets grow one code at a time. For each frequent set that it holds, a basket is cut down to the
+    later codes that are frequent together with that set, and equal remainders are merged.
     """
     total = baskets.count()
     is_frequent = F.col("baskets") >= max(least, math.ceil(total / one_in))
 
-    singles = item_counts(baskets).select(F.array("item_code").alias("item_codes"), "baskets")
+    singles = workspace.stage(item_counts(baskets).where(is_frequent))
+    # At most ``one_in`` times as many codes are frequent as an average basket holds.
+    codes = [code for (code,) in singles.select("item_code").collect()]
+    common = F.filter("items", lambda code: code.isin(codes)).alias("items")
+    baskets = workspace.stage(baskets.select(common))
     pairs = together_counts(baskets).select(F.array("first", "second"), "together")
-    levels = [singles.where(is_frequent)]
-    levels.append(workspace.stage(pairs.toDF(*singles.columns).where(is_frequent)))
+    levels = [singles.select(F.array("item_code").alias("item_codes"), "baskets")]
+    levels.append(workspace.stage(pairs.toDF("item_codes", "baskets").where(is_frequent)))
 
-    starts = baskets.where(F.size("items") > 2).select("items", F.explode("items").alias("code"))
-    holders = _holders(starts.select("items", F.array("code").alias("item_codes")), levels[-1])
+    nothing = F.array().cast("array<string>").alias("item_codes")
+    holders = baskets.where(F.size("items") > 2).select(nothing, "items", F.lit(1).alias("baskets"))
     while not levels[-1].isEmpty():
-        holders = workspace.stage(_holders(holders, _candidates(levels[-1], len(levels))))
-        counted = holders.groupBy("item_codes").agg(F.count("*").alias("baskets"))
+        holders = workspace.stage(_narrowed(holders, levels[-1]))
+        grown = _extended(holders).select("*", F.explode("items").alias("code"))
+        counted = grown.groupBy(F.array_append("item_codes", F.col("code")).alias("item_codes"))
+        counted = counted.agg(F.sum("baskets").alias("baskets"))
         levels.append(workspace.stage(counted.where(is_frequent)))
 
     return reduce(DataFrame.unionByName, levels).select(
@@ -107,21 +114,27 @@ def frequent_sets(
     )
 
 
-def _candidates(frequent: DataFrame, size: int) -> DataFrame:
-    """Sets of ``size`` + 1 codes that stay frequent without their first, last or next to last."""
-    codes = F.col("item_codes")
-    heads = frequent.select(codes, F.slice(codes, 2, size - 1).alias("overlap"))
-    tails = frequent.select(F.slice(codes, 1, size - 1), codes[size - 1]).toDF("overlap", "new")
-    grown = heads.join(tails, "overlap").select(
-        F.array_append(codes, F.col("new")).alias("item_codes"),
-        F.array_append(F.slice(codes, 1, size - 1), F.col("new")).alias("sibling"),
+def _extended(holders: DataFrame) -> DataFrame:
+    """Each set with each of its remaining ``items``, and the items that remain after that one."""
+    steps = holders.select("*", F.posexplode("items").alias("place", "code"))
+    return steps.select(
+        F.array_append("item_codes", F.col("code")).alias("item_codes"),
+        F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+        "baskets",
     )
-    return grown.join(frequent.select(codes.alias("sibling")), "sibling", "left_semi")
 
 
-def _holders(shorter: DataFrame, sets: DataFrame) -> DataFrame:
-    """The baskets that hold each of ``sets``, from those that hold all but its last code."""
+def _narrowed(holders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Extend the sets by one code, and keep the items that make them one of ``frequent``."""
     codes = F.col("item_codes")
-    wanted = sets.select(codes, F.slice(codes, 1, F.size(codes) - 1).alias("prefix"))
-    asked = shorter.withColumnRenamed("item_codes", "prefix").join(wanted, "prefix")
-    return asked.where(F.array_contains("items", F.element_at(codes, -1))).select("items", codes)
+    endings = frequent.groupBy(F.slice(codes, 1, F.size(codes) - 1).alias("item_codes")).agg(
+        F.collect_list(F.element_at(codes, -1)).alias("endings")
+    )
+    longer = _extended(holders).where(F.size("items") > 1)
+    return (
+        spread_join(longer, endings, "item_codes", "items")
+        .withColumn("items", F.filter("items", lambda code: F.array_contains("endings", code)))
+        .where(F.size("items") > 1)
+        .groupBy("item_codes", "items")
+        .agg(F.sum("baskets").alias("baskets"))
+    )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import is_filled
 from tillstream.operators.flatten import line_items
-from tillstream.operators.ranking import top_per_group
+from tillstream.operators.ranking import numbered, top_per_group
+from tillstream.operators.skew import spread_join
+from tillstream.storage.workspace import Workspace
 
 CARD = "customer_card_no"
 PURCHASE = [CARD, "item_code"]
@@ -25,32 +27,39 @@ def purchases(invoices: DataFrame) -> DataFrame:
 
 
 def learned_tastes(
-    history: DataFrame, rank: int = 16, passes: int = 5
+    history: DataFrame, workspace: Workspace, rank: int = 16, passes: int = 5
 ) -> tuple[DataFrame, DataFrame]:
-    """``features`` per card and per item, whose dot product is the card's liking for the item.
+    """``features`` per card and per item, whose dot product is the card's liking for the item."""
+    ids, ratings = {}, history.withColumn("rating", F.lit(1.0))
+    for column, other, role in [(CARD, "item_code", "user"), ("item_code", CARD, "item")]:
+        keys = numbered(history.select(column).distinct(), [column], workspace)
+        ids[role] = workspace.stage(keys.select(column, F.col("row_no").cast("int").alias("id")))
+        numbers, sizes = ids[role].withColumnRenamed("id", role), history.groupBy(column).count()
+        ratings = spread_join(ratings, numbers, column, other, sizes=sizes)
 
-    ALS wants 32-bit ids, so it gets hashes. Cards that collide share a taste, and nothing else.
-    """
-    ratings = history.select(
-        F.hash(CARD).alias("user"), F.hash("item_code").alias("item"), F.lit(1.0).alias("rating")
-    )
     cores = history.sparkSession.sparkContext.defaultParallelism
     blocks = max(history.rdd.getNumPartitions(), cores)
     als = ALS(rank=rank, maxIter=passes, implicitPrefs=True, alpha=2.0, regParam=0.1, seed=7)
     model = als.setNumBlocks(blocks).fit(ratings)
+    cards, items = ids["user"].join(model.userFactors, "id"), ids["item"].join(model.itemFactors, "id")
+    return cards.drop("id"), items.drop("id")
 
-    def named(column: str, factors: DataFrame) -> DataFrame:
-        keys = history.select(column).distinct()
-        return keys.join(factors, F.hash(column) == F.col("id")).select(column, "features")
 
-    return named(CARD, model.userFactors), named("item_code", model.itemFactors)
+def popular_suggestions(history: DataFrame, workspace: Workspace, limit: int = 5) -> DataFrame:
+    """The baseline: the items with the most buyers that each card doesn't have, like ``suggestions``.
 
-
-def popular_tastes(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The baseline in the same form: everybody likes an item as much as it has buyers."""
-    cards = history.select(CARD).distinct().withColumn("features", F.array(F.lit(1.0)))
-    buyers = F.array(F.count("*").cast("double")).alias("features")
-    return cards, history.groupBy("item_code").agg(buyers)
+    A card that owns n items finds them among the first ``limit`` + n of the ranking.
+    """
+    buyers = history.groupBy("item_code").count()
+    ranking = numbered(buyers.withColumn("rarity", -F.col("count")), ["rarity", "item_code"], workspace)
+    ranking = workspace.stage(ranking)
+    owned = spread_join(history, ranking, "item_code", CARD, sizes=ranking)
+    owned = owned.groupBy(CARD).agg(F.collect_list("row_no").alias("owned"))
+    leading = F.sequence(F.lit(0).cast("long"), F.size("owned") + (limit - 1))
+    missing = F.slice(F.array_except(leading, "owned"), 1, limit)
+    picks = workspace.stage(owned.select(CARD, F.posexplode(missing).alias("before", "row_no")))
+    place, score = (F.col("before") + 1).alias("place"), F.col("count").cast("double").alias("score")
+    return spread_join(picks, ranking, "row_no", CARD).select(CARD, place, "item_code", score)
 
 
 def suggestions(
