@@ -130,10 +130,10 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def ask(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over a folder of feeds."""
+    """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

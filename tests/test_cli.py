@@ -115,6 +115,36 @@ def test_words_of_text_files_are_counted_across_runs_and_shown(folder, capsys):
     assert "|   a|    3|" in capsys.readouterr().out
 
 
+def test_the_console_shows_all_counts_after_each_batch(spark, folder):
+    ((folder / "text").mkdirs() / "lines").write_text("b a b\n")
+    java, printed = spark._jvm.java, spark._jvm.java.io.ByteArrayOutputStream()
+    # The query prints from a thread of the JVM, which takes over this thread's console.
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    usual = console.out()
+    console.setOutDirect(java.io.PrintStream(printed, True))
+    try:
+        paths = {"source": folder / "text", "checkpoint": folder / "state"}
+        assert command("word-count", output="console", **paths, **ONCE) == 0
+    finally:
+        console.setOutDirect(usual)
+    lines = printed.toString().replace(" ", "").splitlines()
+    assert {"Batch:0", "|word|count|", "|a|1|", "|b|2|"} <= set(lines)
+
+
+def test_any_topic_command_can_begin_at_the_end_of_its_topic(folder, invoice_topic):
+    paths = {"source": invoice_topic, "output": folder / "items", "checkpoint": folder / "state"}
+    assert command("flatten-topic", start="latest", **paths, **ONCE) == 0
+    command("publish-invoices", source=folder / "stored/invoices", output=invoice_topic)
+    assert command("flatten-topic", start="latest", **paths, **ONCE) == 0
+    assert read_output(paths["output"]).count() == 2
+
+
+def test_the_continuous_trigger_is_refused_for_a_source_of_files(folder, invoice_topic):
+    paths = {"source": invoice_topic, "output": "console", "checkpoint": folder / "state"}
+    with pytest.raises(Exception, match="(?i)continuous"):
+        command("notify", trigger="continuous", **paths)
+
+
 def test_input_out_of_arrival_order_is_warned_of(folder, caplog):
     invoices = Inbox(folder, "invoices")
     paths = {"source": invoices.path, "output": folder / "sales", "checkpoint": folder / "state"}

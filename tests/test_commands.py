@@ -12,7 +12,11 @@ from tillstream.storage.tables import read_output
 # Commands on one line share a folder. "option=name" is a feed, a setting if it is a number or
 # "earliest", or else a path in that folder; a bare "option" stands for "option=option".
 SCRIPTS = """
-flatten-files source=landing output files-per-batch=9; infer-schema source=landing schema=s.json
+flatten-files source=landing output files-per-batch=9; infer-schema source=landing schema
+serve-landing source=landing output files-per-batch=9; publish-payments source=payments output=avro
+flatten-watched source=invoice_topic output log ends=invoice_topic
+flatten-daily source=invoice_topic output; compact-items table=output rows-per-file=50
+publish-invoices source=invoices output=in; rekey source=in output partitions=3 start=earliest
 file-ledger source=landing output rejects; word-count source=landing output=counts
 flatten-topic source=invoice_topic output; publish-avro source=invoice_topic output=avro
 publish-csv source=invoices output; load-items source=invoices output=items
@@ -25,7 +29,7 @@ notify-and-flatten source=invoice_topic output items
 notify-and-flatten-shared source=invoice_topic output items
 rewards source=item_topic output; milestones source=item_topic output=milestones
 reward-chain source=invoice_topic items output
-rewards-deduplicated source=invoice_topic totals output
+rewards-deduplicated source=invoice_topic output
 upsert-balances source=reward_topic output rejects; read-balances source=output
 open-period source=reward_topic output; merge-balances source=item_topic output
 expire-balances source=item_topic output
@@ -51,7 +55,7 @@ daily-words source=text_lines output; read-trends source=output
 frequent-words source=text_lines output
 train-segments source=invoices model=m.json; assign-segments source=invoices model=m.json
 train-propensity source=invoices model=m.json; score-propensity source=invoices model=m.json
-recommend source=invoices report=hits.json; load-test source=invoice_topic rates=1000
+recommend source=invoices report=hits.json; load-test source=invoice_topic rates=1000 seconds=1
 """.strip().splitlines()
 
 

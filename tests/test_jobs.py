@@ -5,26 +5,53 @@ Each ``finish`` is a separate run from the same checkpoint. All invoices are mad
 
 import json
 import os
+import time
+from collections import Counter
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.avro_by_hand import avro_item
-from tests.support import Inbox, at, feed_frame, finish, invoice, message, rows_of, state_rows
+from tests.support import (
+    Inbox,
+    at,
+    feed_frame,
+    finish,
+    invoice,
+    message,
+    millis,
+    rows_of,
+    state_rows,
+)
 from tillstream.functions.avro_codec import AvroSchema
-from tillstream.jobs import alerts, flatten, intake, payments, rewards, sales, versions
-from tillstream.jobs.capacity import load_test
+from tillstream.jobs import (
+    alerts,
+    flatten,
+    intake,
+    payments,
+    rewards,
+    sales,
+    summaries,
+    versions,
+    words,
+)
+from tillstream.jobs.capacity import Trial, load_test, search
 from tillstream.operators.corrections import daily_sales
 from tillstream.operators.decode import decode_invoice
 from tillstream.operators.joins import HotKeys
+from tillstream.plans.notifications import continuous_notifications
 from tillstream.schemas import INVOICE
-from tillstream.sources.feeds import read_feed
+from tillstream.sources.feeds import follow_feed, read_feed
 from tillstream.sources.landing import LandingFolder, OwnLandingFolder
 from tillstream.sources.topics import FolderTopic
+from tillstream.storage.files import OwnFolder, SharedPath
 from tillstream.storage.tables import AppendTable, SnapshotTable, read_output
-from tillstream.streaming.drills import failing_after_write
-from tillstream.streaming.sinks import FileSink
+from tillstream.streaming.drills import failing_after_write, unable_to_save
+from tillstream.streaming.runner import Trigger, running
+from tillstream.streaming.sinks import BatchSink, EachBatch, FileSink
 
 SCHEMA = AvroSchema.bundled()
 
@@ -116,7 +143,7 @@ def test_opening_balances_are_loaded_only_once(spark, folder):
 
 
 def test_files_are_taken_one_per_batch_and_somebody_elses_folder_is_left_alone(folder, run):
-    inbox, items = (folder / "inbox").mkdirs(), FileSink(folder / "items", "json")
+    inbox, items = (folder / "inbox").mkdirs(), AppendTable(folder / "items", "json")
 
     def catch_up():
         columns = ["InvoiceNumber", "Undeclared"]
@@ -138,21 +165,178 @@ def test_a_file_leaves_the_runs_own_folder_only_once_it_is_in_the_ledger(spark,
     landing, ledger = OwnLandingFolder(folder), intake.ledger_table(folder / "ledger")
     lines = [("a", invoice_line("1")), ("b", "{}"), ("c", "cut")]
     landing.land(spark.createDataFrame(lines, ["file_name", "line_text"]))
-    at_once = replace(run, settings={"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    (landing.path / "put-here-by-somebody-else").write_text("")
 
     def files_left() -> int:
-        return len(list(Path(str(landing.path)).glob("*/part-*")))
+        return len(list(Path(str(landing.path)).rglob("part-*")))
 
     with failing_after_write(table) as doomed:
-        finish(intake.start_ledger(landing, ledger, doomed, at_once))
+        finish(intake.start_ledger(landing, ledger, doomed, run))
     assert files_left() == 3
-    finish(intake.start_ledger(landing, ledger, table, at_once))
-    # Spark clears a batch's files as the next batch begins.
-    assert files_left() <= 1
+    finish(intake.start_ledger(landing, ledger, table, run))
+    assert files_left() == 0 and (landing.path / "put-here-by-somebody-else").exists()
     assert rows_of(ledger.read(), "file_name", "line_count") == [("a", 1), ("b", 1), ("c", 1)]
     assert rows_of(table.read()) == [("c", "cut")]
 
 
+def test_a_batch_is_not_doubled_if_it_fails_after_its_files_are_gone(spark, folder, table, run):
+    landing, live = OwnLandingFolder(folder), replace(run, trigger=Trigger.back_to_back())
+
+    def land(name: str) -> None:
+        landing.land(spark.createDataFrame([(name, invoice_line(name))], ["file_name", "line_text"]))
+
+    with running(flatten.start_file_flatten(landing, table, live)) as (query,):
+        with unable_to_save(query, run.checkpoint / "file-flatten"):
+            land("1")
+    assert landing.read().isEmpty()
+    land("2")
+    finish(flatten.start_file_flatten(landing, table, run))
+    assert rows_of(table.read(), "InvoiceNumber") == [("1",), ("2",)] and landing.read().isEmpty()
+
+
+def test_the_file_sink_takes_a_failed_batch_once(folder, records, run):
+    items, live = FileSink(folder / "items", "json"), replace(run, trigger=Trigger.back_to_back())
+    checkpoint = run.checkpoint / flatten.TOPIC_FLATTEN
+    with running(flatten.start_topic_flatten(records.stream, items, live)) as (query,):
+        with pytest.raises(RuntimeError, match="no batch"), unable_to_save(query, checkpoint):
+            pass
+        with unable_to_save(query, checkpoint):
+            records.add(message(invoice_line("1")))
+    assert items.read().count() == 1 and not (checkpoint / "commits/0").exists()
+    finish(flatten.start_topic_flatten(records.stream, items, run))
+    assert items.read().count() == 1 and (checkpoint / "commits/0").exists()
+
+
+def test_compaction_rewrites_only_days_that_gained_files_and_changes_no_row(folder, records, run):
+    items = flatten.daily_item_table(folder / "items")
+
+    def load(*days: int | None) -> None:
+        clocks = [None if day is None else millis(at(days=day)) for day in days]
+        records.add(*[message(invoice_line("1", CreatedTime=clock)) for clock in clocks])
+        finish(flatten.start_daily_flatten(records.stream, items, run))
+
+    def files(day: str = "*") -> set[Path]:
+        return set(Path(str(items.path)).glob(f"commit=*/sale_date={day}/*.parquet"))
+
+    for _ in range(2):
+        load(0, 1, None)
+    before, small_files = rows_of(items.read()), files()
+    with patch.object(OwnFolder, "publish_as", side_effect=OSError), pytest.raises(OSError):
+        flatten.compact_items(items)
+    assert (rows_of(items.read()), files()) == (before, small_files)
+    for _ in range(2):
+        flatten.compact_items(items)
+    assert (rows_of(items.read()), len(files()), items.head().number) == (before, 3, 3)
+
+    untouched = files("2025-03-04")
+    load(*[0] * 7)
+    flatten.compact_items(flatten.daily_item_table(items.path), rows_per_file=4)
+    sizes = rows_of(read_output(items.path).selectExpr("input_file_name() f").groupBy("f").count())
+    assert sum(size for _, size in sizes) == 13 and max(size for _, size in sizes) <= 4
+    assert files("2025-03-04") == untouched
+
+
+def test_read_positions_survive_a_restart_and_a_redone_batch_is_logged_once(
+    folder, records, table, run
+):
+    log, live = AppendTable(folder / "log"), replace(run, trigger=Trigger.back_to_back())
+    start = partial(flatten.start_watched_flatten, records.stream, table, log, lambda: {0: 9, 1: 4})
+    with running(start(live)) as (query,):
+        with unable_to_save(query, run.checkpoint / "watched-flatten"):
+            records.add(message(invoice_line("1"), msg_offset=2), message(None, msg_offset=5))
+    records.add(message(None, at(days=1), partition_id=1, msg_offset=4))
+    finish(start(run))
+    assert [row[1:] for row in rows_of(log.read())] == [
+        (0, 2, 2, 5, 5, 4),
+        (1, 0, None, None, None, None),
+        (0, 0, None, None, 5, 4),
+        (1, 1, 4, 4, 4, 0),
+    ]
+    assert table.read().count() == 1
+
+
+def test_a_card_keeps_its_partition_and_its_order_across_a_restart(records, topic, run):
+    for partitions, minutes in [(4, [2, 1]), (7, [4, 3])]:
+        sent = [({"CustomerCardNo": card, "n": n}, at(minutes=n)) for n in minutes for card in "abcde"]
+        records.add(*[message(*record) for record in sent])
+        finish(intake.start_rekey(records.stream, topic, run, partitions))
+    assert len(set(rows_of(topic.read(), "msg_key", "partition_id"))) == 5
+    own = sorted(rows_of(topic.read().where("msg_key = 'a'"), "msg_offset", "msg_value"))
+    assert [json.loads(value)["n"] for _, value in own] == [1, 2, 3, 4]
+
+
+def test_the_rewards_job_moves_once_and_leaves_its_old_checkpoint_usable(folder, records, topic, run):
+    records.add(item("a", 10.0), item("b", 10.0))
+    finish(rewards.start_rewards(records.stream, topic, SCHEMA, run))
+    moved = replace(run, checkpoint=folder / "moved", parallelism=5)
+    for _ in range(2):
+        records.add(item("a", 5.0))
+        (query,) = finish(rewards.start_rewards(records.stream, topic, SCHEMA, moved, run.checkpoint))
+    assert published(topic, "AggregatedRewards") == [("a", 2), ("a", 3), ("a", 4), ("b", 2)]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
+
+    finish(rewards.start_rewards(records.stream, FolderTopic(folder / "other"), SCHEMA, run))
+    for checkpoint in (run.checkpoint, moved.checkpoint):
+        assert rows_of(rewards.held_rewards(checkpoint)) == [("a", 20.0, 4), ("b", 10.0, 2)]
+    with pytest.raises(ValueError, match="in use"):
+        rewards.start_rewards(records.stream, topic, SCHEMA, run, moved.checkpoint)
+
+
+def test_a_resend_after_a_restart_earns_nothing(records, topic, run):
+    bought = {"CustomerType": "PRIME", "CustomerCardNo": "a", "InvoiceLineItems": [{"TotalValue": 9}]}
+    for numbers in ("11", "12"):
+        records.add(*[message(invoice_line(number, **bought)) for number in numbers])
+        finish(rewards.start_deduplicated_rewards(records.stream, topic, run))
+    assert published(topic, "TotalPurchase") == [("a", 9), ("a", 18)]
+
+
+def test_each_feed_of_a_union_resumes_at_its_own_position(folder, table, run):
+    feeds = [Inbox(folder, name) for name in ("invoice_topic", "item_topic", "item_csv_topic")]
+    values = [invoice_line("json"), avro_item(InvoiceNumber="avro"), "csv" + "," * 14]
+    for chosen in ([0, 1], [1, 2]):
+        for feed in chosen:
+            feeds[feed].add(message(values[feed]))
+        finish(flatten.start_item_union(*[feed.stream for feed in feeds], table, SCHEMA, run))
+    assert rows_of(table.read(), "InvoiceNumber") == [("avro",), ("avro",), ("csv",), ("json",)]
+
+
+def test_routes_get_each_record_once_although_one_of_them_fails(folder, records, run):
+    topics = {route: FolderTopic(folder / route) for route in intake.ROUTES}
+    records.add(message({"CustomerType": "PRIME", "DeliveryType": "HOME-DELIVERY"}), message("cut"))
+    with failing_after_write(topics["loyalty"]) as doomed:
+        finish(intake.start_router(records.stream, topics | {"loyalty": doomed}, run))
+    records.add(message({}))
+    finish(intake.start_router(records.stream, topics, run))
+    assert [topic.read().count() for topic in topics.values()] == [1, 1, 1, 1]
+
+
+def test_the_leaderboard_keeps_its_totals_across_a_restart(folder, invoices, run):
+    board = SnapshotTable(folder / "board")
+    for stores in ("aab", "bb"):
+        invoices.add(*[invoice(store_id=store) for store in stores])
+        finish(sales.start_leaderboard(invoices.stream, board, run))
+    assert rows_of(board.read(), "store_id", "place", "share") == [("a", 2, 0.4), ("b", 1, 0.6)]
+
+
+def test_frequent_words_are_remembered_across_a_restart(folder, run):
+    lines, output = Inbox(folder, "text_lines"), SnapshotTable(folder / "words")
+    for text in ("a a b", "a c"):
+        lines.add({"received_at": at(), "line_text": text})
+        finish(words.start_frequent_words(lines.stream, output, run))
+    assert [row[:2] for row in rows_of(output.read())] == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_a_whole_stream_folds_into_one_row_across_a_restart(folder, invoices, run):
+    def product(a, b):
+        return {"total_amount": a["total_amount"].to_numpy() * b["total_amount"].to_numpy()}
+
+    result = SnapshotTable(folder / "product")
+    for amounts in ([2.0, 3.0, 5.0], [], [7.0]):
+        invoices.add(*[invoice(total_amount=amount) for amount in amounts])
+        finish(summaries.start_whole_fold(invoices.stream.select("total_amount"), product, result, run))
+    assert rows_of(result.read()) == [(210.0,)]
+
+
 def test_a_scheduled_load_ends_by_itself_and_files_items_by_day(folder, invoices, run):
     items = flatten.item_table(folder / "items")
     invoices.add(invoice(at(days=1), arrived_at=at(days=9), line_items=[None]))
@@ -205,6 +389,16 @@ def test_a_correction_takes_a_huge_amount_back_without_a_trace(folder, invoices,
     assert totals == [("S1", 1, 0.1), ("S3", 2, None)]
 
 
+@pytest.mark.parametrize("cut", [2, 3])
+def test_corrected_totals_do_not_depend_on_where_batches_are_cut(folder, invoices, run, cut):
+    booked = versions.booked_sales_table(folder / "booked")
+    sold = [invoice(invoice_number=n, total_amount=a) for n, a in zip("aba", (1e30, 2e15, 1.0))]
+    for batch in (sold[:cut], sold[cut:]):
+        invoices.add(*batch)
+        finish(versions.start_corrected_sales(invoices.stream, booked, run))
+    assert rows_of(daily_sales(booked.read()), "revenue") == [(2000000000000001.0,)]
+
+
 def test_a_window_waits_for_the_least_timely_row_and_is_then_forgotten(invoices, table, run):
     arrival = at(hours=2, minutes=15, milliseconds=-1)
     invoices.add(invoice(), invoice(at(hours=2, minutes=20, milliseconds=-1), arrived_at=arrival))
@@ -234,6 +428,23 @@ def test_a_closed_hour_stays_closed_after_a_restart(invoices, table, run):
     assert rows_of(table.read(), "hour_start", "invoice_count") == [(at(), 1), (at(hours=3), 2)]
 
 
+def test_a_backlog_drops_late_rows_and_dates_each_hour_by_the_batch_that_closed_it(
+    spark, invoices, table, run
+):
+    for day, hours in enumerate([(0, 3), (0, 3, 24), (3,)]):
+        invoices.add(*[invoice(at(hours=h), arrived_at=at(days=day, hours=4)) for h in hours])
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    backlog = follow_feed(SharedPath(session, invoices.path), "invoices", maxFilesPerTrigger=1)
+    for age, file in enumerate(sorted(Path(str(invoices.path)).iterdir(), key=lambda f: int(f.stem))):
+        os.utime(file, (1e9 + age, 1e9 + age))
+    finish(sales.start_closed_hours(backlog, table, run))
+    assert rows_of(table.read(), "hour_start", "closed_on", "invoice_count") == [
+        (at(), at().date(), 1),
+        (at(hours=3), at(days=1).date(), 2),
+    ]
+
+
 def test_merging_late_invoices_again_changes_nothing(folder, invoices, table, run):
     totals, aside = sales.live_totals_table(folder / "totals"), AppendTable(folder / "aside")
     invoices.add(invoice(), invoice(arrived_at=at(days=1)), invoice(created_time=None))
@@ -273,11 +484,33 @@ def test_an_invoice_is_reported_unpaid_only_once_payments_have_caught_up(
     invoices.add(sale("1"), sale("2"), sale("3", hours=9))
     finish(payments.start_unmatched_report(invoices.stream, charges.stream, table, run))
     assert table.read().isEmpty()
+    invoices.add(invoice(at(hours=9), payment_method="CASH"), sale("3", hours=9))
     charges.add(payment("1", minutes=15), payment("3", hours=9))
-    finish(payments.start_unmatched_report(invoices.stream, charges.stream, table, run))
+    (query,) = finish(payments.start_unmatched_report(invoices.stream, charges.stream, table, run))
     assert rows_of(table.read(), "side", "invoice_number") == [("invoice", "2")]
-    waiting = read_output(run.home("unmatched-payments") / "waiting")
-    assert rows_of(waiting, "invoice_number") == [("3",), ("3",)]
+    # Only the three rows of number 3 are left, each in its own hour and the one before.
+    assert state_rows(query) == 6
+
+
+def test_an_hour_of_attempts_is_completed_after_a_restart(invoices, charges, table, run):
+    declined = payment("1", minutes=70) | {"payment_id": 9, "outcome": "DECLINED"}
+    for sold, paid in [(59, [payment("1", minutes=59)]), (600, [declined, payment("2", hours=10)])]:
+        invoices.add(invoice(at(minutes=sold), invoice_number="1"))
+        charges.add(*paid)
+        finish(payments.start_decline_rates(invoices.stream, charges.stream, table, run))
+    assert rows_of(table.read(), "hour_start", "attempts", "declined") == [(at(), 2, 1)]
+
+
+def test_a_partner_that_arrives_two_hours_late_still_counts(invoices, table, run):
+    def use(store: str, minutes: int, late: int = 0) -> dict:
+        times = {"sold": at(minutes=minutes), "arrived_at": at(minutes=minutes + late)}
+        return invoice(**times, store_id=store, customer_card_no="a")
+
+    for uses in ([use("S", 65), use("S", 180, -5)], [use("T", 55, 120)], [use("S", 600)]):
+        invoices.add(*uses)
+        (query,) = finish(alerts.start_card_reuse_alerts(invoices.stream, table, run))
+    assert rows_of(table.read(), "event_time", "partners") == [(at(minutes=65), 1)]
+    assert state_rows(query) == 1
 
 
 def test_a_silent_till_is_reported_before_it_comes_back(folder, invoices, run):
@@ -302,13 +535,36 @@ def test_only_unusual_amounts_are_published(spark, folder, invoices, table, topi
     assert published(topic, "total_amount") == [("S", 900.0)]
 
 
-def test_a_load_test_feeds_every_record_once_in_each_trial(spark, workspace):
-    rows = [message(invoice_line(str(number))) for number in range(9)] + [message(None)]
-    trials = load_test(feed_frame(spark, "invoice_topic", rows), workspace, rates=[10, 5])
-    assert rows_of(trials, "offered_per_second", "records", "output_rows") == [
-        (10, 10, 9),
-        (5, 10, 9),
-    ]
+def test_a_load_test_goes_round_the_topic_at_the_offered_rate_and_a_slow_job_fails(spark, workspace):
+    topic = feed_frame(spark, "invoice_topic", [message("{}", msg_offset=n) for n in range(10)])
+    seen = Counter()
+
+    def take(rows, batch) -> None:
+        offsets = rows_of(rows, "msg_offset")
+        if len(offsets) > 100:
+            time.sleep(6)
+        elif batch:
+            seen.update(offsets)
+
+    job = EachBatch(take, last=BatchSink())
+    trials = load_test(topic, workspace, [15, 200], seconds=2, max_delay=7, job=lambda _: job)
+    assert rows_of(trials, "offered_per_second", "sustained") == [(15, True), (200, False)]
+    assert seen == {(n,): 3 for n in range(10)}
+
+
+@pytest.mark.parametrize("capacity", [0, 1, 70, 1000, 5_000_000])
+def test_the_search_for_a_rate_ends_with_a_close_bracket(capacity):
+    trials = list(search(lambda rate: Trial(rate, 0, 0, 0, 0, rate <= capacity), 1000))
+    best = max((t.offered_per_second for t in trials if t.sustained), default=0)
+    worst = min(t.offered_per_second for t in trials if not t.sustained)
+    assert best <= capacity < worst <= max(2 * best, 1)
+
+
+def test_notifications_come_promptly_in_small_batches(spark, stored_feeds):
+    delays = rows_of(continuous_notifications(spark, stored_feeds), "delay_seconds")
+    assert len(delays) == read_feed(spark, stored_feeds, "invoice_topic").count()
+    # The aim is one second; the rest allows for a busy test machine.
+    assert (0,) < min(delays) and max(delays) < (5,)
 
 
 def test_broken_values_are_set_aside_byte_for_byte(spark, folder, records, run):

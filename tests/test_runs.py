@@ -5,17 +5,27 @@ import importlib
 import pytest
 
 from tests.support import ask, assert_same, in_batches, selected_cases, side_by_side
-from tillstream.plans import catalogue, codecs_sql, notifications_sql, rewards_sql
+from tillstream.plans import (
+    catalogue,
+    codecs_sql,
+    flatten_sql,
+    notifications_sql,
+    quality_sql,
+    rewards_sql,
+)
 
 RUNS = catalogue()
 
-# These results have a raw payload that may be spelled in several ways; SQL states the rest.
+# These results have a raw payload or a layout that is left open; SQL states the rest.
 PARTLY_STATED = {
     "loyalty_notifications": notifications_sql.NOTIFICATION_FIELDS,
     "continuous_notifications": notifications_sql.NOTIFICATION_FIELDS,
     "publish_items_csv": codecs_sql.CSV_ITEM_FIELDS,
     "publish_invoices_json": codecs_sql.JSON_INVOICE_FIELDS,
     "rewards_per_card": rewards_sql.CARD_TOTALS,
+    "avro_logical_types": codecs_sql.TYPED_PAYMENT_FIELDS,
+    "compact_item_files": flatten_sql.DAILY_ITEM_TOTALS,
+    "rekey_invoice_topic": quality_sql.PLACES_BY_CARD,
 }
 # Estimates, models and measurements have tests of their own.
 NOT_STATED = {

@@ -3,11 +3,15 @@
 import itertools
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, assert_same, at, feed_frame, finish, invoice, rows_of
+from tests.avro_by_hand import avro_item
+from tests.support import Inbox, assert_same, at, feed_frame, finish, invoice, message, rows_of
+from tillstream.functions.avro_codec import AvroSchema
+from tillstream.jobs import rewards, sales, versions
 from tillstream.operators import items, loyalty, windows
 from tillstream.operators.baskets import together_counts
 from tillstream.operators.flatten import topic_items
@@ -15,12 +19,16 @@ from tillstream.operators.functional import flat_map_rows
 from tillstream.operators.joins import HotKeys, find_hot_keys, join_streams, lookup
 from tillstream.operators.payments import crowded_numbers
 from tillstream.operators.ranking import numbered
+from tillstream.operators.skew import sifted, spread_join
 from tillstream.plans import catalogue
 from tillstream.schemas import STRING, record
 from tillstream.sources.feeds import read_feed
+from tillstream.sources.replay import even_cut
+from tillstream.sources.topics import FolderTopic
+from tillstream.storage.tables import AppendTable
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.runner import configured
-from tillstream.streaming.sinks import BatchSink, EachBatch
+from tillstream.streaming.sinks import BatchSink, EachBatch, examined
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -109,11 +117,11 @@ def test_a_hot_join_key_is_found_and_spread_without_changing_the_pairs(spark, sk
 
 
 def test_a_timed_join_gives_lanes_only_to_numbers_that_crowd_one_hour(spark):
-    sales = [invoice(at(hours=n), invoice_number="spread") for n in range(200)]
-    sales += [invoice(invoice_number="crowded") for _ in range(200)]
+    sold = [invoice(at(hours=n), invoice_number="spread") for n in range(200)]
+    sold += [invoice(invoice_number="crowded") for _ in range(200)]
     repeated = {"payment_id": 1, "invoice_number": "crowded", "outcome": "APPROVED"}
     charges = [repeated | {"arrived_at": at(), "paid_at": at()}] * 200
-    feeds = feed_frame(spark, "invoices", sales), feed_frame(spark, "payments", charges)
+    feeds = feed_frame(spark, "invoices", sold), feed_frame(spark, "payments", charges)
     hot = crowded_numbers(*feeds)
     assert (hot.left, hot.right) == (["crowded"], [])
 
@@ -126,7 +134,7 @@ def test_exact_copies_of_a_row_are_spread_too(spark):
         assert (pairs.count(), largest_share(pairs) < 0.4) == (3200, True)
 
 
-def test_a_card_is_split_even_if_all_its_items_share_one_instant(spark, workspace):
+def test_a_card_is_split_even_if_all_its_items_share_one_instant(spark, workspace, folder, run):
     one_card = spark.range(7999, -1, -1, 1).selectExpr(
         "'hot' AS CustomerCardNo",
         "timestamp_seconds(0) AS appended_at",
@@ -135,13 +143,22 @@ def test_a_card_is_split_even_if_all_its_items_share_one_instant(spark, workspac
         "'1' AS InvoiceNumber",
         "1L AS points",
     )
-    opening = spark.sql("SELECT 'hot' AS CustomerCardNo, 500L AS balance, 2000L AS peak")
     with configured(spark, NO_BROADCAST):
         steps = workspace.stage(loyalty.running_points(one_card))
     assert max(rows_of(steps.groupBy("stretch").count(), "count")) < (2000,)
-    reached, closing = loyalty.milestones(steps, opening)
-    assert rows_of(reached, "level", "msg_offset") == [(n, 1000 * n - 501) for n in range(3, 9)]
-    assert rows_of(closing) == [("hot", 8500, 8500)]
+
+    # An earlier batch left the card at 500 points, after a peak of 2000.
+    earlier = "SELECT 'hot' CustomerCardNo, 0L batch, 0L stretch, 500L gain, 2000L best_gain"
+    outlines = loyalty.stretch_outlines(steps).withColumn("batch", F.lit(1))
+    outlines = outlines.unionByName(spark.sql(earlier), allowMissingColumns=True)
+    stored, reached = AppendTable(folder / "outlines"), AppendTable(folder / "reached")
+    stored.write(outlines)
+    carried = loyalty.with_openings(stored.read_stream(outlines.schema))
+    finish(run.start("carry", carried, examined(loyalty.milestones, reached)))
+    expected = [(n, 1000 * n - 501) for n in range(3, 9)]
+    assert rows_of(reached.read(), "level", "msg_offset") == expected
+    state = spark.read.load(str(run.checkpoint / "carry"), "statestore")
+    assert rows_of(state.select("key.*", "value.groupState.*")) == [("hot", 8500, 8500)]
 
 
 def test_local_combining_leaves_one_row_of_a_hot_key_per_task(skewed):
@@ -162,14 +179,75 @@ def test_a_huge_basket_is_counted_in_pieces_without_losing_a_pair(spark):
     assert_same(together_counts(baskets, piece=3), [(*pair, n) for pair, n in pairs.items()])
 
 
-def test_a_small_feed_of_costly_rows_is_dealt_out_to_several_cores(spark, large_feeds):
-    records = read_feed(spark, large_feeds, "invoice_topic", costly=True)
-    assert largest_share(records) <= 1.1 / min(8, spark.sparkContext.defaultParallelism)
+def test_one_stray_time_leaves_the_slices_of_a_feed_balanced(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") == 0, -(10**15)).otherwise(F.col("id")))
+    rows = rows.toDF("time")
+    sizes = rows_of(rows.groupBy(even_cut(rows, F.col("time"), 100)).count(), "count")
+    assert len(sizes) == 100 and max(sizes) <= (62,)
 
 
-def test_batches_of_a_stateless_query_can_split_skewed_joins(folder, run, plan):
+@pytest.mark.parametrize("stateful", [False, True])
+def test_batches_can_split_skewed_joins(folder, run, plan, stateful):
     plans, inbox = [], Inbox(folder, "invoices")
     inbox.add(invoice())
-    sink = EachBatch(lambda rows, batch: plans.append(plan(rows.distinct())), last=BatchSink())
-    finish(run.start("probe", inbox.stream.select("store_id"), sink))
+    stores = inbox.stream.groupBy("store_id").count() if stateful else inbox.stream.select("store_id")
+
+    def probe(rows, batch):
+        plans.append(plan(rows.distinct()))
+        rows.collect()
+
+    finish(run.start("probe", stores, EachBatch(probe, last=BatchSink()), "update"))
     assert "AdaptiveSparkPlan" in plans[0]
+
+
+def test_a_spread_join_splits_its_hot_key_and_changes_no_row(spark, skewed):
+    facts = spark.sql("FROM VALUES ('hot', 1), ('hot', 2), ('1', 3), (NULL, 4) t(key, n)")
+    with configured(spark, NO_BROADCAST):
+        for how in ("inner", "left", "semi"):
+            joined = spread_join(skewed, facts, "key", "id", how)
+            assert largest_share(joined) < 0.51
+            assert_same(joined, skewed.join(facts, "key", how).toArrow())
+
+
+def test_a_sieve_passes_all_wanted_rows_and_few_others(skewed):
+    passed = set(rows_of(sifted(skewed, skewed.where("id % 10 = 1"), ["id"]), "id"))
+    assert passed >= {(n,) for n in range(1, 30_000, 10)} and len(passed) < 3010
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "stored"),
+    [
+        (versions.start_corrected_sales, versions.booked_sales_table, "corrected-sales/job/entries"),
+        (sales.start_best_sellers, sales.best_seller_table, "best-sellers/job/quantities"),
+    ],
+)
+def test_a_batch_reads_only_the_stored_days_that_it_touches(folder, run, job, output, stored):
+    inbox, table = Inbox(folder, "invoices"), output(folder / "output")
+    sold = {"line_items": [{"item_code": "a", "item_qty": 1}]}
+    inbox.add(*[invoice(at(days=day), invoice_number=str(day), **sold) for day in range(20)])
+    finish(job(inbox.stream, table, run))
+    # All other days' files are corrupted on purpose, so reading any of them would fail.
+    files = list(Path(str(run.checkpoint), stored).glob("*/sale_date=*/*.parquet"))
+    for file in (file for file in files if file.parent.name != "sale_date=2025-03-03"):
+        file.write_text("not Parquet")
+    inbox.add(invoice(invoice_number="new", **sold))
+    finish(job(inbox.stream, table, run))
+    assert len(files) == table.read().count() == 20
+    assert 2 in min(rows_of(table.read()))
+
+
+@pytest.mark.parametrize("name", ["start_deduplicated_rewards", "start_milestones"])
+def test_a_batch_touches_only_its_own_cards_in_the_state(folder, run, name):
+    def purchase(card: int, number: int) -> dict:
+        head = {"InvoiceNumber": str(number), "CustomerType": "PRIME", "CustomerCardNo": str(card)}
+        if name == "start_milestones":
+            return message(avro_item(**head, TotalValue=5.0))
+        return message(head | {"InvoiceLineItems": [{"TotalValue": 5}]})
+
+    inbox, topic = Inbox(folder, "item_topic"), FolderTopic(folder / "topic")
+    schema = [AvroSchema.bundled()] if name == "start_milestones" else []
+    for purchases in ([purchase(card, card) for card in range(200)], [purchase(7, 1000)]):
+        inbox.add(*purchases)
+        _, query = finish(getattr(rewards, name)(inbox.stream, topic, *schema, run))
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)

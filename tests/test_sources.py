@@ -3,8 +3,9 @@
 from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import finish, rows_of
+from tests.support import feed_frame, finish, message, rows_of
 from tillstream.sources.landing import OwnLandingFolder
 from tillstream.sources.lines import follow_lines
 from tillstream.sources.topics import (
@@ -72,6 +73,32 @@ def test_a_kafka_address_becomes_connector_options_and_the_common_columns(spark,
     assert stream.drop("headers").schema.simpleString() == RECORD.simpleString()
 
 
+def test_records_for_kafka_go_to_the_connector_with_the_topic_and_its_options(spark, folder):
+    # There is no broker here, so the calls that would reach the connector are recorded instead.
+    topic = open_topic(spark, "kafka://one:9092/rewards?kafka.acks=all")
+    options = {"kafka.bootstrap.servers": "one:9092", "kafka.acks": "all", "topic": "rewards"}
+    stream = MagicMock()
+    writer = topic.attach(stream, folder)
+    stream.writeStream.format.assert_called_once_with("kafka")
+    stream.writeStream.format().options.assert_called_once_with(**options)
+    assert writer is stream.writeStream.format().options()
+
+    rows = spark.sql("FROM VALUES ('k', 'b', 3, 2), ('k', 'a', 3, 1) t(key, value, partition, turn)")
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        topic.write_in_order(rows, ["turn"], BatchId("producer", 0))
+    assert save.call_args.kwargs == {"format": "kafka", "mode": "append"} | options
+    assert save.call_args.args[0]._df.collect() == [("k", "a", 3), ("k", "b", 3)]
+
+
+def test_a_folder_topic_knows_its_last_offsets_as_it_grows(spark, folder):
+    topic = FolderTopic(folder / "topic")
+    assert topic.last_offsets() == {}
+    for positions, expected in [([(0, 5), (1, 9)], {0: 5, 1: 9}), ([(0, 7)], {0: 7, 1: 9})]:
+        rows = [message("", partition_id=p, msg_offset=offset) for p, offset in positions]
+        topic.restore(feed_frame(spark, "invoice_topic", rows))
+        assert topic.last_offsets() == expected
+
+
 def test_a_socket_address_gives_a_stream_of_lines(spark):
     # Spark connects only when a query starts, so this made-up address is never used.
     lines = follow_lines(spark, "socket://nowhere.invalid:9999")
@@ -79,7 +106,7 @@ def test_a_socket_address_gives_a_stream_of_lines(spark):
 
 
 def test_landed_files_keep_their_names_and_lines(spark, folder):
-    lines = [("", "a"), ("007", ""), ("_hidden", "c\rd"), ("a b/c=%41.json", "é"), ("😀", "e")]
+    lines = [("", "a"), ("007", ""), ("_hidden", "c\rd"), ("a b+/c=%41[*].json", "é"), ("😀", "e")]
     landing = OwnLandingFolder(folder)
     landing.land(spark.createDataFrame(lines, ["file_name", "line_text"]))
     assert rows_of(landing.read(), "file_name", "line_text") == lines

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from tillstream.cli.options import (
     HOT_NUMBERS,
     INVOICES,
     JSON_FILES,
+    JSON_TABLE,
     LANDING,
     LINES,
     PARQUET_FILES,
@@ -21,6 +23,7 @@ from tillstream.cli.options import (
     SNAPSHOT,
     START,
     TOPIC,
+    TOPIC_ENDS,
     Context,
     Option,
     at_path,
@@ -84,6 +87,7 @@ def _written_by(command: str) -> Option:
 
 _PUBLISHED = or_console(TOPIC)
 _DECODED = at_path("folder of Parquet files, broken values apart", intake.decoded_table)
+_DAILY_ITEMS = at_path("table of flat items by day of sale", flatten.daily_item_table)
 _HISTORY = stored("invoices")
 _MASTER_DATA = {"stores": stored("stores"), "products": stored("products")}
 _BOTH_STREAMS = {"invoices": INVOICES, "payments": PAYMENTS}
@@ -94,10 +98,29 @@ COMMANDS = {
     "flatten-files": Command(
         flatten.start_file_flatten,
         source=LANDING,
-        output=JSON_FILES,
+        output=JSON_TABLE,
+        files_per_batch=FILES_PER_BATCH,
+    ),
+    "serve-landing": Command(
+        flatten.start_landing_service,
+        source=LANDING,
+        output=JSON_TABLE,
         files_per_batch=FILES_PER_BATCH,
     ),
     "flatten-topic": Command(flatten.start_topic_flatten, source=RECORDS, output=JSON_FILES),
+    "flatten-watched": Command(
+        flatten.start_watched_flatten,
+        source=RECORDS,
+        output=JSON_TABLE,
+        log=APPENDED,
+        ends=TOPIC_ENDS,
+    ),
+    "flatten-daily": Command(flatten.start_daily_flatten, source=RECORDS, output=_DAILY_ITEMS),
+    "compact-items": Command(
+        flatten.compact_items,
+        table=_DAILY_ITEMS,
+        rows_per_file=setting("N", "most rows in a file (default: 100000)", int),
+    ),
     "publish-avro": Command(
         flatten.start_avro_publisher, source=RECORDS, output=_PUBLISHED, schema=AVRO
     ),
@@ -134,15 +157,18 @@ COMMANDS = {
         notifications.start_notification_store, source=RECORDS, output=APPENDED
     ),
     # Rewards.
-    "rewards": Command(rewards.start_rewards, source=RECORDS, output=_PUBLISHED, schema=AVRO),
+    "rewards": Command(
+        rewards.start_rewards,
+        source=RECORDS,
+        output=_PUBLISHED,
+        schema=AVRO,
+        moved_from=replace(at_path("old checkpoint to take over from"), required=False),
+    ),
     "reward-chain": Command(
         rewards.start_reward_chain, source=RECORDS, items=TOPIC, output=_PUBLISHED, schema=AVRO
     ),
     "rewards-deduplicated": Command(
-        rewards.start_deduplicated_rewards,
-        source=RECORDS,
-        totals=keyed(rewards.counted_totals_table),
-        output=TOPIC,
+        rewards.start_deduplicated_rewards, source=RECORDS, output=_PUBLISHED
     ),
     "upsert-balances": Command(
         rewards.start_balance_upsert,
@@ -175,6 +201,12 @@ COMMANDS = {
     ),
     "repair-drift": Command(intake.start_drift_repair, source=RECORDS, output=PARQUET_FILES),
     "route": Command(intake.start_router, source=RECORDS, output=ROUTE_TOPICS),
+    "rekey": Command(
+        intake.start_rekey,
+        source=RECORDS,
+        output=TOPIC,
+        partitions=setting("N", "partitions of the output, fixed at the first start (default: 4)", int),
+    ),
     "file-ledger": Command(
         intake.start_ledger,
         source=LANDING,
@@ -188,7 +220,7 @@ COMMANDS = {
     "infer-schema": Command(
         intake.save_inferred_schema,
         source=at_path("folder of JSON-lines files", lambda path: LandingFolder(path).read()),
-        schema=at_path("new file for the schema"),
+        schema=SNAPSHOT,
     ),
     # Resends and corrections.
     "dedup": Command(versions.start_dedup, source=INVOICES, output=APPENDED),
@@ -217,6 +249,9 @@ COMMANDS = {
     ),
     "report-unmatched": Command(payments.start_unmatched_report, **_BOTH_STREAMS, output=APPENDED),
     "decline-rates": Command(payments.start_decline_rates, **_BOTH_STREAMS, output=APPENDED),
+    "publish-payments": Command(
+        payments.start_payment_publisher, source=PAYMENTS, output=_PUBLISHED
+    ),
     # Sales.
     "leaderboard": Command(sales.start_leaderboard, source=INVOICES, output=SNAPSHOT),
     "store-windows": Command(
@@ -296,5 +331,7 @@ COMMANDS = {
         rates=setting(
             "N,N", "records per second (default: search)", lambda text: [*map(int, text.split(","))]
         ),
+        seconds=setting("N", "length of a trial (default: 60)", int),
+        max_delay=setting("SECONDS", "longest that a record may wait (default: 10)", float),
     ),
 }

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 import tillstream
 from tillstream.cli.commands import COMMANDS, Command
-from tillstream.cli.options import Context
+from tillstream.cli.options import RECORDS, Context
 from tillstream.plans import catalogue
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import read_output
@@ -30,6 +30,7 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_NAMED_TRIGGERS = {"once": Trigger.available_now(), "continuous": Trigger.continuous()}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _stream(spark: SparkSession, command: Command, args: argparse.Namespace) -> int:
     run = Run(SharedPath(spark, args.checkpoint), args.trigger, args.parallelism, args.prefix)
-    context, log, queries = Context(spark, run, dict(args.read_option)), ProgressLog(), []
+    context = Context(spark, run, dict(args.read_option), vars(args).get("start") or "earliest")
+    log, queries = ProgressLog(), []
     spark.streams.addListener(log)
     try:
         with running(command(context, vars(args))) as queries, _stop_on_signal() as stop:
@@ -139,6 +141,12 @@ def _parser() -> argparse.ArgumentParser:
                 required=option.required,
                 default=option.default,
             )
+        if RECORDS in command.options.values():
+            job.add_argument(
+                "--start",
+                choices=["earliest", "latest"],
+                help="where in a topic to begin at the first start (default: earliest)",
+            )
     return parser
 
 
@@ -165,9 +173,10 @@ def _streaming_options() -> argparse.ArgumentParser:
     )
     group.add_argument(
         "--trigger",
-        type=lambda text: Trigger.available_now() if text == "once" else Trigger.every(text),
+        type=lambda text: _NAMED_TRIGGERS.get(text, Trigger.every(text)),
         metavar="INTERVAL",
-        help="time between batches, such as '30 seconds', or 'once' to take what is there and stop",
+        help="time between batches, such as '30 seconds'; 'once' to take what is there and stop; "
+        "or 'continuous' for a job without state between Kafka topics",
     )
     group.add_argument("--parallelism", type=int, metavar="N", help="number of state partitions")
     group.add_argument("--prefix", default="", help="text to put before the query names")

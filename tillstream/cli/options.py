@@ -15,7 +15,7 @@ from tillstream.operators.joins import HotKeys
 from tillstream.sources.feeds import SCHEMAS, follow_feed
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.lines import follow_lines
-from tillstream.sources.topics import open_topic
+from tillstream.sources.topics import FolderTopic, Start, last_offsets, open_topic
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import AppendTable, SnapshotTable
 from tillstream.streaming.runner import Run
@@ -29,6 +29,7 @@ class Context:
     spark: SparkSession
     run: Run | None
     read_options: Mapping[str, str]
+    start: Start = "earliest"
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,22 @@ def or_console(output: Option) -> Option:
 
 def _records(context: Context, address: str) -> DataFrame:
     if address.endswith(".parquet"):
+        if context.start != "earliest":
+            raise ValueError(f"the stored topic {address} can only be read from its start")
         return followed("invoice_topic").open(context, address)
     topic = open_topic(context.spark, address)
-    return topic.subscribe(context.run.checkpoint, "earliest", **context.read_options)
+    return topic.subscribe(context.run.checkpoint, context.start, **context.read_options)
+
+
+def _topic_ends(path: SharedPath) -> Callable[[], dict[int, int]]:
+    if path.name.endswith(".parquet"):
+        return lambda: last_offsets(path.spark.read.parquet(str(path)))
+    return FolderTopic(path).last_offsets
+
+
+def _hot_numbers(text: str) -> HotKeys:
+    on_invoices, _, on_payments = text.partition("/")
+    return HotKeys(*(side.split(",") if side else [] for side in (on_invoices, on_payments)))
 
 
 def _routes(context: Context, address: str) -> dict:
@@ -99,7 +113,8 @@ def _avro_schema(context: Context, text: str) -> AvroSchema:
 _TOPIC = "kafka://<servers>/<name> or a topic folder"
 
 TOPIC = Option("TOPIC", _TOPIC, lambda context, text: open_topic(context.spark, text))
-RECORDS = Option("TOPIC", f"{_TOPIC} or a stored *.parquet topic, read from its start", _records)
+RECORDS = Option("TOPIC", f"{_TOPIC} or a stored *.parquet topic", _records)
+TOPIC_ENDS = at_path("the source's topic folder or stored topic, to find its end", _topic_ends)
 ROUTE_TOPICS = Option("TOPIC", f"{_TOPIC}, with {{route}} for each of {', '.join(ROUTES)}", _routes)
 LINES = Option(
     "ADDRESS",
@@ -110,6 +125,7 @@ INVOICES, PAYMENTS = followed("invoices"), followed("payments")
 LANDING = at_path("folder in which JSON-lines files land; it is only read", LandingFolder)
 
 JSON_FILES = or_console(at_path("folder of JSON files", partial(FileSink, format="json")))
+JSON_TABLE = or_console(at_path("table of JSON files", partial(AppendTable, format="json")))
 PARQUET_FILES = or_console(at_path("folder of Parquet files", FileSink))
 APPENDED = at_path("table that grows batch by batch", AppendTable)
 SNAPSHOT = at_path("table that is replaced as a whole", SnapshotTable)
@@ -118,7 +134,8 @@ AVRO = Option("PATH", "Avro schema file (default: the flat item)", _avro_schema,
 START = setting("earliest|latest", "where to begin at the first start (default: latest)")
 FILES_PER_BATCH = setting("N", "files to take per batch (default: 1)", int)
 HOT_NUMBERS = setting(
-    "NUMBER,NUMBER",
-    "numbers on too many invoices for one task; counts at the first start only",
-    lambda text: HotKeys(left=text.split(",")),
+    "NUMBER,NUMBER/NUMBER",
+    "numbers on too many invoices, and after a slash on too many payments, for one task; "
+    "counts at the first start only",
+    _hot_numbers,
 )

@@ -1,5 +1,7 @@
 """Jobs that watch the invoice stream for trouble."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,23 +10,15 @@ from tillstream.functions.json_codec import json_object
 from tillstream.operators import alerts
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import KeyedTable, SnapshotTable, Table
-from tillstream.streaming.holdback import HoldBack
 from tillstream.streaming.runner import Run
-from tillstream.streaming.sinks import BatchSink, Fanout, Sink
+from tillstream.streaming.sinks import BatchSink, Fanout, Sink, examined
+from tillstream.streaming.watermarks import settled_hours
 
 
 def start_card_reuse_alerts(invoices: DataFrame, output: BatchSink, run: Run) -> StreamingQuery:
     """Report uses of a card shortly after its use in another store."""
-    name = "card-reuse"
-    sink = HoldBack(
-        ["invoice"],
-        alerts.card_reuse,
-        due=F.col("event_time"),
-        memory=alerts.REUSE_SPAN,
-        buffer=SnapshotTable(run.home(name) / "waiting"),
-        output=output,
-    )
-    return run.start(name, alerts.card_uses(invoices).withColumn("feed", F.lit("invoice")), sink)
+    hours = settled_hours(alerts.card_uses(invoices), before=alerts.REUSE_SPAN, after=timedelta())
+    return run.start("card-reuse", hours, examined(alerts.card_reuse, output))
 
 
 def silence_table(path: SharedPath) -> KeyedTable:

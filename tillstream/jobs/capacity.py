@@ -2,129 +2,139 @@
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_div
 from tillstream.operators.flatten import SALES_ITEM, topic_items
+from tillstream.operators.loyalty import notifications
 from tillstream.operators.ranking import numbered
 from tillstream.sources.rate import ticks
+from tillstream.sources.topics import FolderTopic
+from tillstream.storage.files import OwnFolder, SharedPath
+from tillstream.storage.tables import AppendTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import Run, running
-from tillstream.streaming.sinks import BatchId, BatchSink, Transform
+from tillstream.streaming.sinks import BatchId, BatchSink, Fanout
 
-# A search offers this share of what its last trial managed, and gives up after so many trials.
-_HEADROOM = 0.5
-_MOST_TRIALS = 3
-_RECORDS_PER_FILE = 20_000
+# Makes the job under test, as a sink for batches of records with its outputs in the given folder.
+Job = Callable[[SharedPath], BatchSink]
+
+# A search moves by this factor until it has overshot, and then halves the step.
+_STRIDE = 4
+_RECORDS_PER_BLOCK = 200_000
 
 
 class Trial(NamedTuple):
-    """One pass over all records. It ``sustained`` its rate if it needed no more time than that."""
+    """A job ``sustained`` a rate if no record waited too long between being due and being done."""
 
     offered_per_second: int
     records: int
-    output_rows: int
     batches: int
     busy_seconds: float
-    processed_per_second: float
     worst_delay_seconds: float
     sustained: bool
 
 
-def flattening(records: DataFrame) -> DataFrame:
-    return topic_items(records, SALES_ITEM)
+def notify_and_flatten(outputs: SharedPath) -> BatchSink:
+    return Fanout(
+        (notifications, FolderTopic(outputs / "notifications")),
+        (lambda records: topic_items(records, SALES_ITEM), AppendTable(outputs / "items")),
+    )
 
 
 def load_test(
     records: DataFrame,
     workspace: Workspace,
     rates: Sequence[int] = (),
-    work: Transform = flattening,
+    seconds: int = 60,
+    max_delay: float = 10.0,
+    job: Job = notify_and_flatten,
 ) -> DataFrame:
-    """Feed all records of a stored topic to a stateless job at set rates; one row per trial.
+    """Feed a stored topic to a job at the pace of Spark's rate source; one row per trial.
 
-    Without ``rates`` it searches: the first trial offers everything within one second, and each
-    further one half of what the last managed, until one of these keeps up.
+    A trial offers ``seconds`` of records, going round the topic as often as it takes, and fails once
+    one has waited for over ``max_delay`` seconds. Without ``rates``, the search starts at the speed
+    of a pass over the whole topic, and ends when a sustained and a failed rate lie close together.
     """
-    supply, trials = _Supply(records, workspace), []
-
-    def offer(rate: float) -> None:
-        name = f"load-{workspace.root.name}-{len(trials)}"
-        trials.append(_trial(name, supply, max(1, math.ceil(rate)), work, workspace))
-
-    for rate in rates or [supply.total]:
-        offer(rate)
-    while supply.total and not rates and len(trials) < _MOST_TRIALS:
-        offer(_HEADROOM * min(trials[-1].offered_per_second, trials[-1].processed_per_second))
-        if trials[-1].sustained:
-            break
-    return records.sparkSession.createDataFrame(trials)
+    supply = _Supply(records, workspace)
+    if not supply.total:
+        return records.sparkSession.createDataFrame([Trial(0, 0, 0, 0.0, 0.0, True)]).limit(0)
+    began = time.monotonic()
+    job(workspace.scratch / "warm-up").write(records)
+    speed = math.ceil(supply.total / (time.monotonic() - began))
+
+    def offer(rate: int) -> Trial:
+        outputs = OwnFolder(workspace.scratch, "trial")
+        feeder = _Feeder(supply, job(outputs), rate * seconds, max_delay)
+        due = ticks(workspace.spark, rate, workspace.spark.sparkContext.defaultParallelism)
+        with running(Run(outputs).start(outputs.name, due, feeder)) as (query,):
+            while not feeder.is_over():
+                if query.awaitTermination(0.05):
+                    raise RuntimeError("the load test was stopped in the middle of a trial")
+        outputs.remove()
+        return feeder.so_far._replace(offered_per_second=rate)
+
+    trials = map(offer, rates) if rates else search(offer, speed)
+    return records.sparkSession.createDataFrame(list(trials))
+
+
+def search(offer: Callable[[int], Trial], rate: int, within: float = 2.0) -> Iterator[Trial]:
+    """Trials until the lowest failed rate is at most ``within`` times the highest sustained one."""
+    sustained, failed = 0, math.inf
+    while failed > max(within * sustained, sustained + 1):
+        yield (trial := offer(rate))
+        sustained, failed = (rate, failed) if trial.sustained else (sustained, rate)
+        if failed == math.inf:
+            rate = sustained * _STRIDE
+        else:
+            rate = max(math.isqrt(sustained * failed), failed // _STRIDE, sustained + 1)
 
 
 class _Supply:
-    """The records, numbered and laid out so that any range can be read quickly by all cores."""
+    """The records, numbered and laid out so that a batch reads only the blocks that it needs."""
 
     def __init__(self, records: DataFrame, workspace: Workspace):
-        cores = workspace.spark.sparkContext.defaultParallelism
-        self._block_size = cores * _RECORDS_PER_FILE
-        striped = (
-            numbered(records, [], workspace)
-            .withColumn("block", floor_div(F.col("row_no"), self._block_size))
-            .repartition(cores, "row_no")
-            .sortWithinPartitions("block", "row_no")
+        block = floor_div(F.col("row_no"), _RECORDS_PER_BLOCK)
+        self._rows = workspace.stage(
+            numbered(records, [], workspace).withColumn("block", block), partition_by=["block"]
         )
-        self._rows = workspace.stage(striped, partition_by=["block"])
-        self.total = records.count()
+        self.total = self._rows.count()
 
-    def between(self, first: int, last: int) -> DataFrame:
-        blocks = F.col("block").between(first // self._block_size, last // self._block_size)
-        return self._rows.where(blocks & F.col("row_no").between(first, last))
+    def for_ticks(self, due: DataFrame, first: int, count: int) -> DataFrame:
+        """A record for each of ``count`` ticks, whose values run on from ``first``."""
+        start = F.col("block") * _RECORDS_PER_BLOCK
+        ahead, behind = (F.pmod(gap, F.lit(self.total)) for gap in (start - first, first - start))
+        blocks = self._rows.where((ahead < count) | (behind < _RECORDS_PER_BLOCK))
+        wanted = due.select((F.col("value") % self.total).alias("row_no"))
+        return wanted.join(blocks, "row_no").drop("row_no", "block")
 
 
 class _Feeder(BatchSink):
-    """Answers each tick with a second's records. A job that lags gets the backlog in one go."""
+    """Turns each batch of the rate source into records for the job, and times it."""
 
-    def __init__(self, supply: _Supply, rate: int, work: Transform):
-        self.supply, self.rate, self.work = supply, rate, work
-        self.records = self.output_rows = self.batches = 0
-        self.busy_seconds = self.worst_delay_seconds = 0.0
+    def __init__(self, supply: _Supply, job: BatchSink, records: int, max_delay: float):
+        self.supply, self.job, self.records, self.max_delay = supply, job, records, max_delay
+        self.so_far = Trial(0, 0, 0, 0.0, 0.0, True)
 
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        seconds, due_at = rows.agg(F.max("value") + 1, F.min("timestamp").cast("double")).first()
-        if not seconds or self.is_done():
+        if self.is_over():
             return
-        began, fed, made = time.time(), Observation(), Observation()
-        size = F.count("*").alias("rows")
-        due = self.supply.between(self.records, seconds * self.rate - 1).observe(fed, size)
-        self.work(due).observe(made, size).write.format("noop").mode("append").save()
-        ended = time.time()
-        self.batches += 1
-        self.output_rows += made.get["rows"]
-        self.busy_seconds += ended - began
-        self.worst_delay_seconds = max(self.worst_delay_seconds, ended - due_at)
-        self.records += fed.get["rows"]
-
-    def is_done(self) -> bool:
-        return self.records >= self.supply.total
-
-
-def _trial(name: str, supply: _Supply, rate: int, work: Transform, workspace: Workspace) -> Trial:
-    feeder = _Feeder(supply, rate, work)
-    with running(Run(workspace.scratch).start(name, ticks(workspace.spark, 1), feeder)) as (query,):
-        while not feeder.is_done():
-            if query.awaitTermination(0.05):
-                raise RuntimeError("the load test was stopped before all records were fed")
-    return Trial(
-        rate,
-        feeder.records,
-        feeder.output_rows,
-        feeder.batches,
-        feeder.busy_seconds,
-        feeder.records / feeder.busy_seconds if feeder.records else 0.0,
-        feeder.worst_delay_seconds,
-        feeder.busy_seconds <= math.ceil(feeder.records / rate),
-    )
+        began, due, before = time.time(), rows.where(F.col("value") < self.records), self.so_far
+        count, due_at = due.agg(F.count("*"), F.min("timestamp").cast("double")).first()
+        if count:
+            self.job.write(self.supply.for_ticks(due, before.records, count), batch)
+            ended = time.time()
+            self.so_far = before._replace(
+                records=before.records + count,
+                batches=before.batches + 1,
+                busy_seconds=before.busy_seconds + ended - began,
+                worst_delay_seconds=max(before.worst_delay_seconds, ended - due_at),
+                sustained=ended - due_at <= self.max_delay,
+            )
+
+    def is_over(self) -> bool:
+        return self.so_far.records >= self.records or not self.so_far.sustained

@@ -1,21 +1,20 @@
 """Jobs that turn nested invoices into one row or record per line item."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillstream.functions.avro_codec import AvroSchema, to_avro
 from tillstream.functions.clock import event_time, utc_date
 from tillstream.functions.csv_codec import csv_record
-from tillstream.functions.json_codec import parse_objects
 from tillstream.operators import json_schema
 from tillstream.operators.flatten import (
     SALES_ITEM,
     SALES_ITEM_WITHOUT_STORE,
     as_payload,
+    file_items,
     flatten,
     invoice_records,
     line_items,
@@ -23,18 +22,21 @@ from tillstream.operators.flatten import (
     union_items,
 )
 from tillstream.operators.items import enriched_items
-from tillstream.schemas import FLAT_ITEM, INVOICE, narrowed
+from tillstream.operators.lag import lag_entries
+from tillstream.schemas import FLAT_ITEM, INVOICE
 from tillstream.sources.landing import LandingFolder
 from tillstream.storage.files import SharedPath
+from tillstream.storage.tables import DailyTable, SnapshotTable, Table
 from tillstream.streaming.runner import Run, Trigger
-from tillstream.streaming.sinks import BatchSink, FileSink, Sink
+from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, FileSink, Sink
 
 EVERY_MINUTE = Trigger.every("1 minute")
+TOPIC_FLATTEN = "topic-flatten"
 
 
 def start_file_flatten(
     landing: LandingFolder,
-    items: Sink,
+    items: BatchSink,
     run: Run,
     files_per_batch: int = 1,
     columns: Sequence[str] = tuple(SALES_ITEM),
@@ -45,17 +47,22 @@ def start_file_flatten(
     so ``columns`` may also name invoice fields that are declared nowhere.
     """
     name = "file-flatten"
+    fields = SnapshotTable(run.home(name) / "fields")
+    if not fields.head().number:
+        fields.write(json_schema.field_types(landing.read(), "line_text"))
+    inferred = json_schema.as_schema(fields.read(), set(columns) - set(SALES_ITEM))
+    schema = json_schema.pinned(inferred, INVOICE)
+    sink = landing.cleared_after(Fanout((lambda lines: file_items(lines, columns, schema), items)))
+    return run.start(name, landing.read_stream(files_per_batch), sink, trigger=EVERY_MINUTE)
 
-    def infer() -> dict:
-        types = json_schema.field_types(landing.read(), "line_text")
-        return json_schema.as_schema(types).jsonValue()
 
-    inferred = StructType.fromJson((run.home(name) / "schema.json").remember(infer))
-    asked_for = StructType([field for field in inferred if field.name in columns])
-    schema = narrowed(json_schema.pinned(asked_for, INVOICE), {*columns, "ItemCode"})
-    lines = landing.read_stream(files_per_batch)
-    invoices = lines.select(F.inline(parse_objects(F.col("line_text"), schema)))
-    return run.start(name, flatten(invoices, columns), items, trigger=EVERY_MINUTE)
+def start_landing_service(
+    landing: LandingFolder, items: BatchSink, run: Run, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Flatten JSON-lines files as soon as they land, into items that name their file."""
+    columns = ["file_name", *SALES_ITEM]
+    sink = landing.cleared_after(Fanout((lambda lines: file_items(lines, columns), items)))
+    return run.start("landing-service", landing.read_stream(files_per_batch), sink)
 
 
 def start_topic_flatten(
@@ -65,7 +72,44 @@ def start_topic_flatten(
     columns: Sequence[str] = tuple(SALES_ITEM_WITHOUT_STORE),
 ) -> StreamingQuery:
     """Flatten a topic of JSON invoices."""
-    return run.start("topic-flatten", topic_items(records, columns), items, trigger=EVERY_MINUTE)
+    return run.start(TOPIC_FLATTEN, topic_items(records, columns), items, trigger=EVERY_MINUTE)
+
+
+def start_watched_flatten(
+    records: DataFrame,
+    items: BatchSink,
+    log: Table,
+    last_offsets: Callable[[], Mapping[int, int]],
+    run: Run,
+) -> StreamingQuery:
+    """Flatten a topic of JSON invoices, and log for each batch how far each partition is behind.
+
+    ``last_offsets`` gives the greatest offset that each partition of the topic holds at the moment.
+    """
+
+    def flatten_and_log(rows: DataFrame, batch: BatchId) -> None:
+        items.write(topic_items(rows, SALES_ITEM), batch)
+        read_before = {int(partition): offset for partition, offset in log.head().note.items()}
+        entries, read = lag_entries(rows, read_before, last_offsets())
+        log.write(entries, batch, note=read)
+
+    return run.start("watched-flatten", records, EachBatch(flatten_and_log, last=log))
+
+
+def daily_item_table(path: SharedPath) -> DailyTable:
+    return DailyTable(path, "sale_date")
+
+
+def start_daily_flatten(records: DataFrame, items: DailyTable, run: Run) -> StreamingQuery:
+    """Flatten a topic of JSON invoices into a table that is laid out by day of sale."""
+    sale_date = utc_date(event_time("CreatedTime"))
+    dated = topic_items(records, FLAT_ITEM.names).withColumn("sale_date", sale_date)
+    return run.start("daily-flatten", dated, items, trigger=EVERY_MINUTE)
+
+
+def compact_items(items: DailyTable, rows_per_file: int = 100_000) -> None:
+    """Merge the small files of the days that have gained some. The stream may go on meanwhile."""
+    items.compact(rows_per_file)
 
 
 def start_avro_publisher(

@@ -13,6 +13,7 @@ from tillstream.operators.decode import decode_avro, decode_csv, decode_invoice
 from tillstream.schemas import FLAT_ITEM, INVOICE
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.topics import (
+    ARRIVAL_ORDER,
     POSITION,
     FolderTopic,
     KafkaTopic,
@@ -21,10 +22,18 @@ from tillstream.sources.topics import (
     origin_headers,
 )
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import SUM, KeyedTable
-from tillstream.storage.workspace import Workspace
+from tillstream.storage.tables import SUM, KeyedTable, SnapshotTable
 from tillstream.streaming.runner import Run
-from tillstream.streaming.sinks import BatchSink, Fanout, FileSink, Sink, Transform
+from tillstream.streaming.sinks import (
+    BatchId,
+    BatchSink,
+    EachBatch,
+    Fanout,
+    FileSink,
+    Sink,
+    Transform,
+    cached,
+)
 
 ROUTES = ("deliveries", "loyalty", "dead-letters", "other")
 
@@ -96,11 +105,37 @@ def start_clock_audit(invoices: DataFrame, tills: KeyedTable, run: Run) -> Strea
     return run.start("clock-audit", quality.clock_faults(invoices), tills, "update")
 
 
-def save_inferred_schema(lines: DataFrame, schema: SharedPath, workspace: Workspace) -> DataFrame:
-    """Save the schema of JSON lines in a new file, and return the type of each field."""
-    types = workspace.keep(json_schema.field_types(lines, "line_text"))
-    schema.write_json(json_schema.as_schema(types).jsonValue())
-    return types.select("field_path", "field_type")
+def save_inferred_schema(lines: DataFrame, fields: SnapshotTable) -> DataFrame:
+    """Save the type of every field of JSON lines as a table, and return it.
+
+    A later run gets the schema of the columns that it needs from ``json_schema.as_schema``.
+    """
+    fields.write(json_schema.field_types(lines, "line_text"))
+    return fields.read().select("field_path", "field_type")
+
+
+def start_rekey(
+    records: DataFrame, topic: FolderTopic | KafkaTopic, run: Run, partitions: int = 4
+) -> StreamingQuery:
+    """Publish each invoice record unchanged under its card, whose records stay in arrival order.
+
+    ``partitions`` counts at the first start only, so that no card ever moves to another one.
+    """
+    name, card = "rekey", F.col("CustomerCardNo")
+    partitions = (run.home(name) / "partitions.json").remember(lambda: partitions)
+    spread = F.when(card.isNull(), F.hash(*POSITION)).otherwise(F.hash(card))
+    keyed = decode_invoice(records, ["CustomerCardNo"]).select(
+        card.alias("key"),
+        F.col("msg_value").alias("value"),
+        F.pmod(spread, F.lit(partitions)).alias("partition"),
+        *ARRIVAL_ORDER,
+    )
+
+    def publish(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            topic.write_in_order(rows, ARRIVAL_ORDER, batch)
+
+    return run.start(name, keyed, EachBatch(publish, last=topic))
 
 
 def start_router(records: DataFrame, topics: Mapping[str, BatchSink], run: Run) -> StreamingQuery:
@@ -138,7 +173,7 @@ def start_ledger(
         (quality.file_summaries, ledger),
     )
     slim = lines.withColumn("line_text", _only_if(F.col("broken"), "line_text"))
-    return run.start("file-ledger", slim, sink)
+    return run.start("file-ledger", slim, landing.cleared_after(sink))
 
 
 def _lossless(decoded: DataFrame, fields: list[str]) -> DataFrame:

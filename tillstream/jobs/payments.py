@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import HOUR, shifted
+from tillstream.functions.avro_codec import AvroSchema, to_avro
+from tillstream.functions.clock import utc_date
 from tillstream.operators import payments as matching
 from tillstream.operators.joins import HotKeys, join_streams
-from tillstream.storage.tables import SnapshotTable
-from tillstream.streaming.holdback import HoldBack
 from tillstream.streaming.runner import Run
-from tillstream.streaming.sinks import BatchSink, Sink
+from tillstream.streaming.sinks import BatchSink, Sink, examined
+from tillstream.streaming.watermarks import settled_hours
 
 
 def start_pairing(
@@ -42,34 +42,33 @@ def start_unmatched_report(
     invoices: DataFrame, payments: DataFrame, report: BatchSink, run: Run
 ) -> StreamingQuery:
     """Report card invoices and approved payments once no partner can come any more."""
-    name = "unmatched-payments"
     by_card = F.col("payment_method") == "CARD"
     events = matching.sales_and_payments(invoices, payments, by_card, matching.is_approved())
-    sink = HoldBack(
-        matching.FEEDS,
-        matching.unmatched,
-        due=shifted("event_time", matching.LATEST),
-        memory=2 * matching.LATEST,
-        buffer=SnapshotTable(run.home(name) / "waiting"),
-        output=report,
-    )
-    return run.start(name, events, sink)
+    hours = settled_hours(events, before=matching.LATEST, after=matching.LATEST)
+    return run.start("unmatched-payments", hours, examined(matching.unmatched, report))
 
 
 def start_decline_rates(
     invoices: DataFrame, payments: DataFrame, rates: BatchSink, run: Run
 ) -> StreamingQuery:
     """Append each store's share of declined attempts for every hour that is complete."""
-    name = "decline-rates"
-    sink = HoldBack(
-        matching.FEEDS,
-        matching.decline_rates,
-        due=shifted("hour_start", HOUR + matching.LATEST),
-        memory=HOUR + matching.MATCH_SPAN,
-        buffer=SnapshotTable(run.home(name) / "waiting"),
-        output=rates,
+    events = matching.sales_and_payments(invoices, payments)
+    hours = settled_hours(events, before=matching.EARLIEST, after=matching.LATEST)
+    return run.start("decline-rates", hours, examined(matching.decline_rates, rates))
+
+
+def start_payment_publisher(payments: DataFrame, topic: Sink, run: Run) -> StreamingQuery:
+    """Publish each payment as an Avro record of the bundled schema, keyed by invoice number."""
+    fields = payments.withColumns(
+        {
+            "invoice_ref": F.col("invoice_number"),
+            "arrival_date": utc_date("arrived_at"),
+            "amount": F.col("amount").try_cast("decimal(14, 2)"),
+            "approved": matching.is_approved(),
+        }
     )
-    return run.start(name, matching.sales_and_payments(invoices, payments), sink)
+    value = to_avro(AvroSchema.bundled("payment")).alias("value")
+    return run.start("avro-payments", fields.select(fields.invoice_number.alias("key"), value), topic)
 
 
 def _as_first_started(hot: HotKeys, run: Run, name: str) -> HotKeys:

@@ -1,5 +1,6 @@
 """Jobs that keep each loyalty card's purchases and reward points."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,24 +15,63 @@ from tillstream.operators.decode import decode_avro
 from tillstream.operators.dedup import first_per_key
 from tillstream.operators.loyalty import CARD
 from tillstream.schemas import BALANCE, LONG, STRING, record
-from tillstream.sources.topics import ARRIVAL_ORDER, POSITION, FolderTopic, KafkaTopic
+from tillstream.sources.topics import (
+    ARRIVAL_ORDER,
+    LOG_APPEND_TIME,
+    POSITION,
+    FolderTopic,
+    KafkaTopic,
+)
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import MAX, SUM, KeyedTable
-from tillstream.streaming.runner import Run, Trigger
-from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, Sink, cached
+from tillstream.storage.tables import MAX, SUM, AppendTable, KeyedTable
+from tillstream.streaming.runner import Run
+from tillstream.streaming.sinks import (
+    BatchId,
+    BatchSink,
+    EachBatch,
+    Fanout,
+    Sink,
+    cached,
+    examined,
+)
+from tillstream.streaming.state import aggregation_state
 
 COUNTED_BALANCE = record(invoice_count=LONG, **{f.name: f.dataType for f in BALANCE})
 MILESTONE = record(
     level=LONG, balance=LONG, partition_id=LONG, msg_offset=LONG, InvoiceNumber=STRING
 )
 
-_EXPIRY = "reward-expiry"
+_REWARDS, _EXPIRY = "rewards", "reward-expiry"
+
+
+def start_rewards(
+    records: DataFrame,
+    topic: Sink,
+    schema: AvroSchema,
+    run: Run,
+    moved_from: SharedPath | None = None,
+) -> StreamingQuery:
+    """Total a topic of Avro items per card, and publish the cards that each batch touched.
+
+    To change the number of state partitions, stop the job and start it on a new checkpoint with the
+    old one as ``moved_from``. It takes over the totals and the read position once, at its first
+    start, and leaves the old checkpoint as it is.
+    """
+    opening, taken_over = AppendTable(run.home(_REWARDS) / "taken-over"), None
+    if moved_from and not opening.head().number:
+        if _has_batches(run.checkpoint, "offsets"):
+            raise ValueError(f"{run.checkpoint} is in use, so no job can move there")
+        opening.write(_rewards_state(moved_from))
+    if opening.head().number:
+        records = _unread(records, opening.read().where(F.isnotnull("partition_id")))
+        taken_over = opening.read_stream(loyalty.MOVABLE_STATE)
+    totals = loyalty.movable_totals(_reward_items(records, schema), taken_over)
+    return run.start(_REWARDS, loyalty.balance_records(totals), topic, "update")
 
 
-def start_rewards(records: DataFrame, topic: Sink, schema: AvroSchema, run: Run) -> StreamingQuery:
-    """Total a topic of Avro items per card, and publish the cards that each batch touched."""
-    totals = loyalty.reward_totals(_reward_items(records, schema))
-    return run.start("rewards", loyalty.balance_records(totals), topic, "update")
+def held_rewards(checkpoint: SharedPath) -> DataFrame:
+    """The totals per card in a checkpoint of ``start_rewards``."""
+    return _rewards_state(checkpoint).where(F.isnull("partition_id")).select(CARD, *BALANCE.names)
 
 
 def start_reward_chain(
@@ -42,35 +82,27 @@ def start_reward_chain(
     run: Run,
 ) -> list[StreamingQuery]:
     """From JSON invoices to Avro items, and from those items alone to reward totals."""
-    items = item_topic.subscribe(run.home("rewards"), "earliest")
-
-    def publish() -> StreamingQuery:
-        publisher = start_avro_publisher(records, item_topic, schema, run)
-        if run.trigger == Trigger.available_now():
-            # The second query takes only what is there at its start, so it has to wait.
-            publisher.awaitTermination()
-        return publisher
+    items = item_topic.subscribe(run.home(_REWARDS), "earliest")
+    return run.start_chain(
+        lambda: start_avro_publisher(records, item_topic, schema, run),
+        lambda: start_rewards(items, reward_topic, schema, run),
+    )
 
-    return run.start_all(publish, lambda: start_rewards(items, reward_topic, schema, run))
 
+def start_deduplicated_rewards(records: DataFrame, topic: Sink, run: Run) -> list[StreamingQuery]:
+    """Publish reward totals in which only the first record of each invoice number counts.
 
-def counted_totals_table(path: SharedPath) -> KeyedTable:
-    return KeyedTable(path, [CARD], dict.fromkeys(COUNTED_BALANCE.names, SUM) | {"as_of": MAX})
-
-
-def start_deduplicated_rewards(
-    records: DataFrame, totals: KeyedTable, topic: BatchSink, run: Run
-) -> StreamingQuery:
-    """Publish reward totals in which only the first record of each invoice number counts."""
-
-    def add(invoices: DataFrame, batch: BatchId) -> None:
-        with cached(loyalty.invoice_reward_totals(invoices)) as gains:
-            totals.write(gains, batch)
-            changed = totals.lookup(gains.select(CARD))
-            topic.write(loyalty.balance_records(changed, COUNTED_BALANCE.names), batch)
-
+    Spark allows one aggregation per query in update mode, so a second query keeps the totals.
+    """
+    name = "deduplicated-rewards"
     firsts = first_per_key(loyalty.invoice_rewards(records), "InvoiceNumber", ARRIVAL_ORDER)
-    return run.start("deduplicated-rewards", firsts, EachBatch(add, last=topic), "update")
+    passed = AppendTable(run.home(name) / "first-invoices")
+    totals = loyalty.invoice_reward_totals(passed.read_stream(firsts.schema))
+    published = loyalty.balance_records(totals, COUNTED_BALANCE.names)
+    return run.start_chain(
+        lambda: run.start("first-invoices", firsts.where("earns"), passed, "update"),
+        lambda: run.start(name, published, topic, "update"),
+    )
 
 
 def balance_table(path: SharedPath) -> KeyedTable:
@@ -126,33 +158,70 @@ def start_expiry(records: DataFrame, lapsed: Sink, schema: AvroSchema, run: Run)
 
 def live_balances(run: Run) -> DataFrame:
     """The balances that ``start_expiry`` is still holding, read from its checkpoint."""
-    state = run.checkpoint.spark.read.load(str(run.checkpoint / _EXPIRY), "statestore")
-    # A state row holds the grouping keys and then the aggregates, under names that repeat.
-    names = ["session", CARD, "opened_at", "last_at", *BALANCE.names]
-    fields = zip(names, state.schema["value"].dataType, strict=True)
-    held = state.select(F.col("value").cast(record(**{name: f.dataType for name, f in fields})))
-    return held.select("value.*").drop("session").fillna(0, BALANCE.names)
+    folds = {"opened_at": "min", "last_at": "max"} | dict.fromkeys(BALANCE.names, "sum")
+    held = aggregation_state(run.checkpoint / _EXPIRY, folds)
+    return held.select(CARD, *folds).fillna(0, BALANCE.names)
 
 
 def start_milestones(
     records: DataFrame, topic: BatchSink, schema: AvroSchema, run: Run
-) -> StreamingQuery:
-    """Publish a record each time a card's points first reach a new thousand."""
+) -> list[StreamingQuery]:
+    """Publish a record each time a card's points first reach a new thousand.
+
+    One query sums up each batch in stretches, however busy a card is. A second keeps each card's
+    balance in its state, and so sees only one row per stretch.
+    """
     name = "reward-milestones"
-    cards = KeyedTable(run.home(name) / "cards", [CARD])
+    outlines = AppendTable(run.home(name) / "stretches")
 
-    def advance(items: DataFrame, batch: BatchId) -> None:
+    def outlined(steps: DataFrame, number: int) -> DataFrame:
+        return loyalty.stretch_outlines(steps).withColumn("batch", F.lit(number).cast(LONG))
+
+    def sum_up(items: DataFrame, batch: BatchId) -> None:
         with cached(items), cached(loyalty.running_points(items)) as steps:
-            layout = items.select(CARD, items.points.alias("balance"), items.points.alias("peak"))
-            reached, closing = loyalty.milestones(steps, cards.lookup(items.select(CARD), layout))
-            value = json_object(*MILESTONE.names).alias("value")
-            topic.write(reached.select(F.col(CARD).alias("key"), value), batch)
-            cards.write(closing, batch)
+            outlines.write(outlined(steps, batch.number), batch)
+
+    def announced(rows: DataFrame) -> DataFrame:
+        value = json_object(*MILESTONE.names).alias("value")
+        return loyalty.milestones(rows).select(F.col(CARD).alias("key"), value)
 
     items = loyalty.card_items(_reward_items(records, schema, ["InvoiceNumber"]))
     points = F.zeroifnull(loyalty.item_points(F.col("TotalValue"))).cast(LONG).alias("points")
     earning = items.select(CARD, *ARRIVAL_ORDER, "InvoiceNumber", points)
-    return run.start(name, earning, EachBatch(advance, last=cards))
+    layout = outlined(loyalty.running_points(earning), 0).schema
+    carried = loyalty.with_openings(outlines.read_stream(layout))
+    return run.start_chain(
+        lambda: run.start("point-stretches", earning, EachBatch(sum_up, last=outlines)),
+        lambda: run.start(name, carried, examined(announced, topic)),
+    )
+
+
+def _has_batches(checkpoint: SharedPath, log: str) -> bool:
+    return bool((checkpoint / _REWARDS / log).last_name("[0-9]*"))
+
+
+def _rewards_state(checkpoint: SharedPath) -> DataFrame:
+    if not (checkpoint / _REWARDS).exists():
+        raise FileNotFoundError(f"{checkpoint} is no checkpoint of the rewards job")
+    if not _has_batches(checkpoint, "commits"):
+        return checkpoint.spark.createDataFrame([], loyalty.MOVABLE_STATE)
+    return aggregation_state(checkpoint / _REWARDS, loyalty.MOVABLE_FOLDS)
+
+
+def _unread(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records beyond the time or the offset up to which their partition has been read."""
+    read = positions.select("partition_id", F.unix_micros("as_of"), "last_offset").collect()
+    if not read:
+        return records
+    listed = json.dumps({partition: place for partition, *place in read})
+    own = F.try_element_at(
+        F.from_json(F.lit(listed), "map<string, array<long>>"), F.col("partition_id").cast("string")
+    )
+    is_beyond = (F.unix_micros("appended_at") > own[0]) | (F.col("msg_offset") > own[1])
+    # Where the log sets the times, this lets a scan skip the old files by their statistics.
+    earliest = F.timestamp_micros(F.lit(min(time for _, time, _ in read)))
+    may_be_new = (F.col("timestamp_type") != LOG_APPEND_TIME) | (F.col("appended_at") >= earliest)
+    return records.where(may_be_new & (own.isNull() | is_beyond))
 
 
 def _period_rows(balances: DataFrame, carried: bool) -> DataFrame:

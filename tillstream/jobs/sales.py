@@ -1,19 +1,19 @@
 """Jobs that keep tables of store sales up to date."""
 
-from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import HOUR
+from tillstream.functions.clock import DAY, HOUR, slot
 from tillstream.operators import items, routes, windows
 from tillstream.operators.ranking import ranked_by_count
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import MAX, SUM, KeyedTable, SnapshotTable, Table
 from tillstream.streaming.runner import Run
 from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, Sink, cached
+from tillstream.streaming.watermarks import PROMPT_WATERMARK
 
 QUARTER_HOUR = timedelta(minutes=15)
 
@@ -47,19 +47,24 @@ def start_card_sessions(invoices: DataFrame, trips: Sink, run: Run) -> Streaming
     return run.start("card-sessions", windows.card_sessions(invoices), trips)
 
 
-def start_closed_hours(
-    invoices: DataFrame,
-    hours: BatchSink,
-    run: Run,
-    today: Callable[[], date] = lambda: datetime.now(UTC).date(),
-) -> StreamingQuery:
-    """Append each hourly store total once it is closed, stamped with the day ``today`` gives."""
+def start_closed_hours(invoices: DataFrame, hours: Table, run: Run) -> StreamingQuery:
+    """Append each hourly store total once it is closed, with the day of the batch that closed it.
+
+    Spark puts an hour out in the batch after that one, so each batch notes its day in the table.
+    """
 
-    def stamped(closed: DataFrame) -> DataFrame:
-        closed_on = F.lit(today().isoformat()).cast("date").alias("closed_on")
-        return closed.select(*_STORE_HOUR, closed_on, "invoice_count", "revenue")
+    def append(rows: DataFrame, batch: BatchId) -> None:
+        day_before = hours.head().note.get("day")
+        closed_on = F.date_from_unix_date(F.lit(day_before).cast("int")).alias("closed_on")
+        with cached(rows):
+            (day,) = rows.agg(F.coalesce(F.max("arrival_day"), F.lit(day_before))).first()
+            closed = rows.where(F.isnotnull("hour_start"))
+            closed = closed.select(*_STORE_HOUR, closed_on, "invoice_count", "revenue")
+            hours.write(closed, batch, note={"day": day})
 
-    return run.start("closed-hours", windows.closed_hours(invoices), Fanout((stamped, hours)))
+    arrivals = invoices.select(slot("arrived_at", DAY).alias("arrival_day"))
+    rows = windows.closed_hours(invoices).unionByName(arrivals, allowMissingColumns=True)
+    return run.start("closed-hours", rows, EachBatch(append, last=hours), required=PROMPT_WATERMARK)
 
 
 def daily_table(path: SharedPath) -> KeyedTable:
@@ -126,8 +131,8 @@ def best_seller_table(path: SharedPath) -> KeyedTable:
 
 def start_best_sellers(invoices: DataFrame, lists: KeyedTable, run: Run) -> StreamingQuery:
     """Rewrite the top five of each store and day that a batch touches, however old the day."""
-    name = "best-sellers"
-    quantities = KeyedTable(run.home(name) / "quantities", [*items.STORE_DAY, "item_code"], SUM)
+    name, keys = "best-sellers", [*items.STORE_DAY, "item_code"]
+    quantities = KeyedTable(run.home(name) / "quantities", keys, SUM, by_day="sale_date")
 
     def rank(rows: DataFrame, batch: BatchId) -> None:
         with cached(items.daily_quantities(rows)) as sold:

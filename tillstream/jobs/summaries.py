@@ -45,3 +45,15 @@ def start_fold(rows: DataFrame, combine: Combine, results: KeyedTable, run: Run)
             results.write(fold_by_key(folded.unionByName(stored), results.keys, combine), batch)
 
     return run.start("fold", rows, EachBatch(merge, last=results))
+
+
+def start_whole_fold(
+    rows: DataFrame, combine: Combine, result: SnapshotTable, run: Run
+) -> StreamingQuery:
+    """Fold a whole stream into one row, which is put out after each batch and is all that is kept."""
+
+    def merge(new_rows: DataFrame, batch: BatchId) -> None:
+        so_far = result.read(like=new_rows)
+        result.write(fold_by_key(new_rows.unionByName(so_far), [], combine), batch)
+
+    return run.start("whole-fold", rows, EachBatch(merge, last=result))

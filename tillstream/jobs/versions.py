@@ -56,19 +56,19 @@ def start_invoice_upsert(
 
 
 def booked_sales_table(path: SharedPath) -> KeyedTable:
-    """Summed bookings per day and store; ``corrections.daily_sales`` turns them into totals."""
-    return KeyedTable(path, corrections.GROUP, SUM)
+    """Totals per day and store. ``corrections.daily_sales`` leaves out the emptied ones."""
+    return KeyedTable(path, corrections.GROUP)
 
 
 def start_corrected_sales(invoices: DataFrame, booked: KeyedTable, run: Run) -> StreamingQuery:
     """Keep daily store totals in which a correction replaces what its invoice had added."""
-    name = "corrected-sales"
-    versions = version_table(run.home(name) / "versions")
+    name, group = "corrected-sales", corrections.GROUP
+    entries = KeyedTable(run.home(name) / "entries", [*group, "invoice_number"], by_day="sale_date")
 
-    def book(rows: DataFrame, batch: BatchId) -> None:
-        with cached(dedup.current_versions(rows)) as incoming:
-            stored = versions.lookup(incoming.select("invoice_number"), like=incoming)
-            booked.write(corrections.bookings(incoming, stored), batch)
-            versions.write(incoming, batch)
+    def book(changed: DataFrame, batch: BatchId) -> None:
+        with cached(changed):
+            entries.write(changed, batch)
+            touched = entries.lookup(changed.select(group).distinct())
+            booked.write(corrections.group_totals(touched), batch)
 
-    return run.start(name, invoices.select(corrections.BOOKED_COLUMNS), EachBatch(book, versions))
+    return run.start(name, corrections.entries(invoices), EachBatch(book, last=booked), "update")

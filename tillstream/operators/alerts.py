@@ -27,12 +27,12 @@ _MOMENT = ["customer_card_no", "store_id", "event_time"]
 
 def card_uses(invoices: DataFrame) -> DataFrame:
     """The timely invoices that name both a card and a store."""
-    uses = timely(invoices, is_filled("customer_card_no") & F.isnotnull("store_id"))
-    return uses.select("arrival_id", "arrived_at", *_MOMENT)
+    uses = watermarked(timely(invoices, is_filled("customer_card_no") & F.isnotnull("store_id")))
+    return uses.select("arrival_id", *_MOMENT)
 
 
 def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
-    """The uses of a card that was used in another store at most ``span`` earlier.
+    """Of ``settled_hours``, the due uses of a card that was in another store within ``span``.
 
     No pairs are formed: a use's partners are the card's uses in its span minus those in its own
     store, and each of these is the difference of two running counts. Equal uses are counted up
@@ -40,7 +40,7 @@ def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
     """
     reach, stretch = micros(span), 6 * micros(span)
     time = F.col("time")
-    moments = uses.groupBy(*_MOMENT).agg(F.count("*").alias("uses"))
+    moments = uses.groupBy(*_MOMENT).agg(F.count_distinct("arrival_id").alias("uses"))
     spread = moments.withColumn("time", F.unix_micros("event_time")).withColumn(
         "stretch", F.explode(F.sequence(floor_div(time, stretch), floor_div(time + reach, stretch)))
     )
@@ -64,7 +64,7 @@ def card_reuse(uses: DataFrame, span: timedelta = REUSE_SPAN) -> DataFrame:
         .where((F.col("partners") > 0) & (F.col("stretch") == floor_div(time, stretch)))
         .select(*_MOMENT, "partners", "last_partner_time")
     )
-    return uses.join(suspicious, _MOMENT).select("arrival_id", *suspicious.columns)
+    return uses.where("is_due").join(suspicious, _MOMENT).select("arrival_id", *suspicious.columns)
 
 
 def till_silences(invoices: DataFrame, silence: timedelta = SILENCE) -> DataFrame:

@@ -1,54 +1,45 @@
-"""Daily sales that follow corrections, by booking each replaced version back out.
+"""Daily sales that follow corrections.
 
-Adding and then subtracting a huge wrong amount in floating point would leave a residue, so
-amounts are booked as decimals. Each also has a count, which tells a sum of nothing from zero.
+Taking a wrong amount back out of a floating-point sum would leave a residue. So each invoice has
+an entry in its day and store, and the totals of a group are summed anew whenever an entry changes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import event_time, utc_date
-from tillstream.operators.dedup import INVOICE_VERSION, version_of
+from tillstream.operators.dedup import INVOICE_VERSION
 
 GROUP = ["sale_date", "store_id"]
 _AMOUNTS = {"revenue": "total_amount", "cgst": "cgst", "sgst": "sgst", "cess": "cess"}
 BOOKED_COLUMNS = ["invoice_number", *INVOICE_VERSION, "store_id", *_AMOUNTS.values()]
 
-# Amounts beyond this would overflow the decimal sums, and are totalled apart as doubles.
-_DECIMAL_LIMIT = 1e15
 
-
-def bookings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """What ``incoming`` versions change, given the ``stored`` ones, as rows that can be summed."""
-    replaced = stored.select("invoice_number", F.col("current").alias("replaced"))
-    both_signs = F.stack(F.lit(2), F.lit(1), "current", F.lit(-1), "replaced")
-    entries = (
-        incoming.join(replaced, "invoice_number", "left")
-        .where(F.isnull("replaced") | (version_of("current") > version_of("replaced")))
-        .select(both_signs.alias("sign", "version"))
-        .where(F.isnotnull("version"))
-        .select("sign", "version.*")
-    )
-    sums = [part for name, column in _AMOUNTS.items() for part in _booked(name, F.col(column))]
-    return entries.groupBy(utc_date(event_time()).alias("sale_date"), "store_id").agg(
-        F.sum("sign").alias("invoice_count"), *sums
+def entries(invoices: DataFrame) -> DataFrame:
+    """A row for each group that an invoice has ever been in, with ``amounts`` in its current one.
+
+    On a stream in update mode, a correction thus also empties the entry that it replaces.
+    """
+    group = F.struct(utc_date(event_time()).alias("sale_date"), "store_id")
+    content = F.struct(group.alias("group"), F.struct(*_AMOUNTS.values()).alias("amounts"))
+    versions = (
+        invoices.where(F.isnotnull("invoice_number"))
+        .groupBy("invoice_number")
+        .agg(
+            F.max_by(content, F.struct(*INVOICE_VERSION)).alias("current"),
+            F.collect_set(group).alias("groups"),
+        )
     )
+    amounts = F.when(F.col("group") == F.col("current.group"), F.col("current.amounts"))
+    visited = versions.withColumn("group", F.explode("groups"))
+    return visited.select("group.*", "invoice_number", amounts.alias("amounts"))
 
 
-def daily_sales(booked: DataFrame) -> DataFrame:
-    """The totals that summed ``bookings`` stand for; emptied groups have no row."""
-
-    def total(name: str) -> Column:
-        amount = F.col(f"{name}_exact").cast("double") + F.col(f"{name}_huge")
-        return F.when(F.col(f"{name}_count") > 0, amount).alias(name)
-
-    return booked.where("invoice_count > 0").select(*GROUP, "invoice_count", *map(total, _AMOUNTS))
+def group_totals(stored_entries: DataFrame) -> DataFrame:
+    sums = [F.sum(F.col("amounts")[column]).alias(name) for name, column in _AMOUNTS.items()]
+    return stored_entries.groupBy(*GROUP).agg(F.count("amounts").alias("invoice_count"), *sums)
 
 
-def _booked(name: str, amount: Column) -> list[Column]:
-    signed, fits = amount * F.col("sign"), F.abs(amount) < _DECIMAL_LIMIT
-    return [
-        F.sum(F.when(amount.isNotNull(), F.col("sign")).otherwise(0)).alias(f"{name}_count"),
-        F.sum(F.when(fits, signed).otherwise(0).cast("decimal(38,14)")).alias(f"{name}_exact"),
-        F.sum(F.when(~fits, signed).otherwise(0)).alias(f"{name}_huge"),
-    ]
+def daily_sales(booked: DataFrame) -> DataFrame:
+    """Stored ``group_totals``, without the groups that corrections have emptied."""
+    return booked.where("invoice_count > 0")

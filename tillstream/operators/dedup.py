@@ -80,11 +80,6 @@ def drop_quick_resends(
     return kept.unionByName(invoices.where(F.isnull("invoice_number")))
 
 
-def version_of(invoice: str) -> Column:
-    """What ranks the copies of an invoice held in a struct column; a null time is lowest."""
-    return F.struct(*[F.col(f"{invoice}.{name}") for name in INVOICE_VERSION])
-
-
 def current_versions(invoices: DataFrame) -> DataFrame:
     """Per invoice number, the ``current`` copy as a struct and the number of ``deliveries``."""
     current = F.expr(LATEST_VERSION.format("current")).alias("current")

@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.avro_codec import AvroSchema
-from tillstream.functions.json_codec import json_object
+from tillstream.functions.json_codec import json_object, parse_objects
 from tillstream.operators.decode import decode_avro, decode_csv, decode_invoice, readable
-from tillstream.schemas import ADDRESS, FLAT_ITEM, INVOICE, LINE_ITEM
+from tillstream.schemas import ADDRESS, FLAT_ITEM, INVOICE, LINE_ITEM, narrowed
 from tillstream.sources.feeds import SCHEMAS
 from tillstream.sources.topics import ARRIVAL_ORDER
 
@@ -54,6 +55,12 @@ def topic_items(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return flatten(decode_invoice(records, fields), columns)
 
 
+def file_items(lines: DataFrame, columns: Sequence[str], schema: StructType = INVOICE) -> DataFrame:
+    """``flatten`` for the lines of landed files, each of which may hold an array of invoices."""
+    invoices = parse_objects(F.col("line_text"), narrowed(schema, {*columns, "ItemCode"}))
+    return flatten(lines.select("file_name", F.inline(invoices)), columns)
+
+
 def line_items(invoices: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
     """The rows of the typed invoice feed, once per line item, with ``item_no`` and its fields.
 

@@ -64,11 +64,14 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], combine: pairwise.Combine)
 
     ``combine`` must be associative and commutative. It gets two Arrow tables of equal length and
     returns, for each column that is no key, the values that combine them row by row. Every task
-    folds its own rows before the shuffle. For a stream, see ``jobs.summaries.start_fold``.
+    folds its own rows before the shuffle, so without keys one row per task is left to fold. For a
+    stream, see ``start_fold`` and ``start_whole_fold`` in ``jobs.summaries``.
     """
     fold = partial(pairwise.fold_batches, keys=list(keys), combine=combine)
     schema = rows.schema.toNullable()
     partials = rows.to(schema).mapInArrow(fold, schema)
+    if not keys:
+        return partials.repartition(1).mapInArrow(fold, schema)
     return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fold, schema)
 
 

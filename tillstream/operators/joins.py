@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 << 20
-_LEAST_HOT_ROWS = 100
 
 
 def lookup(
@@ -41,11 +40,10 @@ class HotKeys:
 
 
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str, also: Sequence[str] = ()) -> HotKeys:
-    """The values of ``key`` that would take much of one core's share in ``join_streams``."""
+    """The values of ``key`` with over a quarter of one core's share of the rows on either side."""
     cores = left.sparkSession.sparkContext.defaultParallelism
-    one_in = min(max(4 * cores, 100), 1000)
-    found = [_frequent_keys(side, key, also, one_in) for side in (left, right)]
-    return HotKeys(*found, lanes=max(cores, HotKeys.lanes))
+    found = [_frequent_keys(side, key, also, 4 * cores) for side in (left, right)]
+    return HotKeys(*found, lanes=4 * cores)
 
 
 def join_streams(
@@ -67,10 +65,11 @@ def join_streams(
 
 
 def _frequent_keys(rows: DataFrame, key: str, also: Sequence[str], one_in: int) -> list[str]:
-    """The keys of the groups, at most ``one_in``, that hold more than one row in so many."""
-    top = F.call_function("approx_top_k", F.to_json(F.struct(key, *also)), F.lit(one_in))
+    """The keys of the groups with more than one row in ``one_in``, and enough to fill as many lanes."""
+    group = F.to_json(F.struct(key, *also))
+    top = F.call_function("approx_top_k", group, F.lit(one_in), F.lit(10 * one_in))
     found, total = rows.where(F.isnotnull(key)).agg(top, F.count("*")).first()
-    least = max(total / one_in, _LEAST_HOT_ROWS)
+    least = max(total / one_in, one_in)
     return sorted({json.loads(group)[key] for group, count in found if count > least})
 
 

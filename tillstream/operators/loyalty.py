@@ -3,13 +3,26 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import TimestampType
 
+from tillstream.functions import balances
 from tillstream.functions.clock import floor_div, interval
 from tillstream.functions.json_codec import json_object, parse_object
 from tillstream.operators.decode import decode_invoice, decode_json
-from tillstream.schemas import BALANCE, DOUBLE, INVOICE, LONG, NOTIFICATION, narrowed
+from tillstream.schemas import (
+    BALANCE,
+    DOUBLE,
+    INVOICE,
+    LONG,
+    NOTIFICATION,
+    STRING,
+    narrowed,
+    record,
+)
 from tillstream.sources.topics import (
     ARRIVAL_ORDER,
     POSITION,
@@ -19,6 +32,9 @@ from tillstream.sources.topics import (
     origin_headers,
 )
 
+# Tasks get the helper with their closure, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(balances)
+
 # Points earned per unit of money.
 POINTS_RATE = 0.2
 POINTS_PER_LEVEL = 1000
@@ -28,6 +44,17 @@ CARD = "CustomerCardNo"
 REWARD_FIELDS = ["CustomerType", CARD, "TotalValue"]
 SHORT_NOTIFICATION = [CARD, "TotalAmount", "EarnedLoyaltyPoints"]
 
+MOVABLE_STATE = record(
+    **{CARD: STRING},
+    partition_id=LONG,
+    TotalPurchase=DOUBLE,
+    AggregatedRewards=LONG,
+    as_of=TimestampType(),
+    last_offset=LONG,
+)
+MOVABLE_FOLDS = dict(zip(MOVABLE_STATE.names[2:], ["sum", "sum", "max", "max"]))
+
+STRETCH = [CARD, "batch", "stretch"]
 # A stretch has at most 2^15 items.
 _STRETCH_BITS = 15
 _SO_FAR, _EARLIER = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
@@ -78,6 +105,32 @@ def reward_totals(items: DataFrame) -> DataFrame:
     return items.where(is_member()).groupBy(CARD).agg(*_balance_sums(), as_of)
 
 
+def movable_totals(items: DataFrame, taken_over: DataFrame | None = None) -> DataFrame:
+    """``reward_totals`` of a stream, in a state that another query can take over.
+
+    Beside the cards, the state has a row for each partition of the topic with the time and offset
+    read so far. ``taken_over`` is a stream with the rows of such a state, to start from.
+    """
+    kinds = F.when(is_member(), F.lit([True, False])).otherwise(F.lit([False]))
+    is_card = F.col("is_card")
+    gains = items.withColumn("is_card", F.explode(kinds)).select(
+        F.when(is_card, F.col(CARD)).alias(CARD),
+        F.when(~is_card, F.col("partition_id")).alias("partition_id"),
+        F.when(is_card, F.col("TotalValue")).alias("TotalPurchase"),
+        F.when(is_card, item_points(F.col("TotalValue")).cast(LONG)).alias("AggregatedRewards"),
+        F.col("appended_at").alias("as_of"),
+        F.when(~is_card, F.col("msg_offset")).alias("last_offset"),
+    )
+    if taken_over is not None:
+        # A card that was only taken over has not changed, so it has no time until its next item.
+        as_of = F.when(F.isnotnull("partition_id"), F.col("as_of"))
+        gains = gains.unionByName(taken_over.withColumn("as_of", as_of))
+    folds = [F.call_function(fold, F.col(name)).alias(name) for name, fold in MOVABLE_FOLDS.items()]
+    # A condition on the key instead would be pushed down, and the positions would not be kept.
+    state = gains.groupBy(CARD, "partition_id").agg(*folds)
+    return state.where("last_offset IS NULL AND as_of IS NOT NULL")
+
+
 def balance_records(totals: DataFrame, fields: Sequence[str] = tuple(BALANCE.names)) -> DataFrame:
     """Totals as JSON records keyed by card. The header ``as_of`` is in epoch microseconds."""
     return totals.select(
@@ -181,41 +234,39 @@ def running_points(items: DataFrame) -> DataFrame:
     )
 
 
-def milestones(steps: DataFrame, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The items that lift their card to a level it never had, and each card's closing state.
+def stretch_outlines(steps: DataFrame) -> DataFrame:
+    """All that matters of ``running_points``: each stretch's total, and its items at a new high.
 
-    ``steps`` are rows of ``running_points``, whose sums are carried from stretch to stretch here.
-    ``opening`` and the closing state hold a card's ``balance`` and the ``peak`` it ever reached.
+    A total is a row without a position, with the stretch's whole ``gain`` and its ``best_gain``.
     """
-    before = Window.partitionBy(CARD).orderBy(F.asc_nulls_first("stretch")).rowsBetween(*_EARLIER)
-    # The opening state acts as a stretch before all others.
-    stretches = (
-        steps.groupBy(CARD, "stretch")
-        .agg(F.sum("points").alias("balance"), F.max("gain").alias("peak"))
-        .unionByName(opening, allowMissingColumns=True)
-        .withColumn("base", F.zeroifnull(F.sum("balance").over(before)))
-        .withColumn("peak", F.col("base") + F.col("peak"))
-        .withColumn("earlier_peak", F.max("peak").over(before))
+    totals = steps.groupBy(CARD, "stretch").agg(
+        F.sum("points").alias("gain"), F.max("gain").alias("best_gain")
     )
-    closing = stretches.groupBy(CARD).agg(
-        F.sum("balance").alias("balance"), F.max("peak").alias("peak")
+    highs = steps.where("best_gain IS NULL OR gain > best_gain").drop("points", "appended_at")
+    return highs.unionByName(totals, allowMissingColumns=True)
+
+
+def with_openings(outlines: DataFrame) -> DataFrame:
+    """A stream of ``stretch_outlines``, with each total replaced by the state before its stretch.
+
+    That is the card's balance as ``base`` and the highest it has been as ``earlier_peak``.
+    """
+    totals = outlines.where(F.isnull("msg_offset")).select(*STRETCH, "gain", "best_gain")
+    openings = totals.groupBy(CARD).applyInPandasWithState(
+        balances.carry_over, balances.OPENINGS, balances.STATE, "append", GroupStateTimeout.NoTimeout
     )
+    return outlines.where(F.isnotnull("msg_offset")).unionByName(openings, allowMissingColumns=True)
+
 
+def milestones(rows: DataFrame) -> DataFrame:
+    """The items in a batch of ``with_openings`` that lift their card to a level it never had."""
+    openings = rows.where(F.isnull("msg_offset")).select(*STRETCH, "base", "earlier_peak")
+    highs = rows.where(F.isnotnull("msg_offset")).drop("base", "earlier_peak")
     balance = F.col("base") + F.col("gain")
-    record = F.greatest("earlier_peak", F.col("base") + F.col("best_gain"))
-    rising = stretches.where(_level(F.col("peak")) > _level(F.col("earlier_peak")))
-    reached = (
-        steps.join(rising.select(CARD, "stretch", "base", "earlier_peak"), [CARD, "stretch"])
-        .where(_level(balance) > _level(record))
-        .select(
-            CARD,
-            _level(balance).alias("level"),
-            balance.alias("balance"),
-            *POSITION,
-            "InvoiceNumber",
-        )
-    )
-    return reached, closing
+    peak = F.greatest("earlier_peak", F.col("base") + F.col("best_gain"))
+    reached = highs.join(openings, STRETCH).where(_level(balance) > _level(peak))
+    figures = _level(balance).alias("level"), balance.alias("balance")
+    return reached.select(CARD, *figures, *POSITION, "InvoiceNumber")
 
 
 def _level(balance: Column) -> Column:

@@ -20,8 +20,6 @@ EARLIEST = timedelta(minutes=5)
 LATEST = timedelta(minutes=15)
 MATCH_SPAN = EARLIEST + LATEST
 
-FEEDS = ("invoice", "payment")
-
 
 def is_approved() -> Column:
     return F.col("outcome") == "APPROVED"
@@ -74,8 +72,9 @@ def crowded_numbers(invoices: DataFrame, payments: DataFrame) -> HotKeys:
     def by_hour(rows: DataFrame, *others: str) -> DataFrame:
         return rows.select("invoice_number", slot("event_time", HOUR).alias("slot"), *others)
 
-    charges = by_hour(timely(payments, is_approved(), F.col("paid_at")), "payment_id").distinct()
-    return find_hot_keys(by_hour(timely(invoices)), charges, "invoice_number", also=["slot"])
+    sales = by_hour(timely(invoices))
+    charges = by_hour(timely(payments, is_approved(), F.col("paid_at")), "payment_id")
+    return find_hot_keys(sales, combine_locally(charges), "invoice_number", also=["slot"])
 
 
 def sales_and_payments(
@@ -84,16 +83,16 @@ def sales_and_payments(
     invoice_filter: Column | None = None,
     payment_filter: Column | None = None,
 ) -> DataFrame:
-    """The timely rows of both feeds in one layout, as the two operators below take them."""
-    shared = ["arrived_at", "event_time", "invoice_number"]
-    sales = timely(invoices, invoice_filter).select(
+    """The timely rows of both feeds in one layout. The slower feed sets the watermark."""
+    shared = ["event_time", "invoice_number"]
+    sales = watermarked(timely(invoices, invoice_filter)).select(
         F.lit("invoice").alias("feed"),
         F.col("arrival_id").alias("row_id"),
         F.col("total_amount").alias("amount"),
         "store_id",
         *shared,
     )
-    charges = timely(payments, payment_filter, F.col("paid_at")).select(
+    charges = watermarked(timely(payments, payment_filter, F.col("paid_at"))).select(
         F.lit("payment").alias("feed"),
         F.col("payment_id").alias("row_id"),
         "amount",
@@ -104,13 +103,13 @@ def sales_and_payments(
 
 
 def unmatched(events: DataFrame) -> DataFrame:
-    """The invoices and payments without a partner, found without forming any pair.
+    """Of ``settled_hours``, the due invoices and payments without a partner. No pair is formed.
 
     The times at which a row can find a partner cover the end of one slot and the start of the
     next. So the first and last time of each slot are all it needs to know of the other side.
     """
     is_sale = F.col("feed") == "invoice"
-    seeking = events.withColumns(
+    seeking = events.where("is_due").withColumns(
         {
             "seeks_sale": ~is_sale,
             "earliest": F.when(is_sale, shifted("event_time", -EARLIEST)).otherwise(
@@ -120,21 +119,22 @@ def unmatched(events: DataFrame) -> DataFrame:
     )
     offers = _spans(events.withColumn("is_sale", is_sale), "is_sale")
     meets = _overlaps() & (F.col("seeks_sale") == F.col("is_sale"))
-    alone = seeking.join(offers, meets, "left_anti")
-    return alone.select(
+    alone = seeking.where(F.isnotnull("invoice_number")).join(offers, meets, "left_anti")
+    return alone.union(seeking.where(F.isnull("invoice_number"))).select(
         F.col("feed").alias("side"), "row_id", "invoice_number", "event_time", "amount"
-    ).distinct()
+    )
 
 
 def decline_rates(events: DataFrame) -> DataFrame:
-    """Per hour of sale and store, the payments that match an invoice and the share declined."""
+    """Per due hour of ``settled_hours`` and store, the matching payments and the share declined."""
     attempts = (
         events.where("feed = 'payment'")
         .withColumn("earliest", shifted("event_time", -LATEST))
         .select("row_id", "invoice_number", "outcome", "earliest")
         .distinct()
     )
-    matched = attempts.join(_spans(events.where("feed = 'invoice'"), "store_id"), _overlaps())
+    sales = _spans(events.where("feed = 'invoice' AND is_due"), "store_id")
+    matched = attempts.where(F.isnotnull("invoice_number")).join(sales, _overlaps())
     declined = F.count_if(F.col("outcome") == "DECLINED")
     return (
         matched.select(hour_start("first").alias("hour_start"), "store_id", "row_id", "outcome")

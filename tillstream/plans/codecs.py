@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs import intake
 from tillstream.jobs.flatten import publish_invoices, start_avro_publisher, start_csv_publisher
+from tillstream.jobs.payments import start_payment_publisher
 from tillstream.operators.decode import decode_avro, decode_csv, decode_invoice, readable
 from tillstream.schemas import FLAT_ITEM
 from tillstream.sources.feeds import read_feed
@@ -61,6 +62,23 @@ def avro_reader_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(items).select(*POSITION, *reader.names)
 
 
+def avro_logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the payments as Avro; return each value in hex and its fields as read back.
+
+    Accounting needs exact amounts and typed times, which Avro's logical types carry through a
+    topic. Amounts are rounded to cents, and one with more than twelve whole digits is null.
+    """
+    with Replay(spark, data_dir) as replay:
+        topic = FolderTopic(replay.output("payments"))
+        replay.play(start_payment_publisher, replay.stream("payments"), topic)
+        return decode_avro(topic.read(), AvroSchema.bundled("payment")).select(
+            F.hex("msg_value").alias("value_hex"),
+            "payment_id",
+            F.col("invoice_ref").cast("string").alias("invoice_number"),
+            *("paid_at", "arrival_date", "amount", "approved"),
+        )
+
+
 def publish_items_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the items of the JSON invoices as Avro; return the records, values in hex.
 
@@ -81,7 +99,7 @@ def publish_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoice-items-csv"))
-        replay.play(start_csv_publisher, replay.stream("invoices", costly=True), topic)
+        replay.play(start_csv_publisher, replay.stream("invoices"), topic)
         return decode_csv(topic.read()).select(key_text(), value_text(), *FLAT_ITEM.names)
 
 
@@ -92,7 +110,7 @@ def publish_invoices_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         topic = FolderTopic(replay.output("invoices"))
-        publish_invoices(replay.table("invoices", costly=True), topic)
+        publish_invoices(replay.table("invoices"), topic)
         fields = ["CreatedTime", "TotalAmount", "AddressLine", "ItemQty"]
         return decode_invoice(topic.read(), fields).select(
             key_text(),

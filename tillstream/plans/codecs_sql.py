@@ -65,3 +65,9 @@ SELECT invoice_number AS key, created_time AS CreatedTime, total_amount AS Total
     delivery_address.address_line AS AddressLine, len(line_items)::INT AS item_count,
     len(list_filter(json_extract(to_json(i), '$.*'), lambda v: v != 'null'))::INT - 2 AS field_count
 FROM invoices i"""
+
+TYPED_PAYMENT_FIELDS = f"""
+SELECT payment_id, invoice_number, {feeds.utc("paid_at")} AS paid_at,
+    {feeds.utc("arrived_at")}::DATE AS arrival_date,
+    TRY_CAST(amount::VARCHAR AS DECIMAL(14, 2)) AS amount, outcome = 'APPROVED' AS approved
+FROM payments"""

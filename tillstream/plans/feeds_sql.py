@@ -65,8 +65,9 @@ TOPIC_ITEMS = f"{TOPIC_INVOICES}, topic_items AS {items_of('topic_invoices')}"
 
 # The objects of each line of the invoice files; a line may be an array of them.
 FILE_OBJECTS = """(
-    SELECT unnest(objects) AS line_text
-    FROM (SELECT CASE WHEN NOT json_valid(line_text) THEN []
+    SELECT file_name, unnest(objects) AS line_text
+    FROM (SELECT file_name,
+                 CASE WHEN NOT json_valid(line_text) THEN []
                       WHEN json_type(line_text) = 'ARRAY' THEN json_extract(line_text, '$[*]')
                       ELSE [line_text::JSON] END AS objects FROM invoice_files)
     WHERE len(list_filter(objects, lambda e: json_type(e) != 'OBJECT')) = 0)"""

@@ -1,16 +1,21 @@
 """From nested invoices to flat line items, and back."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.avro_codec import AvroSchema
-from tillstream.functions.clock import week_start
+from tillstream.functions.clock import DAY, slot, week_start
 from tillstream.jobs import flatten as jobs
 from tillstream.operators.decode import decode_avro
-from tillstream.operators.flatten import line_items, reassemble
-from tillstream.schemas import LINE_ITEM
+from tillstream.operators.flatten import SALES_ITEM, file_items, line_items, reassemble
+from tillstream.operators.json_schema import pinned
+from tillstream.schemas import INVOICE, LINE_ITEM
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import FILES_PER_BATCH, Replay
+from tillstream.sources.topics import last_offsets
+from tillstream.storage.tables import AppendTable
 from tillstream.streaming.sinks import FileSink
 
 
@@ -21,9 +26,11 @@ def flatten_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     may hold an array of invoices, and the run clears its landing folder behind it.
     """
     with Replay(spark, data_dir) as replay:
-        landing, items = replay.landed(), FileSink(replay.output("items"), "json")
+        landing, items = replay.landed(), AppendTable(replay.output("items"), "json")
         replay.play(jobs.start_file_flatten, landing, items, files_per_batch=FILES_PER_BATCH)
-        return items.read()
+        if items.head().number:
+            return items.read()
+        return file_items(landing.read(), SALES_ITEM, pinned(None, INVOICE)).limit(0)
 
 
 def flatten_invoice_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +109,42 @@ def scheduled_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
             replay.catch_up(jobs.start_item_load, invoices, items)
         loaded = items.read().groupBy(week_start("arrived_at").alias("run_week"), "sale_date")
         return loaded.agg(F.count("*").alias("item_rows"), F.sum("total_value").alias("revenue"))
+
+
+def compact_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the invoice topic day by day, merging its files midway and at the end.
+
+    Every batch leaves small files, also in old days that late invoices belong to, and these slow
+    every reader down. Returns each day's items, revenue and number of files.
+    """
+    with Replay(spark, data_dir) as replay:
+        items, day = jobs.daily_item_table(replay.output("items")), slot("appended_at", DAY)
+        (midway,) = replay.table("invoice_topic").agg(F.avg(day)).fillna(0).first()
+        records = replay.stream("invoice_topic", cut=day)
+        for until in (midway, math.inf):
+            replay.play(jobs.start_daily_flatten, records, items, until=until)
+            jobs.compact_items(items)
+        return (
+            items.read()
+            .withColumn("file", F.input_file_name())
+            .groupBy("sale_date")
+            .agg(
+                F.count("*").alias("item_rows"),
+                F.sum("TotalValue").alias("revenue"),
+                F.count_distinct("file").alias("files"),
+            )
+        )
+
+
+def consumer_lag_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up with the invoice topic a day at a time; return what each batch logged.
+
+    The log shows per partition which offsets were read and how many are still ahead, so that one
+    can tell when a consumer will have caught up, and which partition holds it back.
+    """
+    with Replay(spark, data_dir) as replay:
+        items, log = AppendTable(replay.output("items"), "json"), AppendTable(replay.output("lag"))
+        ends = last_offsets(replay.table("invoice_topic"))
+        records = replay.stream("invoice_topic", cut=slot("appended_at", DAY))
+        replay.play(jobs.start_watched_flatten, records, items, log, lambda: ends)
+        return log.read()

@@ -47,3 +47,18 @@ WITH {feeds.SOLD_ITEMS}
 SELECT date_trunc('week', arrived)::DATE AS run_week, sale_date,
     count(*) AS item_rows, sum(total_value) AS revenue
 FROM sold_items GROUP BY ALL"""
+
+DAILY_ITEM_TOTALS = f"""
+WITH {feeds.TOPIC_ITEMS}
+SELECT epoch_ms(CASE WHEN CreatedTime BETWEEN 0 AND 4102444799999 THEN CreatedTime END)::DATE
+    AS sale_date, count(*) AS item_rows, sum(TotalValue) AS revenue
+FROM topic_items GROUP BY ALL"""
+
+CONSUMER_LAG_LOG = f"""
+WITH dated AS (SELECT *, {feeds.utc("appended_at")}::DATE AS day FROM invoice_topic)
+SELECT batch_day, partition_id, count(*) FILTER (day = batch_day) AS records,
+    min(msg_offset) FILTER (day = batch_day) AS first_offset,
+    max(msg_offset) FILTER (day = batch_day) AS last_offset,
+    max(msg_offset) FILTER (day <= batch_day) AS read_position,
+    max(msg_offset) - read_position AS offset_lag
+FROM dated, (SELECT DISTINCT day AS batch_day FROM dated) GROUP BY batch_day, partition_id"""

@@ -1,21 +1,33 @@
 """Loyalty notifications for the invoices of a topic."""
 
+import math
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import floor_div
 from tillstream.jobs import notifications as jobs
 from tillstream.jobs.capacity import load_test
 from tillstream.operators.decode import decode_json
 from tillstream.operators.loyalty import SHORT_NOTIFICATION
+from tillstream.operators.ranking import numbered
 from tillstream.schemas import NOTIFICATION
 from tillstream.sources.feeds import read_feed
-from tillstream.sources.replay import Replay, even_cut
-from tillstream.sources.topics import FolderTopic, key_text, origin, value_text
+from tillstream.sources.replay import Replay
+from tillstream.sources.topics import (
+    ARRIVAL_ORDER,
+    POSITION,
+    FolderTopic,
+    key_text,
+    origin,
+    value_text,
+)
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.runner import running
 from tillstream.streaming.sinks import FileSink
 
-_BURSTS = 3
+_APPENDED_PER_CORE = 200
 
 
 def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,29 +61,39 @@ def notify_and_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the invoices to a topic while the low-latency job is listening to it.
+    """Append the invoices to a topic, a few at a time, while the low-latency job listens to it.
 
     The customer should hear of the points while still at the till. Returns every notification with
-    the position of the invoice it answers.
+    the position of the invoice it answers. ``delay_seconds`` runs from that invoice's appearance in
+    the topic until the job has published the notification and saved its progress.
     """
     with Replay(spark, data_dir) as replay:
-        records = replay.table("invoice_topic")
         source = FolderTopic(replay.scratch / "invoices")
         topic = FolderTopic(replay.output("notifications"))
-        burst = even_cut(records, "appended_at", _BURSTS)
+        size = _APPENDED_PER_CORE * spark.sparkContext.defaultParallelism
+        records = numbered(replay.table("invoice_topic"), ARRIVAL_ORDER, replay)
+        records = records.withColumn("append", floor_div(F.col("row_no"), size))
+        records, delays = replay.stage(records, partition_by=["append"]), []
         with running(jobs.start_instant_notifications(source, topic, replay.run())) as (query,):
-            for number in range(_BURSTS):
-                source.restore(records.where(burst == number))
-            query.processAllAvailable()
-        published = decode_json(topic.read(), NOTIFICATION)
-        return published.select(*origin(), key_text(), value_text(), *SHORT_NOTIFICATION)
+            # The first append is empty, and only has the job compile its code.
+            for number in range(-1, math.ceil(records.count() / size)):
+                source.restore(records.where(F.col("append") == number))
+                arrived = time.monotonic()
+                query.processAllAvailable()
+                delays.append((number, time.monotonic() - arrived))
+        timed = records.join(spark.createDataFrame(delays, ["append", "delay_seconds"]), "append")
+        published = decode_json(topic.read(), NOTIFICATION).select(
+            *origin(), key_text(), value_text(), *SHORT_NOTIFICATION
+        )
+        return published.join(replay.keep(timed.select(*POSITION, "delay_seconds")), POSITION)
 
 
 def rate_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the whole invoice topic to the flattening at set rates; return a row per trial.
+    """Feed the invoice topic to notifications and flattening at set rates; return each trial.
 
-    This sizes a cluster before it meets real load. The rate is lowered until the job keeps up, and
-    ``processed_per_second`` shows how much room is left.
+    This sizes a cluster before it meets real load: what it can take lies between the highest rate
+    that was ``sustained`` and the lowest that was not. The ``load-test`` command has longer trials.
     """
     with Workspace(spark) as workspace:
-        return load_test(read_feed(spark, data_dir, "invoice_topic"), workspace)
+        records = read_feed(spark, data_dir, "invoice_topic")
+        return load_test(records, workspace, seconds=3, max_delay=3.5)

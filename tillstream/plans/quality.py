@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs import intake
 from tillstream.operators import json_schema, quality, routes
+from tillstream.operators.ranking import numbered
+from tillstream.operators.skew import spread_join
 from tillstream.schemas import INVOICE
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import FILES_PER_BATCH, Replay
 from tillstream.sources.topics import POSITION, FolderTopic, key_text, origin
-from tillstream.storage.tables import AppendTable
+from tillstream.storage.tables import AppendTable, SnapshotTable
 from tillstream.streaming.sinks import FileSink
 
 
@@ -46,6 +48,30 @@ def route_invoices_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def rekey_invoice_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the invoice topic keyed by card; return each record's place and a digest of it.
+
+    The tills send without keys, so a card's invoices lie in all partitions. Afterwards a consumer
+    finds them in one, in the order in which they arrived; ``key_place`` counts them from 1.
+    """
+    with Replay(spark, data_dir) as replay:
+        topic = FolderTopic(replay.output("invoices-by-card"))
+        replay.play(intake.start_rekey, replay.stream("invoice_topic", ordered=True), topic)
+        published = topic.read().select(
+            key_text(),
+            F.sha2("msg_value", 256).alias("value_sha256"),
+            F.col("partition_id").alias("target_partition"),
+            F.col("msg_offset").alias("target_offset"),
+        )
+        ranked = replay.keep(numbered(published, ["key", "target_offset"], replay))
+        firsts = ranked.groupBy("key").agg(F.min("row_no").alias("first"))
+        placed = spread_join(ranked.dropna(subset="key"), firsts, "key", "row_no").unionByName(
+            ranked.where(F.isnull("key")), allowMissingColumns=True
+        )
+        key_place = (F.col("row_no") - F.col("first") + 1).alias("key_place")
+        return placed.select("key", key_place, *published.columns[1:])
+
+
 def quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the invoice topic into usable and quarantined records; return every verdict.
 
@@ -72,14 +98,14 @@ def repair_drifted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_invoice_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every field in the invoice files. The schema is saved as ``schema.json``.
+    """The type of every field in the invoice files. The list is saved for later runs.
 
     All lines are read, not a sample, since a single one can add a field or widen a type. Nested
     fields are named by their dotted path.
     """
     with Replay(spark, data_dir) as replay:
-        lines = replay.table("invoice_files", costly=True)
-        return intake.save_inferred_schema(lines, replay.output("schema.json"), replay)
+        fields = SnapshotTable(replay.output("fields"))
+        return intake.save_inferred_schema(replay.table("invoice_files"), fields)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +114,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Decoding drops the former and nulls the latter without a word, so this is where a changed
     sender first shows. A record counts once per field and kind of value.
     """
-    return json_schema.drift(read_feed(spark, data_dir, "invoice_topic", costly=True), INVOICE)
+    return json_schema.drift(read_feed(spark, data_dir, "invoice_topic"), INVOICE)
 
 
 def invoice_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +154,5 @@ def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     Before the files are switched off, nothing may be left that only they bring. Each route is
     represented by its last copy of the invoice.
     """
-    files = read_feed(spark, data_dir, "invoice_files", costly=True)
-    return routes.reconcile(files, read_feed(spark, data_dir, "invoice_topic", costly=True))
+    files = read_feed(spark, data_dir, "invoice_files")
+    return routes.reconcile(files, read_feed(spark, data_dir, "invoice_topic"))

@@ -150,3 +150,10 @@ SELECT store_id, pos_id, count(*) FILTER (timely) AS timely,
     count(*) FILTER (event_time > arrived + INTERVAL 5 MINUTE) AS ahead,
     count(*) FILTER (counts_seconds) AS in_seconds, count(*) FILTER (event_time IS NULL) AS unset
 FROM readings GROUP BY store_id, pos_id"""
+
+PLACES_BY_CARD = f"""
+WITH {feeds.TOPIC_INVOICES}
+SELECT CustomerCardNo AS key, CASE WHEN CustomerCardNo IS NOT NULL THEN row_number() OVER (
+        PARTITION BY CustomerCardNo ORDER BY {feeds.TOPIC_ORDER}) END AS key_place,
+    sha256(msg_value) AS value_sha256
+FROM topic_invoices"""

@@ -1,22 +1,26 @@
 """Jobs run through stops and failures, to show that their outputs come out whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.avro_codec import AvroSchema
-from tillstream.jobs.flatten import start_topic_flatten
+from tillstream.jobs.flatten import TOPIC_FLATTEN, start_landing_service, start_topic_flatten
 from tillstream.jobs.intake import start_invoice_tail
 from tillstream.jobs.notifications import start_notification_store, start_notifications
-from tillstream.jobs.rewards import start_rewards
+from tillstream.jobs.rewards import held_rewards, start_rewards
 from tillstream.operators.decode import decode_json
 from tillstream.operators.loyalty import CARD
+from tillstream.operators.skew import spread_join
 from tillstream.schemas import BALANCE
-from tillstream.sources.replay import Replay, even_cut, in_last_week
+from tillstream.sources.landing import OwnLandingFolder
+from tillstream.sources.replay import FILES_PER_BATCH, Replay, even_cut, in_last_week
 from tillstream.sources.topics import POSITION, FolderTopic, key_text, latest_per_key
 from tillstream.storage.tables import AppendTable
-from tillstream.streaming.drills import failing_after_write
-from tillstream.streaming.runner import running
-from tillstream.streaming.sinks import BatchId, EachBatch, FileSink
+from tillstream.streaming.drills import failing_after_write, unable_to_save
+from tillstream.streaming.runner import Trigger, running
+from tillstream.streaming.sinks import FileSink, FormatSink
 
 
 def flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,27 +32,66 @@ def flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["InvoiceNumber", "StoreID", "ItemCode", "ItemQty", "TotalValue"]
     columns = [*POSITION, "item_no", *fields]
     with Replay(spark, data_dir) as replay:
-        items = AppendTable(replay.output("items"), "json")
-        batches = max(2, replay.batches("invoice_topic"))
-        cut = even_cut(replay.table("invoice_topic"), "appended_at", batches)
-        records, slices = replay.stream("invoice_topic", cut=cut), replay.slices()
-
-        def write_while_more_arrives(rows: DataFrame, batch: BatchId) -> None:
-            next(slices, None)
-            items.write(rows, batch)
+        items = FileSink(replay.output("items"), "json")
+        batches = max(3, replay.batches("invoice_topic"))
+        cut = even_cut(replay.table("invoice_topic"), F.col("msg_offset"), batches)
+        records, slices = replay.stream("invoice_topic", cut=cut, least_slices=3), replay.slices()
+        start = partial(start_topic_flatten, records, items, columns=columns)
 
-        # The first run stops as planned with records unread, the second fails, the third repeats
-        # the failed batch and finishes, and the fourth finds nothing to do.
+        # The first run is stopped between two batches, with the next records waiting.
         next(slices)
-        overtaken = EachBatch(write_while_more_arrives, last=items)
-        replay.catch_up(start_topic_flatten, records, overtaken, columns=columns)
-        with failing_after_write(items) as doomed:
-            replay.catch_up(start_topic_flatten, records, doomed, columns=columns)
-        replay.play(start_topic_flatten, records, items, columns=columns)
-        replay.catch_up(start_topic_flatten, records, items, columns=columns)
+        with running(start(run=replay.run(Trigger.every("1000 days")))) as (query,):
+            while not (query.lastProgress or query.awaitTermination(0.05)):
+                pass
+            next(slices)
+        # The second fails, the third repeats the failed batch, and the fourth finds nothing to do.
+        with running(start(run=replay.run(Trigger.back_to_back()))) as (query,):
+            with unable_to_save(query, replay.run().checkpoint / TOPIC_FLATTEN):
+                next(slices)
+        replay.play(start)
+        replay.catch_up(start)
         return items.read()
 
 
+def landing_folder_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one landing folder clear through a stop and a failure; return what each run left.
+
+    The first run takes the files before the last week as they land, the second fails before it has
+    written anything, and the third finishes. A file leaves the folder only once its items are safe.
+    """
+    with Replay(spark, data_dir) as replay:
+        landing, items = OwnLandingFolder(replay.root), AppendTable(replay.output("items"), "json")
+        start = partial(start_landing_service, landing, files_per_batch=FILES_PER_BATCH)
+        lines = replay.table("invoice_files")
+        files = replay.stage(lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
+        is_late = in_last_week(files, "landed_at")
+
+        def land(due: Column) -> None:
+            landing.land(spread_join(lines, files.where(due), "file_name", "line_no", "semi"))
+
+        def observed(run: int, landed: DataFrame) -> DataFrame:
+            seen = [
+                landed.selectExpr("file_name", "false AS in_folder", "0 AS item_rows"),
+                landing.read().selectExpr("file_name", "true", "0"),
+                items.read(like=landed).selectExpr("file_name", "false", "1"),
+            ]
+            per_file = reduce(DataFrame.union, seen).groupBy(F.lit(run).alias("run"), "file_name")
+            figures = F.max("in_folder").alias("in_folder"), F.sum("item_rows").alias("item_rows")
+            return replay.keep(per_file.agg(*figures))
+
+        with running(start(items, replay.run())) as (query,):
+            land(~is_late)
+            query.processAllAvailable()
+        reports = [observed(1, files.where(~is_late))]
+        land(is_late)
+        if not files.isEmpty():
+            with failing_after_write(FormatSink("noop")) as doomed:
+                replay.catch_up(start, doomed)
+        reports.append(observed(2, files))
+        replay.catch_up(start, items)
+        return reduce(DataFrame.union, [*reports, observed(3, files)])
+
+
 def rewards_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the rewards job before the last week and resume it; return each run's last totals.
 
@@ -57,12 +100,9 @@ def rewards_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         topic, schema = FolderTopic(replay.output("customer-rewards")), AvroSchema.bundled()
-        stored, batches = replay.table("item_topic"), replay.batches("item_topic")
-        after_stop = in_last_week(stored, "appended_at").cast("int")
-        cut = after_stop * batches + even_cut(stored, "appended_at", batches)
-        items = replay.stream("item_topic", cut=cut)
+        items, last_week = _items_around_last_week(replay)
 
-        replay.play(start_rewards, items, topic, schema, until=batches)
+        replay.play(start_rewards, items, topic, schema, until=last_week)
         resumed_at = topic.end_offset()
         replay.play(start_rewards, items, topic, schema)
 
@@ -71,6 +111,28 @@ def rewards_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return last.select("run", key_text().alias(CARD), *BALANCE.names)
 
 
+def rewards_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the rewards job from 3 to 8 state partitions before the last week; return its totals.
+
+    Spark fixes the number of partitions at a checkpoint's first start, so a job that has outgrown
+    it must move. ``moved_rewards`` are the points that the new job took over.
+    """
+    with Replay(spark, data_dir) as replay:
+        topic, schema = FolderTopic(replay.output("customer-rewards")), AvroSchema.bundled()
+        items, last_week = _items_around_last_week(replay)
+
+        replay.move_to("old", parallelism=3)
+        replay.play(start_rewards, items, topic, schema, until=last_week)
+        old = replay.run().checkpoint
+        replay.move_to("new", parallelism=8)
+        replay.play(start_rewards, items, topic, schema, moved_from=old)
+
+        moved = held_rewards(old).select(CARD, F.col("AggregatedRewards").alias("moved_rewards"))
+        both = held_rewards(replay.run().checkpoint).unionByName(moved, allowMissingColumns=True)
+        figures = [F.max(name).alias(name) for name in both.columns if name != CARD]
+        return replay.keep(both.groupBy(CARD).agg(*figures))
+
+
 def notifications_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store notifications once, although their producer fails and sends a batch again.
 
@@ -101,7 +163,7 @@ def topic_read_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         records = replay.table("invoice_topic")
         is_new = in_last_week(records, "appended_at")
         new = records.where(is_new)
-        half = even_cut(new, "appended_at", 2)
+        half = even_cut(new, F.unix_micros("appended_at"), 2)
 
         topic.restore(records.where(~is_new))
         with running(start_invoice_tail(topic, seen, replay.run())) as (consumer,):
@@ -110,3 +172,11 @@ def topic_read_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         topic.restore(new.where(half == 1))
         replay.catch_up(start_invoice_tail, topic, seen)
         return seen.read()
+
+
+def _items_around_last_week(replay: Replay) -> tuple[DataFrame, int]:
+    """The item topic as a stream, and the number of the first slice of its last week."""
+    stored, batches = replay.table("item_topic"), replay.batches("item_topic")
+    is_late = in_last_week(stored, "appended_at").cast("int")
+    cut = is_late * batches + even_cut(stored, F.unix_micros("appended_at"), batches)
+    return replay.stream("item_topic", cut=cut), batches

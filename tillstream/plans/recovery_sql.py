@@ -1,7 +1,7 @@
 """What the runs of ``recovery`` return, in DuckDB SQL: the same as without any interruption."""
 
 from tillstream.plans import feeds_sql as feeds
-from tillstream.plans.rewards_sql import running_totals
+from tillstream.plans.rewards_sql import MEMBER_ITEMS, POINTS, TOTALS, running_totals
 
 FLATTEN_RESTART = f"""
 WITH {feeds.TOPIC_ITEMS}
@@ -22,3 +22,18 @@ WITH {feeds.TOPIC_INVOICES}
 SELECT partition_id, msg_offset, {feeds.utc("appended_at")} AS appended_at,
     InvoiceNumber, TotalAmount
 FROM topic_invoices WHERE {feeds.in_last_week("invoice_topic", "appended_at")}"""
+
+REWARDS_REPARTITION = f"""
+WITH {MEMBER_ITEMS}
+SELECT CustomerCardNo, {TOTALS}, (sum({POINTS}) FILTER (run = 1))::BIGINT AS moved_rewards
+FROM (SELECT *, {_RUN} AS run FROM member_items) GROUP BY ALL"""
+
+LANDING_FOLDER_SERVICE = f"""
+WITH {feeds.LISTED_FILE_INVOICES},
+    items AS (SELECT file_name, sum(len(InvoiceLineItems)) AS n FROM file_invoices GROUP BY ALL),
+    files AS (
+        SELECT file_name, bool_or({feeds.in_last_week("invoice_files", "landed_at")}) AS is_late
+        FROM invoice_files GROUP BY file_name)
+SELECT run::INT AS run, file_name, is_late AND run = 2 AS in_folder,
+    if(in_folder, 0, coalesce(n, 0))::BIGINT AS item_rows
+FROM files LEFT JOIN items USING (file_name), range(1, 4) runs(run) WHERE run > 1 OR NOT is_late"""

@@ -65,10 +65,9 @@ def rewards_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     at, so two equal items on one invoice both earn.
     """
     with Replay(spark, data_dir) as replay:
-        totals = jobs.counted_totals_table(replay.scratch / "totals")
         topic = FolderTopic(replay.output("customer-rewards"))
         records = replay.stream("invoice_topic", ordered=True)
-        replay.play(jobs.start_deduplicated_rewards, records, totals, topic)
+        replay.play(jobs.start_deduplicated_rewards, records, topic)
         return _by_card(latest_per_key(topic.read()), jobs.COUNTED_BALANCE)
 
 
@@ -137,7 +136,7 @@ def announced_points_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers who add up their notifications expect more than they get, since only members are
     credited, in whole points per item. This gives the service desk the size of the difference.
     """
-    return points_shortfall(read_feed(spark, data_dir, "invoice_topic", costly=True))
+    return points_shortfall(read_feed(spark, data_dir, "invoice_topic"))
 
 
 def _by_card(records: DataFrame, payload: StructType, *leading: Column) -> DataFrame:

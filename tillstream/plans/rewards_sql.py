@@ -2,8 +2,8 @@
 
 from tillstream.plans import feeds_sql as feeds
 
-_POINTS = "TRY_CAST(trunc(TotalValue * 0.2) AS INT)"
-TOTALS = f"sum(TotalValue) AS TotalPurchase, sum({_POINTS})::BIGINT AS AggregatedRewards"
+POINTS = "TRY_CAST(trunc(TotalValue * 0.2) AS INT)"
+TOTALS = f"sum(TotalValue) AS TotalPurchase, sum({POINTS})::BIGINT AS AggregatedRewards"
 MEMBER_ITEMS = f"""{feeds.AVRO_RECORDS},
     member_items AS (FROM avro_records WHERE CustomerType = 'PRIME'),
     card_items AS (FROM member_items WHERE CustomerCardNo IS NOT NULL)"""
@@ -75,7 +75,7 @@ FROM balances GROUP BY CustomerCardNo, nth"""
 REWARD_MILESTONES = f"""
 WITH {MEMBER_ITEMS}, running AS (
     SELECT *, floor(balance / 1000)::BIGINT AS level
-    FROM (SELECT *, (sum(coalesce({_POINTS}, 0)) OVER (
+    FROM (SELECT *, (sum(coalesce({POINTS}, 0)) OVER (
               PARTITION BY CustomerCardNo ORDER BY {feeds.TOPIC_ORDER}))::BIGINT AS balance
           FROM card_items))
 SELECT CustomerCardNo, level, balance, partition_id, msg_offset, InvoiceNumber FROM running
@@ -83,7 +83,7 @@ QUALIFY level > greatest(0, max(level) OVER (
     PARTITION BY CustomerCardNo ORDER BY {feeds.TOPIC_ORDER}
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
-ANNOUNCED_POINTS_SHORTFALL = f"""
+ANNOUNCEDPOINTS_SHORTFALL = f"""
 WITH {feeds.TOPIC_ITEMS}, notified AS (
     SELECT CustomerCardNo, coalesce(sum(TotalAmount * 0.2), 0) AS announced,
         coalesce(sum(TotalAmount * 0.2) FILTER (CustomerType IS DISTINCT FROM 'PRIME'), 0)

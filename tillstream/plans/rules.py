@@ -8,12 +8,13 @@ from pyspark.sql.types import TimestampType
 
 from tillstream.functions.clock import event_time
 from tillstream.functions.text import masked
-from tillstream.jobs.summaries import start_fold, store_table
+from tillstream.jobs.summaries import start_fold, start_whole_fold, store_table
 from tillstream.operators import functional
 from tillstream.operators.flatten import line_items
 from tillstream.operators.quality import TAX_RATES
 from tillstream.schemas import DOUBLE, LONG, STRING, record
 from tillstream.sources.replay import Replay
+from tillstream.storage.tables import SnapshotTable
 
 RECEIPT = record(
     arrival_id=LONG,
@@ -152,3 +153,31 @@ def store_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         sales = priced.toDF("store_id", "record").withColumn("runner_up", nothing)
         replay.play(start_fold, sales, best_two, records)
         return records.read().withColumn("runner_up", F.nullif("runner_up", nothing))
+
+
+def reduce_record_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baskets that no other beats in both value and number of items; of equals, the first.
+
+    These are the records to check by hand. No aggregate gives them, so the whole stream is folded by
+    a plain function that merges two such sets.
+    """
+
+    def unbeaten(a: pa.Table, b: pa.Table) -> dict[str, pa.Array]:
+        sides = [side["baskets"].combine_chunks() for side in (a, b)]
+        baskets = pa.concat_arrays([side.flatten() for side in sides])
+        pair = np.concatenate([side.value_parent_indices() for side in sides])
+        arrival, amount, size = (field.to_numpy() for field in baskets.flatten())
+        order = np.lexsort((arrival, -amount, -size, pair))
+        # From the largest basket down, one stays if it is worth more than all before it.
+        worth = (pair * len(baskets) + np.unique(amount, return_inverse=True)[1])[order]
+        kept = order[worth > np.maximum.accumulate(np.append(-1, worth[:-1]))]
+        bounds = np.searchsorted(pair[kept], np.arange(len(a) + 1)).astype(np.int32)
+        return {"baskets": pa.ListArray.from_arrays(bounds, baskets.take(kept))}
+
+    with Replay(spark, data_dir) as replay:
+        records = SnapshotTable(replay.output("record-baskets"))
+        item_count = F.zeroifnull(F.array_size("line_items.item_qty")).alias("item_count")
+        basket = F.array(F.struct("arrival_id", "total_amount", item_count)).alias("baskets")
+        baskets = replay.stream("invoices").dropna(subset="total_amount").select(basket)
+        replay.play(start_whole_fold, baskets, unbeaten, records)
+        return records.read().select(F.inline("baskets"))

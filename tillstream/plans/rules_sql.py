@@ -43,3 +43,11 @@ STORE_RECORD_SALES = """
 SELECT store_id, max(total_amount) AS record,
     list(total_amount ORDER BY total_amount DESC)[2] AS runner_up
 FROM invoices WHERE total_amount IS NOT NULL GROUP BY store_id"""
+
+REDUCE_RECORD_BASKETS = """
+WITH best_by_size AS (
+    SELECT arrival_id, total_amount, coalesce(len(line_items), 0)::INT AS item_count
+    FROM invoices WHERE total_amount IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY item_count ORDER BY total_amount DESC, arrival_id) = 1)
+FROM best_by_size own WHERE NOT EXISTS (
+    FROM best_by_size WHERE item_count > own.item_count AND total_amount >= own.total_amount)"""

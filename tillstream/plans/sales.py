@@ -1,7 +1,5 @@
 """Store sales by window, by shopping trip, by day and by product."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +69,9 @@ def closed_windows_append(spark: SparkSession, data_dir: str) -> DataFrame:
     past it; invoices for it that come later are dropped, and open hours are held back.
     """
     with Replay(spark, data_dir) as replay:
-
-        def today() -> date:
-            return date(1970, 1, 1) + replay.current_slice * DAY
-
         hours = AppendTable(replay.output("hours"))
         invoices = replay.stream("invoices", *_SALE, cut=slot("arrived_at", DAY))
-        replay.play(jobs.start_closed_hours, invoices, hours, today=today)
+        replay.play(jobs.start_closed_hours, invoices, hours)
         return hours.read()
 
 
@@ -129,7 +123,7 @@ def category_sales_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Replay(spark, data_dir) as replay:
         table = jobs.category_table(replay.output("category-sales"))
-        routes = [replay.table(name, costly=True) for name in ("invoice_files", "invoice_topic")]
+        routes = [replay.table(name) for name in ("invoice_files", "invoice_topic")]
         stores, products = replay.table("stores"), replay.table("products")
         jobs.rebuild_category_sales(*routes, stores, products, table)
         return table.read()

@@ -1,18 +1,24 @@
 """Folders in which text files land, to be read line by line."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.storage.files import OwnFolder, SharedPath
+from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch
 
 # By default Spark skips, without a word, a file that was last changed a week before the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# The mark keeps an empty name from becoming a null partition value.
+_FILE, _MARK = "file", "-"
+
 
 class LandingFolder:
     """A folder that others put files into. It is only ever read; clearing it is up to them.
 
-    Rows are ``file_name`` and ``line_text``.
+    Rows are ``file_name``, ``line_text`` and ``file_path``.
     """
 
     def __init__(self, path: SharedPath):
@@ -27,27 +33,62 @@ class LandingFolder:
         reader = self.path.spark.readStream.options(**ANY_FILE_AGE)
         return self._lines(reader.option("maxFilesPerTrigger", files_per_batch))
 
+    def cleared_after(self, sink: BatchSink) -> BatchSink:
+        """A sink for this folder's lines that removes a batch's files once ``sink`` has them."""
+        return sink
+
     def _lines(self, reader) -> DataFrame:
-        lines = reader.text(str(self.path))
-        return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+        line = F.col("value").alias("line_text")
+        return reader.text(str(self.path)).select("_metadata.file_name", line, "_metadata.file_path")
 
 
 class OwnLandingFolder(LandingFolder):
-    """A new landing folder that belongs to this run, which clears processed files from it.
+    """A new landing folder that belongs to this run, which clears the files it has landed there.
 
-    Spark deletes a batch's files once its output and progress are both saved. Files are landed
-    by many tasks at once, each file as a subfolder of parts, so that their size doesn't matter.
+    A job can be stopped and started on it any number of times. Files are landed by many tasks at
+    once, each file as a subfolder of parts, so that their size doesn't matter.
     """
 
     def __init__(self, parent: SharedPath):
         super().__init__(OwnFolder(parent, "landing"))
+        self._unread: dict[tuple[str, str], tuple[OwnFolder, set[str]]] = {}
 
     def land(self, lines: DataFrame) -> None:
-        """Write rows of ``file_name`` and ``line_text`` as files; only large ones get split."""
-        gathered = lines.select("line_text", "file_name").hint("rebalance", "file_name")
-        gathered.write.partitionBy("file_name").mode("append").text(str(self.path))
+        """Write rows of ``file_name`` and ``line_text`` as files, which all appear at once."""
+        delivery = OwnFolder(self.path, "_delivery")
+        named = lines.select("line_text", F.concat(F.lit(_MARK), "file_name").alias(_FILE))
+        named.hint("rebalance", _FILE).write.partitionBy(_FILE).mode("append").text(str(delivery))
+        visible = self.path / delivery.name.removeprefix("_")
+        for name, folder in delivery.subfolders().items():
+            self._unread[visible.name, name] = folder, set(folder.file_names())
+            folder.path = (visible / name).path
+        delivery.publish_as(visible)
+
+    def cleared_after(self, sink: BatchSink) -> BatchSink:
+        # A batch that is run again may find some of its files gone, but then the sink has it.
+        def write_and_clear(lines: DataFrame, batch: BatchId) -> None:
+            if not sink.holds(batch):
+                sink.write(lines, batch)
+            for (path,) in lines.select("file_path").distinct().collect():
+                self._tick_off(*unquote(path).split("/")[-3:])
+
+        return EachBatch(write_and_clear, last=BatchSink())
+
+    def _tick_off(self, delivery: str, name: str, part: str) -> None:
+        folder, parts = self._unread.get((delivery, name), (None, set()))
+        parts.discard(part)
+        if folder and not parts:
+            folder.remove()
+            del self._unread[delivery, name]
 
     def _lines(self, reader) -> DataFrame:
-        reader = reader.schema("line_text string, file_name string").option("cleanSource", "delete")
-        # An empty partition value comes back as null.
-        return reader.text(str(self.path), lineSep="\n").fillna("", "file_name")
+        lines = reader.text(str(self.path), lineSep="\n", recursiveFileLookup=True)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        # The name was escaped once as a partition value, and once more as part of a URI.
+        name = F.substr(_unescaped(_unescaped(folder)), F.lit(len(f"{_FILE}={_MARK}") + 1))
+        line = F.col("value").alias("line_text")
+        return lines.select(name.alias("file_name"), line, "_metadata.file_path")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -3,6 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def ticks(spark: SparkSession, rows_per_second: int) -> DataFrame:
+def ticks(spark: SparkSession, rows_per_second: int, tasks: int = 1) -> DataFrame:
     """Rows of ``timestamp`` and a ``value`` that counts from 0, paced by the wall clock."""
-    return spark.readStream.load(format="rate", rowsPerSecond=rows_per_second, numPartitions=1)
+    return spark.readStream.load(format="rate", rowsPerSecond=rows_per_second, numPartitions=tasks)

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import DAY, floor_div, micros, slot
-from tillstream.sources.feeds import arrival_column, dealt_out, feed_path, follow_feed, read_feed
-from tillstream.sources.landing import LandingFolder, OwnLandingFolder
+from tillstream.functions.clock import DAY, micros, slot
+from tillstream.sources.feeds import arrival_column, feed_path, follow_feed, read_feed
+from tillstream.sources.landing import OwnLandingFolder
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import KeyedTable, SnapshotTable
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.runner import SHUFFLE_PARTITIONS, STATE_PROVIDER, Run, Trigger, running
+from tillstream.streaming.runner import SHUFFLE_PARTITIONS, Run, Trigger, running
 from tillstream.streaming.sinks import FileSink
 from tillstream.streaming.watermarks import closable, close
 
@@ -40,11 +40,6 @@ _SHORT_LIVED = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# The state of feeds up to this size fits any heap, where it is quicker to set up than on disk.
-_HEAP_STATE_BYTES = 8 << 20
-_HEAP_STATE = {
-    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-}
 
 Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
@@ -52,25 +47,24 @@ Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 class Replay(Workspace):
     """Turns the feeds in ``data_dir`` into streams and plays them to their end.
 
-    A feed is streamed from where it lies if it fits one batch or if its order doesn't matter.
-    Otherwise Spark first cuts it into slices by arrival time, which are then let in one by one.
+    A feed is streamed from where it lies if its order doesn't matter. Otherwise Spark first cuts it
+    into slices by arrival time, which are then let in one by one.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark)
         self.data_dir = data_dir
-        self.current_slice: int | None = None
         self._cores = spark.sparkContext.defaultParallelism
         self._batch_bytes = int(spark.conf.get(BATCH_BYTES, "0"))
         self._batch_bytes = self._batch_bytes or self._cores * _BATCH_BYTES_PER_CORE
         self._min_batches = int(spark.conf.get(MIN_BATCHES, "1"))
-        self._total_bytes = 0
         self._expected_bytes = 0.0
+        self._checkpoint, self._parallelism = self.scratch / "checkpoint", None
         self._waiting: dict[int, list[tuple[SharedPath, SharedPath]]] = {}
         self._end_signals: list[SharedPath] = []
 
-    def table(self, name: str, costly: bool = False) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, name, costly)
+    def table(self, name: str) -> DataFrame:
+        return read_feed(self.spark, self.data_dir, name)
 
     def batches(self, name: str) -> int:
         """The number of batches that a feed's size calls for."""
@@ -84,28 +78,24 @@ class Replay(Workspace):
         ordered: bool = False,
         closing: bool = False,
         cut: Column | None = None,
-        costly: bool = False,
+        least_slices: int = 1,
     ) -> DataFrame:
         """A feed, or some of its columns, as a stream.
 
         ``ordered`` keeps the arrival order between batches. ``closing`` also announces the end of
-        the input, which closes all windows. ``cut`` numbers each row's batch explicitly.
-        ``costly`` is as for ``read_feed``, and always holds for JSON invoices and CSV items.
+        the input, which closes all windows. ``cut`` numbers each row's batch explicitly. If it
+        makes fewer than ``least_slices``, empty ones follow.
         """
         path, batches = feed_path(self.spark, self.data_dir, name), self.batches(name)
         columns = columns or ("*",)
-        if cut is None and batches > 1 and (ordered or closing or self._min_batches > 1):
-            cut = even_cut(self.table(name), arrival_column(name), batches)
+        if cut is None and (ordered or closing or self._min_batches > 1):
+            cut = even_cut(self.table(name), F.unix_micros(arrival_column(name)), batches)
         if cut is None:
             rows = follow_feed(path, name, maxBytesPerTrigger=self._batch_bytes).select(*columns)
         else:
             labelled = self.table(name).select(*columns, cut.alias("slice"))
-            rows, batches = self._sliced(name, labelled)
-        size = path.size()
-        self._total_bytes += size
-        self._expected_bytes += size / batches
-        if costly or name in ("invoice_topic", "item_csv_topic"):
-            rows = dealt_out(rows, size // batches)
+            rows, batches = self._sliced(name, labelled, least_slices)
+        self._expected_bytes += path.size() / batches
         if closing:
             self._end_signals.append(self.scratch / f"{name}-end")
             rows = closable(rows, self._end_signals[-1])
@@ -115,7 +105,7 @@ class Replay(Workspace):
         """All of a topic that this replay has filled, in batches of the usual size."""
         return topic.subscribe(self.scratch, "earliest", maxBytesPerTrigger=self._batch_bytes)
 
-    def landed(self) -> LandingFolder:
+    def landed(self) -> OwnLandingFolder:
         """The stored invoice files, back in a landing folder."""
         landing = OwnLandingFolder(self.scratch)
         landing.land(self.table("invoice_files"))
@@ -126,19 +116,21 @@ class Replay(Workspace):
         usual = max(self._cores, math.ceil(self._expected_bytes / _USUAL_PARTITION_BYTES))
         most = int(self.spark.conf.get(SHUFFLE_PARTITIONS, None) or usual)
         useful = math.ceil(self._expected_bytes / _LEAST_PARTITION_BYTES) or most
-        is_small = 0 < self._total_bytes <= _HEAP_STATE_BYTES
         return Run(
-            self.scratch / "checkpoint",
+            self._checkpoint,
             trigger,
-            parallelism=min(most, useful),
+            parallelism=self._parallelism or min(most, useful),
             prefix=f"{self.root.name}-",
-            settings=_SHORT_LIVED | (_HEAP_STATE if is_small else {}),
+            settings=_SHORT_LIVED,
         )
 
+    def move_to(self, checkpoint: str, parallelism: int) -> None:
+        """Give the jobs started from now on another checkpoint and number of state partitions."""
+        self._checkpoint, self._parallelism = self.scratch / checkpoint, parallelism
+
     def slices(self, until: float = math.inf) -> Iterator[int]:
         """Let in the next slice of every feed, then yield its number; stop before ``until``."""
         for number in sorted(number for number in self._waiting if number < until):
-            self.current_slice = number
             for source, target in self._waiting.pop(number):
                 source.rename(target)
             yield number
@@ -178,31 +170,32 @@ class Replay(Workspace):
         self.play(lambda run: run.start(mode, rows, sink, mode))
         return sink.read()
 
-    def _sliced(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+    def _sliced(self, name: str, rows: DataFrame, least: int) -> tuple[DataFrame, int]:
         staged, inbox = self.scratch / f"{name}-slices", (self.scratch / name).mkdirs()
         rows.write.partitionBy("slice").parquet(str(staged))
-        if not staged.names("slice=*"):
-            # An empty feed still makes one batch, so that the job creates its outputs.
-            rows.drop("slice").write.parquet(str(staged / "slice=0"))
-        folders = staged.names("slice=*")
-        for folder in folders:
-            number = int(folder.removeprefix("slice="))
+        numbers = sorted(int(folder.removeprefix("slice=")) for folder in staged.names("slice=*"))
+        # Even an empty feed makes a batch, so that the job creates its outputs.
+        while len(numbers) < least:
+            numbers.append(numbers[-1] + 1 if numbers else 0)
+            rows.drop("slice").limit(0).write.parquet(str(staged / f"slice={numbers[-1]}"))
+        for number in numbers:
+            folder = f"slice={number}"
             self._waiting.setdefault(number, []).append((staged / folder, inbox / folder))
         reader = self.spark.readStream.schema(rows.drop("slice").schema)
-        return reader.parquet(str(inbox), recursiveFileLookup=True), len(folders)
+        return reader.parquet(str(inbox), recursiveFileLookup=True), len(numbers)
 
     def _close_inputs(self) -> None:
         while self._end_signals and not self._waiting:
             close(self._end_signals.pop())
 
 
-def even_cut(rows: DataFrame, time: str, slices: int) -> Column:
-    """Numbers, from 0, that cut the time span of ``rows`` into equally long slices."""
+def even_cut(rows: DataFrame, place: Column, slices: int) -> Column:
+    """Numbers, from 0, that cut ``rows`` by the number ``place`` into slices of about equal size."""
     if slices == 1:
         return F.lit(0)
-    instant = F.unix_micros(time)
-    first, last = rows.agg(F.min(instant), F.max(instant)).fillna(0).first()
-    return floor_div(instant - first, (last - first) // slices + 1)
+    shares = [number / slices for number in range(1, slices)]
+    (bounds,) = rows.agg(F.percentile_approx(place, shares, 100 * slices)).first()
+    return F.size(F.filter(F.lit(bounds or [0]), lambda bound: bound < place))
 
 
 def in_last_week(rows: DataFrame, time: str) -> Column:
@@ -212,5 +205,6 @@ def in_last_week(rows: DataFrame, time: str) -> Column:
 
 
 def _drain(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
+    # A query may have last looked for input just before the one ahead of it wrote some.
+    for query in [*queries, *queries[1:]]:
         query.processAllAvailable()

@@ -6,6 +6,7 @@ Both kinds are read with the columns of ``RECORD``. Both are written from rows w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType, TimestampType
 
+from tillstream.operators.ranking import numbered
 from tillstream.schemas import INT, LONG, STRING, record
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import AppendTable, Commit
+from tillstream.storage.workspace import Workspace
 from tillstream.streaming.sinks import BatchId, BatchSink
 
 RECORD = record(
@@ -34,7 +37,7 @@ ARRIVAL_ORDER = ["appended_at", *POSITION]
 
 Start = Literal["earliest", "latest"]
 
-_LOG_APPEND_TIME = 1
+LOG_APPEND_TIME = 1
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -74,6 +77,11 @@ def latest_per_key(records: DataFrame, *within: str) -> DataFrame:
     return records.groupBy("msg_key", *within).agg(last.alias("last")).select("last.*")
 
 
+def last_offsets(records: DataFrame) -> dict[int, int]:
+    """The greatest offset of each partition."""
+    return dict(records.groupBy("partition_id").agg(F.max("msg_offset")).collect())
+
+
 class FolderTopic(AppendTable):
     """A topic without a broker: Parquet files that grow by one atomic append per batch.
 
@@ -85,6 +93,7 @@ class FolderTopic(AppendTable):
     def __init__(self, path: SharedPath, idempotent: bool = True):
         super().__init__(path)
         self.idempotent = idempotent
+        self._ends: tuple[int, dict[int, int]] = (0, {})
 
     def subscribe(self, home: SharedPath, start: Start = "latest", **options: object) -> DataFrame:
         """The records as a stream. ``start`` counts only the first time ``home`` is used."""
@@ -100,6 +109,25 @@ class FolderTopic(AppendTable):
         """Records published so far lie below this offset, all later ones at or above it."""
         return (self.head().number + 1) << _ROW_BITS
 
+    def last_offsets(self) -> dict[int, int]:
+        """The greatest offset of each partition. A later call reads only what is new."""
+        head, (seen, ends) = self.head(), self._ends
+        if head.number > seen:
+            ends = dict(ends)
+            appended = self._scan(head, range(seen + 1, head.number + 1))
+            for partition, offset in last_offsets(appended).items():
+                ends[partition] = max(offset, ends.get(partition, offset))
+            self._ends = head.number, ends
+        return ends
+
+    def write_in_order(self, rows: DataFrame, order: Sequence[str], batch: BatchId | None) -> None:
+        """Append rows that name their ``partition``, with offsets that rise in ``order``.
+
+        The offsets come from a distributed sort, so many tasks write to each partition.
+        """
+        with Workspace(rows.sparkSession) as workspace:
+            self.write(numbered(rows, order, workspace), batch)
+
     def write(
         self, rows: DataFrame, batch: BatchId | None = None, note: dict | None = None
     ) -> None:
@@ -112,11 +140,14 @@ class FolderTopic(AppendTable):
 
     def _next_content(self, rows: DataFrame, head: Commit, micros: int) -> DataFrame:
         first_offset = (head.number + 1) << _ROW_BITS
+        partition, place = "spark_partition_id()", "monotonically_increasing_id()"
+        if "row_no" in rows.columns:
+            partition, place = "partition", "row_no"
         return rows.withColumn("topic", F.lit(self.path.name)).selectExpr(
-            "bigint(spark_partition_id()) AS partition_id",
-            f"{first_offset} + monotonically_increasing_id() % {1 << _ROW_BITS} AS msg_offset",
+            f"bigint({partition}) AS partition_id",
+            f"{first_offset} + {place} % {1 << _ROW_BITS} AS msg_offset",
             f"timestamp_micros({micros}) AS appended_at",
-            f"{_LOG_APPEND_TIME} AS timestamp_type",
+            f"{LOG_APPEND_TIME} AS timestamp_type",
             "topic",
             "binary(key) AS msg_key",
             "binary(value) AS msg_value",
@@ -153,6 +184,10 @@ class KafkaTopic(BatchSink):
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         rows.write.save(format="kafka", mode="append", topic=self.name, **self.options)
 
+    def write_in_order(self, rows: DataFrame, order: Sequence[str], batch: BatchId | None) -> None:
+        """Send rows that name their ``partition``. Kafka keeps the order of one sender only."""
+        self.write(rows.repartition("partition").sortWithinPartitions(*order).drop(*order))
+
 
 def open_topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
     """The topic at ``kafka://<servers>/<name>?<option>=<value>``, or the one in a folder."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Callable
@@ -49,6 +50,10 @@ class SharedPath:
         """Sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def file_names(self) -> list[str]:
+        """The entries of a folder whose own name may look like a pattern."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop)]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without fetching the others."""
         entries = self._matches(pattern)
@@ -123,6 +128,13 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._fs.delete(self._hadoop, True)
 
+    def subfolders(self) -> dict[str, OwnFolder]:
+        """The partition folders that have just been written into this one, by name."""
+        found = {name: copy.copy(self) for name in self.names("*=*")}
+        for name, subfolder in found.items():
+            subfolder.path = (self / name).path
+        return found
+
 
 @lru_cache(maxsize=1)
 def _path_class(context: SparkContext):

@@ -8,11 +8,12 @@ Like Spark's own checkpoints, this needs a file system that renames atomically.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -45,7 +46,7 @@ class Commit:
 
 
 class Table(BatchSink):
-    """Base of the three kinds of table, which differ in how commits add up to the content."""
+    """Base of the kinds of table, which differ in how commits add up to the content."""
 
     kind: str
     # How long a replaced commit stays, so that queries already reading it can finish.
@@ -55,6 +56,7 @@ class Table(BatchSink):
         self.path = path
         self.format = format
         self.partition_by = list(partition_by)
+        self.write_options: dict[str, object] = {}
         self._known = Commit()
         self._written: dict[int, OwnFolder] = {}
         self._replaced: list[tuple[float, OwnFolder]] = []
@@ -83,7 +85,7 @@ class Table(BatchSink):
                 micros=micros,
                 schema=content.schema.jsonValue(),
                 batches=head.batches | ({batch.writer: batch.number} if batch else {}),
-                note=note or {},
+                note=self._next_note(head, note or {}),
                 kind=self.kind,
                 layout=self._layout(),
             )
@@ -114,7 +116,7 @@ class Table(BatchSink):
     def _drafted(self, content: DataFrame, commit: Commit) -> OwnFolder:
         draft = OwnFolder(self.path, "_draft")
         try:
-            writer = content.write.option(_SUCCESS_MARKER, False)
+            writer = content.write.option(_SUCCESS_MARKER, False).options(**self.write_options)
             writer.save(str(draft), self.format, "append", self.partition_by or None)
         except Exception:
             draft.remove()
@@ -130,6 +132,9 @@ class Table(BatchSink):
         """What the commit after ``head``, made at the time ``micros``, stores for ``rows``."""
         return rows
 
+    def _next_note(self, head: Commit, note: dict) -> dict:
+        return note
+
     def _content(self, head: Commit) -> DataFrame:
         return self._scan(head, self._live(head.number)).drop(COMMIT)
 
@@ -179,6 +184,71 @@ class AppendTable(Table):
         """Nothing is ever replaced."""
 
 
+class DailyTable(AppendTable):
+    """An append table laid out by the date ``by_day``, whose small files can be merged.
+
+    A compaction is one more commit, which notes for each of its days the last commit it replaces.
+    So it happens wholly or not at all, and batches may be appended at the same time.
+    """
+
+    kind = "daily"
+
+    def __init__(self, path: SharedPath, by_day: str):
+        super().__init__(path, partition_by=[by_day])
+        self.by_day = by_day
+
+    def compact(self, rows_per_file: int) -> None:
+        """Rewrite the days that have gained files, into files of at most ``rows_per_file`` rows.
+
+        Replaced files are removed if this very object wrote them. Others stay, but are never read.
+        """
+        head, day = self.head(), _day_name(self.by_day).alias("day")
+        if head.number == head.note.get("compacted_in", 0) == head.note.get("through", -1) + 1:
+            return
+        live, commit = self._uncompacted(head), F.col(COMMIT)
+        is_new = (commit > head.note.get("through", 0)) & (commit != head.note.get("compacted_in", 0))
+        days = [name for (name,) in live.where(is_new).select(day).distinct().collect()]
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+        rows = live.where(day.isin(days)).select("*", day, place)
+        # There is one row for each day of the calendar at most.
+        files = rows.groupBy("day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+        merged = rows.join(F.broadcast(files), "day").repartition("day", F.pmod("place", "files"))
+        note = {"through": head.number, "replaced": dict.fromkeys(days, head.number)}
+        writer = DailyTable(self.path, self.by_day)
+        writer.write_options = {"maxRecordsPerFile": rows_per_file}
+        writer.write(merged.drop(COMMIT, "day", "place", "files"), note=note)
+
+        folders = {f"{self.by_day}={name}" for name in days}
+        for number, written in list(self._written.items()):
+            for name, folder in written.subfolders().items():
+                if number <= head.number and name in folders:
+                    folder.remove()
+        self._written |= writer._written
+
+    def _layout(self) -> dict:
+        return {"by_day": self.by_day}
+
+    def _next_note(self, head: Commit, note: dict) -> dict:
+        if not note:
+            return head.note
+        if head.note.get("compacted_in", 0) > note["through"]:
+            raise RuntimeError(f"{self.path} was compacted by somebody else in the meantime")
+        replaced = head.note.get("replaced", {}) | note["replaced"]
+        return note | {"replaced": replaced, "compacted_in": head.number + 1}
+
+    def _uncompacted(self, head: Commit) -> DataFrame:
+        """The rows of the files that no compaction has replaced, with their commit."""
+        replaced = F.from_json(F.lit(json.dumps(head.note.get("replaced", {}))), "map<string, long>")
+        first = F.zeroifnull(F.try_element_at(replaced, _day_name(self.by_day))) + 1
+        return self._load(head, [str(self.path)]).where(F.col(COMMIT).between(first, head.number))
+
+    def _content(self, head: Commit) -> DataFrame:
+        return self._uncompacted(head).drop(COMMIT)
+
+    def _retire(self, head: int, folder: OwnFolder) -> None:
+        self._written[head] = folder
+
+
 class SnapshotTable(Table):
     """Every batch replaces all rows."""
 
@@ -202,23 +272,35 @@ class KeyedTable(Table):
     fan_in = 8
 
     def __init__(
-        self, path: SharedPath, keys: Sequence[str], merge: str | Mapping[str, str] = NEWEST
+        self,
+        path: SharedPath,
+        keys: Sequence[str],
+        merge: str | Mapping[str, str] = NEWEST,
+        by_day: str | None = None,
     ):
-        super().__init__(path)
+        super().__init__(path, partition_by=[by_day] if by_day else [])
         self.keys = list(keys)
         self.merge = merge
+        self.by_day = by_day
 
     def lookup(self, wanted: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which holds some or all key columns."""
+        """The rows that agree with a row of ``wanted``, which holds some or all key columns.
+
+        If the table is laid out ``by_day``, a date among its keys, only the wanted days are read.
+        """
         head = self.head()
         if not head.number:
             return self.read(like)
-        stored = self._scan(head, self._live(head.number)).alias("stored")
+        stored = self._scan(head, self._live(head.number))
+        if self.by_day in wanted.columns:
+            days = [day for (day,) in wanted.select(_day_name(self.by_day)).distinct().collect()]
+            stored = stored.where(_day_name(self.by_day).isin(days))
         same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
-        return self._merged(stored.join(wanted.alias("wanted"), same, "left_semi"))
+        return self._merged(stored.alias("stored").join(wanted.alias("wanted"), same, "left_semi"))
 
     def _layout(self) -> dict:
-        return {"keys": self.keys, "merge": self.merge}
+        layout = {"keys": self.keys, "merge": self.merge}
+        return layout | {"by_day": self.by_day} if self.by_day else layout
 
     def _live(self, head: int) -> Sequence[int]:
         numbers = []
@@ -255,9 +337,14 @@ def read_output(path: SharedPath) -> DataFrame:
     head = Table(path).head()
     if not head.number:
         return FileSink.at(path).read()
-    kinds = {table.kind: table for table in (AppendTable, SnapshotTable, KeyedTable)}
+    kinds = {table.kind: table for table in (AppendTable, DailyTable, SnapshotTable, KeyedTable)}
     return kinds[head.kind](path, **head.layout).read()
 
 
+def _day_name(column: str) -> Column:
+    """A date as it appears in the name of its partition folder."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def _with_commit(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(COMMIT, LongType())])

@@ -43,6 +43,8 @@ class Workspace:
 
     def __exit__(self, *error: object) -> None:
         self.scratch.remove()
+        if not self.root.last_name("*"):
+            self.root.remove()
 
     def output(self, name: str) -> SharedPath:
         return self.root / name

@@ -5,7 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.storage.files import OwnFolder, SharedPath
 from tillstream.streaming.sinks import BatchId, BatchSink
 
 
@@ -33,3 +35,29 @@ def failing_after_write(sink: BatchSink) -> Iterator[BatchSink]:
     except StreamingQueryException:
         if not rigged.failed:
             raise
+    if not rigged.failed:
+        raise RuntimeError("the drill had no batch to fail")
+
+
+@contextmanager
+def unable_to_save(query: StreamingQuery, checkpoint: SharedPath) -> Iterator[None]:
+    """Make a running query fail after it has written the input that the ``with`` block adds.
+
+    This works with any sink: a folder takes the name under which Spark would save the batch's
+    progress in ``checkpoint``, until the query has failed.
+    """
+    query.processAllAvailable()
+    saved = checkpoint / "commits"
+    batch = max(map(int, saved.names("{[0-9],[0-9]*[0-9]}")), default=-1) + 1
+    obstacle = OwnFolder(checkpoint, "obstacle")
+    obstacle.publish_as(saved / str(batch))
+    try:
+        yield
+        query.processAllAvailable()
+    except StreamingQueryException as error:
+        if not any(sign in str(error) for sign in (f"commits/{batch}", "STREAM_LOG_UPDATE")):
+            raise
+    else:
+        raise RuntimeError("the drill had no batch to fail")
+    finally:
+        obstacle.remove()

@@ -91,8 +91,12 @@ class Run:
         sink: Sink,
         mode: str = "append",
         trigger: Trigger = Trigger.back_to_back(),
+        required: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start a named query with a checkpoint of its own, in the given output mode."""
+        """Start a named query with a checkpoint of its own, in the given output mode.
+
+        ``required`` are Spark settings that its results depend on; they override the session's.
+        """
         writer = (
             sink.attach(stream, self.home(name))
             .queryName(self.prefix + name)
@@ -102,7 +106,7 @@ class Run:
         )
         spark = stream.sparkSession
         # A query copies the session's settings as it starts; the session then gets its own back.
-        with _STARTING, configured(spark, self._settings(spark)):
+        with _STARTING, configured(spark, self._settings(spark) | dict(required or {})):
             return writer.start()
 
     @staticmethod
@@ -116,6 +120,20 @@ class Run:
             on_failure.pop_all()
         return queries
 
+    def start_chain(
+        self, producer: Callable[[], StreamingQuery], consumer: Callable[[], StreamingQuery]
+    ) -> list[StreamingQuery]:
+        """Start two queries, of which the second reads what the first writes."""
+
+        def produce() -> StreamingQuery:
+            query = producer()
+            if self.trigger == Trigger.available_now():
+                # The second query takes only what is there at its start, so it has to wait.
+                query.awaitTermination()
+            return query
+
+        return self.start_all(produce, consumer)
+
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         wanted = _DEFAULTS | (_MOUNTED_DEFAULTS if self.checkpoint.scheme == "file" else {})
         wanted |= self.settings

@@ -58,17 +58,6 @@ class FileSink:
         return rows.select(schema.names) if self.partition_by else rows
 
 
-class FormatSink:
-    """Any sink that Spark knows by name, such as ``console``, ``memory`` or ``noop``."""
-
-    def __init__(self, format: str, **options: object):
-        self.format = format
-        self.options = options
-
-    def attach(self, stream: DataFrame, home: SharedPath) -> DataStreamWriter:
-        return stream.writeStream.format(self.format).options(**self.options)
-
-
 class BatchSink:
     """A sink that takes each micro-batch as an ordinary DataFrame."""
 
@@ -88,11 +77,26 @@ class BatchSink:
                 # Stateful operators save their state only while their output is being read.
                 rows.write.format("noop").mode("append").save()
             else:
-                self.write(rows, batch)
+                with _adaptive(rows):
+                    self.write(rows, batch)
 
         return stream.writeStream.foreachBatch(take)
 
 
+class FormatSink(BatchSink):
+    """Any sink that Spark knows by name, such as ``console``, ``memory`` or ``noop``."""
+
+    def __init__(self, format: str, **options: object):
+        self.format = format
+        self.options = options
+
+    def attach(self, stream: DataFrame, home: SharedPath) -> DataStreamWriter:
+        return stream.writeStream.format(self.format).options(**self.options)
+
+    def write(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        rows.write.save(format=self.format, mode="append", **self.options)
+
+
 class Fanout(BatchSink):
     """Reads each batch once and hands it to several sinks, each through its own transform."""
 
@@ -126,6 +130,16 @@ class EachBatch(BatchSink):
         self.step(rows, batch)
 
 
+def examined(examine: Transform, output: BatchSink) -> BatchSink:
+    """A sink that writes what ``examine`` makes of each batch, which it may read several times."""
+
+    def step(rows: DataFrame, batch: BatchId | None) -> None:
+        with cached(rows):
+            output.write(examine(rows), batch)
+
+    return EachBatch(step, last=output)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that are read more than once. Lost blocks are recomputed from lineage."""
@@ -136,6 +150,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _adaptive(rows: DataFrame) -> Iterator[None]:
+    """Let Spark split skewed joins over a batch, although a stateful query turns that off."""
+    settings, key = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = settings.get(key)
+    settings.set(key, True)
+    try:
+        yield
+    finally:
+        settings.set(key, before)
+
+
 def _recorded_layout(path: SharedPath) -> dict:
     if not (path / _LAYOUT).exists():
         raise FileNotFoundError(f"nothing has been written to {path}")

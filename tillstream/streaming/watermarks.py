@@ -5,7 +5,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import MAX_DELAY, MAX_LEAD, event_time, interval, is_timely
+from tillstream.functions.clock import (
+    HOUR,
+    MAX_DELAY,
+    MAX_LEAD,
+    event_time,
+    interval,
+    is_timely,
+    shifted,
+    slot,
+)
 from tillstream.storage.files import SharedPath
 
 # The time of the marker that ends a stream, later than that of any real row.
@@ -15,6 +24,14 @@ END_OF_INPUT = datetime(9000, 1, 1, tzinfo=UTC)
 # exactly on the watermark, hence the extra millisecond.
 TIMELY_DISORDER = MAX_DELAY + MAX_LEAD + timedelta(milliseconds=1)
 
+# By default Spark judges lateness by the watermark of the batch before last, unless an empty batch
+# happens to fall in between. With these settings it drops rows by the very watermark that closes
+# windows, and closes them without waiting for more input.
+PROMPT_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
+
 
 def closable(stream: DataFrame, signal: SharedPath) -> DataFrame:
     """The stream, plus an end marker once ``close(signal)`` has been called.
@@ -51,3 +68,18 @@ def timely(rows: DataFrame, where: Column | None = None, time: Column | None = N
 def watermarked(rows: DataFrame, time: str = "event_time") -> DataFrame:
     """The output of ``timely`` with the tightest watermark that loses no row, minus the marker."""
     return rows.withWatermark(time, interval(TIMELY_DISORDER)).where(~is_end_marker(time))
+
+
+def settled_hours(rows: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+    """Hold ``watermarked`` rows until no more can come for their hour or its surroundings.
+
+    An hour's rows then come out in one batch, marked ``is_due``, together with unmarked copies of
+    the rows up to ``before`` and ``after`` it. So a batch operator can judge them for good. Equal
+    rows come out once. The state is keyed by hour and whole row, so no key is busier than another.
+    """
+    window = F.window(
+        "event_time", interval(before + HOUR + after), interval(HOUR), interval(-before % HOUR)
+    )
+    held = rows.groupBy(window, F.struct(*rows.columns).alias("row")).count()
+    is_due = slot("row.event_time", HOUR) == slot(shifted("window.start", before), HOUR)
+    return held.select("row.*", is_due.alias("is_due"))
