@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.made_up import corpus, odd_rows, records, words_of
 from tests.support import assert_same, rows_of
@@ -59,7 +58,7 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
 
 
 def test_copies_follow_the_running_sum_of_expectations_across_tasks(spark, workspace):
-    rows = spark.range(2000).select("id", F.lit("one").alias("group"), F.expr("id % 7 / 4 expected"))
+    rows = spark.range(2000).selectExpr("id", "'one' AS group", "id % 7 / 4 AS expected")
     with configured(spark, MANY_TASKS):
         sampled = records(systematic_sample(rows, "group", ["id"], 1, workspace).orderBy("id"))
     lead, leads = 0, []

@@ -48,7 +48,8 @@ def test_the_pieces_of_each_row_spell_its_ids_and_then_the_end(spark, name):
     rows, tokenizer = made_up_rows(), Tokenizer.from_file(tokenizer_file(name))
     pieces = pack_documents(corpus(spark, rows), tokenizer_file(name), 7, TIERS, carry=["text"])
     documents = grouped(records(pieces), "row_no", "start")
-    assert Counter((d[0]["doc_id"], d[0]["text"]) for d in documents) == Counter(r[:2] for r in rows)
+    packed_rows = Counter((own[0]["doc_id"], own[0]["text"]) for own in documents)
+    assert packed_rows == Counter(row[:2] for row in rows)
     for own in documents:
         ids = np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4").tolist()
         assert ids == [*tokenizer.encode(own[0]["text"] or "", add_special_tokens=False).ids, 7]

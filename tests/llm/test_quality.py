@@ -68,8 +68,8 @@ def test_a_sample_keeps_its_bounds_and_does_not_depend_on_the_partitioning(spark
     bound = SampleBound(rows=100, text_bytes=4000)
     sample = labelled_sample(documents, labels_of(documents), bound, workspace)
     assert Counter(rows_of(sample, "label", "weight")) == {(True, 40.0): 50, (False, 50.0): 20}
-    documents = documents.repartition(3)
-    assert_same(labelled_sample(documents, labels_of(documents), bound, workspace), sample.toArrow())
+    dealt = documents.repartition(3)
+    assert_same(labelled_sample(dealt, labels_of(dealt), bound, workspace), sample.toArrow())
 
 
 def test_calibration_recovers_the_shares_of_a_weighted_sample(spark):

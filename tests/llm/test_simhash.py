@@ -36,14 +36,16 @@ def clustered_fingerprints() -> list[int]:
 
 
 def test_every_bit_is_the_weighted_majority_of_the_terms(spark):
-    rows = {row[:2] for row in odd_rows()}
-    terms = {row: Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (row[1] or "").lower())) for row in rows}
+    term = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+    terms = {row[:2]: Counter(term.findall((row[1] or "").lower())) for row in odd_rows()}
     vocabulary = sorted(set().union(*terms.values()))
     hashes = dict(zip(vocabulary, column_of(spark, vocabulary, "string", F.xxhash64)))
 
     def by_hand(counts: Counter) -> int:
         weights = {t: round(256 * min(len(t), 12) * (1 + math.log(n))) for t, n in counts.items()}
-        votes = [sum(w if hashes[t] >> bit & 1 else -w for t, w in weights.items()) for bit in range(64)]
+        votes = [
+            sum(w if hashes[t] >> bit & 1 else -w for t, w in weights.items()) for bit in range(64)
+        ]
         return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
     expected = [(row[0], by_hand(counts)) for row, counts in terms.items()]

@@ -1,4 +1,4 @@
-"""Clause weights worked out by hand, and learning from labels. The abuse is made up for the tests."""
+"""Clause weights worked out by hand, and learning from labels. All abuse here is made up."""
 
 import itertools
 import random
@@ -69,7 +69,7 @@ def test_composition_equals_running_one_transducer_after_the_other():
         return outputs, product
 
     delay = tabulate(lambda last, symbol: (symbol, last, 2.0 if last == symbol else 1.0), "a", "ab")
-    parity = tabulate(lambda odd, symbol: (odd ^ (symbol == "b"), "ab"[odd], 1.0 + 2 * odd), 0, "ab")
+    parity = tabulate(lambda odd, symbol: (odd ^ (symbol == "b"), "ab"[odd], 3.0**odd), 0, "ab")
     for symbols in itertools.product("ab", repeat=5):
         middle, first = run(delay, symbols)
         outputs, second = run(parity, middle)

@@ -69,7 +69,7 @@ def row_key() -> Column:
 
 
 def take_rows(documents: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
-    """The rows of ``documents``, each as often as ``copies`` says in the row for its ``row_key``."""
+    """The rows of ``documents``, each as often as ``copies`` says for its ``row_key``."""
     wanted = decisions.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
     rows = documents.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     taken = rows.join(wanted.where("copies > 0"), "row_key")

@@ -86,8 +86,8 @@ more details.
 You should have received a copy of the {name} along with this program."""
 
 _MOZILLA_HEADER = """\
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),

@@ -32,9 +32,9 @@ def scan_licenses(
     and the whole text. A passage matches its closest template if twice their shared bigrams are at
     least ``percent`` of the bigrams of both; of equally close ones, the first by licence id.
 
-    ``matches`` has the best ``passage`` for each ``license``, those with the most ``shared`` bigrams
-    first; a passage inside a larger match is left out. A null, empty or unlicensed text has no
-    matches and a null licence. Each row is scanned by itself, without a shuffle.
+    ``matches`` has the best ``passage`` for each ``license``, by falling number of ``shared``
+    bigrams; a passage inside a larger match is left out. A null, empty or unlicensed text has no
+    matches and a null licence. Each row, repeated or not, is scanned by itself without a shuffle.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -63,6 +63,10 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(text, _HOLDERS, "")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _bigrams(text: Column) -> Column:
     """All pairs of consecutive words, with repeats."""
 
@@ -70,7 +74,7 @@ def _bigrams(text: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.transform(following, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
-    return bind(F.regexp_extract_all(text, F.lit(_WORD), 0), pairs)
+    return bind(_words(text), pairs)
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
@@ -114,11 +118,11 @@ def _passage_matches(text: Column, templates: Column, percent: int, most_paragra
 
     def in_runs(paragraphs: Column) -> Column:
         def from_here(_: Column, first: Column) -> Column:
+            def run_of(count: Column) -> Column:
+                return bind(F.array_join(F.slice(paragraphs, first + 1, count), "\n"), match)
+
             longest = F.least(F.lit(most_paragraphs), F.size(paragraphs) - first)
-            return F.transform(
-                F.sequence(F.lit(1), longest),
-                lambda count: bind(F.array_join(F.slice(paragraphs, first + 1, count), "\n"), match),
-            )
+            return F.transform(F.sequence(F.lit(1), longest), run_of)
 
         return F.flatten(F.transform(paragraphs, from_here))
 
@@ -147,7 +151,7 @@ def _closest(passage: Column, bigrams: Column, templates: Column, percent: int)
                     (-2 * shared / both).alias("dice"),
                     (-shared).alias("shared"),
                     template["license"].alias("license"),
-                    F.array_join(F.regexp_extract_all(passage, F.lit(_WORD), 0), " ").alias("words"),
+                    F.array_join(_words(passage), " ").alias("words"),
                 ),
             ),
         )

@@ -74,7 +74,7 @@ def _frequency_classes(documents: DataFrame) -> np.ndarray:
     Tokens that share a slot look more frequent than they are. Any order is right for the join as
     long as all lines use the same one; a better order only leaves fewer candidates.
     """
-    texts = documents.select(whole_text().alias("text"), F.octet_length(whole_text()).alias("bytes"))
+    texts = documents.select(whole_text().alias("text"))
     by_task = texts.mapInArrow(line_sets.count_tokens, line_sets.COUNTS)
     totals = by_task.repartition("stripe").mapInArrow(line_sets.add_counts, line_sets.COUNTS)
     return line_sets.frequency_class(line_sets.count_table(totals.toArrow().to_batches()))
@@ -130,7 +130,8 @@ def _matched(
 
     postings = _postings(nodes, percent)
     frequent = postings.where("NOT is_rare")
-    long_lists = workspace.stage(frequent.groupBy("token").count().where(F.col("count") > tile_size))
+    lists = frequent.groupBy("token").count()
+    long_lists = workspace.stage(lists.where(F.col("count") > tile_size))
     frequent = spread_join(frequent, long_lists, "token", "node", "left", sizes=long_lists)
     sized = postings.where("is_rare").unionByName(frequent, allowMissingColumns=True)
     lane = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("count", F.lit(1)) / tile_size))

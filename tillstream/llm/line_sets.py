@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillstream.llm.vectors import (
     as_lists,
@@ -42,7 +43,7 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The table of token counts for one task's texts."""
     table = np.zeros(_STRIPES * _STRIPE_SLOTS, np.int64)
     for batch in batches:
-        for block in slices(batch["bytes"].to_numpy(), 1 << 20):
+        for block in slices(pc.binary_length(batch["text"]).to_numpy(), 1 << 20):
             np.add.at(table, _slots(word_hashes(batch["text"][block])[0]), 1)
     yield _stripes(table)
 

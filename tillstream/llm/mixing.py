@@ -99,11 +99,9 @@ def systematic_sample(
     a row is taken once for each integer that its stretch crosses. The running sum is formed in
     ranges of a distributed sort, each shifted by those before it, so a group may be of any size.
     """
-    ranges = workspace.keep(
-        rows.repartitionByRange(group, *order).withColumns(
-            {"range": F.spark_partition_id(), "units": F.round(F.col("expected") * _UNIT).cast("long")}
-        )
-    )
+    units = F.round(F.col("expected") * _UNIT).cast("long")
+    ranges = rows.repartitionByRange(group, *order)
+    ranges = workspace.keep(ranges.withColumns({"range": F.spark_partition_id(), "units": units}))
 
     def units_before(window) -> Column:
         return F.zeroifnull(F.sum("units").over(window.rowsBetween(Window.unboundedPreceding, -1)))

@@ -28,7 +28,7 @@ def token_chunks(
     """The ids of a non-null text and then ``end_id``, as binary chunks of ``chunk_tokens``.
 
     The file is read where the application runs and sent to the executors. If the tokenizer drops
-    white space, a text's ids are those of its words, and each worker remembers the words it has met.
+    white space, a text's ids are those of its words, and each worker remembers those it has met.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()

@@ -88,7 +88,7 @@ def fit_toxicity(
         if not lexicon:
             return untrained
         trial = _learn_lexicon(uses.where("NOT held_back")) or lexicon
-        unseen = sample.where("fold = 0").withColumn("clauses", abusive_clauses(F.col("text"), trial))
+        unseen = sample.where("fold = 0").withColumn("clauses", abusive_clauses(sample.text, trial))
         return ToxicityModel(lexicon, untrained.calibration.refitted(unseen, _features(), pull=0.2))
 
 

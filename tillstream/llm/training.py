@@ -79,7 +79,8 @@ def labelled_sample(
     totals = dict(known.groupBy("label").count().limit(bound.rows + 1).collect())
     if len(totals) > bound.rows:
         raise ValueError(f"a sample of {bound.rows} rows cannot hold all the classes")
-    class_rows, class_bytes = (limit // (len(totals) or 1) for limit in (bound.rows, bound.text_bytes))
+    classes = max(len(totals), 1)
+    class_rows, class_bytes = bound.rows // classes, bound.text_bytes // classes
     population = F.coalesce(
         *(F.when(F.col("label") == label, total) for label, total in totals.items()), F.lit(0)
     )
