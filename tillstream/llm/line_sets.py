@@ -189,7 +189,9 @@ def _feasible_pairs(
     postings: dict[str, np.ndarray], percent: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Later and earlier postings of one tile that pass all filters, and their bitmaps' distance."""
-    size, reach, node, low, high = (postings[c] for c in ("size", "reach", "node", "low", "high"))
+    size, reach, node = postings["size"], postings["reach"], postings["node"]
+    # Of a signed number, NumPy would count the bits of the absolute value.
+    low, high = postings["low"].view(np.uint64), postings["high"].view(np.uint64)
     tile = np.cumsum(run_starts(postings["tile"])) << 32
     index = np.arange(len(tile))
     # Length and position: a set's larger partners are those that follow it, up to its reach.
