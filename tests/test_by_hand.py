@@ -23,8 +23,8 @@ WIDE_LINE = {f"f{n}": n for n in range(10_001)} | {"InvoiceLineItems": [{"ItemQt
 
 
 def sale(arrival_id: int, minute: float, number: str | None = None, **columns) -> dict:
-    columns = {"arrival_id": arrival_id, "invoice_number": number, "payment_method": "CARD"} | columns
-    return invoice(at(minutes=minute), **columns)
+    named = {"arrival_id": arrival_id, "invoice_number": number, "payment_method": "CARD"}
+    return invoice(at(minutes=minute), **named | columns)
 
 
 def charge(payment_id: int, minute: float, number: str | None, **columns) -> dict:
@@ -234,7 +234,9 @@ CASES = {
     ),
     "category_sales_all_feeds": (
         {
-            "invoice_files": file_lines(bought("1", 100), bought("2", 4, StoreID="S"), bought("3", 8)),
+            "invoice_files": file_lines(
+                bought("1", 100), bought("2", 4, StoreID="S"), bought("3", 8)
+            ),
             "invoice_topic": [message(bought("1", 50)), message(bought("1", 1, 2, StoreID="S"))],
             "stores": [{"store_id": "S", "store_name": "S", "store_state": "North"}],
             "products": [{"item_code": "a", "product_name": "A", "category": "Tea"}],
@@ -291,7 +293,7 @@ CASES = {
     ),
     "store_record_sales": (
         {
-            "invoices": [invoice(store_id="a", total_amount=total) for total in (3.0, 9.0, None, 5.0)]
+            "invoices": [invoice(store_id="a", total_amount=t) for t in (3.0, 9.0, None, 5.0)]
             + [invoice(total_amount=-1.0)]
         },
         [("a", 9.0, 5.0), (None, -1.0, None)],

@@ -183,7 +183,8 @@ def test_a_batch_is_not_doubled_if_it_fails_after_its_files_are_gone(spark, fold
     landing, live = OwnLandingFolder(folder), replace(run, trigger=Trigger.back_to_back())
 
     def land(name: str) -> None:
-        landing.land(spark.createDataFrame([(name, invoice_line(name))], ["file_name", "line_text"]))
+        lines = [(name, invoice_line(name))]
+        landing.land(spark.createDataFrame(lines, ["file_name", "line_text"]))
 
     with running(flatten.start_file_flatten(landing, table, live)) as (query,):
         with unable_to_save(query, run.checkpoint / "file-flatten"):
@@ -257,21 +258,22 @@ def test_read_positions_survive_a_restart_and_a_redone_batch_is_logged_once(
 
 def test_a_card_keeps_its_partition_and_its_order_across_a_restart(records, topic, run):
     for partitions, minutes in [(4, [2, 1]), (7, [4, 3])]:
-        sent = [({"CustomerCardNo": card, "n": n}, at(minutes=n)) for n in minutes for card in "abcde"]
-        records.add(*[message(*record) for record in sent])
+        sent = [{"CustomerCardNo": card, "n": n} for n in minutes for card in "abcde"]
+        records.add(*[message(value, at(minutes=value["n"])) for value in sent])
         finish(intake.start_rekey(records.stream, topic, run, partitions))
     assert len(set(rows_of(topic.read(), "msg_key", "partition_id"))) == 5
     own = sorted(rows_of(topic.read().where("msg_key = 'a'"), "msg_offset", "msg_value"))
     assert [json.loads(value)["n"] for _, value in own] == [1, 2, 3, 4]
 
 
-def test_the_rewards_job_moves_once_and_leaves_its_old_checkpoint_usable(folder, records, topic, run):
+def test_rewards_move_once_and_their_old_checkpoint_stays_usable(folder, records, topic, run):
     records.add(item("a", 10.0), item("b", 10.0))
-    finish(rewards.start_rewards(records.stream, topic, SCHEMA, run))
+    start = partial(rewards.start_rewards, records.stream, topic, SCHEMA)
+    finish(start(run))
     moved = replace(run, checkpoint=folder / "moved", parallelism=5)
     for _ in range(2):
         records.add(item("a", 5.0))
-        (query,) = finish(rewards.start_rewards(records.stream, topic, SCHEMA, moved, run.checkpoint))
+        (query,) = finish(start(moved, moved_from=run.checkpoint))
     assert published(topic, "AggregatedRewards") == [("a", 2), ("a", 3), ("a", 4), ("b", 2)]
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
 
@@ -279,11 +281,12 @@ def test_the_rewards_job_moves_once_and_leaves_its_old_checkpoint_usable(folder,
     for checkpoint in (run.checkpoint, moved.checkpoint):
         assert rows_of(rewards.held_rewards(checkpoint)) == [("a", 20.0, 4), ("b", 10.0, 2)]
     with pytest.raises(ValueError, match="in use"):
-        rewards.start_rewards(records.stream, topic, SCHEMA, run, moved.checkpoint)
+        start(run, moved_from=moved.checkpoint)
 
 
 def test_a_resend_after_a_restart_earns_nothing(records, topic, run):
-    bought = {"CustomerType": "PRIME", "CustomerCardNo": "a", "InvoiceLineItems": [{"TotalValue": 9}]}
+    member = {"CustomerType": "PRIME", "CustomerCardNo": "a"}
+    bought = member | {"InvoiceLineItems": [{"TotalValue": 9}]}
     for numbers in ("11", "12"):
         records.add(*[message(invoice_line(number, **bought)) for number in numbers])
         finish(rewards.start_deduplicated_rewards(records.stream, topic, run))
@@ -330,10 +333,10 @@ def test_a_whole_stream_folds_into_one_row_across_a_restart(folder, invoices, ru
     def product(a, b):
         return {"total_amount": a["total_amount"].to_numpy() * b["total_amount"].to_numpy()}
 
-    result = SnapshotTable(folder / "product")
+    totals, result = invoices.stream.select("total_amount"), SnapshotTable(folder / "product")
     for amounts in ([2.0, 3.0, 5.0], [], [7.0]):
         invoices.add(*[invoice(total_amount=amount) for amount in amounts])
-        finish(summaries.start_whole_fold(invoices.stream.select("total_amount"), product, result, run))
+        finish(summaries.start_whole_fold(totals, product, result, run))
     assert rows_of(result.read()) == [(210.0,)]
 
 
@@ -436,8 +439,8 @@ def test_a_backlog_drops_late_rows_and_dates_each_hour_by_the_batch_that_closed_
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
     backlog = follow_feed(SharedPath(session, invoices.path), "invoices", maxFilesPerTrigger=1)
-    for age, file in enumerate(sorted(Path(str(invoices.path)).iterdir(), key=lambda f: int(f.stem))):
-        os.utime(file, (1e9 + age, 1e9 + age))
+    for file in Path(str(invoices.path)).iterdir():
+        os.utime(file, (1e9, 1e9 + int(file.stem)))
     finish(sales.start_closed_hours(backlog, table, run))
     assert rows_of(table.read(), "hour_start", "closed_on", "invoice_count") == [
         (at(), at().date(), 1),
@@ -535,7 +538,7 @@ def test_only_unusual_amounts_are_published(spark, folder, invoices, table, topi
     assert published(topic, "total_amount") == [("S", 900.0)]
 
 
-def test_a_load_test_goes_round_the_topic_at_the_offered_rate_and_a_slow_job_fails(spark, workspace):
+def test_a_load_test_goes_round_the_topic_at_its_rate_and_a_slow_job_fails(spark, workspace):
     topic = feed_frame(spark, "invoice_topic", [message("{}", msg_offset=n) for n in range(10)])
     seen = Counter()
 

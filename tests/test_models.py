@@ -153,7 +153,8 @@ def test_tiled_and_popular_suggestions_equal_a_ranking_of_everything(invoices, w
         new = [code for code in ranking if (card, code) not in owned][:5]
         expected += [(card, place, code, float(buyers[code])) for place, code in enumerate(new, 1)]
     cards = history.selectExpr("customer_card_no", "array(1D) AS features").distinct()
-    items = history.groupBy("item_code").count().selectExpr("item_code", "array(1D * count) features")
+    counted = history.groupBy("item_code").count()
+    items = counted.selectExpr("item_code", "array(double(count)) AS features")
     assert_same(recommendations.suggestions(history, cards, items, tile=5), expected)
     assert_same(recommendations.popular_suggestions(history, workspace), expected)
 

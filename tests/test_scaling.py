@@ -190,7 +190,8 @@ def test_one_stray_time_leaves_the_slices_of_a_feed_balanced(spark):
 def test_batches_can_split_skewed_joins(folder, run, plan, stateful):
     plans, inbox = [], Inbox(folder, "invoices")
     inbox.add(invoice())
-    stores = inbox.stream.groupBy("store_id").count() if stateful else inbox.stream.select("store_id")
+    stores = inbox.stream.select("store_id")
+    stores = stores.groupBy("store_id").count() if stateful else stores
 
     def probe(rows, batch):
         plans.append(plan(rows.distinct()))
@@ -215,19 +216,19 @@ def test_a_sieve_passes_all_wanted_rows_and_few_others(skewed):
 
 
 @pytest.mark.parametrize(
-    ("job", "output", "stored"),
+    ("job", "output"),
     [
-        (versions.start_corrected_sales, versions.booked_sales_table, "corrected-sales/job/entries"),
-        (sales.start_best_sellers, sales.best_seller_table, "best-sellers/job/quantities"),
+        (versions.start_corrected_sales, versions.booked_sales_table),
+        (sales.start_best_sellers, sales.best_seller_table),
     ],
 )
-def test_a_batch_reads_only_the_stored_days_that_it_touches(folder, run, job, output, stored):
+def test_a_batch_reads_only_the_stored_days_that_it_touches(folder, run, job, output):
     inbox, table = Inbox(folder, "invoices"), output(folder / "output")
     sold = {"line_items": [{"item_code": "a", "item_qty": 1}]}
     inbox.add(*[invoice(at(days=day), invoice_number=str(day), **sold) for day in range(20)])
     finish(job(inbox.stream, table, run))
     # All other days' files are corrupted on purpose, so reading any of them would fail.
-    files = list(Path(str(run.checkpoint), stored).glob("*/sale_date=*/*.parquet"))
+    files = list(Path(str(run.checkpoint)).glob("*/job/*/*/sale_date=*/*.parquet"))
     for file in (file for file in files if file.parent.name != "sale_date=2025-03-03"):
         file.write_text("not Parquet")
     inbox.add(invoice(invoice_number="new", **sold))

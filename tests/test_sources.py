@@ -83,9 +83,9 @@ def test_records_for_kafka_go_to_the_connector_with_the_topic_and_its_options(sp
     stream.writeStream.format().options.assert_called_once_with(**options)
     assert writer is stream.writeStream.format().options()
 
-    rows = spark.sql("FROM VALUES ('k', 'b', 3, 2), ('k', 'a', 3, 1) t(key, value, partition, turn)")
+    rows = spark.sql("FROM VALUES ('k', 'b', 3, 2), ('k', 'a', 3, 1) t(key, value, partition, n)")
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
-        topic.write_in_order(rows, ["turn"], BatchId("producer", 0))
+        topic.write_in_order(rows, ["n"], BatchId("producer", 0))
     assert save.call_args.kwargs == {"format": "kafka", "mode": "append"} | options
     assert save.call_args.args[0]._df.collect() == [("k", "a", 3), ("k", "b", 3)]
 

@@ -205,7 +205,7 @@ COMMANDS = {
         intake.start_rekey,
         source=RECORDS,
         output=TOPIC,
-        partitions=setting("N", "partitions of the output, fixed at the first start (default: 4)", int),
+        partitions=setting("N", "partitions, fixed at the first start (default: 4)", int),
     ),
     "file-ledger": Command(
         intake.start_ledger,

@@ -164,7 +164,7 @@ class _Cursor:
 
 
 def _fewest_bytes(decimals: pa.Array, missing: np.ndarray) -> pa.Array:
-    """Unscaled values in big-endian two's complement, without leading bytes that repeat the sign."""
+    """Unscaled values in big-endian two's complement, without bytes that only repeat the sign."""
     stored = np.frombuffer(decimals.buffers()[1], np.uint8)[decimals.offset * _DECIMAL_BYTES :]
     octets = stored[: len(decimals) * _DECIMAL_BYTES].reshape(-1, _DECIMAL_BYTES)
     place = np.arange(_DECIMAL_BYTES)

@@ -33,11 +33,19 @@ _PLAIN_TYPES = {
     "double": DOUBLE,
 }
 # The plain type that carries each logical type.
-_CARRIERS = {"date": "int", "timestamp-millis": "long", "timestamp-micros": "long", "decimal": "bytes"}
+_CARRIERS = {
+    "date": "int",
+    "timestamp-millis": "long",
+    "timestamp-micros": "long",
+    "decimal": "bytes",
+}
 # From an instant or date to its number, and back.
 _CLOCKS = {
     "date": (F.unix_date, F.date_from_unix_date),
-    "timestamp-millis": (F.unix_millis, lambda n: F.timestamp_micros(F.try_multiply(n, F.lit(1000)))),
+    "timestamp-millis": (
+        F.unix_millis,
+        lambda millis: F.timestamp_micros(F.try_multiply(millis, F.lit(1000))),
+    ),
     "timestamp-micros": (F.unix_micros, F.timestamp_micros),
 }
 _WIDENING = ["int", "long", "float", "double"]

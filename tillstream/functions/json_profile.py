@@ -61,7 +61,7 @@ def any_field(field: Field) -> Finding:
 def drifting_field(field: Field, declared: Mapping[tuple, Mapping[str, list]]) -> Finding | None:
     """A field's dotted path and kind, if it doesn't fit the declared object that it is in.
 
-    ``declared`` has, for the names and kinds that lead to such an object, its fields' fitting kinds.
+    ``declared`` maps the names and kinds that lead to an object to its fields' fitting kinds.
     """
     names, parents, kind = field
     members, kind = declared.get((names[:-1], parents)), kind.removeprefix("huge ")

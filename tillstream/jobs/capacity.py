@@ -56,8 +56,8 @@ def load_test(
 ) -> DataFrame:
     """Feed a stored topic to a job at the pace of Spark's rate source; one row per trial.
 
-    A trial offers ``seconds`` of records, going round the topic as often as it takes, and fails once
-    one has waited for over ``max_delay`` seconds. Without ``rates``, the search starts at the speed
+    A trial offers ``seconds`` of records, going round the topic as often as it takes, and fails
+    once one has waited over ``max_delay`` seconds. Without ``rates``, a search starts at the speed
     of a pass over the whole topic, and ends when a sustained and a failed rate lie close together.
     """
     supply = _Supply(records, workspace)

@@ -67,8 +67,8 @@ def start_payment_publisher(payments: DataFrame, topic: Sink, run: Run) -> Strea
             "approved": matching.is_approved(),
         }
     )
-    value = to_avro(AvroSchema.bundled("payment")).alias("value")
-    return run.start("avro-payments", fields.select(fields.invoice_number.alias("key"), value), topic)
+    key, value = F.col("invoice_number"), to_avro(AvroSchema.bundled("payment"))
+    return run.start("avro-payments", fields.select(key.alias("key"), value.alias("value")), topic)
 
 
 def _as_first_started(hot: HotKeys, run: Run, name: str) -> HotKeys:

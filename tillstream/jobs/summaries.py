@@ -50,7 +50,7 @@ def start_fold(rows: DataFrame, combine: Combine, results: KeyedTable, run: Run)
 def start_whole_fold(
     rows: DataFrame, combine: Combine, result: SnapshotTable, run: Run
 ) -> StreamingQuery:
-    """Fold a whole stream into one row, which is put out after each batch and is all that is kept."""
+    """Fold a whole stream into one row, which is put out after each batch. No more is kept."""
 
     def merge(new_rows: DataFrame, batch: BatchId) -> None:
         so_far = result.read(like=new_rows)

@@ -65,7 +65,7 @@ def join_streams(
 
 
 def _frequent_keys(rows: DataFrame, key: str, also: Sequence[str], one_in: int) -> list[str]:
-    """The keys of the groups with more than one row in ``one_in``, and enough to fill as many lanes."""
+    """The keys of the groups with over one row in ``one_in``, and enough for as many lanes."""
     group = F.to_json(F.struct(key, *also))
     top = F.call_function("approx_top_k", group, F.lit(one_in), F.lit(10 * one_in))
     found, total = rows.where(F.isnotnull(key)).agg(top, F.count("*")).first()

@@ -253,7 +253,11 @@ def with_openings(outlines: DataFrame) -> DataFrame:
     """
     totals = outlines.where(F.isnull("msg_offset")).select(*STRETCH, "gain", "best_gain")
     openings = totals.groupBy(CARD).applyInPandasWithState(
-        balances.carry_over, balances.OPENINGS, balances.STATE, "append", GroupStateTimeout.NoTimeout
+        balances.carry_over,
+        balances.OPENINGS,
+        balances.STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
     return outlines.where(F.isnotnull("msg_offset")).unionByName(openings, allowMissingColumns=True)
 

@@ -41,25 +41,24 @@ def learned_tastes(
     blocks = max(history.rdd.getNumPartitions(), cores)
     als = ALS(rank=rank, maxIter=passes, implicitPrefs=True, alpha=2.0, regParam=0.1, seed=7)
     model = als.setNumBlocks(blocks).fit(ratings)
-    cards, items = ids["user"].join(model.userFactors, "id"), ids["item"].join(model.itemFactors, "id")
-    return cards.drop("id"), items.drop("id")
+    cards = ids["user"].join(model.userFactors, "id").drop("id")
+    return cards, ids["item"].join(model.itemFactors, "id").drop("id")
 
 
 def popular_suggestions(history: DataFrame, workspace: Workspace, limit: int = 5) -> DataFrame:
-    """The baseline: the items with the most buyers that each card doesn't have, like ``suggestions``.
+    """The baseline: the items with the most buyers that each card doesn't have, in ``place`` order.
 
     A card that owns n items finds them among the first ``limit`` + n of the ranking.
     """
-    buyers = history.groupBy("item_code").count()
-    ranking = numbered(buyers.withColumn("rarity", -F.col("count")), ["rarity", "item_code"], workspace)
-    ranking = workspace.stage(ranking)
+    buyers = history.groupBy("item_code").count().withColumn("rarity", -F.col("count"))
+    ranking = workspace.stage(numbered(buyers, ["rarity", "item_code"], workspace))
     owned = spread_join(history, ranking, "item_code", CARD, sizes=ranking)
     owned = owned.groupBy(CARD).agg(F.collect_list("row_no").alias("owned"))
     leading = F.sequence(F.lit(0).cast("long"), F.size("owned") + (limit - 1))
     missing = F.slice(F.array_except(leading, "owned"), 1, limit)
     picks = workspace.stage(owned.select(CARD, F.posexplode(missing).alias("before", "row_no")))
-    place, score = (F.col("before") + 1).alias("place"), F.col("count").cast("double").alias("score")
-    return spread_join(picks, ranking, "row_no", CARD).select(CARD, place, "item_code", score)
+    named = spread_join(picks, ranking, "row_no", CARD)
+    return named.selectExpr(CARD, "before + 1 AS place", "item_code", "double(count) AS score")
 
 
 def suggestions(

@@ -158,8 +158,8 @@ def store_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_record_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets that no other beats in both value and number of items; of equals, the first.
 
-    These are the records to check by hand. No aggregate gives them, so the whole stream is folded by
-    a plain function that merges two such sets.
+    These are the records to check by hand. No aggregate gives them, so the whole stream is folded
+    by a plain function that merges two such sets.
     """
 
     def unbeaten(a: pa.Table, b: pa.Table) -> dict[str, pa.Array]:

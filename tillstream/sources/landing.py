@@ -1,5 +1,6 @@
 """Folders in which text files land, to be read line by line."""
 
+import threading
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +39,8 @@ class LandingFolder:
         return sink
 
     def _lines(self, reader) -> DataFrame:
-        line = F.col("value").alias("line_text")
-        return reader.text(str(self.path)).select("_metadata.file_name", line, "_metadata.file_path")
+        lines = reader.text(str(self.path))
+        return lines.selectExpr("_metadata.file_name", "value AS line_text", "_metadata.file_path")
 
 
 class OwnLandingFolder(LandingFolder):
@@ -52,25 +53,27 @@ class OwnLandingFolder(LandingFolder):
     def __init__(self, parent: SharedPath):
         super().__init__(OwnFolder(parent, "landing"))
         self._unread: dict[tuple[str, str], tuple[OwnFolder, set[str]]] = {}
+        self._listing = threading.Lock()
 
     def land(self, lines: DataFrame) -> None:
         """Write rows of ``file_name`` and ``line_text`` as files, which all appear at once."""
         delivery = OwnFolder(self.path, "_delivery")
         named = lines.select("line_text", F.concat(F.lit(_MARK), "file_name").alias(_FILE))
         named.hint("rebalance", _FILE).write.partitionBy(_FILE).mode("append").text(str(delivery))
-        visible = self.path / delivery.name.removeprefix("_")
-        for name, folder in delivery.subfolders().items():
-            self._unread[visible.name, name] = folder, set(folder.file_names())
-            folder.path = (visible / name).path
-        delivery.publish_as(visible)
+        with self._listing:
+            delivery.publish_as(self.path / delivery.name.removeprefix("_"))
+            for name, folder in delivery.subfolders().items():
+                self._unread[delivery.name, name] = folder, set(folder.file_names())
 
     def cleared_after(self, sink: BatchSink) -> BatchSink:
         # A batch that is run again may find some of its files gone, but then the sink has it.
         def write_and_clear(lines: DataFrame, batch: BatchId) -> None:
             if not sink.holds(batch):
                 sink.write(lines, batch)
-            for (path,) in lines.select("file_path").distinct().collect():
-                self._tick_off(*unquote(path).split("/")[-3:])
+            paths = lines.select("file_path").distinct().collect()
+            with self._listing:
+                for (path,) in paths:
+                    self._tick_off(*unquote(path).split("/")[-3:])
 
         return EachBatch(write_and_clear, last=BatchSink())
 

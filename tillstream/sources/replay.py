@@ -190,7 +190,7 @@ class Replay(Workspace):
 
 
 def even_cut(rows: DataFrame, place: Column, slices: int) -> Column:
-    """Numbers, from 0, that cut ``rows`` by the number ``place`` into slices of about equal size."""
+    """Numbers, from 0, that cut ``rows`` by the number ``place`` into about equal slices."""
     if slices == 1:
         return F.lit(0)
     shares = [number / slices for number in range(1, slices)]

@@ -203,27 +203,31 @@ class DailyTable(AppendTable):
         Replaced files are removed if this very object wrote them. Others stay, but are never read.
         """
         head, day = self.head(), _day_name(self.by_day).alias("day")
-        if head.number == head.note.get("compacted_in", 0) == head.note.get("through", -1) + 1:
+        if not head.number:
+            return
+        live = self._uncompacted(head)
+        through, compacted_in = (head.note.get(name, 0) for name in ("through", "compacted_in"))
+        added = live.where(f"{COMMIT} > {through} AND {COMMIT} != {compacted_in}")
+        if not (days := [name for (name,) in added.select(day).distinct().collect()]):
             return
-        live, commit = self._uncompacted(head), F.col(COMMIT)
-        is_new = (commit > head.note.get("through", 0)) & (commit != head.note.get("compacted_in", 0))
-        days = [name for (name,) in live.where(is_new).select(day).distinct().collect()]
+
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
         rows = live.where(day.isin(days)).select("*", day, place)
         # There is one row for each day of the calendar at most.
         files = rows.groupBy("day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
         merged = rows.join(F.broadcast(files), "day").repartition("day", F.pmod("place", "files"))
+        self.write_options["maxRecordsPerFile"] = rows_per_file
         note = {"through": head.number, "replaced": dict.fromkeys(days, head.number)}
-        writer = DailyTable(self.path, self.by_day)
-        writer.write_options = {"maxRecordsPerFile": rows_per_file}
-        writer.write(merged.drop(COMMIT, "day", "place", "files"), note=note)
+        self.write(merged.drop(COMMIT, "day", "place", "files"), note=note)
+        self._remove_own({f"{self.by_day}={name}" for name in days}, head.number)
 
-        folders = {f"{self.by_day}={name}" for name in days}
-        for number, written in list(self._written.items()):
-            for name, folder in written.subfolders().items():
-                if number <= head.number and name in folders:
-                    folder.remove()
-        self._written |= writer._written
+    def _remove_own(self, days: set[str], through: int) -> None:
+        for number in [number for number in list(self._written) if number <= through]:
+            folders = self._written[number].subfolders()
+            for name in folders.keys() & days:
+                folders[name].remove()
+            if folders.keys() <= days:
+                del self._written[number]
 
     def _layout(self) -> dict:
         return {"by_day": self.by_day}
@@ -238,7 +242,8 @@ class DailyTable(AppendTable):
 
     def _uncompacted(self, head: Commit) -> DataFrame:
         """The rows of the files that no compaction has replaced, with their commit."""
-        replaced = F.from_json(F.lit(json.dumps(head.note.get("replaced", {}))), "map<string, long>")
+        listed = json.dumps(head.note.get("replaced", {}))
+        replaced = F.from_json(F.lit(listed), "map<string, long>")
         first = F.zeroifnull(F.try_element_at(replaced, _day_name(self.by_day))) + 1
         return self._load(head, [str(self.path)]).where(F.col(COMMIT).between(first, head.number))
 
