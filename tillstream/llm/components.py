@@ -25,8 +25,10 @@ def components(edges: DataFrame, workspace: Workspace, task_edges: int = 500_000
     levels = []
     for level in itertools.count():
         # Centres are chosen in a pseudo-random order, so that chains shrink by a constant factor.
-        contract = partial(_stars, seed=level // 2, task_edges=task_edges)
-        stars = edges.mapInArrow(contract, "node long, centre long, rank long")
+        to_stars = partial(_stars, seed=level // 2, task_edges=task_edges)
+        # Sorting makes a task that is run again form the same stars as its first attempt.
+        in_order = edges.sortWithinPartitions("other", "node")
+        stars = in_order.mapInArrow(to_stars, "node long, centre long, rank long")
         nodes = workspace.stage(
             stars.groupBy("node").agg(
                 F.min_by("centre", "rank").alias("leader"), F.collect_set("centre").alias("centres")

@@ -125,7 +125,7 @@ def _matched(
 
     def verified(candidates: DataFrame) -> DataFrame:
         sets = workspace.stage(_token_sets(candidates, nodes, documents, workspace))
-        matches = confirmed(candidates.select("node", "other"), sets, percent)
+        matches = confirmed(candidates.select("node", "other").distinct(), sets, percent)
         return workspace.stage(matches.select("node").distinct())
 
     postings = _postings(nodes, percent)
@@ -189,9 +189,9 @@ def _grid(seekers: DataFrame, offers: DataFrame, tile_size: int, workspace: Work
 
 
 def _candidates(tiles: DataFrame, search: Callable, percent: int) -> DataFrame:
+    """Pairs that may repeat. A task's attempts may choose differently, so store them unshuffled."""
     grouped = tiles.repartition("tile").sortWithinPartitions("tile")
-    found = grouped.mapInArrow(partial(search, percent=percent), line_sets.CANDIDATES)
-    return found.groupBy("node", "other").agg(F.max("has_more").alias("has_more"))
+    return grouped.mapInArrow(partial(search, percent=percent), line_sets.CANDIDATES)
 
 
 def _token_sets(
