@@ -234,7 +234,7 @@ COMMANDS = {
         versions.start_invoice_upsert,
         source=INVOICES,
         output=keyed(versions.version_table),
-        rejects=PARQUET_FILES,
+        rejects=APPENDED,
     ),
     "corrected-sales": Command(
         versions.start_corrected_sales, source=INVOICES, output=keyed(versions.booked_sales_table)

@@ -11,12 +11,13 @@ from tillstream.operators import corrections, dedup
 from tillstream.storage.files import SharedPath
 from tillstream.storage.tables import SUM, KeyedTable, SnapshotTable
 from tillstream.streaming.runner import Run
-from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, Sink, cached
+from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, cached, examined
 
 
 def start_dedup(invoices: DataFrame, kept: BatchSink, run: Run) -> StreamingQuery:
     """Append the first delivery of each invoice, remembering its number for good."""
-    return run.start("dedup", dedup.first_deliveries(invoices), kept, "update")
+    marked = dedup.with_first_arrivals(invoices)
+    return run.start("dedup", marked, examined(dedup.first_deliveries, kept), "update")
 
 
 def start_horizon_dedup(
@@ -43,16 +44,14 @@ def version_table(path: SharedPath) -> KeyedTable:
 
 
 def start_invoice_upsert(
-    invoices: DataFrame, versions: KeyedTable, unnumbered: Sink, run: Run
-) -> list[StreamingQuery]:
-    """Keep the newest version of every invoice, and set aside rows without a number.
-
-    Those few rows have a query of their own, which costs less than caching whole invoices.
-    """
-    return run.start_all(
-        lambda: run.start("invoice-upsert", invoices, Fanout((dedup.current_versions, versions))),
-        lambda: run.start("unnumbered", invoices.where(F.isnull("invoice_number")), unnumbered),
+    invoices: DataFrame, versions: KeyedTable, unnumbered: BatchSink, run: Run
+) -> StreamingQuery:
+    """Keep the newest version of every invoice, and set aside rows without a number."""
+    sink = Fanout(
+        (lambda rows: rows.where(F.isnull("invoice_number")), unnumbered),
+        (dedup.current_versions, versions),
     )
+    return run.start("invoice-upsert", invoices, sink)
 
 
 def booked_sales_table(path: SharedPath) -> KeyedTable:

@@ -37,9 +37,23 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return seen.where("is_new").select("first.*")
 
 
-def first_deliveries(invoices: DataFrame) -> DataFrame:
+def with_first_arrivals(invoices: DataFrame) -> DataFrame:
+    """A stream's rows, and a row with the ``first_id`` of each invoice number that is new.
+
+    Only numbers and arrivals enter the state, not the invoices. Use update mode.
+    """
+    arrivals = invoices.select("invoice_number", *INVOICE_ARRIVAL)
+    firsts = first_per_key(arrivals, "invoice_number", INVOICE_ARRIVAL)
+    marks = firsts.select(F.col("arrival_id").alias("first_id"))
+    return invoices.unionByName(marks, allowMissingColumns=True)
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Of a batch of ``with_first_arrivals``, the first invoices and all without a number."""
+    first_ids = rows.where(F.isnotnull("first_id")).select(F.col("first_id").alias("arrival_id"))
+    invoices = rows.where(F.isnull("first_id")).drop("first_id")
     unnumbered = invoices.where(F.isnull("invoice_number"))
-    return first_per_key(invoices, "invoice_number", INVOICE_ARRIVAL).unionByName(unnumbered)
+    return unnumbered.unionByName(invoices.join(first_ids, "arrival_id", "semi"))
 
 
 def sightings(invoices: DataFrame) -> DataFrame:
