@@ -119,7 +119,9 @@ def _passage_matches(text: Column, templates: Column, percent: int, most_paragra
     def in_runs(paragraphs: Column) -> Column:
         def from_here(_: Column, first: Column) -> Column:
             def run_of(count: Column) -> Column:
-                return bind(F.array_join(F.slice(paragraphs, first + 1, count), "\n"), match)
+                # slice() would copy all of a long text's paragraphs for each run.
+                run = F.transform(F.sequence(first, first + count - 1), lambda at: paragraphs[at])
+                return bind(F.array_join(run, "\n"), match)
 
             longest = F.least(F.lit(most_paragraphs), F.size(paragraphs) - first)
             return F.transform(F.sequence(F.lit(1), longest), run_of)
@@ -169,8 +171,11 @@ def _summary(found: Column) -> Column:
         return F.filter(matches, lambda one: ~F.exists(matches, lambda o: yields_to(one, o)))
 
     def first_of_each(matches: Column) -> Column:
-        licenses = matches["license"]
-        return F.filter(matches, lambda one, at: F.array_position(licenses, one["license"]) > at)
+        def firsts(ids: Column) -> Column:
+            places = F.transform(F.array_distinct(ids), lambda one: F.array_position(ids, one))
+            return F.transform(places, lambda place: matches[place - 1])
+
+        return bind(matches["license"], firsts)
 
     best = bind(bind(F.sort_array(found), first_of_each), outermost)
     return F.transform(
