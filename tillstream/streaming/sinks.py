@@ -135,6 +135,8 @@ def examined(examine: Transform, output: BatchSink) -> BatchSink:
 
     def step(rows: DataFrame, batch: BatchId | None) -> None:
         with cached(rows):
+            # Otherwise several branches of the plan might each work on the query's state at once.
+            rows.count()
             output.write(examine(rows), batch)
 
     return EachBatch(step, last=output)
