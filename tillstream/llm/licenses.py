@@ -116,22 +116,30 @@ def _passage_matches(text: Column, templates: Column, percent: int, most_paragra
         bigrams = F.array_distinct(_bigrams(passage))
         return bind(bigrams, lambda own: _closest(passage, own, templates, percent))
 
+    def unless_too_large(paragraph: Column) -> Column:
+        """Null if the paragraph, and so any run that holds it, is too large for every template."""
+        largest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+        size = F.size(F.array_distinct(_bigrams(paragraph)))
+        return F.when(_can_reach(largest, size, percent), paragraph)
+
+    def match_run(run: Column) -> Column:
+        return F.when(F.forall(run, F.isnotnull), bind(F.array_join(run, "\n"), match))
+
     def in_runs(paragraphs: Column) -> Column:
         def from_here(_: Column, first: Column) -> Column:
-            def run_of(count: Column) -> Column:
+            def up_to(last: Column) -> Column:
                 # slice() would copy all of a long text's paragraphs for each run.
-                run = F.transform(F.sequence(first, first + count - 1), lambda at: paragraphs[at])
-                return bind(F.array_join(run, "\n"), match)
+                run = F.transform(F.sequence(first, last), lambda at: paragraphs[at])
+                return bind(run, match_run)
 
-            longest = F.least(F.lit(most_paragraphs), F.size(paragraphs) - first)
-            return F.transform(F.sequence(F.lit(1), longest), run_of)
+            end = F.least(first + most_paragraphs, F.size(paragraphs))
+            return F.transform(F.sequence(first, end - 1), up_to)
 
         return F.flatten(F.transform(paragraphs, from_here))
 
     units = F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n"), F.array(text))
-    found = F.concat(
-        F.transform(F.array_distinct(units), match), bind(F.split(text, _PARAGRAPH_END), in_runs)
-    )
+    paragraphs = F.transform(F.split(text, _PARAGRAPH_END), unless_too_large)
+    found = F.concat(F.transform(F.array_distinct(units), match), bind(paragraphs, in_runs))
     return F.filter(found, lambda one: one.isNotNull())
 
 
