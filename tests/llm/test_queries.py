@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.llm.made_up import corpus, odd_rows, prose, table_of
 from tests.support import ask, assert_same, rows_of, selected_cases, side_by_side
 from tillstream.llm import queries, queries_sql
+from tillstream.llm.__main__ import main
 
 STATED = {
     queries.exact_dedup: queries_sql.EXACT_DEDUP,
@@ -65,6 +66,13 @@ def test_a_run_covers_every_document(outcomes, stored_feeds, case):
     assert set(rows_of(outcomes[case].result(), "doc_id")) == set(expected)
 
 
+def test_the_command_writes_a_runs_result(spark, tmp_path):
+    pq.write_table(table_of([(1, "a b"), (2, "B, a!"), (3, "c")]), tmp_path / "documents.parquet")
+    main(["fingerprint", f"--data={tmp_path}", f"--output={tmp_path / 'result'}"])
+    written = pq.read_table(tmp_path / "result")
+    assert rows_of(written, "doc_id", "neighbours") == [(1, 1), (2, 1), (3, 0)]
+
+
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path, workspace):
     text = " ".join(prose(random.Random(10), 200))
     rows = odd_rows() + [(1, "You are an idiot."), (2, text), (3, text.upper()), (4, text + " x")]

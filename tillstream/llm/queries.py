@@ -20,6 +20,7 @@ from tillstream.llm.mixing import Budget, cyclic_weights, plan_mix
 from tillstream.llm.near_dedup import near_duplicates
 from tillstream.llm.packing import pack_documents
 from tillstream.llm.quality import fit_quality, score_quality
+from tillstream.llm.simhash import fingerprints, with_neighbours
 from tillstream.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -81,6 +82,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
+def fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and count the others that lie within three bits of it."""
+    return with_neighbours(fingerprints(read_documents(spark, data_dir)))
+
+
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list the pieces with their checksums."""
     return packed_pieces(read_documents(spark, data_dir)).drop("ids")
