@@ -6,13 +6,15 @@ inside a list, followed by a seal, and it is whole only if the parser arrives cl
 The seal has a random name, so no text in the payload passes for it.
 
 ``from_json`` also respells numbers in string fields, lets numbers overflow to infinity, and keeps
-the earlier of two values under one name if the later has the wrong type. The few payloads whose
-first reading shows signs of this are reworded so that none of it can happen, and read again.
+the earlier of two values under one name if the later has the wrong type. The few payloads that
+show signs of this are reworded so that none of it can happen, and read again.
 """
 
 import math
 import secrets
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,8 +43,6 @@ _NEXT_VALUE = rf'\G((?:[^"0-9]++|{_NAME})*+)(?:("){_CHARACTERS}"|{_NUMBER})'
 _STAND_IN = r"$1$2\1$3\1$2"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# How Spark's own spelling of a number begins, in texts that each follow a NUL character.
-_RESPELLED = r'\x00(?:-?[0-9]++\.[0-9]|"?-?Infinity|-?0(?![^\x00]))'
 _NESTING = 8
 
 
@@ -106,7 +106,10 @@ def _parse_sealed(elements: Column, schema: StructType, then: Callable[[Column],
         # again, this time without any field that could have the wrong type.
         well_formed = ~in_trouble | parse(elements, record())["trouble"].isNull()
         exact = _finite(parse(_reworded(elements, schema), schema)[_SEAL], ArrayType(schema))
-        best = F.when(in_trouble | _has_odd_numbers(objects, schema), exact).otherwise(objects)
+        # The parser of variants refuses a repeated name.
+        repeats_a_name = in_trouble & F.try_parse_json(elements).isNull()
+        doubtful = repeats_a_name | _has_odd_numbers(objects, ArrayType(schema))
+        best = F.when(doubtful, exact).otherwise(objects)
         return F.when(is_sealed & well_formed, bind(best, then))
 
     return bind(parse(elements, schema), unframe)
@@ -119,23 +122,16 @@ def _fields(kind: DataType) -> Iterator[StructField]:
         yield from _fields(field.dataType)
 
 
-def _values(objects: Column, schema: StructType, kind: DataType) -> Iterator[Column]:
-    """For each field of type ``kind`` at any depth, an array of its values in ``objects``."""
-    for field in schema:
-        if field.dataType == kind:
-            yield objects[field.name]
-        elif isinstance(field.dataType, StructType):
-            yield from _values(objects[field.name], field.dataType, kind)
-        elif isinstance(getattr(field.dataType, "elementType", None), StructType):
-            elements = F.flatten(F.array_compact(objects[field.name]))
-            yield from _values(elements, field.dataType.elementType, kind)
-
-
-def _has_odd_numbers(objects: Column, schema: StructType) -> Column:
-    odd = F.concat_ws("\0", F.lit(""), *_values(objects, schema, STRING)).rlike(_RESPELLED)
-    if doubles := list(_values(objects, schema, DOUBLE)):
-        odd |= F.exists(F.concat(*doubles), lambda number: F.abs(number) == math.inf)
-    return odd
+def _has_odd_numbers(value: Column, kind: DataType) -> Column:
+    """Whether a value holds an infinity, or a text that may be Spark's spelling of a number."""
+    if kind == STRING:
+        return (value < ":") & (value.contains(".") | value.isin("0", '"Infinity"', '"-Infinity"'))
+    if kind == DOUBLE:
+        return F.abs(value) == math.inf
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _has_odd_numbers(element, kind.elementType))
+    fields = getattr(kind, "fields", [])
+    return reduce(or_, (_has_odd_numbers(value[f.name], f.dataType) for f in fields), F.lit(False))
 
 
 def _finite(value: Column, kind: DataType) -> Column:
