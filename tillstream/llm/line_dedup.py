@@ -20,6 +20,7 @@ from tillstream.llm.vectors import text_function
 from tillstream.operators.skew import sifted, spread_join
 from tillstream.storage.workspace import Workspace
 
+_LEAST_OFFERS = 256
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -168,12 +169,14 @@ def _grid(seekers: DataFrame, offers: DataFrame, tile_size: int, workspace: Work
     """Tiles in which every seeker meets every offer of its token exactly once."""
     seeks = F.col("seeks")
     both = seekers.withColumn("seeks", F.lit(True)).union(offers.withColumn("seeks", F.lit(False)))
+    # A few seekers are cheap to copy, so they meet the offers in smaller portions.
+    portion = F.least(F.greatest(F.count_if(seeks), F.lit(_LEAST_OFFERS)), F.lit(tile_size))
     shapes = workspace.stage(
         both.groupBy("token")
         .agg(
             F.count("*").alias("count"),
             F.ceil(F.count_if(seeks) / tile_size).alias("height"),
-            F.ceil(F.count_if(~seeks) / tile_size).alias("width"),
+            F.ceil(F.count_if(~seeks) / portion).alias("width"),
         )
         .where("height > 0")
     )
