@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import floor_div
 from tillstream.streaming.runner import SHUFFLE_PARTITIONS
 
 _ROWS_PER_LANE = 64
 _HOT_KEYS_PER_TASK = 4
 
-# A sieve is at most this many 64-bit words, whatever it is built from.
-_SIEVE_WORDS = 1 << 20
+# A sieve has at most so many rows of so many 64-bit words, four megabytes in all.
+_SIEVE_ROWS, _ROW_WORDS = 1 << 14, 32
 
 
 def task_count(rows: DataFrame) -> int:
@@ -61,15 +62,19 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``maybe_wanted``, which is false only for rows whose keys are not in ``wanted``.
 
     The wanted keys are hashed into a bitmap of fixed size, which is broadcast, so ``rows`` are not
-    shuffled. The more keys there are, the more other rows pass: one in seven at ten million keys.
+    shuffled. The more keys there are, the more other rows pass: one in seven at five million keys.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * _SIEVE_WORDS))
-    word = F.shiftright(slot, 6).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    looked_up = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    passes = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    return looked_up.withColumn("maybe_wanted", passes).drop("_word", "_bits")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_ROWS * _ROW_WORDS * 64)).cast("int")
+    place = {
+        "_row": slot % _SIEVE_ROWS,
+        "_word": floor_div(slot, _SIEVE_ROWS) % _ROW_WORDS,
+        "_bit": floor_div(slot, _SIEVE_ROWS * _ROW_WORDS).cast("int"),
+    }
+    words = ",".join(f"bit_or(IF(_word = {n}, shiftleft(1L, _bit), 0L))" for n in range(_ROW_WORDS))
+    bitmap = wanted.withColumns(place).groupBy("_row").agg(F.expr(f"array({words}) AS _words"))
+    looked_up = rows.withColumns(place).join(F.broadcast(bitmap), "_row", "left")
+    passes = F.expr("getbit(_words[_word], _bit) <=> 1")
+    return looked_up.withColumn("maybe_wanted", passes).drop(*place, "_words")
 
 
 def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
