@@ -96,4 +96,4 @@ def rate_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Workspace(spark) as workspace:
         records = read_feed(spark, data_dir, "invoice_topic")
-        return load_test(records, workspace, seconds=3, max_delay=3.5)
+        return load_test(records, workspace, seconds=4, max_delay=4.5)
