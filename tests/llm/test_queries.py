@@ -1,5 +1,6 @@
 """The ready-made runs and the pipeline on stored tables."""
 
+import os
 import random
 import zlib
 from collections import Counter
@@ -14,6 +15,8 @@ from tests.support import ask, assert_same, rows_of, selected_cases, side_by_sid
 from tillstream.llm import queries, queries_sql
 from tillstream.llm.__main__ import main
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
+
 STATED = {
     queries.exact_dedup: queries_sql.EXACT_DEDUP,
     queries.near_dedup: queries_sql.NEAR_DEDUP,
