@@ -21,7 +21,6 @@ from tillstream.operators.skew import sifted, spread_join
 from tillstream.storage.workspace import Workspace
 
 _LEAST_OFFERS = 256
-_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def dedup_lines(
@@ -93,9 +92,9 @@ def _distinct_lines(
         lines = short_lived.stage(
             documents.select(text_key(), whole_text().alias("text"))
             .select("text_key", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-            .where(F.btrim("line", F.lit(_WHITE_SPACE)) != "")
             .select(place.alias("place"), outline(F.col("line")).alias("outline"))
             .select("place", "outline.*")
+            .where("size(parts) > 0")
         )
         firsts = lines.groupBy("digest").agg(
             F.count("*").alias("count"),
