@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows
+from tests.outages import MOST_LOSSES
 from tests.support import QUICK_JVM, write_feeds
 from tillstream.storage.files import SharedPath
 from tillstream.storage.workspace import Workspace
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.stage.maxConsecutiveAttempts", 2 * MOST_LOSSES)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Half an hour off UTC, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
