@@ -27,6 +27,11 @@ WEIGHTS = {
     "Ich werde dich töten.": [3.0],
     "I will kill the process. Die Katze sieht dich.": [],
     "A foolproof dumbbell.": [],
+    "Y0u are an 1D10T.": [2.0],
+    "You stuuuupid f**l": [2.0 + 2.5],
+    "You are n0t an id\u200biot.": [0.2],
+    "I will k1ll you.": [3.0],
+    "Dial 5748 if you lost the key f00l9.": [],
 }
 
 
@@ -59,6 +64,11 @@ def test_clauses_are_reported_with_their_place_even_at_the_end_of_a_long_text(sp
     assert (clause["start"], clause["clause"]) == (text.index("you idiot"), "you idiot")
 
 
+def test_a_disguised_clause_is_reported_as_it_was_written(spark):
+    (row,) = scores_of(spark, ["Noooooo.\nWell; you *m0r0n* here! Bye."])
+    assert row["clauses"] == [{"start": 15, "clause": "you *m0r0n* here", "weight": 2.0}]
+
+
 def test_composition_equals_running_one_transducer_after_the_other():
     def run(machine, symbols):
         state, outputs, product = 0, [], 1.0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.binding import bind
 from tillstream.llm.corpus import Carry, carried, whole_text, word_count, working_on
+from tillstream.llm.spelling import Respeller
 from tillstream.llm.toxicity_grammar import (
     ABUSE,
     INSULT,
@@ -98,6 +99,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, carry: Carry = ()
     The score grows with the clauses' total weight and with their weight per word. A null or empty
     text has no clauses, and scores like any other text without them. Only the text matters, so
     repeated rows agree. Nothing is shuffled, and ``documents`` may be a stream.
+
+    A word of the lexicon also counts if it is disguised by digits, asterisks, stretched letters or
+    invisible characters. Its clause is shown as it was written.
     """
     return _scored(documents, carried(carry), model).select("row.*", "score", "clauses")
 
@@ -137,13 +141,15 @@ def _match_texts(texts: pa.Array, lexicon: Lexicon, machine: Transducer) -> pa.A
     for stem in lexicon.stems:
         triggers.add_word(stem)
     triggers.make_automaton()
+    respelled = Respeller(lexicon.words)
 
     def clauses(text: str) -> Iterator[tuple[int, str, float]]:
         line_start = 0
-        for line in text.split("\n"):
+        for line in respelled(text).split("\n"):
             if triggers and any(triggers.iter(line.lower())):
                 for start, end, weight in _match_line(line, lexicon, machine):
-                    yield line_start + start, line[start:end].rstrip(), weight
+                    start, end = line_start + start, line_start + end
+                    yield start, text[start:end].rstrip(), weight
             line_start += len(line) + 1
 
     return pa.array([list(clauses(text)) for text in texts.to_pylist()], _CLAUSES)
