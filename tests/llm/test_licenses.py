@@ -38,6 +38,12 @@ EXAMPLES = {
         "Apache-2.0",
         "MIT",
     ],
+    f"{FILLER}\n\n{FULL_TEXT['Zlib']}": ["Zlib"],
+    commented(FULL_TEXT["Unlicense"]): ["Unlicense"],
+    "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+    "# SPDX-License-Identifier: GPL-2.0-or-later\nimport made_up": ["GPL-2.0"],
+    "/* SPDX-License-Identifier: LGPL-3.0-only */": ["LGPL-3.0"],
+    "SPDX-License-Identifier: Made-up-2.0": [],
     "Released under the Made-up License.": [],
     "She studied at the MIT and was released under the supervision of a licensed doctor.": [],
 }
@@ -55,7 +61,8 @@ def test_notices_and_full_texts_are_found_wherever_they_stand(spark):
 
 def test_pruning_by_size_loses_no_match(spark):
     def bigrams(text: str) -> set:
-        return set(itertools.pairwise(re.findall("[a-z0-9]+", text.lower())))
+        text = re.sub("non[- ]commercial", "noncommercial", text.lower())
+        return set(itertools.pairwise(re.findall("[a-z0-9]+", text)))
 
     dice = random.Random(8)
     originals = [re.findall("[a-z0-9]+", template.text.lower()) for template in TEMPLATES] * 3

@@ -63,6 +63,41 @@ _BSD_THIRD_CLAUSE = """
 or promote products derived from this software without specific prior written permission.
 """
 
+_ZLIB = """\
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
+_UNLICENSE = """\
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _APACHE_HEADER = """\
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -114,6 +149,7 @@ _NAMES = [
     ("ISC", "the ISC License"),
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("Zlib", "the zlib License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("CC0-1.0", "CC0 1.0"),
@@ -125,11 +161,16 @@ _NAMES = [
     ),
 ]
 
+# The ids that the tag at the top of a source file may give.
+_TAGGED = sorted({"Unlicense", *(spdx for spdx, _ in _NAMES)})
+
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
+    Template("Zlib", _ZLIB),
+    Template("Unlicense", _UNLICENSE),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MOZILLA_HEADER),
     *(
@@ -137,5 +178,6 @@ TEMPLATES = (
         for spdx, (name, version) in _GNU_LICENSES.items()
     ),
     *(Template(spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _TAGGED),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

@@ -16,7 +16,12 @@ _SENTENCE_END = r"(?<=[.!?])\s+"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 # A copyright statement names holders and years, which no template can know.
 _HOLDERS = r"(?m)(?:copyright *(?:\(c\)|©|\d{4})|©).*?(?=\. |all rights reserved|$)"
-_SPELLINGS = {"licence": "license", "https://": "http://", "non-commercial": "noncommercial"}
+_SPELLINGS = {
+    "licence": "license",
+    "https://": "http://",
+    "non-commercial": "noncommercial",
+    "non commercial": "noncommercial",
+}
 
 
 def scan_licenses(
