@@ -14,7 +14,12 @@ Carry = Sequence[Column | str]
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_CLEAR_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # A step's shuffle files are freed as soon as its table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds several copies of each batch of texts that it hands to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text() -> Column:
@@ -40,15 +45,17 @@ def carried(carry: Carry) -> Column:
 
 @contextmanager
 def working_on(documents: DataFrame) -> Iterator[Workspace]:
-    """A workspace in which a step's shuffle files are freed as soon as its table is written."""
+    """A workspace, and while it is open, session settings that spare disk and memory."""
     settings = documents.sparkSession.conf
-    before = settings.get(_CLEAR_SHUFFLES)
-    settings.set(_CLEAR_SHUFFLES, True)
+    before = {key: settings.get(key) for key in _FRUGAL}
+    for key, value in _FRUGAL.items():
+        settings.set(key, value)
     try:
         with Workspace(documents.sparkSession) as workspace:
             yield workspace
     finally:
-        settings.set(_CLEAR_SHUFFLES, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def text_key() -> Column:

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ ID_BYTES = 4
 
 _ID_TYPE = "<u4"
 _REMEMBERED_WORDS = 800_000
-_REMEMBERED_LENGTH = 40
+_REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 200
 _MARKER = "\x01"
 _PROBE = f"  It's 12,\t(naïve)\r\n{_MARKER} words.\v\fÜber  "
@@ -33,8 +34,9 @@ def token_chunks(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A Python worker keeps its copy of a broadcast value, and so the dictionary, between tasks.
-    shared = spark.sparkContext.broadcast((tokenizer, {} if _works_by_word(tokenizer) else None))
+    # A Python worker keeps its copy of a broadcast value, and so the words, between tasks.
+    memory = _no_words() if _works_by_word(tokenizer) else None
+    shared = spark.sparkContext.broadcast((tokenizer, memory))
     end = np.array([end_id], _ID_TYPE).tobytes()
 
     def tokenize(texts: pa.Array) -> pa.Array:
@@ -70,19 +72,32 @@ def _encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     return [joined[last + ID_BYTES : end] for last, end in itertools.pairwise([-ID_BYTES, *ends])]
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> pa.Array:
+def _no_words() -> SimpleNamespace:
+    """Remembered ``words`` and their ``ids``, as arrays: a dictionary takes five times the room."""
+    return SimpleNamespace(words=pa.array([], pa.string()), ids=pa.array([], pa.binary()))
+
+
+def _encode_distinct(tokenizer: Tokenizer, known: SimpleNamespace, words: pa.Array) -> pa.Array:
+    """Each word's ids. New words are encoded, and short ones remembered while there is room."""
+    places = pc.index_in(known.words, words)
+    met = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words)), met)
+    new_words = words.take(new)
+    calls = itertools.batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    encoded = [ids for call in calls for ids in _encode_together(tokenizer, list(call))]
+    new_ids = pa.array(encoded, pa.binary())
+    ids = pa.concat_arrays([known.ids.filter(places.is_valid()), new_ids])
+    if room := _REMEMBERED_WORDS - len(known.words):
+        short = pc.less_equal(pc.binary_length(new_words), _REMEMBERED_BYTES)
+        known.words = pa.concat_arrays([known.words, new_words.filter(short)[:room]])
+        known.ids = pa.concat_arrays([known.ids, new_ids.filter(short)[:room]])
+    return ids.take(np.argsort(np.concatenate([met, new])))
+
+
+def _encode_by_word(tokenizer: Tokenizer, known: SimpleNamespace, texts: pa.Array) -> pa.Array:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(known.get, distinct))
-    missing = [place for place, found in enumerate(ids) if found is None]
-    for places in itertools.batched(missing, _WORDS_PER_CALL):
-        new_words = [distinct[place] for place in places]
-        for place, word, encoded in zip(places, new_words, _encode_together(tokenizer, new_words)):
-            ids[place] = encoded
-            if len(known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-                known[word] = encoded
-    by_word = pa.array(ids, pa.binary()).take(coded.indices)
+    by_word = _encode_distinct(tokenizer, known, coded.dictionary).take(coded.indices)
     return pc.binary_join(pa.ListArray.from_arrays(words.offsets, by_word), b"")
 
 

@@ -26,7 +26,10 @@ def text_function(
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
         blocks = slices(pc.binary_length(texts).to_numpy(), block_bytes)
-        return pa.concat_arrays([compute(texts[block]) for block in blocks])
+        results = pa.concat_arrays([compute(texts[block]) for block in blocks])
+        # Workers outlive their tasks, and would sit idle on what Arrow's allocator keeps back.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Otherwise Catalyst may copy the call into a filter and run it twice.
     return over_texts.asNondeterministic()
