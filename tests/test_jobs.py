@@ -25,6 +25,7 @@ from tests.support import (
     millis,
     rows_of,
     state_rows,
+    write_feeds,
 )
 from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs import (
@@ -570,6 +571,17 @@ def test_notifications_come_promptly_in_small_batches(spark, stored_feeds):
     assert (0,) < min(delays) and max(delays) < (5,)
 
 
+def test_a_long_topic_is_notified_whole_without_a_batch_for_every_block(spark, tmp_path):
+    numbers = range(36 * spark.sparkContext.defaultParallelism)
+    topic = [message({"InvoiceNumber": f"n{n}"}, msg_offset=n) for n in numbers]
+    settings = {"_APPENDED_PER_CORE": 1, "_MAX_DELAY_SECONDS": 600}
+    with patch.multiple("tillstream.plans.notifications", **settings):
+        notified = continuous_notifications(spark, write_feeds(tmp_path, invoice_topic=topic))
+    answers = sorted(rows_of(notified, "msg_offset", "key", "delay_seconds"))
+    assert [answer[:2] for answer in answers] == [(n, f"n{n}") for n in numbers]
+    assert len({delay for *_, delay in answers}) == 8
+
+
 def test_broken_values_are_set_aside_byte_for_byte(spark, folder, records, run):
     items = intake.decoded_table(folder / "items")
     records.add(item("a", 1.0), message(b"\x04\xff", msg_offset=-1))

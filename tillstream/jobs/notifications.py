@@ -26,7 +26,7 @@ def start_notifications(
 
 def start_instant_notifications(
     source: FolderTopic | KafkaTopic,
-    topic: FolderTopic | KafkaTopic,
+    topic: Sink,
     run: Run,
     start: Start = "latest",
 ) -> StreamingQuery:

@@ -1,8 +1,5 @@
 """Loyalty notifications for the invoices of a topic."""
 
-import math
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from tillstream.operators.decode import decode_json
 from tillstream.operators.loyalty import SHORT_NOTIFICATION
 from tillstream.operators.ranking import numbered
 from tillstream.schemas import NOTIFICATION
+from tillstream.sources.arrivals import Arrivals, Pace
 from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import Replay
 from tillstream.sources.topics import (
@@ -28,6 +26,7 @@ from tillstream.streaming.runner import running
 from tillstream.streaming.sinks import FileSink
 
 _APPENDED_PER_CORE = 200
+_MAX_DELAY_SECONDS = 1.0
 
 
 def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,27 +60,27 @@ def notify_and_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the invoices to a topic, a few at a time, while the low-latency job listens to it.
+    """Append the invoices to a topic, bit by bit, while the low-latency job listens to it.
 
     The customer should hear of the points while still at the till. Returns every notification with
     the position of the invoice it answers. ``delay_seconds`` runs from that invoice's appearance in
-    the topic until the job has published the notification and saved its progress.
+    the topic until the job has published the notification and saved its progress. Appends start at
+    one small block of invoices, and take in more while the job answers well within a second.
     """
     with Replay(spark, data_dir) as replay:
-        source = FolderTopic(replay.scratch / "invoices")
         topic = FolderTopic(replay.output("notifications"))
         size = _APPENDED_PER_CORE * spark.sparkContext.defaultParallelism
         records = numbered(replay.table("invoice_topic"), ARRIVAL_ORDER, replay)
-        records = records.withColumn("append", floor_div(F.col("row_no"), size))
-        records, delays = replay.stage(records, partition_by=["append"]), []
-        with running(jobs.start_instant_notifications(source, topic, replay.run())) as (query,):
+        records = records.withColumn("block", floor_div(F.col("row_no"), size))
+        arrivals = Arrivals(records, replay)
+        source, output = arrivals.topic, arrivals.expiring(topic)
+        with running(jobs.start_instant_notifications(source, output, replay.run())) as (query,):
             # The first append is empty, and only has the job compile its code.
-            for number in range(-1, math.ceil(records.count() / size)):
-                source.restore(records.where(F.col("append") == number))
-                arrived = time.monotonic()
-                query.processAllAvailable()
-                delays.append((number, time.monotonic() - arrived))
-        timed = records.join(spark.createDataFrame(delays, ["append", "delay_seconds"]), "append")
+            source.restore(records.limit(0))
+            query.processAllAvailable()
+            measured = list(arrivals.feed(query, Pace(_MAX_DELAY_SECONDS)))
+        delays = spark.createDataFrame(measured, "block long, delay_seconds double")
+        timed = records.join(delays, "block")
         published = decode_json(topic.read(), NOTIFICATION).select(
             *origin(), key_text(), value_text(), *SHORT_NOTIFICATION
         )

@@ -82,6 +82,11 @@ def last_offsets(records: DataFrame) -> dict[int, int]:
     return dict(records.groupBy("partition_id").agg(F.max("msg_offset")).collect())
 
 
+def archived(records: DataFrame, *more: str) -> DataFrame:
+    """The columns that a folder topic stores for these records, followed by ``more``."""
+    return records.selectExpr(*RECORD.names, _headers_of(records), *more)
+
+
 class FolderTopic(AppendTable):
     """A topic without a broker: Parquet files that grow by one atomic append per batch.
 
@@ -135,8 +140,7 @@ class FolderTopic(AppendTable):
 
     def restore(self, records: DataFrame) -> None:
         """Append archived records, which keep their own positions and times."""
-        archived = records.selectExpr(*RECORD.names, _headers_of(records))
-        AppendTable(self.path).write(archived)
+        AppendTable(self.path).write(archived(records))
 
     def _next_content(self, rows: DataFrame, head: Commit, micros: int) -> DataFrame:
         first_offset = (head.number + 1) << _ROW_BITS

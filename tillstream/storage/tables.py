@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,19 +75,13 @@ class Table(BatchSink):
     ) -> None:
         """Commit ``rows`` unless ``batch`` is in already. ``note`` is saved in the same step."""
         while not (head := self.head()).holds(batch):
-            if head.number and (head.kind, head.layout) != (self.kind, self._layout()):
-                raise ValueError(f"{self.path} holds another table: {head.kind}, {head.layout}")
-            # Times rise from commit to commit even if the clock is set back.
-            micros = max(time.time_ns() // 1000, head.micros + 1)
-            content = self._next_content(rows, head, micros)
-            commit = Commit(
-                number=head.number + 1,
-                micros=micros,
+            commit = self._successor(head)
+            content = self._next_content(rows, head, commit.micros)
+            commit = replace(
+                commit,
                 schema=content.schema.jsonValue(),
                 batches=head.batches | ({batch.writer: batch.number} if batch else {}),
                 note=self._next_note(head, note or {}),
-                kind=self.kind,
-                layout=self._layout(),
             )
             draft = self._drafted(content, commit)
             if draft.publish_as(self._folder(commit.number)):
@@ -113,6 +107,16 @@ class Table(BatchSink):
         name = self.path.last_name(f"{COMMIT}=*")
         return int(name.removeprefix(f"{COMMIT}=")) if name else 0
 
+    def _successor(self, head: Commit) -> Commit:
+        """The commit after ``head``, as yet without anything about its rows."""
+        if head.number and (head.kind, head.layout) != (self.kind, self._layout()):
+            raise ValueError(f"{self.path} holds another table: {head.kind}, {head.layout}")
+        # Times rise from commit to commit even if the clock is set back.
+        micros = max(time.time_ns() // 1000, head.micros + 1)
+        return Commit(
+            head.number + 1, micros, batches=head.batches, kind=self.kind, layout=self._layout()
+        )
+
     def _drafted(self, content: DataFrame, commit: Commit) -> OwnFolder:
         draft = OwnFolder(self.path, "_draft")
         try:
@@ -172,6 +176,18 @@ class AppendTable(Table):
         )
         return rows.where(F.col(COMMIT) > after).drop(COMMIT)
 
+    def adopt(self, files: OwnFolder, schema: StructType) -> None:
+        """Move finished files in as the next commit, without a Spark job. For a sole writer."""
+        head = self.head()
+        note = self._next_note(head, {})
+        commit = replace(self._successor(head), schema=schema.jsonValue(), note=note)
+        (files / "_commit.json").write_json(asdict(commit))
+        if not files.publish_as(self._folder(commit.number)):
+            files.remove()
+            raise RuntimeError(f"{self.path} was written by somebody else in the meantime")
+        self._known = commit
+        self._retire(commit.number, files)
+
     def _latest(self) -> int:
         """Numbers have no gaps here, so a long history is listed only if somebody else wrote."""
         known = self._known.number
