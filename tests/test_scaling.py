@@ -9,7 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.avro_by_hand import avro_item
-from tests.support import Inbox, assert_same, at, feed_frame, finish, invoice, message, rows_of
+from tests.support import (
+    Inbox,
+    assert_same,
+    at,
+    feed_frame,
+    finish,
+    invoice,
+    message,
+    rows_of,
+    write_feeds,
+)
 from tillstream.functions.avro_codec import AvroSchema
 from tillstream.jobs import rewards, sales, versions
 from tillstream.operators import items, loyalty, windows
@@ -172,6 +182,19 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, skewed, workspace):
         assert rows.where("row_no = id").count() == 30_000
 
 
+def test_places_by_card_take_one_aggregation_whatever_the_cards(spark, tmp_path, plan):
+    # Made up for the test: a busy card, one seen once, the empty one, a cut value and a null one.
+    sent = [message({"CustomerCardNo": card}) for card in [*["busy"] * 200, "once", "", None]]
+    sent += [message('{"CustomerCardNo": "busy"'), message(None)]
+    sent += [message({"CustomerCardNo": "copied"})] * 2
+    placed = catalogue()["rekey_invoice_topic"](spark, write_feeds(tmp_path, invoice_topic=sent))
+    expected = [("busy", place) for place in range(1, 201)] + [(None, None)] * 3
+    expected += [("once", 1), ("", 1), ("copied", 1), ("copied", 2)]
+    assert Counter((row.key, row.key_place) for row in placed.collect()) == Counter(expected)
+    executed, _ = plan(placed).split("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 3
+
+
 def test_a_huge_basket_is_counted_in_pieces_without_losing_a_pair(spark):
     lists = ["abcdefgh", "ach", "bh", "c"]
     baskets = spark.createDataFrame([(list(codes),) for codes in lists], ["items"])

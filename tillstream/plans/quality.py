@@ -64,12 +64,17 @@ def rekey_invoice_topic(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("msg_offset").alias("target_offset"),
         )
         ranked = replay.keep(numbered(published, ["key", "target_offset"], replay))
-        firsts = ranked.groupBy("key").agg(F.min("row_no").alias("first"))
-        placed = spread_join(ranked.dropna(subset="key"), firsts, "key", "row_no").unionByName(
-            ranked.where(F.isnull("key")), allowMissingColumns=True
+        keyed, keyless = ranked.where(F.isnotnull("key")), ranked.where(F.isnull("key"))
+        # A card's numbers have no gaps, so one pass for its two ends also tells the join its size.
+        first, last = F.min("row_no"), F.max("row_no")
+        cards = keyed.groupBy("key").agg((last - first + 1).alias("count"), first.alias("first"))
+        recurring = cards.where("count > 1")
+        placed = (
+            spread_join(keyed, recurring, "key", "row_no", "left", sizes=recurring)
+            .withColumn("key_place", F.col("row_no") - F.coalesce("first", "row_no") + 1)
+            .unionByName(keyless, allowMissingColumns=True)
         )
-        key_place = (F.col("row_no") - F.col("first") + 1).alias("key_place")
-        return placed.select("key", key_place, *published.columns[1:])
+        return placed.select("key", "key_place", *published.columns[1:])
 
 
 def quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
