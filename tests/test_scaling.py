@@ -36,6 +36,7 @@ from tillstream.sources.feeds import read_feed
 from tillstream.sources.replay import even_cut
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.tables import AppendTable
+from tillstream.storage.workspace import Workspace
 from tillstream.streaming.combine import combine_locally
 from tillstream.streaming.runner import configured
 from tillstream.streaming.sinks import BatchSink, EachBatch, examined
@@ -182,6 +183,16 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, skewed, workspace):
         assert rows.where("row_no = id").count() == 30_000
 
 
+@pytest.mark.parametrize("keys", [[], [None, None, "", "a", "a", "b"]])
+def test_numbered_rows_are_not_shuffled_again_and_can_outlive_the_run(spark, plan, keys):
+    rows = spark.createDataFrame([(key,) for key in reversed(keys)], "key string")
+    with configured(spark, NO_BROADCAST):
+        with Workspace(spark) as workspace:
+            rows = numbered(rows, ["key"], workspace, keep=True)
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan(rows))
+        assert_same(rows, list(zip(keys, itertools.count())))
+
+
 def test_places_by_card_take_one_aggregation_whatever_the_cards(spark, tmp_path, plan):
     # Made up for the test: a busy card, one seen once, the empty one, a cut value and a null one.
     sent = [message({"CustomerCardNo": card}) for card in [*["busy"] * 200, "once", "", None]]
@@ -192,7 +203,8 @@ def test_places_by_card_take_one_aggregation_whatever_the_cards(spark, tmp_path,
     expected += [("once", 1), ("", 1), ("copied", 1), ("copied", 2)]
     assert Counter((row.key, row.key_place) for row in placed.collect()) == Counter(expected)
     executed, _ = plan(placed).split("== Initial Plan ==")
-    assert executed.count("Scan parquet") == 3
+    # The sizes of the sorted ranges take one scan; cards, keyed and keyless records one each.
+    assert (executed.count("Window"), executed.count("Scan parquet")) == (1, 1 + 3)
 
 
 def test_a_huge_basket_is_counted_in_pieces_without_losing_a_pair(spark):

@@ -40,13 +40,17 @@ def ranked_by_count(rows: DataFrame, count: str) -> DataFrame:
     return rows.join(places, count).select(*rows.columns, "place", "share")
 
 
-def numbered(rows: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[str], workspace: Workspace, keep: bool = False
+) -> DataFrame:
     """Add ``row_no``, from 0 without gaps, in the given order if there is one.
 
     Each range of a distributed sort is numbered by itself, then shifted by the sizes of the
     ranges before it. The ranges are written out first, because they come from a sample.
+    The result reads them where they lie; with ``keep`` it can still do so after the run.
     """
-    ranges = workspace.stage(
+    write = workspace.keep if keep else workspace.stage
+    ranges = write(
         (rows.orderBy(*order) if order else rows).withColumns(
             {"range": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
         )
@@ -58,4 +62,6 @@ def numbered(rows: DataFrame, order: Sequence[str], workspace: Workspace) -> Dat
         .select("range", (F.zeroifnull(F.sum("size").over(before)) - F.col("first")).alias("shift"))
     )
     shifted = (F.col("row_no") + F.col("shift")).alias("row_no")
-    return ranges.join(shifts, "range").select(*rows.columns, shifted)
+    # Spark would shuffle all rows before it learns that there is only one shift per range.
+    # Every range has one, but a left join is dropped wherever ``row_no`` goes unused.
+    return ranges.join(F.broadcast(shifts), "range", "left").select(*rows.columns, shifted)

@@ -63,7 +63,7 @@ def rekey_invoice_topic(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("partition_id").alias("target_partition"),
             F.col("msg_offset").alias("target_offset"),
         )
-        ranked = replay.keep(numbered(published, ["key", "target_offset"], replay))
+        ranked = numbered(published, ["key", "target_offset"], replay, keep=True)
         keyed, keyless = ranked.where(F.isnotnull("key")), ranked.where(F.isnull("key"))
         # A card's numbers have no gaps, so one pass for its two ends also tells the join its size.
         first, last = F.min("row_no"), F.max("row_no")
