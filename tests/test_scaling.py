@@ -4,6 +4,7 @@ import itertools
 import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from tillstream.operators.skew import sifted, spread_join
 from tillstream.plans import catalogue
 from tillstream.schemas import STRING, record
 from tillstream.sources.feeds import read_feed
-from tillstream.sources.replay import even_cut
+from tillstream.sources.replay import Replay, even_cut
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage.tables import AppendTable
 from tillstream.storage.workspace import Workspace
@@ -207,6 +208,28 @@ def test_places_by_card_take_one_aggregation_whatever_the_cards(spark, tmp_path,
     assert (executed.count("Window"), executed.count("Scan parquet")) == (1, 1 + 3)
 
 
+def test_landing_reports_read_each_commit_of_items_once(spark, tmp_path, plan):
+    # Made up for the test: a repeated line, a cut one, a null one, and an empty and a null name.
+    two_items = '{"InvoiceLineItems": [{}, null]}'
+    early = [("a", two_items), ("a", two_items), ("cut", two_items[:9]), (None, two_items)]
+    late = [("", two_items), ("null", None)]
+    lines = [
+        {"file_name": name, "line_no": 1, "landed_at": at(days=day), "line_text": text}
+        for day, landed in [(0, early), (9, late)]
+        for name, text in landed
+    ]
+    feeds = write_feeds(tmp_path, invoice_files=lines)
+    with patch.object(Replay, "keep", autospec=True, side_effect=Workspace.keep) as keep:
+        reports = catalogue()["landing_folder_service"](spark, feeds)
+    done = [("a", False, 4), ("cut", False, 0), (None, False, 0)]
+    expected = [(run, *file) for run in (1, 2, 3) for file in done]
+    expected += [(2, "", True, 0), (2, "null", True, 0), (3, "", False, 2), (3, "null", False, 0)]
+    assert_same(reports, expected)
+    first, second, third = (plan(call.args[1]) for call in keep.call_args_list)
+    assert "Scan json" in first and "Scan json" not in second
+    assert re.search(r"PartitionFilters: .*\(commit#\w+ > 1\)", third)
+
+
 def test_a_huge_basket_is_counted_in_pieces_without_losing_a_pair(spark):
     lists = ["abcdefgh", "ach", "bh", "c"]
     baskets = spark.createDataFrame([(list(codes),) for codes in lists], ["items"])

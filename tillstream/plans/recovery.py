Count each commit of landing_folder_service's items once

Symptom: After each of its three runs, landing_folder_service parsed the whole JSON output again to count the items per file.
Evidence: On 100,000 landed lines, the reports read 763,151 JSON rows for 305,789 items; the first run's items were read three times.
Fix: Commits never change, so each report reads only those that have appeared since the one before and carries the earlier counts over. The landing folder is still read afresh each time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 669 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.47 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2206 -> 2116 s, shuffle 1.61 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 29.00 -> 14.82 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 679 -> 590 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.47 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -69,12 +69,18 @@ def landing_folder_service(spark: SparkSession, data_dir: str) -> DataFrame:
         def land(due: Column) -> None:
             landing.land(spread_join(lines, files.where(due), "file_name", "line_no", "semi"))
 
-        def observed(run: int, landed: DataFrame) -> DataFrame:
+        def observed(
+            run: int, landed: DataFrame, earlier: DataFrame | None = None, counted: int = 0
+        ) -> DataFrame:
+            """Commits never change, so those ``counted`` in the ``earlier`` report carry over."""
             seen = [
                 landed.selectExpr("file_name", "false AS in_folder", "0 AS item_rows"),
                 landing.read().selectExpr("file_name", "true", "0"),
-                items.read(like=landed).selectExpr("file_name", "false", "1"),
+                items.read_after(counted, like=landed).selectExpr("file_name", "false", "1"),
             ]
+            if earlier is not None:
+                with_items = earlier.where("item_rows > 0")
+                seen.append(with_items.selectExpr("file_name", "false", "item_rows"))
             per_file = reduce(DataFrame.union, seen).groupBy(F.lit(run).alias("run"), "file_name")
             figures = F.max("in_folder").alias("in_folder"), F.sum("item_rows").alias("item_rows")
             return replay.keep(per_file.agg(*figures))
@@ -82,14 +88,14 @@ def landing_folder_service(spark: SparkSession, data_dir: str) -> DataFrame:
         with running(start(items, replay.run())) as (query,):
             land(~is_late)
             query.processAllAvailable()
-        reports = [observed(1, files.where(~is_late))]
+        first, counted = observed(1, files.where(~is_late)), items.head().number
         land(is_late)
         if not files.isEmpty():
             with failing_after_write(FormatSink("noop")) as doomed:
                 replay.catch_up(start, doomed)
-        reports.append(observed(2, files))
+        second, counted = observed(2, files, first, counted), items.head().number
         replay.catch_up(start, items)
-        return reduce(DataFrame.union, [*reports, observed(3, files)])
+        return reduce(DataFrame.union, [first, second, observed(3, files, second, counted)])
 
 
 def rewards_restart(spark: SparkSession, data_dir: str) -> DataFrame:

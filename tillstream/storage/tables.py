@@ -169,6 +169,12 @@ class AppendTable(Table):
 
     kind = "append"
 
+    def read_after(self, after: int, like: DataFrame | None = None) -> DataFrame:
+        """``read``, leaving out commits up to number ``after``, whose files are not opened."""
+        rows = self.read(like)
+        # A filter still sees the partition column that ``read`` has dropped.
+        return rows.where(F.col(COMMIT) > after) if after else rows
+
     def read_stream(self, schema: StructType, after: int = 0, **options: object) -> DataFrame:
         """Follow the table as a stream, leaving out commits up to number ``after``."""
         rows = self.path.spark.readStream.load(
