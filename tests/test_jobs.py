@@ -196,6 +196,30 @@ def test_a_batch_is_not_doubled_if_it_fails_after_its_files_are_gone(spark, fold
     assert rows_of(table.read(), "InvoiceNumber") == [("1",), ("2",)] and landing.read().isEmpty()
 
 
+def test_the_landing_service_reads_each_line_once_and_clears_files_without_items(
+    spark, folder, table, run
+):
+    # Made up for the test: a repeated line, a cut one, an empty one and a null one.
+    lines = [("a b+%41", invoice_line("1"))] * 2 + [("cut", '{"Inv'), ("", ""), ("null", None)]
+    landing = OwnLandingFolder(folder)
+    landing.land(spark.createDataFrame(lines, ["file_name", "line_text"]))
+    (query,) = finish(flatten.start_landing_service(landing, table, run))
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(lines)
+    assert rows_of(table.read(), "file_name") == [("a b+%41",)] * 2 and landing.read().isEmpty()
+
+
+def test_the_landing_service_clears_a_batch_that_was_written_before_a_failure(
+    spark, folder, table, run
+):
+    landing = OwnLandingFolder(folder)
+    landing.land(spark.createDataFrame([("a", invoice_line("1"))], ["file_name", "line_text"]))
+    with failing_after_write(table) as doomed:
+        finish(flatten.start_landing_service(landing, doomed, run))
+    assert landing.read().count() == 1
+    finish(flatten.start_landing_service(landing, table, run))
+    assert rows_of(table.read(), "file_name") == [("a",)] and landing.read().isEmpty()
+
+
 def test_the_file_sink_takes_a_failed_batch_once(folder, records, run):
     items, live = FileSink(folder / "items", "json"), replace(run, trigger=Trigger.back_to_back())
     checkpoint = run.checkpoint / flatten.TOPIC_FLATTEN

Note landing_folder_service's files while their items are written

Symptom: landing_folder_service read every finished batch a second time, only to learn which files to delete.
Evidence: On 100,000 landed lines, two extra text scans read all lines again (77 MB), each followed by a shuffle for the distinct paths.
Fix: With an append table as output, the paths are observed during the write, and the files still go only after the commit. Other sinks, and batches written before a failure, keep the separate scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 669 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.47 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2206 -> 2116 s, shuffle 1.61 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 29.00 -> 14.82 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 679 -> 590 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.47 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -26,7 +26,7 @@ from tillstream.operators.lag import lag_entries
 from tillstream.schemas import FLAT_ITEM, INVOICE
 from tillstream.sources.landing import LandingFolder
 from tillstream.storage.files import SharedPath
-from tillstream.storage.tables import DailyTable, SnapshotTable, Table
+from tillstream.storage.tables import AppendTable, DailyTable, SnapshotTable, Table
 from tillstream.streaming.runner import Run, Trigger
 from tillstream.streaming.sinks import BatchId, BatchSink, EachBatch, Fanout, FileSink, Sink
 
@@ -61,7 +61,8 @@ def start_landing_service(
 ) -> StreamingQuery:
     """Flatten JSON-lines files as soon as they land, into items that name their file."""
     columns = ["file_name", *SALES_ITEM]
-    sink = landing.cleared_after(Fanout((lambda lines: file_items(lines, columns), items)))
+    flattened = Fanout((lambda lines: file_items(lines, columns), items))
+    sink = landing.cleared_after(flattened, one_pass=isinstance(items, AppendTable))
     return run.start("landing-service", landing.read_stream(files_per_batch), sink)
 
 

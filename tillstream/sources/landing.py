@@ -3,7 +3,7 @@
 import threading
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.storage.files import OwnFolder, SharedPath
@@ -34,8 +34,12 @@ class LandingFolder:
         reader = self.path.spark.readStream.options(**ANY_FILE_AGE)
         return self._lines(reader.option("maxFilesPerTrigger", files_per_batch))
 
-    def cleared_after(self, sink: BatchSink) -> BatchSink:
-        """A sink for this folder's lines that removes a batch's files once ``sink`` has them."""
+    def cleared_after(self, sink: BatchSink, one_pass: bool = False) -> BatchSink:
+        """A sink for this folder's lines that removes a batch's files once ``sink`` has them.
+
+        If ``sink`` is sure to take all lines in ``one_pass``, their files are noted on the way.
+        Otherwise the batch is read once more to find them.
+        """
         return sink
 
     def _lines(self, reader) -> DataFrame:
@@ -65,14 +69,20 @@ class OwnLandingFolder(LandingFolder):
             for name, folder in delivery.subfolders().items():
                 self._unread[delivery.name, name] = folder, set(folder.file_names())
 
-    def cleared_after(self, sink: BatchSink) -> BatchSink:
+    def cleared_after(self, sink: BatchSink, one_pass: bool = False) -> BatchSink:
         # A batch that is run again may find some of its files gone, but then the sink has it.
         def write_and_clear(lines: DataFrame, batch: BatchId) -> None:
-            if not sink.holds(batch):
-                sink.write(lines, batch)
-            paths = lines.select("file_path").distinct().collect()
+            is_new = not sink.holds(batch)
+            if is_new and one_pass:
+                written = Observation()
+                sink.write(lines.observe(written, F.collect_set("file_path").alias("paths")), batch)
+                paths = written.get["paths"]
+            else:
+                if is_new:
+                    sink.write(lines, batch)
+                paths = [path for (path,) in lines.select("file_path").distinct().collect()]
             with self._listing:
-                for (path,) in paths:
+                for path in paths:
                     self._tick_off(*unquote(path).split("/")[-3:])
 
         return EachBatch(write_and_clear, last=BatchSink())
